@@ -1,19 +1,24 @@
-"""A Spark session for running the jobs on one machine. On a cluster, pass the jobs your own session."""
+"""Spark sessions for the command line and for tests. Every job also accepts a session of your own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_COMMON = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every Column operation dominates the time it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def submitted_session() -> SparkSession:
+    """A session whose master and resources come from `spark-submit`, or else a local one."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("panelmend").config(map=_COMMON).getOrCreate()
+
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    defaults = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Recording the Python call site of every Column operation triples the time it takes to build a wide plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    """A session sized for one machine."""
+    sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("panelmend")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_COMMON, **sizing, **(settings or {})}).getOrCreate()

@@ -36,18 +36,17 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
-    def file_names(self) -> list[str]:
-        """The names of the files directly inside this folder, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
+    def file_names(self, glob: str = "*") -> list[str]:
+        """The names of the matching files directly inside this folder, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries(glob) if entry.isFile())
 
     def folder_names(self) -> list[str]:
         """The names of the folders directly inside this folder, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._entries("*") if entry.isDirectory())
 
     def part_files(self) -> list["Location"]:
         """The data files that one Spark job wrote into this folder, in the order of its partitions."""
-        names = [name for name in self.file_names() if name.startswith("part-")]
-        return [self / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+        return [self / name for name in sorted(self.file_names("part-*"), key=lambda name: int(name.split("-")[1]))]
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -93,8 +92,10 @@ class Location:
     def set_modified(self, epoch_milliseconds: int) -> None:
         self._file_system.setTimes(self._path, epoch_milliseconds, -1)
 
-    def _entries(self) -> list:
-        return list(self._file_system.listStatus(self._path)) if self.exists() else []
+    def _entries(self, glob: str) -> list:
+        if not self.exists():
+            return []
+        return list(self._file_system.listStatus(self._path, self._hadoop("fs.GlobFilter")(glob)))
 
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")

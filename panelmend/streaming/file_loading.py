@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelmend.functions.literals import small_table
 from panelmend.plans import inputs
 from panelmend.plans.deliveries import FILES, LOADED, report_files
 from panelmend.plans.schema import RAW_HEADERS
@@ -35,7 +36,12 @@ def load_arriving_files(input_dir: PathLike, store: Store, files_per_batch: int
     )
 
     def load(batch: DataFrame, output: Transaction) -> None:
-        arrived = [file.file_name for file in batch.collect()]
+        # The file source misses names that start with "." or "_", and repeats others if one has a glob character.
+        missed = [{"file_name": name} for name in folder.file_names("[._]*.csv")]
+        listed = batch.union(small_table(store.spark, missed, "file_name string")).distinct()
+        if FILES in output:
+            listed = listed.join(output.read(FILES), "file_name", "left_anti")
+        arrived = [file.file_name for file in listed.collect()]
         delivery = CsvFolder(store.spark, folder, RAW_HEADERS, arrived).load()
         report_files(output.append(FILES, delivery.files))
         output.append(LOADED, delivery.records)

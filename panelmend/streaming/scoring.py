@@ -23,12 +23,16 @@ LATEST_FEATURES = "latest_features"
 FEED_SCORES = "feed_scores"
 
 
-def store_latest_features(cleaned: DataFrame, output: Transaction) -> None:
-    """Store the features of each customer's last cleaned row, which fill the gaps in that customer's messages."""
-    known = cleaned.where(F.col(CUSTOMER).isNotNull())
-    features = known.select(CUSTOMER, "row_no", F.struct(*CATEGORICAL_FEATURES).alias("latest"))
-    latest = newest_per_key(features, [CUSTOMER], ["row_no"]).drop("row_no")
-    output.notes["n_customers"] = output.replace(LATEST_FEATURES, latest).count()
+def prepare_feed_scoring(
+    spark: SparkSession, data_dir: str, store: Store, options: TrainingOptions = DEFAULT_OPTIONS
+) -> None:
+    """Save a model of the stored records, and each customer's last cleaned features to fill their messages' gaps."""
+    with store.transaction() as output:
+        records = cleaned_features(spark, data_dir, [CUSTOMER])
+        train(records, ["row_no"], output, options)
+        features = records.select(CUSTOMER, "row_no", F.struct(*CATEGORICAL_FEATURES).alias("latest"))
+        latest = newest_per_key(features.where(F.col(CUSTOMER).isNotNull()), [CUSTOMER], ["row_no"])
+        output.notes["n_customers"] = output.replace(LATEST_FEATURES, latest.drop("row_no")).count()
 
 
 def score_feed(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -58,9 +62,6 @@ def stream_score_feed(
     """Train on the stored records unless that is done, replay the feed through `score_feed`, and return the scores."""
     store = Store(spark, output_dir)
     if LATEST_FEATURES not in store.snapshot():
-        with store.transaction() as output:
-            records = cleaned_features(spark, data_dir, [CUSTOMER])
-            train(records, ["row_no"], output, options)
-            store_latest_features(records, output)
+        prepare_feed_scoring(spark, data_dir, store, options)
     drain(score_feed(replay(inputs.credit_feed(spark, data_dir), "feed_no", store), store))
     return store.read(FEED_SCORES)
