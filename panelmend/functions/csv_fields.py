@@ -42,6 +42,15 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
 
+def count_fields(line: Column) -> Column:
+    """The number of fields that `split_fields` would give, without making them."""
+    return _occurrences(F.regexp_replace(F.concat(F.lit(","), line), rf',"{_INSIDE_QUOTES}', ","), ",")
+
+
 def has_unpaired_quote(line: Column) -> Column:
     """Whether the line holds an odd number of double quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return _occurrences(line, '"') % 2 == 1
+
+
+def _occurrences(text: Column, ascii_character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))

@@ -1,6 +1,8 @@
 """Masks and parsers for text cells. Text is compared exactly: case, spaces and Unicode form all matter."""
 
 from collections.abc import Sequence
+from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ _DURATION = r"(?<![0-9])([0-9]++) Years and ([0-9]++) Months"
 
 def mask_placeholders(text: Column, placeholders: Sequence[str]) -> Column:
     """Null where the text is exactly one of the placeholders."""
-    return F.when(~text.isin(*placeholders), text)
+    return F.when(~text.isin(_literals(tuple(placeholders))), text)
 
 
 def mask_unlisted(text: Column, allowed: Sequence[str]) -> Column:
@@ -47,5 +49,10 @@ def duration_to_months(text: Column) -> Column:
 
 def month_number(text: Column) -> Column:
     """1 to 12 for a full English month name in any ASCII case, else null."""
-    position = F.array_position(F.lit(list(MONTH_NAMES)), F.lower(text))
+    position = F.array_position(F.lit(list(MONTH_NAMES)), F.translate(text, ascii_uppercase, ascii_lowercase))
     return F.nullif(position, F.lit(0)).cast("int")
+
+
+@cache
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    return [F.lit(value) for value in values]

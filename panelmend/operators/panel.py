@@ -50,10 +50,8 @@ class Panel:
         entity_hash = F.when(all_present(keys), F.xxhash64(*keys)).otherwise(F.xxhash64(*keys, PLACE))
         census = take_census(rows, entity_hash)
 
-        light = rows.where(~census.is_heavy).withColumn(PART, entity_hash)
-        light = light.repartition(task_count(spark, census.n_light_rows), PART)
-        sides = [(WholeGroups(keys), light.select(*columns, PART, PLACE))]
-        if census.n_heavy_rows:
+        sides = [(WholeGroups(keys), census.deal_light_groups(rows, PART).select(*columns, PART, PLACE))]
+        if census.heavy:
             n_slices = task_count(spark, census.n_heavy_rows, group_limit(spark))
             heavy = in_slices(rows.where(census.is_heavy), [*keys, PLACE], n_slices, columns)
             sides.append((SlicedGroups(keys, n_slices), heavy))

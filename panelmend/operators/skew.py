@@ -2,21 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmend.functions.literals import constant
+
 GROUP_LIMIT_SETTING = "spark.panelmend.maxGroupRows"
 BROADCAST_LIMIT_SETTING = "spark.panelmend.maxBroadcastRows"
-DEFAULT_GROUP_LIMIT = 250_000
+DEFAULT_GROUP_LIMIT = 150_000
 DEFAULT_BROADCAST_LIMIT = 500_000
 
 # These two bound every table with a row per heavy group or per task, which makes such tables safe to broadcast.
 MAX_HEAVY_GROUPS = 2**16
 MAX_TASKS = 2**16
 
-_FEWEST_ROWS_PER_TASK = 1_000
+_FEWEST_ROWS_PER_TASK = 2_000
+_SIZABLE_FRACTION = 64
+_MAX_GROUPS_ALONE = 64
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -29,35 +35,78 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = 125_000) -> int:
-    """Enough tasks to keep each one's rows in memory and, unless the input is tiny, to occupy every core."""
-    busy = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK)
-    return min(max(1, busy, ceil(n_rows / rows_per_task)), MAX_TASKS)
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = DEFAULT_GROUP_LIMIT) -> int:
+    """Enough tasks to keep each one's rows in memory, in waves that occupy every core unless the input is tiny."""
+    wave = max(2, min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK))
+    return min(wave * max(1, ceil(n_rows / (wave * rows_per_task))), MAX_TASKS)
+
+
+def on_every_core(scan: DataFrame, unique_key: str) -> DataFrame:
+    """A file scan as it is, unless it has too few splits to occupy the cores. Worth it before costly row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_splits = scan.select(unique_key).rdd.getNumPartitions()
+    return scan.repartition(cores, unique_key) if 2 * n_splits <= cores else scan
 
 
 @dataclass(frozen=True)
 class Census:
-    """How a table's rows divide between light groups and heavy ones; `is_heavy` tells which side a row is on."""
-
-    n_light_rows: int
-    n_heavy_rows: int
-    is_heavy: Column
+    """A table's row count and its largest groups by hash: the `heavy` ones above the group limit, then `sizable` ones."""
+
+    group_hash: Column
+    n_rows: int
+    heavy: dict[int, int]
+    sizable: dict[int, int]
+
+    @property
+    def n_heavy_rows(self) -> int:
+        return sum(self.heavy.values())
+
+    @property
+    def n_light_rows(self) -> int:
+        return self.n_rows - self.n_heavy_rows
+
+    @cached_property
+    def is_heavy(self) -> Column:
+        return self.group_hash.isin(*self.heavy) if self.heavy else F.lit(False)
+
+    def deal_light_groups(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows of light groups, partitioned by a new integer column that is equal within a group.
+
+        A group that fills half a task or more gets one of the first tasks to itself, so it does not finish last.
+        """
+        share = max(1, self.n_light_rows) / task_count(rows.sparkSession, self.n_light_rows)
+        alone = {group: n for group, n in islice(self.sizable.items(), _MAX_GROUPS_ALONE) if 2 * n >= share}
+        n_shared = max(1, round((self.n_light_rows - sum(alone.values())) / share))
+        n_tasks = len(alone) + n_shared
+        task = len(alone) + F.pmod(self.group_hash, n_shared)
+        if alone:
+            position = F.array_position(constant(list(alone), "array<bigint>"), self.group_hash)
+            task = F.when(position > 0, position - 1).otherwise(task)
+        # Spark takes the task from this number modulo n_tasks. The rest of it lets sorts tell groups apart cheaply.
+        number = task + n_tasks * F.pmod(F.shiftright(self.group_hash, 32), 2**31 // n_tasks)
+        light = rows.where(~self.is_heavy) if self.heavy else rows
+        return light.withColumn(name, number.cast("int")).repartitionById(n_tasks, name)
 
 
 def take_census(rows: DataFrame, group_hash: Column) -> Census:
-    """Count the rows per group, map-side first, and single out the groups above the group limit.
+    """Count the rows per group, map-side first, and single out the largest groups.
 
-    Should more than MAX_HEAVY_GROUPS exceed it, the largest are taken. Each of the others then holds less than
-    1 / MAX_HEAVY_GROUPS of the table, which is no more than one task's share anyway.
+    Should more than MAX_HEAVY_GROUPS exceed the group limit, each of the others holds less than 1 / MAX_HEAVY_GROUPS
+    of the table. That is no more than one task's share, so they are safely treated as light.
     """
-    sizes = rows.groupBy(group_hash.alias("group")).agg(F.count("*").alias("n"))
-    heavy_group = F.when(F.col("n") > group_limit(rows.sparkSession), F.col("group")).alias("group")
-    # Besides the heavy groups there are two rows with a null group: all rows, and the rows of light groups.
-    totals = sizes.select(heavy_group, "n").rollup("group").agg(F.sum("n").alias("n"))
+    limit = group_limit(rows.sparkSession)
+    sizes = rows.groupBy(group_hash.alias("group")).count()
+    listed = sizes.selectExpr(f"if(count > {limit // _SIZABLE_FRACTION}, group, NULL) AS group", "count")
+    # Two rows of the rollup have a null group: all rows, and the rows of the groups that are not listed.
+    totals = listed.rollup("group").agg(F.sum("count").alias("n"))
     largest = totals.orderBy(F.desc("n")).limit(MAX_HEAVY_GROUPS + 2).collect()
-    heavy = {row.group: row.n for row in largest if row.group is not None}
-    n_rows, n_heavy_rows = max((row.n for row in largest), default=0), sum(heavy.values())
-    return Census(n_rows - n_heavy_rows, n_heavy_rows, group_hash.isin(*heavy) if heavy else F.lit(False))
+    groups = [(group, n) for group, n in largest if group is not None]
+    return Census(
+        group_hash,
+        n_rows=max((n for _, n in largest), default=0),
+        heavy={group: n for group, n in groups if n > limit},
+        sizable={group: n for group, n in groups if n <= limit},
+    )
 
 
 def look_up(
@@ -65,14 +114,18 @@ def look_up(
 ) -> DataFrame:
     """Join `facts`, however skewed, to a `table` that is unique by `keys` and has the same key types.
 
-    A table whose known row count is within the broadcast limit is broadcast. Otherwise the facts of heavy keys stay
-    where they are and receive just those keys' rows by broadcast, while the rest take an ordinary join.
+    If the table's known row count or the number of facts is within the broadcast limit, neither side is shuffled.
+    Otherwise the facts of heavy keys stay where they are and receive just those keys' rows by broadcast, while the
+    rest take an ordinary join.
     """
-    keys = list(keys)
-    if table_rows is not None and table_rows <= broadcast_limit(facts.sparkSession):
+    keys, limit = list(keys), broadcast_limit(facts.sparkSession)
+    if table_rows is not None and table_rows <= limit:
         return facts.join(F.broadcast(table), keys, how)
     census = take_census(facts, F.xxhash64(*keys))
-    if not census.n_heavy_rows:
+    if census.n_rows <= limit:
+        needed = table.join(F.broadcast(facts.select(keys)), keys, "left_semi")
+        return facts.join(F.broadcast(needed), keys, how)
+    if not census.heavy:
         return facts.join(table, keys, how)
     heavy = facts.where(census.is_heavy).join(F.broadcast(table.where(census.is_heavy)), keys, how)
     return facts.where(~census.is_heavy).join(table, keys, how).unionByName(heavy)

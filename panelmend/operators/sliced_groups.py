@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmend.operators.folds import Fold
 from panelmend.operators.histograms import statistics_of_large_groups
+from panelmend.operators.skew import broadcast_limit
 from panelmend.operators.slices import PART, PLACE
 from panelmend.operators.statistics import Statistic
 from panelmend.sources.scratch import stage
@@ -18,6 +19,7 @@ class SlicedGroups:
     """Works on rows from `in_slices`. A window here spans one slice's rows, or one summary row per slice.
 
     The numbers of entities and of slices are both capped, so a table with a row for each is safe to broadcast.
+    Subgroups can be as many as rows, so their tables are counted first. Joining on PART too rules out skew.
     """
 
     keys: tuple[str, ...]
@@ -39,8 +41,10 @@ class SlicedGroups:
         best_per_slice = candidates.groupBy(*subgroup, PART).agg(F.min("best").alias("best"))
         best = F.min("best").over(Window.partitionBy(*subgroup))
         modes = stage(best_per_slice.select(*subgroup, PART, best["value"].alias(column)), "modes")
-        # There can be as many subgroups as rows, so this join may shuffle. Staging keeps later passes from repeating it.
-        return stage(rows.drop(column).join(modes, [*subgroup, PART], "left").select(rows.columns), "rows")
+        if _is_small(modes):
+            return rows.drop(column).join(F.broadcast(modes), [*subgroup, PART], "left")
+        # Staging keeps the later passes from repeating this shuffle.
+        return stage(rows.drop(column).join(modes, [*subgroup, PART], "left"), "rows")
 
     def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold], within: Sequence[str]) -> DataFrame:
         """Sum up each slice, fold the summaries, and let every slice continue from the ones before it."""
@@ -51,7 +55,7 @@ class SlicedGroups:
         )
         slices = Window.partitionBy(*group).orderBy(PART)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        overall = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        overall = slices.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carries = summaries.select(
             *group,
             PART,
@@ -61,12 +65,17 @@ class SlicedGroups:
             ),
         )
         carries = stage(carries, "carries")
-        rows = rows.repartitionById(self.n_slices, PART)
-        # The number of subgroups has no bound, so Spark chooses that join from the staged table's size.
-        rows = rows.join(carries if within else F.broadcast(carries), [*group, PART], "left")
+        if within:
+            rows = rows.join(F.broadcast(carries) if _is_small(carries) else carries, [*group, PART], "left")
+        else:
+            rows = rows.repartitionById(self.n_slices, PART).join(F.broadcast(carries), [*group, PART], "left")
         so_far = Window.partitionBy(PART, *group).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         results = {name: F.col(carried[name]) for name in folds}
         for name, fold in folds.items():
             if fold.is_running:
                 results[name] = fold.kind.join(results[name], fold.kind.over_rows(fold.value).over(so_far))
         return rows.withColumns(results).drop(*carried.values())
+
+
+def _is_small(staged: DataFrame) -> bool:
+    return staged.count() <= broadcast_limit(staged.sparkSession)

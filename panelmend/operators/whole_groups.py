@@ -13,7 +13,7 @@ from panelmend.operators.statistics import COMBINABLE, Stat, Statistic
 
 @dataclass(frozen=True)
 class WholeGroups:
-    """Works on rows that are partitioned by PART, a hash of the keys. No step here shuffles them again."""
+    """Works on rows that are partitioned by PART, which is equal within an entity. No step here shuffles them again."""
 
     keys: tuple[str, ...]
 
@@ -59,7 +59,8 @@ class WholeGroups:
     def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold], within: Sequence[str]) -> DataFrame:
         ordered = self._window(*within).orderBy(PLACE)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        overall = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # Over a frame of rows, Spark would compile and buffer each `first` on its own; over a range they share a pass.
+        overall = ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns(
             {
                 name: fold.kind.over_rows(fold.value).over(so_far if fold.is_running else overall)

@@ -30,7 +30,7 @@ _REASONS = {
 def report_files(files: DataFrame) -> int:
     """Log each file's row count or why it was refused, and return the number of accepted records."""
     n_records = 0
-    for file in files.toLocalIterator():
+    for file in sorted(files.collect()):
         if file.status == ACCEPTED:
             n_records += file.n_rows
             log.info("Accepted %s with %d rows", file.file_name, file.n_rows)
@@ -57,7 +57,7 @@ def clean_delivery_by_file(spark: SparkSession, input_dir: PathLike, output_dir:
     with Store(spark, output_dir).transaction() as output:
         delivery = CsvFolder(spark, input_dir, RAW_HEADERS).load()
         files = output.replace(FILES, delivery.files)
-        cleaned = clean(delivery.records, order=["record_no"], keep=RECORD_KEY, data_set=["file_name"])
+        cleaned = clean(stage(delivery.records, "records"), order=["record_no"], keep=RECORD_KEY, data_set=["file_name"])
         output.upsert(CLEANED, cleaned, ["file_name"], remove=files.where(F.col("status") == ACCEPTED))
     log.info("%d rows after cleaning, which keeps every row of each file", report_files(files))
     return output.read(CLEANED)

@@ -7,6 +7,7 @@ from panelmend.functions.text import mask_unlisted, month_number
 from panelmend.operators.folds import HIGHEST
 from panelmend.operators.panel import Panel
 from panelmend.operators.profiling import approximate_profile, entity_modes, quality_profile
+from panelmend.operators.skew import on_every_core
 from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import RULES, SALARY, clean, cleaned_panel
@@ -24,12 +25,12 @@ _PROFILE_ATTRIBUTES = ("age", "occupation", "annual_income", "num_of_loan", "cre
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's missing, invalid and valid cells, its distinct values and its range, all exact."""
-    return quality_profile(inputs.credit_records(spark, data_dir), {field: typed(field) for field in PARSED_FIELDS})
+    return quality_profile(_records_to_parse(spark, data_dir), {field: typed(field) for field in PARSED_FIELDS})
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each field's distinct values and quantiles, to size the encoding and choose range limits."""
-    values = inputs.credit_records(spark, data_dir).select(*(typed(field).alias(field) for field in PARSED_FIELDS))
+    values = _records_to_parse(spark, data_dir).select(*(typed(field).alias(field) for field in PARSED_FIELDS))
     return approximate_profile(values, {"p01": 0.01, "p50": 0.5, "p99": 0.99})
 
 
@@ -117,3 +118,7 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(usual.value).alias("usual_score"),
     )
     return customers.select(CUSTOMER, "n_rows", "latest.*", "median_balance", "usual_score")
+
+
+def _records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_every_core(inputs.credit_records(spark, data_dir), "row_no")

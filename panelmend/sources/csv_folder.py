@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmend.functions.csv_fields import MISSING_TOKENS, has_unpaired_quote, split_fields, unquote
+from panelmend.functions.csv_fields import MISSING_TOKENS, count_fields, has_unpaired_quote, split_fields, unquote
 from panelmend.functions.literals import constant, small_table
 from panelmend.functions.text import mask_placeholders
 from panelmend.sources.scratch import scratch_folder, stage
@@ -74,14 +74,14 @@ class CsvFolder:
         lines = stage(self._lines(), "csv-lines")
         blocks = stage(self._judged_blocks(lines), "csv-blocks")
         accepted = blocks.where(F.col("status") == ACCEPTED).select("file_name", "block", "header_line", "positions")
-        fields = F.transform("positions", lambda position: F.try_element_at("fields", position))
-        values = F.transform(F.transform(fields, unquote), lambda text: mask_placeholders(text, MISSING_TOKENS))
+        fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
+        values = (f"try_element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(self._headers))
         records = (
             lines.join(accepted, ["file_name", "block"])
-            .select("file_name", (F.col("line") - F.col("header_line")).alias("record_no"), values.alias("values"))
+            .select("file_name", (F.col("line") - F.col("header_line")).alias("record_no"), "positions", fields)
             .where(F.col("record_no") > 0)
-            .selectExpr("file_name", "record_no", *(f"values[{index}]" for index in range(len(self._headers))))
-            .toDF("file_name", "record_no", *self._headers)
+            .selectExpr("file_name", "record_no", *values)
+            .withColumns({name: mask_placeholders(F.col(name), MISSING_TOKENS) for name in self._headers})
         )
         return Delivery(self._report(blocks), records)
 
@@ -104,7 +104,8 @@ class CsvFolder:
                 "file_name",
                 "block",
                 F.monotonically_increasing_id().alias("line"),
-                split_fields(text).alias("fields"),
+                text,
+                count_fields(text).alias("width"),
                 has_unpaired_quote(text).alias("unpaired_quote"),
             )
         )
@@ -134,8 +135,8 @@ class CsvFolder:
         blocks = lines.groupBy("file_name", "block").agg(
             F.count("*").alias("n_lines"),
             F.min("line").alias("first_line"),
-            F.min_by("fields", "line").alias("first_fields"),
-            F.max(F.size("fields")).alias("width"),
+            split_fields(F.min_by("text", "line")).alias("first_fields"),
+            F.max("width").alias("width"),
             F.bool_or("unpaired_quote").alias("unpaired_quote"),
         )
         so_far = Window.partitionBy("file_name").orderBy("block")

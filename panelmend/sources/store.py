@@ -6,13 +6,14 @@ There must be only one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelmend.operators.skew import look_up
 from panelmend.sources.scratch import new_folder, scratch_scope
 from panelmend.sources.storage import Location, OwnFolder, PathLike
 
@@ -41,20 +42,18 @@ class Snapshot:
         """Where the current files of an export or a replaced table lie."""
         return self._root / self._entry(name)["folders"][0]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of a table. `only` picks rows one by one, before any work is spent on their versions."""
         entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._read_parquet(entry["folders"], schema)
+        rows = self._read_parquet(entry["folders"], StructType.fromJson(entry["schema"]))
         if not entry["changes"]:
-            return rows
-        changes = self._read_parquet(entry["changes"], schema.add(_CHANGE_SET, "integer").add(_REMOVED, "boolean"))
-        newest = changes.groupBy(*entry["key"]).agg(F.max(_CHANGE_SET).alias(_CHANGE_SET))
-        written = rows.withColumn(_CHANGE_SET, F.lit(-1)).unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
-        same_key = [F.col(f"written.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in entry["key"]]
-        is_older = F.col(f"written.{_CHANGE_SET}") < F.col(f"newest.{_CHANGE_SET}")
-        current = written.alias("written").join(newest.alias("newest"), [*same_key, is_older], "left_anti")
-        return current.drop(_CHANGE_SET)
+            return only(rows)
+        schema = StructType.fromJson(entry["schema"]).add(_CHANGE_SET, "integer").add(_REMOVED, "boolean")
+        changes, key = self._read_parquet(entry["changes"], schema), F.struct(*entry["key"])
+        newest = changes.groupBy(key.alias("_key")).agg(F.max(_CHANGE_SET).alias("_newest"))
+        written = only(rows.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED), allowMissingColumns=True))
+        versions = look_up(written.withColumn("_key", key), newest, ["_key"], table_rows=entry["n_changed_keys"])
+        return versions.where(F.col(_CHANGE_SET).eqNullSafe(F.col("_newest"))).drop("_key", "_newest", _CHANGE_SET)
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped jobs, for a retention policy to remove."""
@@ -100,12 +99,13 @@ class Transaction(Snapshot):
         if remove is not None:
             removals = remove.select(*key, F.lit(number).alias(_CHANGE_SET), F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        entry["changes"].append(self._write(name, changes))
+        changes = self._read_parquet(entry["changes"][-1:], changes.schema)
         entry["key"] = list(key)
-        folder = self._write(name, changes)
-        entry["changes"].append(folder)
+        entry["n_changed_keys"] = entry.get("n_changed_keys", 0) + changes.select(*key).distinct().count()
         if len(entry["changes"]) > MAX_CHANGE_SETS:
             self.replace(name, self.read(name))
-        return self._read_parquet([folder], changes.schema).where(~F.col(_REMOVED)).select(rows.columns)
+        return changes.where(~F.col(_REMOVED)).select(rows.columns)
 
     def replace_folder(self, name: str) -> Location:
         """An unused path for files in another format, which take the place of the earlier ones of that name."""

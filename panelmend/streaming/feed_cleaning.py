@@ -70,11 +70,12 @@ def _refill(messages: DataFrame, output: Transaction) -> None:
     """Refill each customer from their earliest new message on, continuing from the last filled row before it."""
     place = F.struct(*_SENDING_ORDER)
     with_own = {"own": F.struct(*CARRIED_FIELDS)}
-    stored = output.read(CARRIED) if CARRIED in output else messages.withColumns(with_own).limit(0)
-    # The history has neither sent_at nor feed_no, so it sorts before every message.
-    known = stored.unionByName(output.read(LAST_KNOWN), allowMissingColumns=True)
     starts = messages.groupBy(CUSTOMER).agg(F.min(place).alias("start"))
-    known = look_up(known, starts, [CUSTOMER], "inner", table_rows=messages.count())
+    with_start = partial(look_up, table=starts, keys=[CUSTOMER], how="inner", table_rows=messages.count())
+    nothing_yet = with_start(messages.withColumns(with_own).limit(0))
+    stored = output.read(CARRIED, only=with_start) if CARRIED in output else nothing_yet
+    # The history has neither sent_at nor feed_no, so it sorts before every message.
+    known = stored.unionByName(output.read(LAST_KNOWN, only=with_start), allowMissingColumns=True)
 
     last_before = newest_per_key(known.where(place < F.col("start")).select(messages.columns), [CUSTOMER], _SENDING_ORDER)
     revised = known.where(place >= F.col("start")).select(*_SENDING_ORDER, CUSTOMER, "own.*")
