@@ -43,7 +43,8 @@ def mask_pattern(text: Column, pattern: str) -> Column:
 
 def duration_to_months(text: Column) -> Column:
     """12Y + M for the first "Y Years and M Months" anywhere in the text; null without one or beyond bigint."""
-    years, months = (F.nullif(F.regexp_extract(text, _DURATION, group), F.lit("")).try_cast("bigint") for group in (1, 2))
+    digits = (F.regexp_extract(text, _DURATION, group) for group in (1, 2))
+    years, months = (F.nullif(run, F.lit("")).try_cast("bigint") for run in digits)
     return F.try_add(F.try_multiply(years, F.lit(12)), months)
 
 

@@ -43,6 +43,8 @@ class FeatureEncoder:
         return cls(Vocabulary(tuple(facts["features"]), entries, facts["n_categories"]), facts["ranges"])
 
     def save(self, output: Transaction) -> None:
+        """Save the encoder in place of an earlier one, and of any model that was trained on that one's inputs."""
+        output.forget(MODEL)
         output.replace(VOCABULARY, self.vocabulary.entries)
         features, size = list(self.vocabulary.features), self.vocabulary.size
         output.notes["encoder"] = {"features": features, "n_categories": size, "ranges": self.ranges}

@@ -105,15 +105,15 @@ class _Histogram:
         return [statistic for statistic in self._statistics if statistic.kind in kinds]
 
     def _only(self, counts: DataFrame, *kinds: Stat) -> DataFrame:
-        return counts.where(F.col(_FIELD).isin([self._columns.index(s.column) for s in self._wanted(*kinds)]))
+        return counts.where(self._belongs_to(*self._wanted(*kinds)))
 
     def _named(self, per_series: DataFrame, *kinds: Stat) -> DataFrame:
-        values = (
-            F.when(F.col(_FIELD) == self._columns.index(statistic.column), F.col(statistic.kind.value)).alias(statistic.name)
-            for statistic in self._wanted(*kinds)
-        )
+        values = (F.when(self._belongs_to(s), F.col(s.kind.value)).alias(s.name) for s in self._wanted(*kinds))
         return per_series.select(*self._keys, *values)
 
+    def _belongs_to(self, *statistics: Statistic) -> Column:
+        return F.col(_FIELD).isin([self._columns.index(statistic.column) for statistic in statistics])
+
 
 def _touches_middle() -> Column:
     """Whether a run of values, with `_before` smaller ones, holds the middle value or one of the middle two."""

@@ -23,20 +23,8 @@ def quality_profile(raw: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
     A cell is invalid if it is not null but its parser makes it so. Cells are counted by value before they are
     shuffled, which spreads even a column of unique ids evenly.
     """
-    parsed = raw.select(
-        *(parser.alias(field) for field, parser in parsers.items()),
-        *(F.isnull(field).alias(f"_null_{field}") for field in parsers),
-    )
-    types = dict(parsed.dtypes)
-    blanks = {kind: F.lit(None).cast(kind) for kind in _VALUE_TYPES}
-    cells = [
-        cell
-        for field in parsers
-        for cell in (F.lit(field), f"_null_{field}", *(field if kind == types[field] else blanks[kind] for kind in blanks))
-    ]
-    cell_columns = ["field", "was_null", *_VALUE_TYPES]
-    counts = parsed.select(F.stack(F.lit(len(parsers)), *cells)).toDF(*cell_columns).groupBy(cell_columns).count()
-
+    cells = _cells(raw, parsers)
+    counts = cells.groupBy(cells.columns).count()
     number = F.coalesce("double", "bigint")
     was_null, is_valid = F.col("was_null"), number.isNotNull() | F.col("string").isNotNull()
 
@@ -52,7 +40,8 @@ def quality_profile(raw: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
         F.max(number).alias("max_value"),
     )
     fields = small_table(raw.sparkSession, [{"field": field} for field in parsers], "field string")
-    return fields.join(F.broadcast(profile), "field", "left").fillna(0, ["n_null", "n_invalid", "n_valid", "n_distinct"])
+    every_field = fields.join(F.broadcast(profile), "field", "left")
+    return every_field.fillna(0, ["n_null", "n_invalid", "n_valid", "n_distinct"])
 
 
 def approximate_profile(rows: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
@@ -90,3 +79,16 @@ def entity_modes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     )
     is_smallest = F.col("mode_value") == smallest.value
     return modes.rows().select(*counts.columns, n_modes.value.alias("n_modes"), is_smallest.alias("is_smallest"))
+
+
+def _cells(raw: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
+    """One row per cell: its field, whether it was null, and its parsed value in the column named after its type."""
+    parsed = raw.select(
+        *(parser.alias(field) for field, parser in parsers.items()),
+        *(F.isnull(field).alias(f"_null_{field}") for field in parsers),
+    )
+    types, blanks = dict(parsed.dtypes), {kind: F.lit(None).cast(kind) for kind in _VALUE_TYPES}
+    stacked = []
+    for field in parsers:
+        stacked += [F.lit(field), f"_null_{field}", *(blanks | {types[field]: F.col(field)}).values()]
+    return parsed.select(F.stack(F.lit(len(parsers)), *stacked)).toDF("field", "was_null", *_VALUE_TYPES)

@@ -50,7 +50,7 @@ def on_every_core(scan: DataFrame, unique_key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Census:
-    """A table's row count and its largest groups by hash: the `heavy` ones above the group limit, then `sizable` ones."""
+    """A table's row count, and the sizes of its largest groups by hash. Only `heavy` ones exceed the group limit."""
 
     group_hash: Column
     n_rows: int

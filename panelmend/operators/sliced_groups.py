@@ -69,7 +69,8 @@ class SlicedGroups:
             rows = rows.join(F.broadcast(carries) if _is_small(carries) else carries, [*group, PART], "left")
         else:
             rows = rows.repartitionById(self.n_slices, PART).join(F.broadcast(carries), [*group, PART], "left")
-        so_far = Window.partitionBy(PART, *group).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within_slice = Window.partitionBy(PART, *group).orderBy(PLACE)
+        so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         results = {name: F.col(carried[name]) for name in folds}
         for name, fold in folds.items():
             if fold.is_running:

@@ -13,7 +13,7 @@ from panelmend.operators.panel import Panel
 from panelmend.operators.repair import Rule, fill_within, repair
 from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
-from panelmend.plans.parsing import COUNT_FIELDS, loan_entries, parsed
+from panelmend.plans.parsing import COUNT_FIELDS, calendar_order, loan_entries, parsed
 from panelmend.plans.schema import CLEANED_FIELDS, CLEANED_HEADERS, CUSTOMER, LOAN_SLOTS, require_raw_records
 from panelmend.sources.csv_export import export_csv
 from panelmend.sources.storage import PathLike
@@ -106,6 +106,11 @@ def clean_credit_records(spark: SparkSession, data_dir: str, output_dir: PathLik
     return cleaned
 
 
+def clean_in_calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean with each customer's rows in month order, so that a late row is filled and counted where it belongs."""
+    return clean(inputs.credit_records(spark, data_dir), order=calendar_order())
+
+
 def export_cleaned_csv(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Hand the cleaned records on as the CSV export `cleaned_csv`, and return what reading it back gives."""
     with Store(spark, output_dir).transaction() as output:

@@ -9,7 +9,7 @@ from panelmend.plans import inputs
 from panelmend.plans.cleaning import CLEANED, clean
 from panelmend.plans.schema import RAW_FIELDS, RAW_HEADERS
 from panelmend.sources.csv_folder import ACCEPTED, IGNORED, MISSING_COLUMNS, UNREADABLE, WRONG_COUNT, CsvFolder
-from panelmend.sources.scratch import scratch_scope
+from panelmend.sources.scratch import scratch_scope, stage
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
 
@@ -51,15 +51,18 @@ def load_delivery(input_dir: PathLike, output: Transaction) -> int:
 def clean_delivery_by_file(spark: SparkSession, input_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
     """Clean each accepted file as a data set of its own, into the table `cleaned`.
 
-    The rows of every delivered file name replace that name's earlier rows. Those of other files are not rewritten,
-    so a corrected file can be delivered alone.
+    An accepted file's rows replace the earlier rows of that file name. Those of other files are not rewritten, so a
+    corrected file can be delivered alone.
     """
     with Store(spark, output_dir).transaction() as output:
         delivery = CsvFolder(spark, input_dir, RAW_HEADERS).load()
-        files = output.replace(FILES, delivery.files)
-        cleaned = clean(stage(delivery.records, "records"), order=["record_no"], keep=RECORD_KEY, data_set=["file_name"])
-        output.upsert(CLEANED, cleaned, ["file_name"], remove=files.where(F.col("status") == ACCEPTED))
-    log.info("%d rows after cleaning, which keeps every row of each file", report_files(files))
+        files = output.upsert(FILES, delivery.files, ["file_name"])
+        report_files(files)
+        records = stage(delivery.records, "records")
+        cleaned = clean(records, order=["record_no"], keep=RECORD_KEY, data_set=["file_name"])
+        written = output.upsert(CLEANED, cleaned, ["file_name"], remove=files.where(F.col("status") == ACCEPTED))
+        for file_name, n_rows in sorted(written.groupBy("file_name").count().collect()):
+            log.info("%s has %d rows after cleaning", file_name, n_rows)
     return output.read(CLEANED)
 
 

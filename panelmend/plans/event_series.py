@@ -30,4 +30,5 @@ def repair_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("value") == F.col("repaired"), "kept")
         .otherwise("outlier")
     )
-    return repair(panel, {"repaired": VALUE_RULE}).rows().select("event_id", "user_id", status.alias("status"), "repaired")
+    repaired = repair(panel, {"repaired": VALUE_RULE}).rows()
+    return repaired.select("event_id", "user_id", status.alias("status"), "repaired")

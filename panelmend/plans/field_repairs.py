@@ -12,7 +12,7 @@ from panelmend.operators.panel import Panel
 from panelmend.operators.repair import Rule, repair
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import INCOME, RULES, SALARY, clean
-from panelmend.plans.parsing import loan_entries, parsed
+from panelmend.plans.parsing import calendar_order, loan_entries, parsed
 from panelmend.plans.schema import CUSTOMER, LOAN_SLOTS
 
 
@@ -108,11 +108,9 @@ def explode_loan_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_in_calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing salaries by calendar month instead of delivered order, and show which row gave each value."""
     month_no = month_number(F.col("month_name"))
-    after_december = F.lit(13)
     sourced = F.when(parsed(SALARY).isNotNull(), F.col("row_no"))
     columns = ["row_no", month_no.alias("month_no"), parsed(SALARY).alias(SALARY), sourced.alias("source_row_no")]
-    order = [F.coalesce(month_no, after_december), "row_no"]
-    panel = Panel.of(inputs.credit_records(spark, data_dir), [CUSTOMER], order, columns)
+    panel = Panel.of(inputs.credit_records(spark, data_dir), [CUSTOMER], calendar_order(), columns)
     filled = repair(panel, dict.fromkeys([SALARY, "source_row_no"], Rule(fill_from_neighbours=True)))
     return filled.rows().select("row_no", CUSTOMER, "month_no", SALARY, "source_row_no")
 

@@ -118,7 +118,7 @@ def encode_new_records(spark: SparkSession, data_dir: str, output_dir: PathLike
 
 
 def label_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class balance behind each model indicator, to judge which categories carry signal."""
+    """The class balance behind each model indicator, to see which categories carry signal."""
     cleaned = clean(inputs.credit_records(spark, data_dir), [*CATEGORICAL_FEATURES, LABEL])
     count_names = {name: f"n_{name.lower()}" for name in CLASSES}
     mix = (

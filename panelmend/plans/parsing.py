@@ -1,5 +1,6 @@
 """What each raw field of a credit record means on its own row, before any repair."""
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,14 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.lists import entry_from_end, list_entries
 from panelmend.functions.numbers import INTEGER, PLAIN_DECIMAL, mask_range, parse_noisy_number, parse_number, truncate
-from panelmend.functions.text import duration_to_months, mask_pattern, mask_placeholders, mask_unlisted
+from panelmend.functions.text import (
+    MONTH_NAMES,
+    duration_to_months,
+    mask_pattern,
+    mask_placeholders,
+    mask_unlisted,
+    month_number,
+)
 from panelmend.plans import inputs
 from panelmend.plans.schema import LOAN_SLOTS, PARSED_FIELDS
 
@@ -63,10 +71,23 @@ def typed(field: str) -> Column:
     return truncate(parsed(field)) if field in COUNT_FIELDS else parsed(field)
 
 
+def parsed_columns(fields: Iterable[str]) -> list[Column]:
+    return [parsed(field).alias(field) for field in fields]
+
+
+def typed_columns(fields: Iterable[str]) -> list[Column]:
+    return [typed(field).alias(field) for field in fields]
+
+
 def loan_entries() -> Column:
     return list_entries(F.col("type_of_loan"))
 
 
+def calendar_order() -> list[Column]:
+    """Order terms for records of one year: by month, with unreadable months last, and then as delivered."""
+    return [F.coalesce(month_number(F.col("month_name")), F.lit(len(MONTH_NAMES) + 1)), F.col("row_no")]
+
+
 def parse_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw records row by row, without personal fields. Placeholders and impossible values become null."""
-    return inputs.credit_records(spark, data_dir).select("row_no", *(typed(field).alias(field) for field in PARSED_FIELDS))
+    return inputs.credit_records(spark, data_dir).select("row_no", *typed_columns(PARSED_FIELDS))

@@ -11,7 +11,7 @@ from panelmend.operators.skew import on_every_core
 from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import RULES, SALARY, clean, cleaned_panel
-from panelmend.plans.parsing import parsed, typed
+from panelmend.plans.parsing import parsed_columns, typed, typed_columns
 from panelmend.plans.schema import CLASSES, CUSTOMER, LABEL, PARSED_FIELDS, TEXT_FEATURES
 
 # A complete panel runs from January to August.
@@ -30,13 +30,13 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each field's distinct values and quantiles, to size the encoding and choose range limits."""
-    values = _records_to_parse(spark, data_dir).select(*(typed(field).alias(field) for field in PARSED_FIELDS))
+    values = _records_to_parse(spark, data_dir).select(typed_columns(PARSED_FIELDS))
     return approximate_profile(values, {"p01": 0.01, "p50": 0.5, "p99": 0.99})
 
 
 def customer_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value tied for most frequent per customer in the four text features, with the smallest marked."""
-    values = inputs.credit_records(spark, data_dir).select(CUSTOMER, *(parsed(name).alias(name) for name in TEXT_FEATURES))
+    values = inputs.credit_records(spark, data_dir).select(CUSTOMER, *parsed_columns(TEXT_FEATURES))
     return entity_modes(values, [CUSTOMER], TEXT_FEATURES)
 
 
@@ -88,7 +88,7 @@ def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean(records, CHANGEABLE_FIELDS, keep=["row_no", "raw"])
     texts = {name for name, kind in cleaned.dtypes if kind == "string"}
     sides = cleaned.select("row_no", "raw.*", F.struct(*CHANGEABLE_FIELDS).alias("new"))
-    sides = sides.withColumn("old", F.struct(*(typed(field).alias(field) for field in CHANGEABLE_FIELDS)))
+    sides = sides.withColumn("old", F.struct(*typed_columns(CHANGEABLE_FIELDS)))
 
     def change(field: str) -> Column:
         old, new = f"old.{field}", f"new.{field}"

@@ -51,7 +51,11 @@ def score_outcomes(scores: DataFrame, records: DataFrame, by: Sequence[str] = ("
 
 def decode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score's likeliest class, its probability and whether it is tied; all null if the score is unusable."""
-    decoded = {"predicted": _predicted(), "confidence": F.greatest(*PROBABILITY_COLUMNS), "is_tie": is_tied(_probabilities())}
+    decoded = {
+        "predicted": _predicted(),
+        "confidence": F.greatest(*PROBABILITY_COLUMNS),
+        "is_tie": is_tied(_probabilities()),
+    }
     if_usable = (F.when(is_usable(), value).alias(name) for name, value in decoded.items())
     return inputs.outside_scores(spark, data_dir).select("score_no", "row_no", "scorer", *if_usable)
 
@@ -62,14 +66,15 @@ def align_scores_with_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def newest_from(scorer: str) -> Column:
         return F.max_by(_predicted(), F.when(is_usable() & (F.col("scorer") == scorer), F.struct(*_RECENCY)))
 
+    predictions = (newest_from(scorer).alias(name) for name, scorer in _ALIGNED_SCORERS.items())
     scores = (
         inputs.outside_scores(spark, data_dir)
         .where(F.col("row_no").isNotNull())
         .groupBy("row_no")
-        .agg(F.count("*").alias("n_scores"), *(newest_from(scorer).alias(name) for name, scorer in _ALIGNED_SCORERS.items()))
+        .agg(F.count("*").alias("n_scores"), *predictions)
     )
     records = inputs.credit_records(spark, data_dir).select("row_no", "id", LABEL, F.lit(True).alias("is_record"))
-    found_in = F.when(F.col("is_record").isNull(), "scores").when(F.col("n_scores").isNull(), "records").otherwise("both")
+    found_in = F.when(F.isnull("is_record"), "scores").when(F.isnull("n_scores"), "records").otherwise("both")
     return records.join(scores, "row_no", "full").select(
         "row_no", found_in.alias("found_in"), "id", LABEL, F.zeroifnull("n_scores").alias("n_scores"), *_ALIGNED_SCORERS
     )
@@ -112,7 +117,8 @@ def probability_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's quality per cleaned occupation, to find groups that it serves badly."""
     records = clean(inputs.credit_records(spark, data_dir), ["occupation", LABEL])
-    outcomes = score_outcomes(inputs.outside_scores(spark, data_dir), records.withColumn("occupation", category_of("occupation")))
+    records = records.withColumn("occupation", category_of("occupation"))
+    outcomes = score_outcomes(inputs.outside_scores(spark, data_dir), records)
     return summary_metrics(outcomes, ["scorer", "occupation"]).drop("macro_precision", "macro_recall")
 
 

@@ -54,7 +54,7 @@ known AS (
     LEFT JOIN behaviour_modes USING (data_set, customer_id)
     LEFT JOIN income_modes USING (data_set, customer_id, monthly_inhand_salary)
     WINDOW customer AS (PARTITION BY data_set, customer_id)
-), judged AS (
+), checked AS (
     SELECT *, if(median_income = 0, usual_income > 0, (usual_income - median_income) / median_income > 500) AS spike
     FROM measured
 ), gaps AS (
@@ -65,7 +65,7 @@ known AS (
         loans[-9] AS last_loan_9, loans[-8] AS last_loan_8, loans[-7] AS last_loan_7,
         loans[-6] AS last_loan_6, loans[-5] AS last_loan_5, loans[-4] AS last_loan_4,
         loans[-3] AS last_loan_3, loans[-2] AS last_loan_2, loans[-1] AS last_loan_1
-    FROM judged
+    FROM checked
 ), filled AS (
     SELECT data_set, place, coalesce(
         last_value(COLUMNS('^(f_|last_loan_).*') IGNORE NULLS) OVER (customer ORDER BY place),
@@ -107,7 +107,7 @@ known AS (
         coalesce(monthly_balance, median(monthly_balance) OVER customer) AS monthly_balance,
         COLUMNS('^last_loan_'),
         credit_score
-    FROM judged JOIN filled USING (data_set, place)
+    FROM checked JOIN filled USING (data_set, place)
     WINDOW customer AS (PARTITION BY data_set, customer_id),
         same_income AS (PARTITION BY data_set, customer_id, f_income)
     UNION ALL BY NAME

@@ -11,7 +11,7 @@ WITH numbered AS (
     SELECT *, (quantile_disc(abs(gap), 0.5) OVER person - quantile_disc(-abs(gap), 0.5) OVER person) / 2 AS mad
     FROM centred
     WINDOW person AS (PARTITION BY user_id)
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN x IS NULL THEN 'missing'
         WHEN gap = 0 THEN 'kept'
@@ -24,6 +24,6 @@ SELECT event_id, user_id, status, coalesce(
     last_value(if(status = 'kept', x, NULL) IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY place),
     last_value(if(status = 'kept', x, NULL) IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY place DESC)
 ) AS repaired
-FROM judged
+FROM checked
 UNION ALL
 SELECT event_id, user_id, 'no_user', NULL FROM events WHERE user_id IS NULL

@@ -3,7 +3,7 @@ WITH files AS (
         bool_or(unpaired_quote) AS unpaired_quote, max(len(fields)) AS width
     FROM {{split_file_lines}}
     GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT file_name, n_records, len(header) - (header[1] IN ('', 'Unnamed: 0'))::INT AS n_named,
         list_filter(expected, lambda name: NOT list_contains(header, name)) AS absent,
         CASE
@@ -18,4 +18,4 @@ SELECT file_name,
     if(fault IS NULL, n_named::INT, NULL) AS n_columns,
     if(fault IS NULL, n_records, NULL) AS n_rows,
     if(fault IS NULL, coalesce(array_to_string(absent, ', '), ''), NULL) AS missing
-FROM judged
+FROM checked

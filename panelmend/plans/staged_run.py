@@ -55,8 +55,8 @@ class StagedRun:
             raise RuntimeError(f"Cannot {stage} before the {STAGES[number - 1]} stage has finished")
         work = (self._load, self._clean, self._train, self._predict)[number]
         with self.store.transaction() as output:
-            n_rows, n_columns = work(output)
-            done = {"stage": stage, "stage_no": number + 1, "run_no": self._run_no, "n_rows": n_rows, "n_columns": n_columns}
+            done = {"stage": stage, "stage_no": number + 1, "run_no": self._run_no}
+            done["n_rows"], done["n_columns"] = work(output)
             output.notes["stages"] = [*earlier, done]
         log.info("Finished the %(stage)s stage with %(n_rows)d rows and %(n_columns)d columns", done)
 

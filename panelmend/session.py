@@ -9,12 +9,15 @@ _COMMON = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column operation dominates the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cleaning plan compiles some 70 classes. The default of 100 makes every stream batch compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def submitted_session() -> SparkSession:
     """A session whose master and resources come from `spark-submit`, or else a local one."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("panelmend").config(map=_COMMON).getOrCreate()
+    builder = SparkSession.builder.appName("panelmend").config(map=_COMMON)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:

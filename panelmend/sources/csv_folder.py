@@ -5,6 +5,7 @@ text instead. They are split into blocks like any other input: a huge file is ch
 tasks, and only one summary row per block is shuffled.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from panelmend.functions.text import mask_placeholders
 from panelmend.sources.scratch import scratch_folder, stage
 from panelmend.sources.storage import Location, PathLike
 
+log = logging.getLogger(__name__)
+
 ACCEPTED = "accepted"
 IGNORED = "ignored"
 UNREADABLE = "unreadable"
@@ -58,7 +61,11 @@ class CsvFolder:
         self._spark = spark
         self._folder = Location(spark, path)
         self._headers = headers
-        self._file_names = self._discover() if file_names is None else list(file_names)
+        if not self._folder.is_folder():
+            raise FileNotFoundError(f"The delivery folder {self._folder} does not exist")
+        self._file_names = self._folder.file_names() if file_names is None else list(file_names)
+        self._csv_names = [name for name in self._file_names if name.endswith(_SUFFIX)]
+        self._is_bare = file_names is None and not self._csv_names
 
     def validate(self) -> DataFrame:
         """One row per file: file_name, status, and for readable files n_columns, n_rows and the missing headers.
@@ -66,13 +73,17 @@ class CsvFolder:
         The status is the first that applies: ignored (not named *.csv), unreadable (no header, an unpaired quote
         or a line wider than the header), wrong_count, missing_columns, accepted.
         """
-        return self._report(self._judged_blocks(self._lines()))
+        if self._is_bare:
+            log.warning("The delivery folder %s holds no %s files", self._folder, _SUFFIX)
+        return self._report(self._checked_blocks(self._lines()))
 
     def load(self) -> Delivery:
         """Validate and parse in one pass over the files. Records get file_name and record_no, from 1 per file."""
+        if self._is_bare:
+            raise FileNotFoundError(f"The delivery folder {self._folder} holds no {_SUFFIX} files")
         # Block boundaries may differ from one scan to the next, so the lines are pinned before they are numbered.
         lines = stage(self._lines(), "csv-lines")
-        blocks = stage(self._judged_blocks(lines), "csv-blocks")
+        blocks = stage(self._checked_blocks(lines), "csv-blocks")
         accepted = blocks.where(F.col("status") == ACCEPTED).select("file_name", "block", "header_line", "positions")
         fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
         values = (f"try_element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(self._headers))
@@ -85,14 +96,6 @@ class CsvFolder:
         )
         return Delivery(self._report(blocks), records)
 
-    def _discover(self) -> list[str]:
-        if not self._folder.is_folder():
-            raise FileNotFoundError(f"The delivery folder {self._folder} does not exist")
-        names = self._folder.file_names()
-        if not any(name.endswith(_SUFFIX) for name in names):
-            raise FileNotFoundError(f"The delivery folder {self._folder} holds no {_SUFFIX} files")
-        return names
-
     def _lines(self) -> DataFrame:
         """The non-empty lines; `line` rises by one from each to the next within a block."""
         text = F.col("text")
@@ -112,8 +115,7 @@ class CsvFolder:
 
     def _text(self) -> DataFrame:
         """Every line of every CSV file. Spark's line reader drops a byte-order mark at the start of a file."""
-        names = [name for name in self._file_names if name.endswith(_SUFFIX)]
-        scans = []
+        names, scans = self._csv_names, []
         if plain := [f"{self._folder}/{name}" for name in names if not _NAMES_SPARK_SKIPS.search(name)]:
             scans.append(self._scan(plain, scanned_file_name()))
         for name in filter(_NAMES_SPARK_SKIPS.search, names):
@@ -127,10 +129,12 @@ class CsvFolder:
     def _scan(self, paths: Sequence[str], file_name: Column) -> DataFrame:
         literal_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
         return self._spark.read.text(literal_paths, lineSep="\n").select(
-            file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text")
+            file_name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("text"),
         )
 
-    def _judged_blocks(self, lines: DataFrame) -> DataFrame:
+    def _checked_blocks(self, lines: DataFrame) -> DataFrame:
         """One row per block, with the verdict on its file and what it takes to number and map its lines."""
         blocks = lines.groupBy("file_name", "block").agg(
             F.count("*").alias("n_lines"),

@@ -1,11 +1,13 @@
 """Intermediate tables in the cluster's shared folder, which cut lineage and outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.sources.storage import OwnFolder
@@ -31,9 +33,11 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """An unused path in the shared folder that the enclosing `scratch_scope`, if any, removes when it ends."""
+    """An unused path in the shared folder. It is removed when the enclosing `scratch_scope` ends, or else on exit."""
     folder = new_folder(spark, label)
-    if (folders := _scope.get()) is not None:
+    if (folders := _scope.get()) is None:
+        atexit.register(_remove_if_reachable, folder)
+    else:
         folders.append(folder)
     return folder
 
@@ -58,6 +62,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _remove_if_reachable(folder: OwnFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 @cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="panelmend-", ignore_cleanup_errors=True)

@@ -6,6 +6,7 @@ There must be only one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,7 +21,6 @@ from panelmend.sources.storage import Location, OwnFolder, PathLike
 # Upserts are kept as change sets beside the table until there are more than this many.
 MAX_CHANGE_SETS = 8
 
-_VERSIONS = "_versions"
 _CHANGE_SET = "_change_set"
 _REMOVED = "_removed"
 
@@ -112,9 +112,13 @@ class Transaction(Snapshot):
         self._entries[name] = {"folders": [self._new_subfolder(name)], "changes": []}
         return self.folder(name)
 
+    def forget(self, name: str) -> None:
+        """Leave a table or an export out of this version and later ones. Its files stay."""
+        self._entries.pop(name, None)
+
     def commit(self) -> None:
         manifest = {"version": self.version + 1, "notes": self.notes, "entries": self._entries}
-        (self._root / f"{_VERSIONS}/{self.version + 1:010d}.json").publish(json.dumps(manifest).encode())
+        _manifest_file(self._root, self.version + 1).publish(json.dumps(manifest).encode())
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_subfolder(name)
@@ -148,8 +152,18 @@ class Store:
             transaction.commit()
 
     def _manifest(self) -> dict:
-        versions = self.root / _VERSIONS
-        names = [name for name in versions.file_names() if name.endswith(".json")]
-        if not names:
+        def is_absent(version: int) -> bool:
+            return not _manifest_file(self.root, version).exists()
+
+        # Versions have no gaps, so a stream with very many of them finds the last without listing them all.
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_absent)
+        if last == 0:
             return {"version": 0, "notes": {}, "entries": {}}
-        return json.loads((versions / names[-1]).read_bytes())
+        return json.loads(_manifest_file(self.root, last).read_bytes())
+
+
+def _manifest_file(root: Location, version: int) -> Location:
+    return root / f"_versions/{version:010d}.json"

@@ -16,7 +16,9 @@ from panelmend.sources.store import Snapshot, Store, Transaction
 LAST_BATCH = "last_batch"
 
 
-def commit_each_batch(stream: DataFrame, store: Store, apply: Callable[[DataFrame, Transaction], None]) -> DataStreamWriter:
+def commit_each_batch(
+    stream: DataFrame, store: Store, apply: Callable[[DataFrame, Transaction], None]
+) -> DataStreamWriter:
     """A writer that runs `apply` on each batch in a transaction. Choose a trigger and start it, or `drain` it.
 
     The batch's number is committed with its writes, so a batch that Spark repeats after a stop is skipped if it

@@ -12,7 +12,7 @@ from panelmend.operators.skew import look_up
 from panelmend.operators.versions import newest_per_key
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import CLEANED, SALARY
-from panelmend.plans.parsing import parsed
+from panelmend.plans.parsing import parsed_columns
 from panelmend.plans.recleaning import merge_and_reclean
 from panelmend.plans.schema import CUSTOMER
 from panelmend.sources.scratch import stage
@@ -41,7 +41,7 @@ def carry_values_forward(feed: DataFrame, history: DataFrame, store: Store) -> D
     if LAST_KNOWN not in store.snapshot():
         with store.transaction() as output:
             output.replace(LAST_KNOWN, _last_known(history))
-    messages = feed.select(*_SENDING_ORDER, CUSTOMER, *(parsed(field).alias(field) for field in CARRIED_FIELDS))
+    messages = feed.select(*_SENDING_ORDER, CUSTOMER, *parsed_columns(CARRIED_FIELDS))
     return commit_each_batch(messages, store, _refill)
 
 
@@ -61,7 +61,7 @@ def stream_carry_forward(spark: SparkSession, data_dir: str, output_dir: PathLik
 
 
 def _last_known(history: DataFrame) -> DataFrame:
-    values = history.where(F.col(CUSTOMER).isNotNull()).withColumns({field: parsed(field) for field in CARRIED_FIELDS})
+    values = history.where(F.col(CUSTOMER).isNotNull()).select("row_no", CUSTOMER, *parsed_columns(CARRIED_FIELDS))
     last = (F.max_by(field, F.when(F.col(field).isNotNull(), F.col("row_no"))).alias(field) for field in CARRIED_FIELDS)
     return values.groupBy(CUSTOMER).agg(*last)
 
@@ -77,7 +77,8 @@ def _refill(messages: DataFrame, output: Transaction) -> None:
     # The history has neither sent_at nor feed_no, so it sorts before every message.
     known = stored.unionByName(output.read(LAST_KNOWN, only=with_start), allowMissingColumns=True)
 
-    last_before = newest_per_key(known.where(place < F.col("start")).select(messages.columns), [CUSTOMER], _SENDING_ORDER)
+    settled = known.where(place < F.col("start")).select(messages.columns)
+    last_before = newest_per_key(settled, [CUSTOMER], _SENDING_ORDER)
     revised = known.where(place >= F.col("start")).select(*_SENDING_ORDER, CUSTOMER, "own.*")
     unfilled = revised.unionByName(messages).distinct().withColumns(with_own)
     sequence = stage(unfilled.unionByName(last_before, allowMissingColumns=True), "sequence")

@@ -10,7 +10,7 @@ from panelmend.operators.skew import look_up
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import MAD_RULES
 from panelmend.plans.outlier_reports import SCORED_FIELDS, customer_spreads
-from panelmend.plans.parsing import parsed, typed
+from panelmend.plans.parsing import parsed_columns, typed
 from panelmend.plans.recleaning import SPREADS
 from panelmend.plans.schema import CUSTOMER, LABEL, PARSED_FIELDS
 from panelmend.plans.scorecards import score_outcomes
@@ -45,7 +45,7 @@ def flag_outliers(feed: DataFrame, history: DataFrame, store: Store) -> DataStre
         known = look_up(new, output.read(SPREADS), [CUSTOMER], "inner", notes["n_customers"])
         output.append(FLAGS, known.select("feed_no", F.inline(flags)))
 
-    observed = F.struct(*(parsed(field).alias(field) for field in SCORED_FIELDS)).alias("observed")
+    observed = F.struct(*parsed_columns(SCORED_FIELDS)).alias("observed")
     return commit_each_batch(feed.select("feed_no", CUSTOMER, observed), store, append_flags)
 
 
@@ -64,7 +64,8 @@ def count_daily_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
     def add_counts(messages: DataFrame, output: Transaction) -> None:
         new = output.append(MESSAGE_QUALITY, first_deliveries(messages, "feed_no", output, MESSAGE_QUALITY))
         counts = new.withColumns({"n_records": F.lit(1), "n_dirty_records": (F.col("n_invalid_cells") > 0).cast("int")})
-        counts = counts.unionByName(messages.select("sent_day", F.lit(1).alias("n_delivered")), allowMissingColumns=True)
+        deliveries = messages.select("sent_day", F.lit(1).alias("n_delivered"))
+        counts = counts.unionByName(deliveries, allowMissingColumns=True)
         if DAILY_QUALITY in output:
             counts = counts.unionByName(output.read(DAILY_QUALITY), allowMissingColumns=True)
         totals = counts.groupBy("sent_day").agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS))

@@ -12,7 +12,7 @@ from panelmend.operators.versions import newest_per_key
 from panelmend.plans import inputs
 from panelmend.plans.model_input import cleaned_features
 from panelmend.plans.modelling import DEFAULT_OPTIONS, prediction_columns, train
-from panelmend.plans.parsing import parsed
+from panelmend.plans.parsing import parsed_columns
 from panelmend.plans.schema import CATEGORICAL_FEATURES, CUSTOMER
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
@@ -52,8 +52,8 @@ def score_feed(feed: DataFrame, store: Store) -> DataStreamWriter:
         scored = model.transform(features, ["feed_no"])
         output.append(FEED_SCORES, scored.select("feed_no", "id", n_unseen, *prediction_columns()))
 
-    own_features = (parsed(feature).alias(feature) for feature in CATEGORICAL_FEATURES)
-    return commit_each_batch(feed.select("feed_no", "id", CUSTOMER, *own_features), store, append_scores)
+    own_features = feed.select("feed_no", "id", CUSTOMER, *parsed_columns(CATEGORICAL_FEATURES))
+    return commit_each_batch(own_features, store, append_scores)
 
 
 def stream_score_feed(

@@ -1,4 +1,4 @@
-"""Comparing and judging results, and changing settings for the length of a block."""
+"""Building and comparing tables, and changing settings for the length of a block."""
 
 import csv
 import math
@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from panelmend.functions.literals import small_table
 from panelmend.ml.training import TrainingOptions
 from panelmend.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from panelmend.plans.schema import CLASSES, PROBABILITY_COLUMNS
@@ -40,6 +41,11 @@ def as_if_huge(spark: SparkSession, group_limit: int = 40):
     return settings(spark, {GROUP_LIMIT_SETTING: group_limit, **no_broadcasts})
 
 
+def table_of(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
 def sql_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):

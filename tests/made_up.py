@@ -29,14 +29,15 @@ SCHEMAS = {
 
 HEADER = ",".join(RAW_HEADERS.values())
 
-NOT_NUMBERS = [None, "", " ", "_", "NaN", "Infinity", "1e999", "12d", "0x1p3", "1,250", "1.2.3", "\t7", "7\n", "٣", "-", "."]
+BLANKS = [None, "", " ", "_"]
+NOT_NUMBERS = [*BLANKS, "NaN", "Infinity", "1e999", "12d", "0x1p3", "1,250", "1.2.3", "\t7", "7\n", "٣", "-", "."]
 ODD_NUMBERS = ["-0", "0", "-1", "+5", " 6 ", "5.", ".5", "5.5", "-2.5", "2.5e1", "4_", "__9999__", "100", "101", "4000"]
-ODD_TEXTS = [None, "", " ", "_", "_______", "Unknown", "clerk ", 'Cook, "head"', "a\nb", "a\r\nb", "b\r", "x\n", "#1", "\\"]
+ODD_TEXTS = [*BLANKS, "_______", "Unknown", "clerk ", 'Cook, "head"', "a\nb", "a\r\nb", "b\r", "x\n", "#1", "\\"]
 # The first two look alike; the last two sort differently by code point and by UTF-16 unit.
 UNICODE_TEXTS = ["Caf\u00e9", "Cafe\u0301", "\uff21", "\U0001f600"]
 
 _TEXTS = {
-    "month_name": ["January", "February", "MARCH", "april", "May", "June", "July", "August", "December", "Jan", "Aprİl"],
+    "month_name": "January February MARCH april May June July August December Jan Aprİl".split(),
     "full_name": ["Testa Person", 'Madeup, "Max"'],
     "ssn": ["000-00-0000"],
     "occupation": ["Clerk", "Nurse", "_______"],
@@ -105,7 +106,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
 def _raw_record(rng: random.Random) -> dict:
     customer = rng.choice([0, rng.randrange(40), rng.randrange(40)])
     record = {
-        "id": rng.choice([f"0x{rng.randrange(500):x}"] * 8 + ["0x0", rng.choice(ODD_TEXTS[:2] + ODD_TEXTS)]),
+        "id": rng.choice([f"0x{rng.randrange(500):x}"] * 8 + ["0x0", rng.choice([None, ""] + ODD_TEXTS)]),
         "customer_id": {1: None, 2: None, 3: "", 4: "cus_0", 5: "CUS_0 "}.get(customer, f"CUS_{customer}"),
     }
     for number, field in enumerate(RAW_FIELDS[2:]):
@@ -150,13 +151,14 @@ def _file_lines(rng: random.Random) -> list[dict]:
         return [csv_line([*lead, *(row[field] for field in fields)], quoting) for row in rows]
 
     shared = lines(12)
+    ragged = ["", "0x1,CUS_9", " ", '"NA",n/a,"""",a"b"c,"a"b,"",na', ",", 'a"b,"c,d']
     files = {
         "big.csv": lines(170, index=""),
         "first.csv": shared,
         "second copy.csv": shared,
         "50%25+[x]{y}*.csv": lines(9, rng.sample(RAW_FIELDS, len(RAW_FIELDS)), "Unnamed: 0"),
         "windows é.csv": [f"{line}\r" for line in ["\ufeff", *lines(9, quoting=csv.QUOTE_ALL), ""]],
-        "ragged.csv": [f"\ufeff{HEADER}", "", "0x1,CUS_9", " ", '"NA",n/a,"""",a"b"c,"a"b,"",na', ",", 'a"b,"c,d', HEADER],
+        "ragged.csv": [f"\ufeff{HEADER}", *ragged, HEADER],
         "_leading.csv": lines(2),
         ".dotted.csv": lines(2),
         "12:30.csv": lines(2),

@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import pytest
 
-from panelmend.functions.literals import small_table
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import export_cleaned_csv
 from panelmend.plans.deliveries import clean_delivery_by_file, load_credit_files
@@ -15,7 +14,7 @@ from panelmend.sources.csv_folder import CsvFolder
 from panelmend.sources.line_archive import restore_files
 from panelmend.sources.storage import Location
 from panelmend.sources.store import Store
-from tests.helpers import assert_matches_sql, assert_same_rows, csv_records, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, csv_records, settings, table_of
 from tests.made_up import HEADER, record_line
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.files.maxPartitionBytes": 700}
@@ -30,7 +29,7 @@ def folder_of(spark, path, files, headers=None):
 def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
     cases = {
         "swapped.csv": ("B,A\n1,2\n1,2", "accepted", 2, 2, ""),
-        "indexed.csv": ('﻿"",A,B\r\n0,1,2\r\n\r\n', "accepted", 2, 1, ""),
+        "indexed.csv": ('\ufeff"",A,B\r\n0,1,2\r\n\r\n', "accepted", 2, 1, ""),
         "no records.csv": ("Unnamed: 0,A,B\n", "accepted", 2, 0, ""),
         "late index.csv": ("A,B,\n", "wrong_count", 3, 0, ""),
         "semicolons.csv": ("A;B\n1;2\n", "wrong_count", 1, 1, "A, B"),
@@ -49,21 +48,30 @@ def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
 
 def test_fields_are_matched_by_each_files_own_header(spark, tmp_path):
     files = {"x.csv": 'A,B\n 1 ,"a,""b"""\n\nshort\n"NA",none\n', "y.csv": ",B,A\n0,b,a\n", "bad.csv": "A,C\n1,2\n"}
-    expected = [("x.csv", 1, " 1 ", 'a,"b"'), ("x.csv", 2, "short", None), ("x.csv", 3, None, "none"), ("y.csv", 1, "a", "b")]
+    expected = [
+        ("x.csv", 1, " 1 ", 'a,"b"'),
+        ("x.csv", 2, "short", None),
+        ("x.csv", 3, None, "none"),
+        ("y.csv", 1, "a", "b"),
+    ]
     assert_same_rows(folder_of(spark, tmp_path, files).load().records, expected)
 
 
 def test_a_file_of_placeholders_loads_and_cleans_to_nulls(spark, tmp_path):
     folder = folder_of(spark, tmp_path, {"blank.csv": f",{HEADER}\r\n{','.join(['####'] * 29)}\r\n"}, RAW_HEADERS)
     assert_same_rows(folder.validate(), [("blank.csv", "accepted", 28, 1, "")])
-    assert_same_rows(clean_delivery_by_file(spark, tmp_path).select("id", "age", "annual_income"), [("####", None, None)])
+    cleaned = clean_delivery_by_file(spark, tmp_path)
+    assert_same_rows(cleaned.select("id", "age", "annual_income"), [("####", None, None)])
 
 
-def test_a_missing_folder_and_one_without_csv_files_are_reported(spark, tmp_path):
+def test_a_missing_folder_and_one_without_csv_files_are_reported(spark, tmp_path, caplog):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         CsvFolder(spark, tmp_path / "absent", RAW_HEADERS)
+    folder = folder_of(spark, tmp_path, {"notes.txt": "A,B\n"})
+    assert_same_rows(folder.validate(), [("notes.txt", "ignored", None, None, None)])
+    assert "holds no .csv files" in caplog.text
     with pytest.raises(FileNotFoundError, match=r"holds no \.csv files"):
-        folder_of(spark, tmp_path, {"notes.txt": "A,B\n"})
+        folder.load()
 
 
 def test_files_read_in_many_blocks_are_numbered_and_reported(spark, hostile_tables, tmp_path, caplog):
@@ -99,13 +107,15 @@ def test_one_files_cleaned_rows_can_be_replaced_alone(spark, tmp_path):
 
 
 def test_exports_read_back_without_loss_in_spark_and_elsewhere(spark, tmp_path):
-    texts = [" a ", 'say "b", c', '"', '""', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "NA", "Text", "\t", "﻿é"]
+    texts = [" a ", 'say "b", c', '"', '""', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "\t"]
+    texts += ["#comment", "NA", "Text", "\ufeffé"]
     numbers = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, None] * 4
     rows = [*zip(texts, numbers), ("x" * 100_000, 1.0), ("", 1.0), (None, None), (None, None)]
-    table = small_table(spark, [{"text": text, "number": number} for text, number in rows], "text string, number double")
+    table = table_of(spark, rows, "text string, number double")
     written = export_csv(table, tmp_path / "export", {"text": "Text", "number": "Number"})
     assert_same_rows(written, [(text or None, number) for text, number in rows])
-    elsewhere = [(text, float(number) if number else None) for text, number in csv_records(tmp_path / "export", "Text,Number")]
+    records = csv_records(tmp_path / "export", "Text,Number")
+    elsewhere = [(text, float(number) if number else None) for text, number in records]
     assert_same_rows(elsewhere, [(text or "", number) for text, number in rows])
 
 

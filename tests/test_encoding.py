@@ -21,7 +21,8 @@ def vocabulary(spark):
 def test_indicators_are_numbered_by_feature_then_by_code_point(vocabulary):
     indicators = ["mix_Bad", "mix_Bad ", "mix_Good", "job_Nurse", "job_Unknown", "job_cook"]
     assert vocabulary.size == 6
-    assert_same_rows(vocabulary.entries.select("feature_index", "indicator", "n"), zip(range(6), indicators, [1, 1, 2, 1, 2, 1]))
+    entries = vocabulary.entries.select("feature_index", "indicator", "n")
+    assert_same_rows(entries, zip(range(6), indicators, [1, 1, 2, 1, 2, 1]))
 
 
 @pytest.mark.parametrize("huge", [False, True], ids=["inline", "joined"])

@@ -1,7 +1,6 @@
 import csv
 import math
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -71,7 +70,8 @@ def test_durations(spark):
 
 
 def test_month_names(spark):
-    check(spark, text.month_number, {"January": 1, "DECEMBER": 12, "Jan": None, "May ": None, "Aprİl": None, None: None})
+    cases = {"January": 1, "DECEMBER": 12, "Jan": None, "May ": None, "Aprİl": None, None: None}
+    check(spark, text.month_number, cases)
 
 
 def test_patterns_must_match_the_whole_text(spark):
@@ -89,7 +89,8 @@ def test_list_lengths_and_slots(spark):
 
 def test_the_first_class_wins_a_tie(spark):
     rows = [[0.2, 0.5, 0.3], [0.1, 0.45, 0.45], [0.3, 0.3, 0.3]]
-    assert evaluate(spark, lambda p: classes.likeliest_class(p, CLASSES), rows, "array<double>") == ["Poor", "Poor", "Good"]
+    likeliest = evaluate(spark, lambda p: classes.likeliest_class(p, CLASSES), rows, "array<double>")
+    assert likeliest == ["Poor", "Poor", "Good"]
     assert evaluate(spark, classes.is_tied, rows, "array<double>") == [False, True, True]
 
 

@@ -36,6 +36,7 @@ WITH_SKEW_PATHS = [
 ]
 JOBS = [
     *WITH_SKEW_PATHS,
+    cleaning.clean_in_calendar_order,
     cleaning.export_cleaned_csv,
     deliveries.validate_credit_files,
     deliveries.load_credit_files,

@@ -34,7 +34,8 @@ def test_the_newest_version_wins_across_feeds_and_keeps_its_place(spark, tmp_pat
         merged = merge_feed_into_records(spark, data_dir, tmp_path / "out")
     expected = [("updated", 0, 1, "a", "newest"), ("kept", 1, None, "b", "3"), ("inserted", None, 5, "c", "dated")]
     assert_same_rows(merged.select("action", "row_no", "feed_no", "id", "age"), expected)
-    assert_same_rows(Store(spark, tmp_path / "out").read("without_id").select("row_no", "feed_no"), [(4, None), (None, 3)])
+    set_aside = Store(spark, tmp_path / "out").read("without_id")
+    assert_same_rows(set_aside.select("row_no", "feed_no"), [(4, None), (None, 3)])
 
 
 @pytest.fixture
@@ -55,7 +56,8 @@ def test_corrections_reach_former_customers_and_users_of_the_fallback(spark, cal
     assert_matches_sql(cleaned, "reclean_after_merge", calmed_customer)
 
     rewritten = spark.read.parquet(*map(str, (tmp_path / "out" / "cleaned").glob("v2-*")))
-    assert {row.customer_id for row in rewritten.dropna(subset="id").collect()} == {"wild", "unmentioned", "left", "joined"}
+    recleaned = {row.customer_id for row in rewritten.dropna(subset="id").collect()}
+    assert recleaned == {"wild", "unmentioned", "left", "joined"}
     assert_same_rows(reclean_after_merge(spark, calmed_customer, tmp_path / "out"), cleaned)
 
 

@@ -1,4 +1,4 @@
-"""The model jobs: one full training judged on held-out records, and short trainings for everything else."""
+"""The model jobs: full trainings measured on held-out records, and short trainings for everything else."""
 
 import math
 from collections import Counter
@@ -33,7 +33,8 @@ def trained(spark, medium_tables, tmp_path_factory):
 def test_model_input_is_the_encoded_records_with_the_usual_split(spark, hostile_tables, tmp_path):
     prepared = prepare_model_input(spark, hostile_tables, tmp_path)
     assert_matches_sql(prepared.drop("split"), "encoded_labelled_records", hostile_tables)
-    assert_same_rows(prepared.select("row_no", "split"), train_test_split(spark, hostile_tables).select("row_no", "split"))
+    split = train_test_split(spark, hostile_tables)
+    assert_same_rows(prepared.select("row_no", "split"), split.select("row_no", "split"))
     saved = Store(spark, tmp_path).snapshot()
     assert_matches_sql(saved.read("vocabulary"), "category_vocabulary", hostile_tables)
     assert saved.notes["n_test"] == saved.read("test_set").count() == math.ceil(prepared.count() / 5)
@@ -66,7 +67,8 @@ def test_the_reloaded_model_repeats_the_stored_predictions(spark, medium_tables,
     model, columns = Classifier.load(saved), ["row_no", "id", *modelling.prediction_columns()]
     assert model.network.sizes == (saved.read("vocabulary").count(), 512, 256, 128, 64, 3)
     held_out = cleaned_features(spark, medium_tables).where("split = 'test'").repartition(3)
-    assert_same_rows(model.transform(held_out, ["row_no"]).select(columns), saved.read("test_predictions").select(columns))
+    rescored = model.transform(held_out, ["row_no"])
+    assert_same_rows(rescored.select(columns), saved.read("test_predictions").select(columns))
 
 
 def test_new_messages_are_scored_from_the_saved_model(spark, medium_tables, trained, monkeypatch):
@@ -111,7 +113,9 @@ def test_probabilities_follow_from_the_features_and_the_training_labels_alone(sp
     assert alike.groupby(list(CATEGORICAL_FEATURES)).p_good.agg(np.ptp).max() < 1e-12
 
     for row in records:
-        row.update(outstanding_debt="1", credit_score="Poor" if splits[row["row_no"]] == "test" else row["credit_score"])
+        row["outstanding_debt"] = "1"
+        if splits[row["row_no"]] == "test":
+            row["credit_score"] = "Poor"
     changed = made_up.write_tables(tmp_path, credit_records=records)
     rescored = modelling.predict_probabilities(spark, changed, options=QUICK_TRAINING)
     assert_same_rows(rescored.drop("actual"), scores.drop("actual"))

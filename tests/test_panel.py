@@ -105,7 +105,8 @@ def test_work_within_subgroups(panel, rows):
 
 
 def test_one_row_per_entity(panel, rows):
-    assert_same_rows(panel.per_entity(F.count("*")), [(group[0]["entity"], len(group)) for group in grouped(rows, "entity")])
+    sizes = [(group[0]["entity"], len(group)) for group in grouped(rows, "entity")]
+    assert_same_rows(panel.per_entity(F.count("*")), sizes)
 
 
 def test_nulls_can_sort_last(spark):
@@ -120,8 +121,8 @@ def test_no_task_receives_a_flooded_key_whole(spark, flood):
     table = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {flood}, id div 8) AS entity")
     with as_if_huge(spark, 1_000):
         result = Panel.of(table, ["entity"], ["id"]).with_folds({"seen": COUNT.so_far(F.col("id"))}).rows()
-        per_task = result.withColumn("task", F.spark_partition_id()).where("id % 3 = 0 AND seen > 0").groupBy("task").count()
-        shares = [row["count"] for row in per_task.collect()]
+        flooded = result.withColumn("task", F.spark_partition_id()).where("id % 3 = 0 AND seen > 0")
+        shares = [n for _, n in flooded.groupBy("task").count().collect()]
     assert sum(shares) == 10_000
     assert max(shares) < 3_000
 

@@ -90,7 +90,8 @@ def test_the_fallback_scale_comes_from_other_entities_of_the_scope(spark, scope,
         for (region, entity), values in series.items()
         for step, x in enumerate(values)
     ]
-    panel = Panel.of(small_table(spark, rows, "region string, entity int, step int, x double"), ["region", "entity"], ["step"])
+    table = small_table(spark, rows, "region string, entity int, step int, x double")
+    panel = Panel.of(table, ["region", "entity"], ["step"])
     result = repair(panel, {"x": Rule(MadRule(2))}, scope).rows().where("entity = 1 AND step = 2")
     assert_same_rows(result.select("region", "x"), [("calm", kept_in_calm), ("wild", 9.0)])
 
@@ -98,7 +99,8 @@ def test_the_fallback_scale_comes_from_other_entities_of_the_scope(spark, scope,
 def test_rows_without_an_entity_enter_no_statistic_and_are_not_refilled(spark):
     series = [(None, 0), (None, 1_000), (None, 1e9), (1, 5), (1, 5), (1, 6)]
     rows = [{"entity": entity, "step": step, "masked": x, "filled": x} for step, (entity, x) in enumerate(series)]
-    panel = Panel.of(small_table(spark, rows, "entity int, step int, masked double, filled double"), ["entity"], ["step"])
+    table = small_table(spark, rows, "entity int, step int, masked double, filled double")
+    panel = Panel.of(table, ["entity"], ["step"])
     result = repair(panel, {"masked": Rule(MadRule(2)), "filled": NEIGHBOURS})
     assert in_order(result, "masked") == [0, 1_000, 1e9, 5, 5, _]
     assert in_order(result, "filled") == [_, _, _, 5, 5, 6]

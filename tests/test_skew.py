@@ -33,6 +33,14 @@ def test_census_takes_the_largest_groups_when_too_many_are_heavy(spark, monkeypa
     assert census.n_light_rows + census.n_heavy_rows == 100
 
 
+def test_a_sizable_group_gets_a_task_to_itself(spark):
+    rows = spark.range(40_000).selectExpr("if(id % 5 = 0, 0, id) AS key")
+    dealt = skew.take_census(rows, F.xxhash64("key")).deal_light_groups(rows, "part")
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("key")).collect()
+    assert min(tasks) == (0, 8_000, 0)
+    assert sum(n for _, n, _ in tasks) == 40_000 and max(n for _, n, _ in tasks) < 11_500
+
+
 def test_census_of_nothing(facts):
     census = skew.take_census(facts.where("id < 0"), F.xxhash64("key"))
     assert (census.n_light_rows, census.n_heavy_rows) == (0, 0)
@@ -44,6 +52,13 @@ def test_look_up_equals_a_plain_join(spark, facts, table, how):
         assert_same_rows(skew.look_up(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
+def test_few_facts_fetch_just_their_rows_of_an_uncounted_table(spark, facts, table):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = skew.look_up(facts, table, ["key"])
+        assert "Exchange hashpartitioning" not in physical_plan(found)
+        assert_same_rows(found, facts.join(table, "key", "left"))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, facts, table):
     assert "BroadcastHashJoin" in physical_plan(skew.look_up(facts, table, ["key"], table_rows=450))
     with as_if_huge(spark, 1_000):

@@ -50,10 +50,10 @@ def drain_with_a_stop(start_job):
 
     def commit_and_stop(transaction):
         commit(transaction)
-        raise OSError("stopped after the commit")
+        raise OSError("stopped after commit")
 
     writer = start_job()
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the commit"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after commit"):
         patch.setattr(Transaction, "commit", commit_and_stop)
         drain(writer)
     drain(start_job())
@@ -114,7 +114,7 @@ def test_scorer_outcomes_add_up(hostile_tables, store, records, deliver_in_piece
     assert_matches_sql(metrics.drop("macro_precision", "macro_recall"), "stream_scorer_metrics", hostile_tables)
 
 
-def test_a_message_is_scored_once_from_its_own_and_its_customers_features(spark, hostile_tables, store, deliver_in_pieces):
+def test_each_message_is_scored_once_from_its_filled_features(spark, hostile_tables, store, deliver_in_pieces):
     replayed = scoring.stream_score_feed(spark, hostile_tables, options=QUICK_TRAINING)
     scoring.prepare_feed_scoring(spark, hostile_tables, store, QUICK_TRAINING)
     deliver_in_pieces("credit_feed", lambda feed: scoring.score_feed(feed, store))
