@@ -23,8 +23,8 @@ class Panel:
     """Rows grouped by entity, on two sides that give the same results.
 
     Entities within the group limit are shuffled once and handled by window functions. Larger ones, if there are any,
-    are cut into ordered slices that many tasks share. A row with a null key belongs to no entity; it is treated as
-    an entity of its own, so such rows never pile up in one task.
+    are cut into ordered slices that many tasks share. Rows with a null key belong to no entity and are spread
+    evenly over the tasks. Statistics and folds mean nothing on them; `has_entity` tells them apart.
     """
 
     keys: tuple[str, ...]

@@ -48,15 +48,14 @@ def repair(
     On a row without an entity, a column that its rule refills is null: there is no history to vouch for it.
     `scope` and `fallbacks` are as in `with_fallbacks`.
     """
-    columns = panel.columns
+    columns, has_entity = panel.columns, panel.has_entity
     panel = panel.with_statistics(statistic for column, rule in rules.items() for statistic in rule.statistics(column))
     scaled = [column for column, rule in rules.items() if isinstance(rule.outliers, MadRule)]
     panel = with_fallbacks(panel, scaled, scope, fallbacks)
-    panel = panel.with_columns(_apply_statistics(rules))
+    panel = panel.with_columns(_apply_statistics(rules, has_entity))
 
     folds: dict[str, Fold] = {}
     results: dict[str, Column] = {}
-    has_entity = panel.has_entity
     for column, rule in rules.items():
         if rule.refills:
             step = _counter if rule.counter else _neighbours if rule.fill_from_neighbours else _as_it_is
@@ -78,7 +77,7 @@ def fill_forward(panel: Panel, columns: Sequence[str]) -> Panel:
     return panel.with_folds(present)
 
 
-def _apply_statistics(rules: Mapping[str, Rule]) -> dict[str, Column]:
+def _apply_statistics(rules: Mapping[str, Rule], has_entity: Column) -> dict[str, Column]:
     values: dict[str, Column] = {}
 
     def current(column: str) -> Column:
@@ -86,7 +85,7 @@ def _apply_statistics(rules: Mapping[str, Rule]) -> dict[str, Column]:
 
     for column, rule in rules.items():
         if rule.outliers:
-            is_outlier = rule.outliers.is_outlier(column)
+            is_outlier = has_entity & rule.outliers.is_outlier(column)
             for blanked in (column, *rule.outliers.also_blank):
                 values[blanked] = F.when(is_outlier, None).otherwise(current(blanked))
     for column, rule in rules.items():

@@ -26,7 +26,10 @@ def commit_each_batch(
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number > store.snapshot().notes.get(LAST_BATCH, -1):
+        last = store.snapshot().notes.get(LAST_BATCH, -1)
+        if number < last:
+            raise RuntimeError(f"{store.root} holds batch {last}, the stream only {number}; is its checkpoint lost?")
+        if number > last:
             with store.transaction() as output:
                 apply(batch, output)
                 output.notes[LAST_BATCH] = number

@@ -9,7 +9,7 @@ from panelmend.operators.outliers import MadRule, RatioRule, with_fallbacks, zsc
 from panelmend.operators.panel import Panel
 from panelmend.operators.repair import Rule, fill_forward, repair
 from panelmend.operators.statistics import Stat
-from tests.helpers import as_if_huge, assert_same_rows
+from tests.helpers import as_if_huge, assert_same_rows, table_of
 
 _ = None
 NEIGHBOURS = Rule(fill_from_neighbours=True)
@@ -104,3 +104,9 @@ def test_rows_without_an_entity_enter_no_statistic_and_are_not_refilled(spark):
     result = repair(panel, {"masked": Rule(MadRule(2)), "filled": NEIGHBOURS})
     assert in_order(result, "masked") == [0, 1_000, 1e9, 5, 5, _]
     assert in_order(result, "filled") == [_, _, _, 5, 5, 6]
+
+
+def test_rows_without_an_entity_stay_apart_when_their_hashes_collide(spark):
+    rows = table_of(spark, [(None, 0, x) for x in (1, 2, 900)], "entity int, step int, x double")
+    result = repair(Panel.of(rows, ["entity"], ["step"]), {"x": Rule(MadRule(2))})
+    assert_same_rows(result.rows().select("x"), [(1.0,), (2.0,), (900.0,)])
