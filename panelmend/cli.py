@@ -1,6 +1,7 @@
-"""The command line: validate a delivery, run it through to predictions, or score it with a saved model."""
+"""The command line: take a delivery through to predictions, run any other job, or show an output folder."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -8,12 +9,14 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from panelmend.jobs import find_jobs, run_job
 from panelmend.plans.deliveries import report_files
 from panelmend.plans.modelling import DEFAULT_OPTIONS, score_delivery
 from panelmend.plans.schema import RAW_HEADERS
 from panelmend.plans.staged_run import STAGES, StagedRun
 from panelmend.session import submitted_session
 from panelmend.sources.csv_folder import CsvFolder
+from panelmend.sources.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,6 +53,18 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("input_dir", "model_dir", "output_dir"):
         score.add_argument(name)
     score.set_defaults(action=_score)
+
+    status = commands.add_parser("status", help="print the contents, finished stages and metrics of an output folder")
+    status.add_argument("output_dir")
+    status.set_defaults(action=_status)
+
+    by_name = commands.add_parser("job", help="run a job on a folder of Parquet tables; 'job --help' lists them")
+    jobs = by_name.add_subparsers(metavar="NAME", required=True)
+    for name, function in find_jobs().items():
+        job = jobs.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
+        job.add_argument("data_dir")
+        job.add_argument("output_dir")
+        job.set_defaults(action=_run_job, job=function)
     return parser
 
 
@@ -66,3 +81,13 @@ def _run_stages(spark: SparkSession, command: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, command: argparse.Namespace) -> None:
     score_delivery(spark, command.input_dir, command.model_dir, command.output_dir)
+
+
+def _status(spark: SparkSession, command: argparse.Namespace) -> None:
+    saved = Store(spark, command.output_dir).snapshot()
+    print(json.dumps({"version": saved.version, "contents": saved.contents(), **saved.notes}, indent=2))
+
+
+def _run_job(spark: SparkSession, command: argparse.Namespace) -> None:
+    result = run_job(command.job, spark, command.data_dir, command.output_dir)
+    print(f"{command.job.__name__} gave {result.count()} rows; see 'panelmend status {command.output_dir}'")

@@ -118,12 +118,14 @@ class Classifier:
         @F.arrow_udf("array<double>")
         def probabilities(indexes: pa.Array, values: pa.Array) -> pa.Array:
             # In double precision, a row's place in its batch no longer shows in the result.
-            network, inputs = Network(sizes, parameters.astype(np.float64)), Inputs.from_arrow(indexes, values)
-            result = np.empty((len(indexes), sizes[-1]))
+            network = Network(sizes, parameters.astype(np.float64))
+            inputs, places = Inputs.from_arrow(indexes, values).distinct()
+            result = np.empty((len(inputs.indexes), sizes[-1]))
             for start in range(0, len(result), _SCORING_BATCH_ROWS):
                 batch = slice(start, start + _SCORING_BATCH_ROWS)
                 result[batch] = network.probabilities(inputs.take(batch))
-            return pa.ListArray.from_arrays(np.arange(0, result.size + 1, sizes[-1], dtype=np.int32), result.ravel())
+            cells = result[places].ravel()
+            return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, sizes[-1], dtype=np.int32), cells)
 
         scored = encoded.withColumn("probabilities", probabilities(*self.encoder.sparse_input()))
         return scored.withColumn("predicted", likeliest_class(F.col("probabilities"), self.classes))

@@ -1,7 +1,8 @@
 """Exact medians and modes of groups of any size.
 
-Spark's own `median` and `mode` gather a group's distinct values in one task. Here the values are counted first, and
-the counts are cut into ordered slices. The slice totals show which slice holds the middle, and only that one is read.
+Spark's own `median` and `mode` gather a group's distinct values in one task. Here the values are counted first. If
+even the counts are too many for a task, they are cut into ordered slices: the slice totals show which slice holds
+the middle, and only that one is read.
 """
 
 from collections import defaultdict
@@ -11,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmend.operators.skew import group_limit
 from panelmend.operators.slices import PART, PLACE, in_slices
 from panelmend.operators.statistics import COMBINABLE, Stat, Statistic
 from panelmend.sources.scratch import stage
@@ -19,11 +21,8 @@ _FIELD = "_field"
 _VALUE = "_value"
 _COUNT = "_count"
 
-_FROM_MODES = {
-    Stat.SMALLEST_MODE: lambda: F.min(_VALUE),
-    Stat.ONLY_MODE: lambda: F.when(F.count(_VALUE) == 1, F.min(_VALUE)),
-    Stat.MEAN_OF_MODES: lambda: F.avg(_VALUE),
-}
+_MEDIANS = (Stat.MEDIAN, Stat.MAD, Stat.MEDIAN_OF_MODES)
+_MODES = (Stat.SMALLEST_MODE, Stat.ONLY_MODE, Stat.MEAN_OF_MODES)
 
 
 def statistics_of_large_groups(
@@ -54,27 +53,61 @@ class _Histogram:
         self._columns = list(dict.fromkeys(statistic.column for statistic in statistics))
         cells = rows.select(*keys, F.posexplode(F.array(*self._columns)).alias(_FIELD, _VALUE))
         counts = cells.where(F.col(_VALUE).isNotNull()).groupBy(*self._series, _VALUE).agg(F.count("*").alias(_COUNT))
-        self._counts = self._sliced(counts)
+        self._counts = stage(counts, "value-counts")
 
     def results(self) -> Iterator[DataFrame]:
         """Frames that each hold the keys and some of the statistics."""
+        if self._wanted(*_MODES):
+            yield self._named(self._of_modes(), *_MODES)
+        if self._wanted(*_MEDIANS):
+            lengths = self._only(self._counts, *_MEDIANS).groupBy(*self._series).count()
+            if lengths.where(F.col("count") > group_limit(lengths.sparkSession)).isEmpty():
+                yield self._named(self._medians_at_once(), *_MEDIANS)
+            else:
+                yield from self._medians_by_slices()
+
+    def _of_modes(self) -> DataFrame:
+        equally_frequent = self._only(self._counts, *_MODES).groupBy(*self._series, _COUNT)
+        candidates = equally_frequent.agg(
+            F.min(_VALUE).alias(Stat.SMALLEST_MODE.value),
+            F.when(F.count(_VALUE) == 1, F.min(_VALUE)).alias(Stat.ONLY_MODE.value),
+            (F.avg(_VALUE) if self._wanted(Stat.MEAN_OF_MODES) else F.lit(None)).alias(Stat.MEAN_OF_MODES.value),
+        )
+        most_frequent = (F.max_by(kind.value, _COUNT).alias(kind.value) for kind in _MODES)
+        return candidates.groupBy(*self._series).agg(*most_frequent)
+
+    def _medians_at_once(self) -> DataFrame:
+        series, value = Window.partitionBy(*self._series), F.col(_VALUE)
+        counts = self._only(self._counts, *_MEDIANS).withColumns(
+            {
+                "_median": F.percentile(value, 0.5, F.col(_COUNT)).over(series),
+                "_mode": F.when(F.col(_COUNT) == F.max(_COUNT).over(series), value),
+            }
+        )
+        return counts.groupBy(*self._series).agg(
+            F.max("_median").alias(Stat.MEDIAN.value),
+            F.percentile(F.abs(value - F.col("_median")), 0.5, F.col(_COUNT)).alias(Stat.MAD.value),
+            F.median("_mode").alias(Stat.MEDIAN_OF_MODES.value),
+        )
+
+    def _medians_by_slices(self) -> Iterator[DataFrame]:
+        counts = self._sliced(self._only(self._counts, *_MEDIANS))
         if self._wanted(Stat.MEDIAN):
-            medians = stage(self._median(self._only(self._counts, Stat.MEDIAN)), "medians")
+            medians = stage(self._median(self._only(counts, Stat.MEDIAN), Stat.MEDIAN), "medians")
             yield self._named(medians, Stat.MEDIAN)
             if self._wanted(Stat.MAD):
-                centred = self._only(self._counts, Stat.MAD).join(F.broadcast(medians), self._series)
+                centred = self._only(counts, Stat.MAD).join(F.broadcast(medians), self._series)
                 distance = F.abs(F.col(_VALUE) - F.col(Stat.MEDIAN.value)).alias(_VALUE)
                 distances = self._sliced(centred.select(*self._series, distance, _COUNT))
                 yield self._named(self._median(distances, Stat.MAD), Stat.MAD)
-        if kinds := [kind for kind in _FROM_MODES if self._wanted(kind)]:
-            aggregates = (_FROM_MODES[kind]().alias(kind.value) for kind in kinds)
-            yield self._named(self._modes(*kinds).groupBy(*self._series).agg(*aggregates), *kinds)
         if self._wanted(Stat.MEDIAN_OF_MODES):
+            candidates = self._only(counts, Stat.MEDIAN_OF_MODES)
+            top_counts = candidates.groupBy(*self._series).agg(F.max(_COUNT).alias(_COUNT))
+            modes = candidates.join(F.broadcast(top_counts), [*self._series, _COUNT], "left_semi")
             # All modes have the same count, so weighting them by it leaves their median as it is.
-            medians_of_modes = self._median(self._modes(Stat.MEDIAN_OF_MODES), Stat.MEDIAN_OF_MODES)
-            yield self._named(medians_of_modes, Stat.MEDIAN_OF_MODES)
+            yield self._named(self._median(modes, Stat.MEDIAN_OF_MODES), Stat.MEDIAN_OF_MODES)
 
-    def _median(self, counts: DataFrame, kind: Stat = Stat.MEDIAN) -> DataFrame:
+    def _median(self, counts: DataFrame, kind: Stat) -> DataFrame:
         series = Window.partitionBy(*self._series)
         slices = counts.groupBy(*self._series, PART).agg(F.sum(_COUNT).alias(_COUNT))
         slices = slices.withColumns(
@@ -93,11 +126,6 @@ class _Histogram:
             .agg((F.min(_VALUE) / 2 + F.max(_VALUE) / 2).alias(kind.value))
         )
 
-    def _modes(self, *kinds: Stat) -> DataFrame:
-        counts = self._only(self._counts, *kinds)
-        top_counts = counts.groupBy(*self._series).agg(F.max(_COUNT).alias(_COUNT))
-        return counts.join(F.broadcast(top_counts), [*self._series, _COUNT], "left_semi")
-
     def _sliced(self, counts: DataFrame) -> DataFrame:
         return in_slices(counts, [*self._series, _VALUE], self._n_slices)
 

@@ -32,6 +32,14 @@ class MadRule:
     def is_broken_by(self, zscore: Column) -> Column:
         return (F.abs(zscore) if self.two_sided else zscore) > self.threshold
 
+    def is_broken_under(self, fallback: float | None, spread: Column) -> Column:
+        """Whether this fallback scale makes an outlier of any value of an entity; see `entity_spreads`."""
+        lowest, highest = (
+            robust_zscore(spread[extreme], spread["median_value"], spread["mad"], F.lit(fallback))
+            for extreme in ("lowest", "highest")
+        )
+        return uses_fallback(spread) & (self.is_broken_by(lowest) | self.is_broken_by(highest))
+
 
 @dataclass(frozen=True)
 class RatioRule:
@@ -81,7 +89,7 @@ def with_fallbacks(
 
 
 def entity_spreads(panel: Panel, columns: Sequence[str]) -> DataFrame:
-    """One row per entity. Each column becomes a struct of n_values, median_value, mad and varies."""
+    """One row per entity. Each column becomes a struct of n_values, median_value, mad, lowest and highest."""
     panel = panel.with_statistics(Stat.MAD.of(column) for column in columns)
     return panel.per_entity(
         *(
@@ -89,7 +97,8 @@ def entity_spreads(panel: Panel, columns: Sequence[str]) -> DataFrame:
                 F.count(column).alias("n_values"),
                 F.max(Stat.MEDIAN.of(column).name).alias("median_value"),
                 F.max(Stat.MAD.of(column).name).alias("mad"),
-                (F.min(column) < F.max(column)).alias("varies"),
+                F.min(column).alias("lowest"),
+                F.max(column).alias("highest"),
             ).alias(column)
             for column in columns
         )
@@ -98,7 +107,7 @@ def entity_spreads(panel: Panel, columns: Sequence[str]) -> DataFrame:
 
 def uses_fallback(spread: Column) -> Column:
     """Whether an entity with this spread has a z-score that depends on the fallback scale."""
-    return (spread["mad"] == 0) & spread["varies"]
+    return (spread["mad"] == 0) & (spread["lowest"] < spread["highest"])
 
 
 def largest_mads(spreads: DataFrame, columns: Sequence[str]) -> Fallbacks:

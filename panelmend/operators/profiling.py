@@ -12,9 +12,10 @@ from panelmend.sources.scratch import stage
 
 _VALUE_TYPES = ("bigint", "double", "string")
 
-# 2 ** 14 registers estimate a distinct count with a standard error below 1%.
-_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 2_000
+# Sketch sizes for a standard error below 1% in a distinct count, and a rank error below 0.05% in a quantile.
+_DISTINCT_SKETCH_BITS = 14
+_QUANTILE_SKETCH_SIZE = 8_192
+_SKETCH_BRANCHES = 1_024
 
 
 def quality_profile(raw: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
@@ -39,31 +40,45 @@ def quality_profile(raw: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
     )
-    fields = small_table(raw.sparkSession, [{"field": field} for field in parsers], "field string")
-    every_field = fields.join(F.broadcast(profile), "field", "left")
-    return every_field.fillna(0, ["n_null", "n_invalid", "n_valid", "n_distinct"])
+    return _for_every_field(profile, list(parsers), ["n_null", "n_invalid", "n_valid", "n_distinct"])
 
 
 def approximate_profile(rows: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per column, the exact number of values and estimates of the distinct count and the named quantiles.
 
-    One pass builds mergeable sketches of fixed size; no row is shuffled.
+    One pass builds sketches of fixed size, and no row is shuffled. The sketches are merged in two steps, so that no
+    task receives one from every split of the table.
     """
-    levels, no_quantiles = F.lit(list(quantiles.values())), F.lit(None).cast("array<double>")
+    numeric = [field for field, kind in rows.dtypes if kind != "string"]
 
-    def sketch(field: str, kind: str) -> Column:
+    def sketches(field: str) -> Column:
         value = F.col(field)
         identity = F.when(value.isNotNull(), F.xxhash64(value))
+        ranks = F.kll_sketch_agg_double(value.cast("double"), _QUANTILE_SKETCH_SIZE)
         return F.struct(
             F.lit(field).alias("field"),
             F.count(value).alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(identity, _SKETCH_BITS)).alias("n_distinct"),
-            (no_quantiles if kind == "string" else F.percentile_approx(value, levels, _QUANTILE_ACCURACY)).alias("at"),
+            F.hll_sketch_agg(identity, _DISTINCT_SKETCH_BITS).alias("identities"),
+            (ranks if field in numeric else F.lit(None).cast("binary")).alias("ranks"),
         )
 
-    sketches = rows.agg(F.array(*(sketch(field, kind) for field, kind in rows.dtypes)).alias("sketches"))
-    named = (F.get("at", index).alias(name) for index, name in enumerate(quantiles))
-    return sketches.select(F.inline("sketches")).select("field", "n_values", "n_distinct", *named)
+    branches = rows.withColumn("_branch", F.spark_partition_id() % _SKETCH_BRANCHES).groupBy("_branch")
+    merged = (
+        branches.agg(F.array(*map(sketches, rows.columns)).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("field")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("identities")).alias("n_distinct"),
+            F.kll_merge_agg_double("ranks", _QUANTILE_SKETCH_SIZE).alias("ranks"),
+        )
+    )
+    has_numbers = F.col("field").isin(numeric) & (F.col("n_values") > 0)
+    estimates = {
+        name: F.when(has_numbers, F.kll_sketch_get_quantile_double("ranks", F.lit(level)))
+        for name, level in quantiles.items()
+    }
+    return _for_every_field(merged.withColumns(estimates).drop("ranks"), rows.columns, ["n_values", "n_distinct"])
 
 
 def entity_modes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -81,6 +96,12 @@ def entity_modes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return modes.rows().select(*counts.columns, n_modes.value.alias("n_modes"), is_smallest.alias("is_smallest"))
 
 
+def _for_every_field(profile: DataFrame, fields: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The profile with a row for each field, also that of an empty table."""
+    listed = small_table(profile.sparkSession, [{"field": field} for field in fields], "field string")
+    return listed.join(F.broadcast(profile), "field", "left").fillna(0, list(counts))
+
+
 def _cells(raw: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
     """One row per cell: its field, whether it was null, and its parsed value in the column named after its type."""
     parsed = raw.select(

@@ -35,6 +35,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit. It is counted, so it should be stored or cached."""
+    return table.count() <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = DEFAULT_GROUP_LIMIT) -> int:
     """Enough tasks to keep each one's rows in memory, in waves that occupy every core unless the input is tiny."""
     wave = max(2, min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK))
@@ -95,11 +104,10 @@ def take_census(rows: DataFrame, group_hash: Column) -> Census:
     of the table. That is no more than one task's share, so they are safely treated as light.
     """
     limit = group_limit(rows.sparkSession)
-    sizes = rows.groupBy(group_hash.alias("group")).count()
-    listed = sizes.selectExpr(f"if(count > {limit // _SIZABLE_FRACTION}, group, NULL) AS group", "count")
-    # Two rows of the rollup have a null group: all rows, and the rows of the groups that are not listed.
-    totals = listed.rollup("group").agg(F.sum("count").alias("n"))
-    largest = totals.orderBy(F.desc("n")).limit(MAX_HEAVY_GROUPS + 2).collect()
+    # The rollup's row without a group counts the whole table.
+    sizes = rows.select(group_hash.alias("group")).rollup("group").count()
+    listed = sizes.where(f"group IS NULL OR count > {limit // _SIZABLE_FRACTION}")
+    largest = listed.orderBy(F.desc("count")).limit(MAX_HEAVY_GROUPS + 1).collect()
     groups = [(group, n) for group, n in largest if group is not None]
     return Census(
         group_hash,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmend.operators.folds import Fold
 from panelmend.operators.histograms import statistics_of_large_groups
-from panelmend.operators.skew import broadcast_limit
+from panelmend.operators.skew import broadcast_if_small, fits_broadcast
 from panelmend.operators.slices import PART, PLACE
 from panelmend.operators.statistics import Statistic
 from panelmend.sources.scratch import stage
@@ -41,7 +41,7 @@ class SlicedGroups:
         best_per_slice = candidates.groupBy(*subgroup, PART).agg(F.min("best").alias("best"))
         best = F.min("best").over(Window.partitionBy(*subgroup))
         modes = stage(best_per_slice.select(*subgroup, PART, best["value"].alias(column)), "modes")
-        if _is_small(modes):
+        if fits_broadcast(modes):
             return rows.drop(column).join(F.broadcast(modes), [*subgroup, PART], "left")
         # Staging keeps the later passes from repeating this shuffle.
         return stage(rows.drop(column).join(modes, [*subgroup, PART], "left"), "rows")
@@ -66,7 +66,7 @@ class SlicedGroups:
         )
         carries = stage(carries, "carries")
         if within:
-            rows = rows.join(F.broadcast(carries) if _is_small(carries) else carries, [*group, PART], "left")
+            rows = rows.join(broadcast_if_small(carries), [*group, PART], "left")
         else:
             rows = rows.repartitionById(self.n_slices, PART).join(F.broadcast(carries), [*group, PART], "left")
         within_slice = Window.partitionBy(PART, *group).orderBy(PLACE)
@@ -76,7 +76,3 @@ class SlicedGroups:
             if fold.is_running:
                 results[name] = fold.kind.join(results[name], fold.kind.over_rows(fold.value).over(so_far))
         return rows.withColumns(results).drop(*carried.values())
-
-
-def _is_small(staged: DataFrame) -> bool:
-    return staged.count() <= broadcast_limit(staged.sparkSession)

@@ -12,7 +12,7 @@ from panelmend.operators.encoding import ACTIVE_FEATURES, Vocabulary, categories
 from panelmend.operators.sampling import TEST, TRAIN, holdout_split, shuffled
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import clean
-from panelmend.plans.schema import CATEGORICAL_FEATURES, CLASSES, CONTINUOUS_FEATURES, LABEL
+from panelmend.plans.schema import CATEGORICAL_FEATURES, CLASSES, CONTINUOUS_FEATURES, CUSTOMER, LABEL
 from panelmend.sources.scratch import stage
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
@@ -41,16 +41,22 @@ def with_split(records: DataFrame, key: Sequence[str], seed: int = SEED) -> Data
     return records.withColumn("split", F.when(is_labelled(), split).otherwise(UNLABELLED))
 
 
-def cleaned_features(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
-    """The stored records' ids, labels, split and cleaned categorical and `extra` fields, staged for several passes."""
-    cleaned = clean(inputs.credit_records(spark, data_dir), ["id", *CATEGORICAL_FEATURES, *extra, LABEL])
-    return with_split(stage(cleaned, "features"), ["row_no"])
+def with_customer_split(records: DataFrame, seed: int = SEED) -> DataFrame:
+    """Like `with_split`, but hold out a random fifth of the customers whole. Rows without a customer train."""
+    has_customer = F.col(CUSTOMER).isNotNull()
+    customers = records.where(is_labelled() & has_customer).select(CUSTOMER).distinct()
+    split = F.when(has_customer, holdout_split(customers, [CUSTOMER], TEST_FRACTION, seed)).otherwise(TRAIN)
+    return records.withColumn("split", F.when(is_labelled(), split).otherwise(UNLABELLED))
+
+
+def cleaned_features(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Raw records' ids, labels, split and cleaned categorical and `extra` fields, staged for several passes."""
+    return with_split(stage(clean(raw, ["id", *CATEGORICAL_FEATURES, *extra, LABEL]), "features"), ["row_no"])
 
 
-def cleaned_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_feed_features(feed: DataFrame) -> DataFrame:
     """The id and categorical features of each distinct feed message, cleaned as a data set of their own."""
-    messages = stage(inputs.credit_feed(spark, data_dir).distinct(), "messages")
-    return clean(messages, ["id", *CATEGORICAL_FEATURES], order=["feed_no"], keep=["feed_no"])
+    return clean(stage(feed.distinct(), "messages"), ["id", *CATEGORICAL_FEATURES], order=["feed_no"], keep=["feed_no"])
 
 
 def store_model_input(
@@ -69,6 +75,7 @@ def store_model_input(
         label_index(F.col(LABEL), CLASSES).alias("label_index"),
         label_indicators(F.col(LABEL), CLASSES).alias("target"),
     )
+    output.notes["n_features"] = encoder.n_features
     output.notes["n_train"] = output.replace(TRAIN_SET, encoded.where(F.col("split") == TRAIN)).count()
     output.notes["n_test"] = output.replace(TEST_SET, encoded.where(F.col("split") == TEST)).count()
     log.info("%(n_train)d training rows and %(n_test)d test rows", output.notes)
@@ -78,7 +85,7 @@ def store_model_input(
 def prepare_model_input(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Clean, one-hot encode and split the records, and store the vocabulary, the training set and the test set."""
     with Store(spark, output_dir).transaction() as output:
-        store_model_input(cleaned_features(spark, data_dir), ["row_no"], output)
+        store_model_input(cleaned_features(inputs.credit_records(spark, data_dir)), ["row_no"], output)
     return output.read(TRAIN_SET).unionByName(output.read(TEST_SET))
 
 
@@ -112,7 +119,7 @@ def encode_new_records(spark: SparkSession, data_dir: str, output_dir: PathLike
         cleaned = clean(inputs.credit_records(spark, data_dir), CATEGORICAL_FEATURES)
         FeatureEncoder.fit(cleaned, CATEGORICAL_FEATURES).save(output)
     vocabulary = FeatureEncoder.load(store.snapshot()).vocabulary
-    cells = categories(cleaned_feed_features(spark, data_dir), vocabulary.features, ["feed_no"])
+    cells = categories(cleaned_feed_features(inputs.credit_feed(spark, data_dir)), vocabulary.features, ["feed_no"])
     n_features = F.lit(vocabulary.size).alias("n_features")
     return vocabulary.index_cells(cells).select("feed_no", "feature", "category", "feature_index", n_features)
 

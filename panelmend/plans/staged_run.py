@@ -1,6 +1,7 @@
 """The whole way from a folder of CSV files to predictions, as four stages that survive a stop."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +55,13 @@ class StagedRun:
         if len(earlier) < number:
             raise RuntimeError(f"Cannot {stage} before the {STAGES[number - 1]} stage has finished")
         work = (self._load, self._clean, self._train, self._predict)[number]
+        started = time.monotonic()
         with self.store.transaction() as output:
             done = {"stage": stage, "stage_no": number + 1, "run_no": self._run_no}
             done["n_rows"], done["n_columns"] = work(output)
             output.notes["stages"] = [*earlier, done]
-        log.info("Finished the %(stage)s stage with %(n_rows)d rows and %(n_columns)d columns", done)
+        report = "Finished the %(stage)s stage with %(n_rows)d rows and %(n_columns)d columns in %(seconds).1f s"
+        log.info(report, {**done, "seconds": time.monotonic() - started})
 
     def status(self) -> DataFrame:
         """The finished stages, each with the run that did it and the shape of what it stored."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.csv_fields import MISSING_TOKENS, count_fields, has_unpaired_quote, split_fields, unquote
 from panelmend.functions.literals import constant, small_table
 from panelmend.functions.text import mask_placeholders
+from panelmend.operators.skew import broadcast_if_small
 from panelmend.sources.scratch import scratch_folder, stage
 from panelmend.sources.storage import Location, PathLike
 
@@ -50,7 +51,7 @@ class Delivery:
 
 
 class CsvFolder:
-    """The files of one folder, or just the named ones.
+    """The files of one folder, or just the named ones. `path` may also be a single file.
 
     `headers` maps each output column to the header that every file must have for it, in any order.
     """
@@ -61,8 +62,10 @@ class CsvFolder:
         self._spark = spark
         self._folder = Location(spark, path)
         self._headers = headers
+        if not self._folder.exists():
+            raise FileNotFoundError(f"The delivery {self._folder} does not exist")
         if not self._folder.is_folder():
-            raise FileNotFoundError(f"The delivery folder {self._folder} does not exist")
+            self._folder, file_names = self._folder.parent, [self._folder.name]
         self._file_names = self._folder.file_names() if file_names is None else list(file_names)
         self._csv_names = [name for name in self._file_names if name.endswith(_SUFFIX)]
         self._is_bare = file_names is None and not self._csv_names
@@ -88,7 +91,7 @@ class CsvFolder:
         fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
         values = (f"try_element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(self._headers))
         records = (
-            lines.join(accepted, ["file_name", "block"])
+            lines.join(broadcast_if_small(accepted), ["file_name", "block"])
             .select("file_name", (F.col("line") - F.col("header_line")).alias("record_no"), "positions", fields)
             .where(F.col("record_no") > 0)
             .selectExpr("file_name", "record_no", *values)

@@ -10,9 +10,9 @@ from panelmend.sources.storage import Location, OwnFolder, PathLike
 def restore_files(lines: DataFrame, folder: PathLike) -> None:
     """Write each file_name's line_text values, in line_no order and each followed by a line feed, into `folder`.
 
-    A file appears under its name only when it is whole, and no existing file is replaced. Where the file system can
-    concatenate, as HDFS does without moving data, a large file is sorted and written by many tasks. Elsewhere a file
-    can have only one writer, which streams it.
+    A file appears under its name only when it is whole, and no existing file is replaced. On HDFS and on mounted
+    folders, a large file is sorted and written in pieces by many tasks. An object store allows a file only one
+    writer, which streams it.
     """
     spark = lines.sparkSession
     target = Location(spark, folder)
@@ -27,16 +27,9 @@ def restore_files(lines: DataFrame, folder: PathLike) -> None:
             .partitionBy("file_name")
             .text(str(pieces), compression="none", lineSep="\n")
         )
-        for subfolder in pieces.folder_names():
-            _joined(pieces / subfolder).move_to(target / unquote(subfolder.removeprefix("file_name=")))
+        subfolders = pieces.folder_names()
+        files = Location.concatenate([(pieces / subfolder).part_files() for subfolder in subfolders])
+        for subfolder, file in zip(subfolders, files, strict=True):
+            file.move_to(target / unquote(subfolder.removeprefix("file_name=")))
     finally:
         pieces.remove()
-
-
-def _joined(folder: Location) -> Location:
-    parts = folder.part_files()
-    if len(parts) == 1:
-        return parts[0]
-    whole = folder / "whole"
-    whole.concatenate(parts)
-    return whole

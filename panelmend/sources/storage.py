@@ -1,25 +1,33 @@
 """Listing, renaming and small files on any file system that Spark can reach."""
 
 import os
+import shutil
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike
 
+_MOUNTED = "file:"
+
 
 class Location:
     """A path on a Hadoop-compatible file system: a local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: PathLike):
+    def __init__(self, spark: SparkSession, path: PathLike, beside: "Location | None" = None):
+        """`beside` saves resolving a full path whose file system is already known."""
         self._spark = spark
+        if beside is not None:
+            self._text, self._file_system = os.fspath(path), beside._file_system
+            return
         given = self._hadoop("fs.Path")(os.fspath(path))
         file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = file_system.makeQualified(given)
-        self._text = self._path.toString()
-        # The default local file system puts checksum files beside every file and cannot concatenate.
-        self._file_system = file_system.getRawFileSystem() if self._text.startswith("file:") else file_system
+        self._text = file_system.makeQualified(given).toString()
+        # The default local file system puts a checksum file beside every file.
+        self._file_system = file_system.getRawFileSystem() if self._text.startswith(_MOUNTED) else file_system
 
     def __str__(self) -> str:
         return self._text
@@ -28,7 +36,15 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self._spark, f"{self._text.removesuffix('/')}/{name}", beside=self)
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._path.getParent().toString(), beside=self)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -60,7 +76,7 @@ class Location:
 
     def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft", beside=self)
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(content)
@@ -78,20 +94,56 @@ class Location:
         source, sink = self._file_system.open(self._path), target._file_system.create(target._path, False)
         self._hadoop("io.IOUtils").copyBytes(source, sink, self._file_system.getConf(), True)
 
-    def can_concatenate(self) -> bool:
-        return self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat")
+    def is_mounted(self) -> bool:
+        """Whether ordinary file calls reach this path, as on a local disk or a network mount."""
+        return self._text.startswith(_MOUNTED)
 
-    def concatenate(self, parts: Sequence["Location"]) -> None:
-        """Create this file from the given files of the same folder, in order."""
-        paths = self._spark.sparkContext._gateway.new_array(self._hadoop("fs.Path"), len(parts))
-        for index, part in enumerate(parts):
-            paths[index] = part._path
-        self._file_system.create(self._path, False).close()
-        self._file_system.concat(self._path, paths)
+    def can_concatenate(self) -> bool:
+        return self.is_mounted() or self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def set_modified(self, epoch_milliseconds: int) -> None:
         self._file_system.setTimes(self._path, epoch_milliseconds, -1)
 
+    @staticmethod
+    def concatenate(files: Sequence[Sequence["Location"]]) -> list["Location"]:
+        """Join each sequence of pieces, which have a folder to themselves, into one file in that folder.
+
+        No data passes through this process: HDFS relinks the blocks, and on a mount each piece is copied by a task.
+        """
+        wholes, copies = [], []
+        for first, *others in files:
+            wholes.append(first)
+            if others and first.is_mounted():
+                ends = accumulate(os.path.getsize(piece._mounted_path) for piece in (first, *others))
+                copies += [(piece._mounted_path, first._mounted_path, end) for piece, end in zip(others, ends)]
+            elif others:
+                wholes[-1] = first.parent / "whole"
+                wholes[-1]._link([first, *others])
+
+        def copy_into(source: str, target: str, offset: int) -> None:
+            with open(source, "rb") as piece, open(target, "r+b") as whole:
+                whole.seek(offset)
+                shutil.copyfileobj(piece, whole)
+
+        if copies:
+            wholes[0]._spark.sparkContext.parallelize(copies).foreach(lambda copy: copy_into(*copy))
+        return wholes
+
+    @cached_property
+    def _path(self):
+        return self._hadoop("fs.Path")(self._text)
+
+    @property
+    def _mounted_path(self) -> str:
+        return self._text.removeprefix(_MOUNTED)
+
+    def _link(self, pieces: Sequence["Location"]) -> None:
+        paths = self._spark.sparkContext._gateway.new_array(self._hadoop("fs.Path"), len(pieces))
+        for index, piece in enumerate(pieces):
+            paths[index] = piece._path
+        self._file_system.create(self._path, False).close()
+        self._file_system.concat(self._path, paths)
+
     def _entries(self, glob: str) -> list:
         if not self.exists():
             return []
@@ -105,8 +157,7 @@ class OwnFolder(Location):
     """A folder under a name drawn just now, so nobody else's data can be in it. Only these can be removed."""
 
     def __init__(self, spark: SparkSession, parent: PathLike, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{os.fspath(parent)}/{self.name}")
+        super().__init__(spark, f"{os.fspath(parent)}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)

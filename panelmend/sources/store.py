@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelmend.operators.skew import look_up
+from panelmend.operators.skew import broadcast_limit, look_up
 from panelmend.sources.scratch import new_folder, scratch_scope
 from panelmend.sources.storage import Location, OwnFolder, PathLike
 
-# Upserts are kept as change sets beside the table until there are more than this many.
-MAX_CHANGE_SETS = 8
+# This many appends or upserts are bundled into one folder, and so are this many bundles. A long stream thus leaves
+# few folders, while each of its rows is copied only a logarithmic number of times.
+WRITES_PER_BUNDLE = 8
 
 _CHANGE_SET = "_change_set"
 _REMOVED = "_removed"
@@ -55,11 +56,20 @@ class Snapshot:
         versions = look_up(written.withColumn("_key", key), newest, ["_key"], table_rows=entry["n_changed_keys"])
         return versions.where(F.col(_CHANGE_SET).eqNullSafe(F.col("_newest"))).drop("_key", "_newest", _CHANGE_SET)
 
+    def contents(self) -> dict[str, list[str]]:
+        """The folders that make up each table and export, its change sets included."""
+        return {
+            name: [f"{self._root}/{folder}" for folder in entry["folders"] + entry["changes"]]
+            for name, entry in self._entries.items()
+        }
+
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped jobs, for a retention policy to remove."""
-        used = {folder for entry in self._entries.values() for folder in entry["folders"] + entry["changes"]}
-        present = (f"{name}/{child}" for name in self._entries for child in (self._root / name).folder_names())
-        return [f"{self._root}/{folder}" for folder in present if folder not in used]
+        unused = []
+        for name, used in self.contents().items():
+            present = (f"{self._root}/{name}/{child}" for child in (self._root / name).folder_names())
+            unused += [folder for folder in present if folder not in used]
+        return unused
 
     def _entry(self, name: str) -> dict:
         if name not in self:
@@ -82,28 +92,28 @@ class Transaction(Snapshot):
         """Add `rows` to the table, and return them as written."""
         if name not in self:
             return self.replace(name, rows)
-        folder = self._write(name, rows)
-        self._entries[name]["folders"].append(folder)
-        return self._read_parquet([folder], rows.schema)
+        entry = self._entries[name]
+        entry["n_appends"] = entry.get("n_appends", 0) + 1
+        return self._extend(name, entry["folders"], rows, entry["n_appends"])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
         """Drop the keys in `remove`, then let `rows` take the place of all earlier rows with their keys.
 
-        Only the changes are written, so the cost follows their size and not the table's. Returns `rows` as written.
+        The changes are written beside the table, and folded into it only once they have outgrown it. The cost of
+        writing therefore follows their size and not the table's. Returns `rows` as written.
         """
         if name not in self:
             return self.replace(name, rows)
         entry = self._entries[name]
-        number = 2 * len(entry["changes"])
-        changes = rows.withColumns({_CHANGE_SET: F.lit(number + 1), _REMOVED: F.lit(False)})
+        n_upserts = entry.get("n_upserts", 0) + 1
+        changes = rows.withColumns({_CHANGE_SET: F.lit(2 * n_upserts + 1), _REMOVED: F.lit(False)})
         if remove is not None:
-            removals = remove.select(*key, F.lit(number).alias(_CHANGE_SET), F.lit(True).alias(_REMOVED))
+            removals = remove.select(*key, F.lit(2 * n_upserts).alias(_CHANGE_SET), F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        entry["changes"].append(self._write(name, changes))
-        changes = self._read_parquet(entry["changes"][-1:], changes.schema)
-        entry["key"] = list(key)
-        entry["n_changed_keys"] = entry.get("n_changed_keys", 0) + changes.select(*key).distinct().count()
-        if len(entry["changes"]) > MAX_CHANGE_SETS:
+        changes = self._extend(name, entry["changes"], changes, n_upserts)
+        n_changed_keys = entry.get("n_changed_keys", 0) + _most_keys(changes.select(*key))
+        entry.update(key=list(key), n_upserts=n_upserts, n_changed_keys=n_changed_keys)
+        if n_upserts % WRITES_PER_BUNDLE == 0 and self._count(entry["changes"]) >= self._count(entry["folders"]):
             self.replace(name, self.read(name))
         return changes.where(~F.col(_REMOVED)).select(rows.columns)
 
@@ -125,6 +135,19 @@ class Transaction(Snapshot):
         rows.write.parquet(f"{self._root}/{folder}")
         return folder
 
+    def _extend(self, name: str, folders: list[str], rows: DataFrame, write_no: int) -> DataFrame:
+        """Add a folder with `rows` to a list that has had `write_no - 1` such writes, and return them as written."""
+        folders.append(self._write(name, rows))
+        written = self._read_parquet(folders[-1:], rows.schema)
+        while write_no % WRITES_PER_BUNDLE == 0:
+            bundle = self._read_parquet(folders[-WRITES_PER_BUNDLE:], rows.schema)
+            folders[-WRITES_PER_BUNDLE:] = [self._write(name, bundle)]
+            write_no //= WRITES_PER_BUNDLE
+        return written
+
+    def _count(self, folders: Sequence[str]) -> int:
+        return self._read_parquet(folders, StructType()).count()
+
     def _new_subfolder(self, name: str) -> str:
         return f"{name}/{OwnFolder(self.spark, f'{self._root}/{name}', f'v{self.version + 1}').name}"
 
@@ -165,5 +188,11 @@ class Store:
         return json.loads(_manifest_file(self.root, last).read_bytes())
 
 
+def _most_keys(keys: DataFrame) -> int:
+    """An upper bound on the distinct keys. The cheap row count serves wherever it already allows a broadcast."""
+    n_rows = keys.count()
+    return n_rows if n_rows * WRITES_PER_BUNDLE <= broadcast_limit(keys.sparkSession) else keys.distinct().count()
+
+
 def _manifest_file(root: Location, version: int) -> Location:
     return root / f"_versions/{version:010d}.json"

@@ -29,10 +29,16 @@ def commit_each_batch(
         last = store.snapshot().notes.get(LAST_BATCH, -1)
         if number < last:
             raise RuntimeError(f"{store.root} holds batch {last}, the stream only {number}; is its checkpoint lost?")
-        if number > last:
+        if number == last:
+            return
+        # Without the cache, each use of the batch would read and parse all of its columns again.
+        batch.persist()
+        try:
             with store.transaction() as output:
                 apply(batch, output)
                 output.notes[LAST_BATCH] = number
+        finally:
+            batch.unpersist()
 
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", str(store.root / "_checkpoint"))
 

@@ -55,8 +55,8 @@ def stream_clean_feed(spark: SparkSession, data_dir: str, output_dir: PathLike |
 def stream_carry_forward(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `carry_values_forward` after the stored records, and return the filled messages."""
     store = Store(spark, output_dir)
-    feed = replay(inputs.credit_feed(spark, data_dir), "feed_no", store)
-    drain(carry_values_forward(feed, inputs.credit_records(spark, data_dir), store))
+    messages = inputs.credit_feed(spark, data_dir).select(*_SENDING_ORDER, CUSTOMER, *CARRIED_FIELDS)
+    drain(carry_values_forward(replay(messages, "feed_no", store), inputs.credit_records(spark, data_dir), store))
     return store.read(CARRIED).select("feed_no", CUSTOMER, *CARRIED_FIELDS)
 
 

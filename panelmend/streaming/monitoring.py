@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelmend.operators.metrics import add_up_outcomes, summary_metrics
 from panelmend.operators.outliers import Fallbacks, largest_mads, robust_zscore
-from panelmend.operators.skew import look_up
+from panelmend.operators.skew import fits_broadcast, look_up
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import MAD_RULES
 from panelmend.plans.outlier_reports import SCORED_FIELDS, customer_spreads
@@ -76,9 +76,11 @@ def count_daily_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
 
 def track_scorers(scores: DataFrame, records: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `daily_outcomes`, from which every metric per scorer and day follows; see `summary_metrics`."""
-    labels = records.select("row_no", LABEL)
 
     def add_outcomes(batch: DataFrame, output: Transaction) -> None:
+        labels = records.select("row_no", LABEL)
+        if fits_broadcast(batch):
+            labels = labels.join(F.broadcast(batch.select("row_no")), "row_no", "left_semi")
         outcomes = score_outcomes(batch, labels, _SCORER_DAY).drop("row_no")
         if DAILY_OUTCOMES in output:
             outcomes = outcomes.unionByName(output.read(DAILY_OUTCOMES))
@@ -91,15 +93,16 @@ def track_scorers(scores: DataFrame, records: DataFrame, store: Store) -> DataSt
 def stream_flag_outliers(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `flag_outliers` against the stored records, and return the flags."""
     store = Store(spark, output_dir)
-    feed = replay(inputs.credit_feed(spark, data_dir), "feed_no", store)
-    drain(flag_outliers(feed, inputs.credit_records(spark, data_dir), store))
+    messages = inputs.credit_feed(spark, data_dir).select("feed_no", CUSTOMER, *SCORED_FIELDS)
+    drain(flag_outliers(replay(messages, "feed_no", store), inputs.credit_records(spark, data_dir), store))
     return store.read(FLAGS)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `count_daily_quality`, and return the counts per day."""
     store = Store(spark, output_dir)
-    drain(count_daily_quality(replay(inputs.credit_feed(spark, data_dir), "feed_no", store), store))
+    messages = inputs.credit_feed(spark, data_dir).select("feed_no", "sent_at", *PARSED_FIELDS)
+    drain(count_daily_quality(replay(messages, "feed_no", store), store))
     return store.read(DAILY_QUALITY)
 
 

@@ -4,6 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from panelmend.operators.skew import task_count
 from panelmend.sources.store import Store
 
 INBOX = "inbox"
@@ -18,7 +19,7 @@ def replay(rows: DataFrame, order: str, store: Store, n_batches: int = REPLAY_BA
     if INBOX not in store.snapshot():
         with store.transaction() as output:
             inbox = output.replace_folder(INBOX)
-            n_files = n_batches * max(1, ceil(rows.rdd.getNumPartitions() / n_batches))
+            n_files = n_batches * task_count(store.spark, rows.count() // n_batches)
             rows.repartitionByRange(n_files, order).write.parquet(str(inbox))
             # The file source takes the oldest files first.
             for second, file in enumerate(inbox.part_files(), start=1):

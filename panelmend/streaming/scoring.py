@@ -13,7 +13,7 @@ from panelmend.plans import inputs
 from panelmend.plans.model_input import cleaned_features
 from panelmend.plans.modelling import DEFAULT_OPTIONS, prediction_columns, train
 from panelmend.plans.parsing import parsed_columns
-from panelmend.plans.schema import CATEGORICAL_FEATURES, CUSTOMER
+from panelmend.plans.schema import CATEGORICAL_FEATURES, CUSTOMER, TEXT_FEATURES
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
 from panelmend.streaming.batches import commit_each_batch, drain, first_deliveries
@@ -23,12 +23,10 @@ LATEST_FEATURES = "latest_features"
 FEED_SCORES = "feed_scores"
 
 
-def prepare_feed_scoring(
-    spark: SparkSession, data_dir: str, store: Store, options: TrainingOptions = DEFAULT_OPTIONS
-) -> None:
-    """Save a model of the stored records, and each customer's last cleaned features to fill their messages' gaps."""
+def prepare_feed_scoring(history: DataFrame, store: Store, options: TrainingOptions = DEFAULT_OPTIONS) -> None:
+    """Save a model of the raw `history`, and each customer's last cleaned features to fill their messages' gaps."""
     with store.transaction() as output:
-        records = cleaned_features(spark, data_dir, [CUSTOMER])
+        records = cleaned_features(history, [CUSTOMER])
         train(records, ["row_no"], output, options)
         features = records.select(CUSTOMER, "row_no", F.struct(*CATEGORICAL_FEATURES).alias("latest"))
         latest = newest_per_key(features.where(F.col(CUSTOMER).isNotNull()), [CUSTOMER], ["row_no"])
@@ -62,6 +60,7 @@ def stream_score_feed(
     """Train on the stored records unless that is done, replay the feed through `score_feed`, and return the scores."""
     store = Store(spark, output_dir)
     if LATEST_FEATURES not in store.snapshot():
-        prepare_feed_scoring(spark, data_dir, store, options)
-    drain(score_feed(replay(inputs.credit_feed(spark, data_dir), "feed_no", store), store))
+        prepare_feed_scoring(inputs.credit_records(spark, data_dir), store, options)
+    messages = inputs.credit_feed(spark, data_dir).select("feed_no", "id", CUSTOMER, *TEXT_FEATURES, "type_of_loan")
+    drain(score_feed(replay(messages, "feed_no", store), store))
     return store.read(FEED_SCORES)

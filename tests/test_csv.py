@@ -57,6 +57,13 @@ def test_fields_are_matched_by_each_files_own_header(spark, tmp_path):
     assert_same_rows(folder_of(spark, tmp_path, files).load().records, expected)
 
 
+def test_a_single_file_is_a_delivery_of_its_own(spark, tmp_path):
+    folder_of(spark, tmp_path, {"chosen one.csv": "B,A\n2,1\n", "other.csv": "A,B\n3,4\n"})
+    delivery = CsvFolder(spark, tmp_path / "chosen one.csv", {"a": "A", "b": "B"}).load()
+    assert_same_rows(delivery.files, [("chosen one.csv", "accepted", 2, 1, "")])
+    assert_same_rows(delivery.records, [("chosen one.csv", 1, "1", "2")])
+
+
 def test_a_file_of_placeholders_loads_and_cleans_to_nulls(spark, tmp_path):
     folder = folder_of(spark, tmp_path, {"blank.csv": f",{HEADER}\r\n{','.join(['####'] * 29)}\r\n"}, RAW_HEADERS)
     assert_same_rows(folder.validate(), [("blank.csv", "accepted", 28, 1, "")])
@@ -83,9 +90,10 @@ def test_files_read_in_many_blocks_are_numbered_and_reported(spark, hostile_tabl
     assert f"Read {loaded.count()} rows and 28 columns" in caplog.messages
 
 
-@pytest.mark.parametrize("can_concatenate", [True, False])
-def test_archived_lines_are_restored_byte_for_byte(spark, hostile_tables, tmp_path, monkeypatch, can_concatenate):
-    monkeypatch.setattr(Location, "can_concatenate", lambda _: can_concatenate)
+@pytest.mark.parametrize("file_system", ["mount", "hdfs", "object store"])
+def test_archived_lines_are_restored_byte_for_byte(spark, hostile_tables, tmp_path, monkeypatch, file_system):
+    monkeypatch.setattr(Location, "is_mounted", lambda _: file_system == "mount")
+    monkeypatch.setattr(Location, "can_concatenate", lambda _: file_system != "object store")
     lines, expected = inputs.credit_file_lines(spark, hostile_tables), defaultdict(bytes)
     for name, _, text in sorted(lines.collect()):
         expected[name] += f"{text}\n".encode()

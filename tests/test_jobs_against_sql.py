@@ -8,6 +8,7 @@ from panelmend.plans import (
     event_series,
     field_repairs,
     merging,
+    model_audits,
     model_input,
     outlier_reports,
     parsing,
@@ -65,6 +66,7 @@ JOBS = [
     model_input.minmax_scale_features,
     model_input.category_vocabulary,
     model_input.label_mix_by_category,
+    model_audits.feature_drift,
     scorecards.decode_scores,
     scorecards.align_scores_with_records,
     scorecards.export_scorer_predictions,

@@ -61,6 +61,16 @@ def test_corrections_reach_former_customers_and_users_of_the_fallback(spark, cal
     assert_same_rows(reclean_after_merge(spark, calmed_customer, tmp_path / "out"), cleaned)
 
 
+def test_a_moved_fallback_recleans_only_customers_with_an_outlier_under_either_scale(spark, tmp_path):
+    records = records_of({"wild": [9, 10, 11], "pardoned": [5, 5, 9], "sunken": [5, 5, 1], "mild": [5, 5, 7]})
+    feed = [message(n, f"wild{n}", customer_id="wild", num_credit_card=str(10 * n)) for n in (0, 2)]
+    data_dir = made_up.write_tables(tmp_path / "tables", credit_records=records, credit_feed=feed)
+    cleaned = reclean_after_merge(spark, data_dir, tmp_path / "out")
+    assert_matches_sql(cleaned, "reclean_after_merge", data_dir)
+    rewritten = spark.read.parquet(*map(str, (tmp_path / "out" / "cleaned").glob("v2-*")))
+    assert {row.customer_id for row in rewritten.dropna(subset="id").collect()} == {"wild", "pardoned", "sunken"}
+
+
 def test_an_update_that_stops_leaves_the_earlier_tables_readable(spark, calmed_customer, tmp_path, monkeypatch):
     def stop(_):
         raise OSError("stopped halfway")

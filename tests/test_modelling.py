@@ -66,7 +66,7 @@ def test_the_reloaded_model_repeats_the_stored_predictions(spark, medium_tables,
     saved = trained[0].snapshot()
     model, columns = Classifier.load(saved), ["row_no", "id", *modelling.prediction_columns()]
     assert model.network.sizes == (saved.read("vocabulary").count(), 512, 256, 128, 64, 3)
-    held_out = cleaned_features(spark, medium_tables).where("split = 'test'").repartition(3)
+    held_out = cleaned_features(inputs.credit_records(spark, medium_tables)).where("split = 'test'").repartition(3)
     rescored = model.transform(held_out, ["row_no"])
     assert_same_rows(rescored.select(columns), saved.read("test_predictions").select(columns))
 
@@ -109,7 +109,8 @@ def test_probabilities_follow_from_the_features_and_the_training_labels_alone(sp
     splits = dict(scores.select("row_no", "split").collect())
     assert_sound_probabilities(scores)
     assert all((splits[row["row_no"]] == "unlabelled") == (row["credit_score"] not in CLASSES) for row in records)
-    alike = scores.join(cleaned_features(spark, hostile_tables), "row_no").toPandas().fillna("Unknown")
+    features = cleaned_features(inputs.credit_records(spark, hostile_tables))
+    alike = scores.join(features, "row_no").toPandas().fillna("Unknown")
     assert alike.groupby(list(CATEGORICAL_FEATURES)).p_good.agg(np.ptp).max() < 1e-12
 
     for row in records:

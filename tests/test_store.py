@@ -51,9 +51,36 @@ def test_appends_add_up(spark, store):
     assert_same_rows(store.read("t"), [("a", 0), ("a", 1), ("a", 2)])
 
 
-@pytest.mark.parametrize("max_change_sets", [8, 1], ids=["merged on read", "compacted"])
-def test_upserts_replace_insert_and_remove_by_key(spark, store, monkeypatch, max_change_sets):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", max_change_sets)
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_PER_BUNDLE", 2)
+    n_folders = []
+    for value in range(6):
+        with store.transaction() as output:
+            assert_same_rows(output.append("t", table(spark, ("a", value))), [("a", value)])
+        n_folders.append(len(store.snapshot().contents()["t"]))
+    assert n_folders == [1, 2, 2, 3, 2, 3]
+    assert_same_rows(store.read("t"), [("a", value) for value in range(6)])
+
+
+def test_a_table_is_rewritten_only_when_its_changes_have_outgrown_it(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_PER_BUNDLE", 2)
+    expected = dict.fromkeys("abcdefghij", 0)
+    with store.transaction() as output:
+        output.replace("t", table(spark, *expected.items()))
+    original, is_original = str(store.snapshot().folder("t")), []
+    for value, (written, removed) in enumerate(["ab", "ba", "ac", "az", "cd", "yb", "by"], start=1):
+        expected.pop(removed, None)
+        expected[written] = value
+        with store.transaction() as output:
+            output.upsert("t", table(spark, (written, value)), ["key"], remove=table(spark, (removed, 0)))
+        assert_same_rows(store.read("t"), expected.items())
+        is_original.append(str(store.snapshot().folder("t")) == original)
+    assert is_original == [True] * 5 + [False] * 2
+
+
+@pytest.mark.parametrize("writes_per_bundle", [8, 2], ids=["merged on read", "compacted"])
+def test_upserts_replace_insert_and_remove_by_key(spark, store, monkeypatch, writes_per_bundle):
+    monkeypatch.setattr(store_module, "WRITES_PER_BUNDLE", writes_per_bundle)
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
         ([("a", 3), ("c", 3)], [None], [("a", 3), ("b", 1), ("c", 3)]),

@@ -116,7 +116,7 @@ def test_scorer_outcomes_add_up(hostile_tables, store, records, deliver_in_piece
 
 def test_each_message_is_scored_once_from_its_filled_features(spark, hostile_tables, store, deliver_in_pieces):
     replayed = scoring.stream_score_feed(spark, hostile_tables, options=QUICK_TRAINING)
-    scoring.prepare_feed_scoring(spark, hostile_tables, store, QUICK_TRAINING)
+    scoring.prepare_feed_scoring(inputs.credit_records(spark, hostile_tables), store, QUICK_TRAINING)
     deliver_in_pieces("credit_feed", lambda feed: scoring.score_feed(feed, store))
     assert_same_rows(store.read("feed_scores"), replayed)
     assert_sound_probabilities(replayed)
