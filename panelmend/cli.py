@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from panelmend.jobs import find_jobs, run_job
 from panelmend.plans.deliveries import report_files
 from panelmend.plans.modelling import DEFAULT_OPTIONS, score_delivery
-from panelmend.plans.schema import RAW_HEADERS
+from panelmend.plans.schema import CONTINUOUS_FEATURES, RAW_HEADERS
 from panelmend.plans.staged_run import STAGES, StagedRun
 from panelmend.session import submitted_session
 from panelmend.sources.csv_folder import CsvFolder
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         staged.add_argument("output_dir")
         staged.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to do")
         staged.add_argument("--epochs", type=int, default=DEFAULT_OPTIONS.epochs)
+        staged.add_argument("--numeric-features", action="store_true", help="train on the scaled numeric fields too")
         staged.set_defaults(action=_run_stages)
 
     score = commands.add_parser("score", help="predict for a new delivery with the model of an earlier run")
@@ -73,7 +74,9 @@ def _validate(spark: SparkSession, command: argparse.Namespace) -> None:
 
 
 def _run_stages(spark: SparkSession, command: argparse.Namespace) -> None:
-    run = StagedRun(spark, command.output_dir, command.input_dir, replace(DEFAULT_OPTIONS, epochs=command.epochs))
+    options = replace(DEFAULT_OPTIONS, epochs=command.epochs)
+    continuous = CONTINUOUS_FEATURES if command.numeric_features else ()
+    run = StagedRun(spark, command.output_dir, command.input_dir, options, continuous)
     if command.input_dir is not None:
         run.run_stage(STAGES[0])
     run.resume(command.until)

@@ -1,7 +1,7 @@
 """A table of entities observed in some order, on which per-entity work runs at any entity size."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -29,6 +29,7 @@ class Panel:
 
     keys: tuple[str, ...]
     sides: tuple[tuple[Groups, DataFrame], ...]
+    is_ordered: bool
 
     @classmethod
     def of(
@@ -37,12 +38,16 @@ class Panel:
         keys: Sequence[str],
         order: Sequence[str | Column],
         columns: Sequence[str | Column] | None = None,
+        *,
+        ordered: bool = True,
     ) -> "Panel":
         """Group `rows` by `keys`. This runs a job that counts the rows per key.
 
         `order` sorts ascending with nulls first and must tell an entity's rows apart. `columns` are what the panel
         holds besides its keys, by default everything. They are computed once the rows are evenly spread, which makes
         this the place for costly parsing.
+
+        A panel that is not `ordered` allows no folds. In return, the rows of heavy entities are never shuffled.
         """
         spark, keys = rows.sparkSession, tuple(keys)
         columns = rows.columns if columns is None else [*keys, *columns]
@@ -53,9 +58,13 @@ class Panel:
         sides = [(WholeGroups(keys), census.deal_light_groups(rows, PART).select(*columns, PART, PLACE))]
         if census.heavy:
             n_slices = task_count(spark, census.n_heavy_rows, group_limit(spark))
-            heavy = in_slices(rows.where(census.is_heavy), [*keys, PLACE], n_slices, columns)
+            heavy = rows.where(census.is_heavy)
+            if ordered:
+                heavy = in_slices(heavy, [*keys, PLACE], n_slices, columns)
+            else:
+                heavy = heavy.select(*columns, F.pmod(F.hash(PLACE), n_slices).alias(PART), PLACE)
             sides.append((SlicedGroups(keys, n_slices), heavy))
-        return cls(keys, tuple(sides))
+        return cls(keys, tuple(sides), ordered)
 
     @property
     def columns(self) -> list[str]:
@@ -89,11 +98,11 @@ class Panel:
         masked = self.with_columns({column: F.when(F.col(within).isNotNull(), F.col(column))})
         return masked._each_side(lambda groups, rows: groups.with_smallest_mode_within(rows, column, within))
 
-    def with_folds(self, folds: Mapping[str, Fold], within: Sequence[str] = ()) -> "Panel":
-        """Add aggregates along each entity's order, or along its rows that are equal and not null in `within`."""
-        if within:
-            folds = {name: fold._replace(value=F.when(all_present(within), fold.value)) for name, fold in folds.items()}
-        return self._each_side(lambda groups, rows: groups.with_folds(rows, folds, within)) if folds else self
+    def with_folds(self, folds: Mapping[str, Fold]) -> "Panel":
+        """Add aggregates along each entity's order."""
+        if folds and not self.is_ordered:
+            raise ValueError("Folds, fills from neighbours and counters need an ordered panel")
+        return self._each_side(lambda groups, rows: groups.with_folds(rows, folds)) if folds else self
 
     def rows(self) -> DataFrame:
         shared = [name for name in self.columns if all(name in rows.columns for _, rows in self.sides)]
@@ -105,7 +114,7 @@ class Panel:
         return reduce(DataFrame.unionByName, (summary.drop(PART) for summary in summaries))
 
     def _each_side(self, step: Callable[[Groups, DataFrame], DataFrame]) -> "Panel":
-        return Panel(self.keys, tuple((groups, step(groups, rows)) for groups, rows in self.sides))
+        return replace(self, sides=tuple((groups, step(groups, rows)) for groups, rows in self.sides))
 
 
 def all_present(columns: Sequence[str]) -> Column:

@@ -87,7 +87,7 @@ def entity_modes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     counts = stage(cells.groupBy(*keys, "field", "mode_value").agg(F.count("*").alias("n")), "value-counts")
     top, n_modes, smallest = Stat.MAX.of("n"), Stat.COUNT.of("mode_value"), Stat.MIN.of("mode_value")
     modes = (
-        Panel.of(counts, [*keys, "field"], ["mode_value"])
+        Panel.of(counts, [*keys, "field"], ["mode_value"], ordered=False)
         .with_statistics([top])
         .map_rows(lambda values: values.where(F.col("n") == top.value))
         .with_statistics([n_modes, smallest])

@@ -30,9 +30,13 @@ class Rule:
     fill_from_neighbours: bool = False
     counter: bool = False
 
+    @property
+    def follows_order(self) -> bool:
+        return self.fill_from_neighbours or self.counter
+
     @property
     def refills(self) -> bool:
-        return bool(self.replace_with or self.fill_with or self.fill_from_neighbours or self.counter)
+        return bool(self.replace_with or self.fill_with or self.follows_order)
 
     def statistics(self, column: str) -> list[Statistic]:
         kinds = [self.replace_with, self.fill_with, *((Stat.MIN, Stat.PLACE_OF_MIN) if self.counter else ())]
@@ -65,12 +69,6 @@ def repair(
     return panel.with_folds(folds).with_columns(results).select(columns)
 
 
-def fill_within(panel: Panel, column: str, within: Sequence[str]) -> Panel:
-    """Fill from the nearest neighbours among the entity's rows that are equal in `within`; null where that is null."""
-    folds, value = _neighbours(column)
-    return panel.with_folds(folds, within).with_columns({column: value}).select(panel.columns)
-
-
 def fill_forward(panel: Panel, columns: Sequence[str]) -> Panel:
     """Give the nulls the entity's nearest earlier value, and never a later one."""
     present = {column: LAST_VALUE.so_far(F.when(panel.has_entity, F.col(column))) for column in columns}

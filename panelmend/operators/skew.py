@@ -40,10 +40,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= broadcast_limit(table.sparkSession)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = DEFAULT_GROUP_LIMIT) -> int:
     """Enough tasks to keep each one's rows in memory, in waves that occupy every core unless the input is tiny."""
     wave = max(2, min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK))

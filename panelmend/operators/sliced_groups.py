@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmend.operators.folds import Fold
 from panelmend.operators.histograms import statistics_of_large_groups
-from panelmend.operators.skew import broadcast_if_small, fits_broadcast
+from panelmend.operators.skew import fits_broadcast
 from panelmend.operators.slices import PART, PLACE
 from panelmend.operators.statistics import Statistic
 from panelmend.sources.scratch import stage
@@ -16,7 +16,7 @@ from panelmend.sources.scratch import stage
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """Works on rows from `in_slices`. A window here spans one slice's rows, or one summary row per slice.
+    """Works on rows whose slice is PART. A window here spans one slice's rows, or one summary row per slice.
 
     The numbers of entities and of slices are both capped, so a table with a row for each is safe to broadcast.
     Subgroups can be as many as rows, so their tables are counted first. Joining on PART too rules out skew.
@@ -46,18 +46,17 @@ class SlicedGroups:
         # Staging keeps the later passes from repeating this shuffle.
         return stage(rows.drop(column).join(modes, [*subgroup, PART], "left"), "rows")
 
-    def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold], within: Sequence[str]) -> DataFrame:
+    def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Sum up each slice, fold the summaries, and let every slice continue from the ones before it."""
-        group = [*self.keys, *within]
         carried = {name: f"_carried{name}" for name in folds}
-        summaries = rows.groupBy(*group, PART).agg(
+        summaries = rows.groupBy(*self.keys, PART).agg(
             *(fold.kind.summary(fold.value).alias(name) for name, fold in folds.items())
         )
-        slices = Window.partitionBy(*group).orderBy(PART)
+        slices = Window.partitionBy(*self.keys).orderBy(PART)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         overall = slices.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carries = summaries.select(
-            *group,
+            *self.keys,
             PART,
             *(
                 fold.kind.over_summaries(F.col(name)).over(earlier if fold.is_running else overall).alias(carried[name])
@@ -65,11 +64,8 @@ class SlicedGroups:
             ),
         )
         carries = stage(carries, "carries")
-        if within:
-            rows = rows.join(broadcast_if_small(carries), [*group, PART], "left")
-        else:
-            rows = rows.repartitionById(self.n_slices, PART).join(F.broadcast(carries), [*group, PART], "left")
-        within_slice = Window.partitionBy(PART, *group).orderBy(PLACE)
+        rows = rows.repartitionById(self.n_slices, PART).join(F.broadcast(carries), [*self.keys, PART], "left")
+        within_slice = Window.partitionBy(PART, *self.keys).orderBy(PLACE)
         so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         results = {name: F.col(carried[name]) for name in folds}
         for name, fold in folds.items():

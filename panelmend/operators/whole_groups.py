@@ -49,15 +49,15 @@ class WholeGroups:
                     second[name] = centre(F.when(F.col(repeat) == F.col(top), F.col(column))).over(entity)
                 case kind:
                     first[name] = COMBINABLE[kind](column).over(entity)
-        for layer in filter(None, (repeats, first, second)):
-            rows = rows.withColumns(layer)
-        return rows
+        # Sorting by PLACE as well costs next to nothing here, and spares later folds a sort of their own.
+        in_order = rows.withColumns(repeats).sortWithinPartitions(PART, *self.keys, PLACE)
+        return in_order.withColumns(first).withColumns(second)
 
     def with_smallest_mode_within(self, rows: DataFrame, column: str, within: str) -> DataFrame:
         return rows.withColumn(column, F.mode(column, deterministic=True).over(self._window(within)))
 
-    def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold], within: Sequence[str]) -> DataFrame:
-        ordered = self._window(*within).orderBy(PLACE)
+    def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        ordered = self._window().orderBy(PLACE)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         # Over a frame of rows, Spark would compile and buffer each `first` on its own; over a range they share a pass.
         overall = ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,7 +1,7 @@
 """The cleaning recipe for monthly credit records, and the jobs that run all of it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from panelmend.functions.lists import list_length
 from panelmend.functions.numbers import truncate
 from panelmend.operators.outliers import Fallbacks, MadRule, RatioRule
 from panelmend.operators.panel import Panel
-from panelmend.operators.repair import Rule, fill_within, repair
+from panelmend.operators.repair import Rule, repair
 from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
 from panelmend.plans.parsing import COUNT_FIELDS, calendar_order, loan_entries, parsed
@@ -31,6 +31,7 @@ RULES = {
     "age": Rule(MadRule(80), fill_from_neighbours=True),
     "occupation": Rule(fill_from_neighbours=True),
     INCOME: Rule(RatioRule(500, also_blank=(SALARY,)), fill_from_neighbours=True),
+    SALARY: Rule(fill_from_neighbours=True),
     "num_bank_accounts": Rule(MadRule(2, two_sided=True), fill_from_neighbours=True),
     "num_credit_card": Rule(MadRule(2, two_sided=True), fill_from_neighbours=True),
     "interest_rate": Rule(replace_with=Stat.MEDIAN),
@@ -56,6 +57,7 @@ def cleaned_panel(
     order: Sequence[str | Column] = ("row_no",),
     keep: Sequence[str] = ("row_no",),
     data_set: Sequence[str] = (),
+    rules: Mapping[str, Rule] = RULES,
     fallbacks: Fallbacks | None = None,
 ) -> Panel:
     """The result of `clean`, still grouped by customer for further work without another shuffle."""
@@ -65,13 +67,15 @@ def cleaned_panel(
     needed = [name for name in CLEANED_FIELDS if name in fields or (reconciles and name in (INCOME, SALARY))]
     columns = [name for name in keep if name not in keys]
     columns += [_starting_value(field).alias(field) for field in needed if field != CUSTOMER]
+    applied = {field: rules[field] for field in needed if field in rules}
 
-    panel = Panel.of(raw, keys, order, columns)
+    panel = Panel.of(raw, keys, order, columns, ordered=any(rule.follows_order for rule in applied.values()))
     if reconciles:
         panel = panel.with_smallest_mode_within(INCOME, within=SALARY)
-    panel = repair(panel, {field: RULES[field] for field in needed if field in RULES}, data_set, fallbacks)
+    panel = repair(panel, applied, data_set, fallbacks)
     if reconciles:
-        panel = fill_within(panel, SALARY, within=[INCOME])
+        # Every row that passed on its income has a salary, so the nearest salary always belongs to the same income.
+        panel = panel.with_columns({SALARY: F.when(F.col(INCOME).isNotNull(), F.col(SALARY))})
     return panel.with_columns({field: truncate(F.col(field)) for field in needed if field in COUNT_FIELDS})
 
 
@@ -82,18 +86,19 @@ def clean(
     order: Sequence[str | Column] = ("row_no",),
     keep: Sequence[str] = ("row_no",),
     data_set: Sequence[str] = (),
+    rules: Mapping[str, Rule] = RULES,
     fallbacks: Fallbacks | None = None,
 ) -> DataFrame:
-    """Repair raw credit records by RULES: one row per input row, with the `keep` columns and the cleaned `fields`.
+    """Repair raw credit records by `rules`: one row per input row, with the `keep` columns and the cleaned `fields`.
 
     Only the work for the requested fields is done. Income and salary vouch for each other: a salary first settles
-    on the income that it usually comes with, and the repaired income then fills the missing salaries. The loan
-    count is taken from the loan list. A value that cannot be repaired is null.
+    on the income that it usually comes with, and a missing salary is then taken from a row with the same repaired
+    income. The loan count is taken from the loan list. A value that cannot be repaired is null.
 
     `order` is the sequence of a customer's rows. Rows that differ in the `data_set` columns are cleaned as separate
     tables. `fallbacks` supplies the fallback scales when `raw` holds only some of a table's customers.
     """
-    panel = cleaned_panel(raw, fields, order=order, keep=keep, data_set=data_set, fallbacks=fallbacks)
+    panel = cleaned_panel(raw, fields, order=order, keep=keep, data_set=data_set, rules=rules, fallbacks=fallbacks)
     return panel.rows().select(*keep, *fields)
 
 

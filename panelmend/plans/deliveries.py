@@ -28,7 +28,10 @@ _REASONS = {
 
 
 def report_files(files: DataFrame) -> int:
-    """Log each file's row count or why it was refused, and return the number of accepted records."""
+    """Log each file's row count or why it was refused, and return the number of accepted records.
+
+    One short row per file is collected, which is less than Spark itself holds to scan those files.
+    """
     n_records = 0
     for file in sorted(files.collect()):
         if file.status == ACCEPTED:

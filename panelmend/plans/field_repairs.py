@@ -85,7 +85,7 @@ def mask_emi_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank monthly instalment totals that lie extremely far above the customer's median, and say which."""
     field = "total_emi_per_month"
     columns = ["row_no", parsed(field).alias(field), parsed(field).isNotNull().alias("had_value")]
-    panel = Panel.of(inputs.credit_records(spark, data_dir), [CUSTOMER], ["row_no"], columns)
+    panel = Panel.of(inputs.credit_records(spark, data_dir), [CUSTOMER], ["row_no"], columns, ordered=False)
     masked = F.col("had_value") & F.col(field).isNull()
     return repair(panel, {field: RULES[field]}).rows().select("row_no", CUSTOMER, field, masked.alias("masked"))
 

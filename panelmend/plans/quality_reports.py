@@ -10,15 +10,15 @@ from panelmend.operators.profiling import approximate_profile, entity_modes, qua
 from panelmend.operators.skew import on_every_core
 from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
-from panelmend.plans.cleaning import RULES, SALARY, clean, cleaned_panel
+from panelmend.plans.cleaning import RULES, clean, cleaned_panel
 from panelmend.plans.parsing import parsed_columns, typed, typed_columns
 from panelmend.plans.schema import CLASSES, CUSTOMER, LABEL, PARSED_FIELDS, TEXT_FEATURES
 
 # A complete panel runs from January to August.
 PANEL_MONTHS = 8
 
-REFILLED_FIELDS = tuple(name for name in PARSED_FIELDS if name == SALARY or (name in RULES and RULES[name].refills))
-CHANGEABLE_FIELDS = tuple(name for name in PARSED_FIELDS if name in (*RULES, SALARY, "num_of_loan"))
+REFILLED_FIELDS = tuple(name for name in PARSED_FIELDS if name in RULES and RULES[name].refills)
+CHANGEABLE_FIELDS = tuple(name for name in PARSED_FIELDS if name in (*RULES, "num_of_loan"))
 
 _PROFILE_ATTRIBUTES = ("age", "occupation", "annual_income", "num_of_loan", "credit_history_age")
 

@@ -13,8 +13,8 @@ WITH files AS (
     FROM (SELECT DISTINCT file_name FROM credit_file_lines) LEFT JOIN files USING (file_name)
 )
 SELECT file_name,
-    coalesce(fault, CASE WHEN n_named <> 28 THEN 'wrong_count' WHEN len(absent) > 0 THEN 'missing_columns' END, 'accepted')
-        AS status,
+    CASE WHEN fault IS NOT NULL THEN fault WHEN n_named <> 28 THEN 'wrong_count'
+        WHEN len(absent) > 0 THEN 'missing_columns' ELSE 'accepted' END AS status,
     if(fault IS NULL, n_named::INT, NULL) AS n_columns,
     if(fault IS NULL, n_records, NULL) AS n_rows,
     if(fault IS NULL, coalesce(array_to_string(absent, ', '), ''), NULL) AS missing

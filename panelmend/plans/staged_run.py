@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ class StagedRun:
     """One run over an output folder. It knows of earlier runs only what they stored there.
 
     A stage commits its output together with the fact that it finished. One that stops halfway leaves no trace in
-    the store and is done again from its start.
+    the store and is done again from its start. `continuous` names numeric fields that the model reads as well.
     """
 
     def __init__(
@@ -37,10 +38,12 @@ class StagedRun:
         output_dir: PathLike | None,
         input_dir: PathLike | None = None,
         options: TrainingOptions = DEFAULT_OPTIONS,
+        continuous: Sequence[str] = (),
     ):
         self.store = Store(spark, output_dir)
         self._input_dir = input_dir
         self._options = options
+        self._continuous = continuous
         self._run_no = 1 + max((stage["run_no"] for stage in self._finished()), default=0)
 
     def resume(self, until: str = STAGES[-1]) -> None:
@@ -81,7 +84,7 @@ class StagedRun:
         return cleaned.count(), len(CLEANED_FIELDS)
 
     def _train(self, output: Transaction) -> Shape:
-        model = train(with_split(output.read(CLEANED), RECORD_KEY), RECORD_KEY, output, self._options)
+        model = train(with_split(output.read(CLEANED), RECORD_KEY), RECORD_KEY, output, self._options, self._continuous)
         evaluate(model, RECORD_KEY, output)
         return output.notes["n_train"], model.encoder.n_features
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.csv_fields import MISSING_TOKENS, count_fields, has_unpaired_quote, split_fields, unquote
 from panelmend.functions.literals import constant, small_table
 from panelmend.functions.text import mask_placeholders
-from panelmend.operators.skew import broadcast_if_small
+from panelmend.operators.skew import fits_broadcast
 from panelmend.sources.scratch import scratch_folder, stage
 from panelmend.sources.storage import Location, PathLike
 
@@ -91,7 +91,7 @@ class CsvFolder:
         fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
         values = (f"try_element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(self._headers))
         records = (
-            lines.join(broadcast_if_small(accepted), ["file_name", "block"])
+            lines.join(F.broadcast(accepted) if fits_broadcast(blocks) else accepted, ["file_name", "block"])
             .select("file_name", (F.col("line") - F.col("header_line")).alias("record_no"), "positions", fields)
             .where(F.col("record_no") > 0)
             .selectExpr("file_name", "record_no", *values)

@@ -56,5 +56,5 @@ def stream_load_files(spark: SparkSession, data_dir: str, output_dir: PathLike |
         with store.transaction() as output:
             restore_files(inputs.credit_file_lines(spark, data_dir), output.replace_folder(INBOX))
     inbox = store.snapshot().folder(INBOX)
-    drain(load_arriving_files(inbox, store, files_per_batch=ceil(len(inbox.file_names()) / 2)))
+    drain(load_arriving_files(inbox, store, files_per_batch=max(1, ceil(len(inbox.file_names()) / 2))))
     return store.read(LOADED)

@@ -1,11 +1,15 @@
 """The credit recipe on made-up customers whose cleaned rows were worked out by hand."""
 
 import logging
+import statistics
+from itertools import product
 
 import pytest
 
+from panelmend.operators.outliers import MadRule
+from panelmend.operators.repair import Rule
 from panelmend.plans import inputs
-from panelmend.plans.cleaning import clean, clean_credit_records
+from panelmend.plans.cleaning import INCOME, RULES, SALARY, clean, clean_credit_records
 from panelmend.sources.store import Store
 from tests import made_up
 from tests.helpers import assert_same_rows, physical_plan
@@ -56,13 +60,55 @@ CLEANED = {
 }
 
 
-def test_one_customer_field_by_field(spark, tmp_path):
+@pytest.fixture
+def one_customer(spark, tmp_path):
     rows = [{"row_no": n, "customer_id": "C", **dict(zip(RAW, cells))} for n, cells in enumerate(zip(*RAW.values()))]
-    records = inputs.credit_records(spark, made_up.write_tables(tmp_path, credit_records=rows[::-1]))
-    cleaned = clean(records).orderBy("row_no").collect()
+    return inputs.credit_records(spark, made_up.write_tables(tmp_path, credit_records=rows[::-1]))
+
+
+def test_one_customer_field_by_field(one_customer):
+    cleaned = clean(one_customer).orderBy("row_no").collect()
     assert {field: [row[field] for row in cleaned] for field in CLEANED} == CLEANED
 
 
+def test_a_tuned_rule_takes_the_place_of_the_usual_one(one_customer):
+    lenient = RULES | {"num_bank_accounts": Rule(MadRule(2_000), fill_from_neighbours=True)}
+    cleaned = clean(one_customer, ["num_bank_accounts", "age"], rules=lenient)
+    assert_same_rows(cleaned, zip(range(5), [3, 3, 4, 5, 1500], CLEANED["age"]))
+
+
+def filled_from_neighbours(values):
+    def nearest(position):
+        return next((value for value in [*values[position::-1], *values[position:]] if value is not None), None)
+
+    return [nearest(position) for position in range(len(values))]
+
+
+def reconciled_step_by_step(pairs):
+    def usual_income(salary):
+        incomes = [income for income, other in pairs if other == salary and None not in (income, salary)]
+        return min(statistics.multimode(incomes), default=None)
+
+    usual = [(usual_income(salary), salary) for _, salary in pairs]
+    median = statistics.median([income for income, _ in usual if income is not None] or [1])
+    kept = [(None, None) if income and (income - median) / median > 500 else (income, pay) for income, pay in usual]
+    incomes = filled_from_neighbours([income for income, _ in kept])
+    for position, income in enumerate(incomes):
+        alike = [salary if income and other == income else None for other, (_, salary) in zip(incomes, kept)]
+        yield income, filled_from_neighbours(alike)[position]
+
+
+def test_every_short_history_of_incomes_and_salaries_is_reconciled(spark, tmp_path):
+    rows, expected = [], []
+    for customer, pairs in enumerate(product(product([None, 1, 2, 9_000], [None, 10, 20]), repeat=4)):
+        for (income, salary), result in zip(pairs, reconciled_step_by_step(pairs)):
+            cells = {INCOME: income and str(income), SALARY: salary and str(salary)}
+            expected.append((len(rows), *(value and float(value) for value in result)))
+            rows.append({"row_no": len(rows), "customer_id": str(customer), **cells})
+    records = inputs.credit_records(spark, made_up.write_tables(tmp_path, credit_records=rows))
+    assert clean(records, [INCOME, SALARY]).orderBy("row_no").collect() == expected
+
+
 def test_the_physical_order_does_not_matter(spark, small_tables):
     records = inputs.credit_records(spark, small_tables)
     assert sorted(clean(records).collect()) == sorted(clean(records.repartition(7, "monthly_balance")).collect())

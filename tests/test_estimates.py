@@ -7,7 +7,9 @@ import pytest
 
 from panelmend.plans.outlier_reports import approx_customer_median_mad
 from panelmend.plans.quality_reports import approx_column_profile
-from tests.helpers import as_if_huge, sql_result
+from panelmend.plans.schema import PARSED_FIELDS
+from tests import made_up
+from tests.helpers import as_if_huge, assert_same_rows, sql_result
 
 
 @pytest.fixture(params=["hostile_tables", "medium_tables"])
@@ -53,3 +55,10 @@ def test_column_profile_is_close(spark, data_dir):
                 assert estimate is None
             else:
                 assert_near_quantile(estimate, values, quantile, 0.002)
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_column_profile_of_fields_without_any_value(spark, tmp_path, n_rows):
+    data_dir = made_up.write_tables(tmp_path, credit_records=[{"row_no": n, "age": "_"} for n in range(n_rows)])
+    expected = [(field, 0, 0, None, None, None) for field in PARSED_FIELDS]
+    assert_same_rows(approx_column_profile(spark, data_dir), expected)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.literals import small_table
 from panelmend.operators.folds import COUNT, FIRST_VALUE, HIGHEST, LAST_VALUE
 from panelmend.operators.panel import Panel, nulls_last
+from panelmend.operators.repair import fill_forward
 from panelmend.operators.statistics import Stat
 from tests.helpers import as_if_huge, assert_same_rows, physical_plan
 
@@ -91,17 +92,24 @@ def test_folds_continue_across_slices(panel, rows):
     assert_same_rows(panel.with_folds(folds).rows().select("step", *folds), expected)
 
 
-def test_work_within_subgroups(panel, rows):
+def test_modes_within_subgroups(panel, rows):
     expected = []
     for group in grouped(rows, "entity", "few"):
         has_subgroup = group[0]["few"] is not None
         mode = min(statistics.multimode(present(group, "rare")), default=None) if has_subgroup else None
+        expected += [(row["step"], mode) for row in group]
+    assert_same_rows(panel.with_smallest_mode_within("rare", within="few").rows().select("step", "rare"), expected)
+
+
+def test_folds_within_subgroups(panel, rows):
+    expected = []
+    for group in grouped(rows, "entity", "few"):
+        has_subgroup = group[0]["few"] is not None
         for length, row in enumerate(group, start=1):
             earlier = present(group[:length], "many") if has_subgroup else []
-            expected.append((row["step"], mode, earlier[-1] if earlier else None))
-    result = panel.with_smallest_mode_within("rare", within="few")
-    result = result.with_folds({"last": LAST_VALUE.so_far(F.col("many"))}, within=["few"])
-    assert_same_rows(result.rows().select("step", "rare", "last"), expected)
+            expected.append((row["step"], earlier[-1] if earlier else None))
+    subgroups = Panel.of(panel.rows(), ["entity", "few"], ["step"])
+    assert_same_rows(fill_forward(subgroups, ["many"]).rows().select("step", "many"), expected)
 
 
 def test_one_row_per_entity(panel, rows):
@@ -133,3 +141,14 @@ def test_light_entities_are_shuffled_once(spark):
     panel = panel.with_statistics(kind.of("x") for kind in Stat).with_folds({"last": LAST_VALUE.so_far(F.col("x"))})
     assert physical_plan(panel.rows()).count("Exchange") == 1
     assert physical_plan(panel.per_entity(F.max("last"))).count("Exchange") == 1
+
+
+def test_an_unordered_panel_shuffles_only_its_light_entities_and_refuses_folds(spark):
+    table = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, -1, id div 8) AS entity", "double(id % 7) AS x")
+    median = Stat.MEDIAN.of("x")
+    with as_if_huge(spark, 1_000):
+        panel = Panel.of(table, ["entity"], ["id"], ordered=False).with_statistics([median])
+        assert physical_plan(panel.rows()).count("- Exchange") == 1
+        assert_same_rows(panel.per_entity(F.max(median.value)), table.groupBy("entity").agg(F.median("x")))
+    with pytest.raises(ValueError, match="need an ordered panel"):
+        panel.with_folds({"seen": COUNT.so_far(F.col("x"))})
