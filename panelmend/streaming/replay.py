@@ -3,6 +3,7 @@
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmend.operators.skew import task_count
 from panelmend.sources.store import Store
@@ -20,7 +21,9 @@ def replay(rows: DataFrame, order: str, store: Store, n_batches: int = REPLAY_BA
         with store.transaction() as output:
             inbox = output.replace_folder(INBOX)
             n_files = n_batches * task_count(store.spark, rows.count() // n_batches)
-            rows.repartitionByRange(n_files, order).write.parquet(str(inbox))
+            # Telling redelivered copies apart lets a flood of them be spread over many files.
+            numbered = rows.withColumn("_copy", F.monotonically_increasing_id())
+            numbered.repartitionByRange(n_files, order, "_copy").drop("_copy").write.parquet(str(inbox))
             # The file source takes the oldest files first.
             for second, file in enumerate(inbox.part_files(), start=1):
                 file.set_modified(1_000 * second)

@@ -17,7 +17,14 @@ from panelmend.sources.store import Store, Transaction
 from panelmend.streaming import feed_cleaning, file_loading, monitoring, scoring
 from panelmend.streaming.batches import commit_each_batch, drain
 from panelmend.streaming.replay import replay
-from tests.helpers import QUICK_TRAINING, assert_matches_sql, assert_same_rows, assert_sound_probabilities, sql_result
+from tests.helpers import (
+    QUICK_TRAINING,
+    as_if_huge,
+    assert_matches_sql,
+    assert_same_rows,
+    assert_sound_probabilities,
+    sql_result,
+)
 
 
 @pytest.fixture
@@ -76,6 +83,14 @@ def test_a_batch_that_stops_before_its_commit_is_applied_once(spark, store):
     assert store.snapshot().notes["last_batch"] == 2
 
 
+def test_a_replay_spreads_a_flood_of_redeliveries(spark, store):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) AS feed_no")
+    replay(rows, "feed_no", store)
+    written = spark.read.parquet(str(store.snapshot().folder("inbox")))
+    assert_same_rows(written, rows)
+    assert max(n for _, n in written.groupBy("_metadata.file_name").count().collect()) < 5_000
+
+
 def test_arriving_files_are_loaded_once(spark, hostile_tables, store, tmp_path):
     lines = inputs.credit_file_lines(spark, hostile_tables)
     for arrival in (F.col("file_name") >= "f", F.col("file_name") < "f"):
@@ -92,6 +107,14 @@ def test_the_cleaned_table_stays_current(spark, hostile_tables, store, deliver_i
     assert_same_rows(store.read("without_id").select("feed_no"), without_id)
 
 
+def test_the_cleaned_table_stays_current_while_its_changes_are_folded_in(spark, hostile_tables, store, monkeypatch):
+    monkeypatch.setattr("panelmend.sources.store.WRITES_PER_BUNDLE", 2)
+    with as_if_huge(spark, group_limit=1_000):
+        cleaned = feed_cleaning.stream_clean_feed(spark, hostile_tables, store.root)
+        assert_matches_sql(cleaned, "stream_clean_feed", hostile_tables)
+    assert len(store.snapshot().contents()["cleaned"]) == 1
+
+
 def test_late_messages_revise_carried_values(hostile_tables, store, records, deliver_in_pieces):
     deliver_in_pieces("credit_feed", lambda feed: feed_cleaning.carry_values_forward(feed, records, store), n_pieces=4)
     carried = store.read("carried").select("feed_no", "customer_id", *feed_cleaning.CARRIED_FIELDS)
