@@ -32,5 +32,5 @@ def is_tied(probabilities: Column) -> Column:
 
 def mean_squared_error(probabilities: Column, label: Column, classes: Sequence[str]) -> Column:
     """The mean, over the classes, of the squared gap between a row's probability and its 0/1 target."""
-    gaps = [probabilities[index] - (label == name).cast("double") for index, name in enumerate(classes)]
+    gaps = [probabilities[index] - label.isin(name).cast("double") for index, name in enumerate(classes)]
     return reduce(add, (gap * gap for gap in gaps)) / len(classes)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelmend.functions.text import mask_placeholders
+
 # Spellings of "no value" that spreadsheets and data frame libraries write.
 MISSING_TOKENS = (
     "",
@@ -42,6 +44,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
 
+def field_values(line: Column) -> Column:
+    """The line's fields without their quotes, and null where one is a token for a missing value."""
+    return F.transform(F.transform(split_fields(line), unquote), lambda text: mask_placeholders(text, MISSING_TOKENS))
+
+
 def count_fields(line: Column) -> Column:
     """The number of fields that `split_fields` would give, without making them."""
     return _occurrences(F.regexp_replace(F.concat(F.lit(","), line), rf',"{_INSIDE_QUOTES}', ","), ",")

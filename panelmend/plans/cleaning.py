@@ -59,13 +59,17 @@ def cleaned_panel(
     data_set: Sequence[str] = (),
     rules: Mapping[str, Rule] = RULES,
     fallbacks: Fallbacks | None = None,
+    derived: Sequence[Column] = (),
 ) -> Panel:
-    """The result of `clean`, still grouped by customer for further work without another shuffle."""
+    """The result of `clean`, still grouped by customer for further work without another shuffle.
+
+    `derived` columns are computed from the raw row, and share its parsing with the cleaned fields.
+    """
     require_raw_records(raw)
     reconciles = INCOME in fields or SALARY in fields
     keys = [*data_set, CUSTOMER]
     needed = [name for name in CLEANED_FIELDS if name in fields or (reconciles and name in (INCOME, SALARY))]
-    columns = [name for name in keep if name not in keys]
+    columns = [*(name for name in keep if name not in keys), *derived]
     columns += [_starting_value(field).alias(field) for field in needed if field != CUSTOMER]
     applied = {field: rules[field] for field in needed if field in rules}
 

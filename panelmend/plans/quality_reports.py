@@ -10,7 +10,7 @@ from panelmend.operators.profiling import approximate_profile, entity_modes, qua
 from panelmend.operators.skew import on_every_core
 from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
-from panelmend.plans.cleaning import RULES, clean, cleaned_panel
+from panelmend.plans.cleaning import RULES, cleaned_panel
 from panelmend.plans.parsing import parsed_columns, typed, typed_columns
 from panelmend.plans.schema import CLASSES, CUSTOMER, LABEL, PARSED_FIELDS, TEXT_FEATURES
 
@@ -83,27 +83,25 @@ def unrepairable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of the cleaning: every cell that was filled, blanked or replaced. Parsing alone is no change."""
-    # The raw texts ride along through the cleaning, which saves joining the table to itself.
-    records = inputs.credit_records(spark, data_dir).withColumn("raw", F.struct(*CHANGEABLE_FIELDS))
-    cleaned = clean(records, CHANGEABLE_FIELDS, keep=["row_no", "raw"])
+    # The earlier values ride along through the cleaning, which saves joining the table to itself.
+    earlier = [F.struct(*CHANGEABLE_FIELDS).alias("raw"), F.struct(*typed_columns(CHANGEABLE_FIELDS)).alias("old")]
+    cleaned = cleaned_panel(inputs.credit_records(spark, data_dir), CHANGEABLE_FIELDS, derived=earlier).rows()
     texts = {name for name, kind in cleaned.dtypes if kind == "string"}
-    sides = cleaned.select("row_no", "raw.*", F.struct(*CHANGEABLE_FIELDS).alias("new"))
-    sides = sides.withColumn("old", F.struct(*typed_columns(CHANGEABLE_FIELDS)))
 
     def change(field: str) -> Column:
-        old, new = f"old.{field}", f"new.{field}"
+        old, new = f"old.{field}", field
         number, text = ("NULL", new) if field in texts else (new, "NULL")
         return F.expr(
             f"""CASE WHEN {old} IS DISTINCT FROM {new} THEN struct(
                 '{field}' AS field,
                 CASE WHEN {old} IS NULL THEN 'filled' WHEN {new} IS NULL THEN 'blanked' ELSE 'replaced' END AS action,
-                {field} AS raw_text,
+                raw.{field} AS raw_text,
                 double({number}) AS new_number,
                 string({text}) AS new_text
             ) END"""
         )
 
-    return sides.select("row_no", F.inline(F.array_compact(F.array(*map(change, CHANGEABLE_FIELDS)))))
+    return cleaned.select("row_no", F.inline(F.array_compact(F.array(*map(change, CHANGEABLE_FIELDS)))))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

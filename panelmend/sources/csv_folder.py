@@ -14,9 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmend.functions.csv_fields import MISSING_TOKENS, count_fields, has_unpaired_quote, split_fields, unquote
+from panelmend.functions.csv_fields import count_fields, field_values, has_unpaired_quote, split_fields, unquote
 from panelmend.functions.literals import constant, small_table
-from panelmend.functions.text import mask_placeholders
 from panelmend.operators.skew import fits_broadcast
 from panelmend.sources.scratch import scratch_folder, stage
 from panelmend.sources.storage import Location, PathLike
@@ -88,14 +87,13 @@ class CsvFolder:
         lines = stage(self._lines(), "csv-lines")
         blocks = stage(self._checked_blocks(lines), "csv-blocks")
         accepted = blocks.where(F.col("status") == ACCEPTED).select("file_name", "block", "header_line", "positions")
-        fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
+        fields = field_values(F.col("text")).alias("fields")
         values = (f"try_element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(self._headers))
         records = (
             lines.join(F.broadcast(accepted) if fits_broadcast(blocks) else accepted, ["file_name", "block"])
             .select("file_name", (F.col("line") - F.col("header_line")).alias("record_no"), "positions", fields)
             .where(F.col("record_no") > 0)
             .selectExpr("file_name", "record_no", *values)
-            .withColumns({name: mask_placeholders(F.col(name), MISSING_TOKENS) for name in self._headers})
         )
         return Delivery(self._report(blocks), records)
 
@@ -121,14 +119,20 @@ class CsvFolder:
         names, scans = self._csv_names, []
         if plain := [f"{self._folder}/{name}" for name in names if not _NAMES_SPARK_SKIPS.search(name)]:
             scans.append(self._scan(plain, scanned_file_name()))
-        for name in filter(_NAMES_SPARK_SKIPS.search, names):
-            copy = scratch_folder(self._spark, "csv-copy") / f"copy{_SUFFIX}"
-            (self._folder / name).copy_to(copy)
-            scans.append(self._scan([str(copy)], F.lit(name)))
+        if skipped := [name for name in names if _NAMES_SPARK_SKIPS.search(name)]:
+            scans.append(self._scan_under_numbers(skipped))
         if not scans:
             return small_table(self._spark, [], "file_name string, block bigint, text string")
         return reduce(DataFrame.unionByName, scans)
 
+    def _scan_under_numbers(self, names: list[str]) -> DataFrame:
+        folder = scratch_folder(self._spark, "csv-mirror")
+        mirrors = [folder / str(number) for number in range(len(names))]
+        for name, mirror in zip(names, mirrors, strict=True):
+            (self._folder / name).mirror_at(mirror)
+        file_name = F.get(constant(names, "array<string>"), scanned_file_name().cast("int"))
+        return self._scan([str(mirror) for mirror in mirrors], file_name)
+
     def _scan(self, paths: Sequence[str], file_name: Column) -> DataFrame:
         literal_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
         return self._spark.read.text(literal_paths, lineSep="\n").select(

@@ -64,9 +64,6 @@ class Location:
         """The data files that one Spark job wrote into this folder, in the order of its partitions."""
         return [self / name for name in sorted(self.file_names("part-*"), key=lambda name: int(name.split("-")[1]))]
 
-    def make_folder(self) -> None:
-        self._file_system.mkdirs(self._path)
-
     def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._path)
         try:
@@ -90,7 +87,12 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def copy_to(self, target: "Location") -> None:
+    def mirror_at(self, target: "Location") -> None:
+        """Make this file readable under another name: by a link between mounted folders, and else as a copy."""
+        if self.is_mounted() and target.is_mounted():
+            os.makedirs(target.parent._mounted_path, exist_ok=True)
+            os.symlink(self._mounted_path, target._mounted_path)
+            return
         source, sink = self._file_system.open(self._path), target._file_system.create(target._path, False)
         self._hadoop("io.IOUtils").copyBytes(source, sink, self._file_system.getConf(), True)
 

@@ -6,6 +6,7 @@ There must be only one writer at a time.
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ WRITES_PER_BUNDLE = 8
 
 _CHANGE_SET = "_change_set"
 _REMOVED = "_removed"
+_SUBFOLDER = re.compile(r"v(?P<version>\d+)-[0-9a-f]{32}")
 
 
 class Snapshot:
@@ -64,11 +66,15 @@ class Snapshot:
         }
 
     def unused_folders(self) -> list[str]:
-        """Subfolders left by earlier versions and stopped jobs, for a retention policy to remove."""
+        """Subfolders left by earlier versions and stopped jobs, for a retention policy to remove.
+
+        Those of later versions are never listed, since a running job may be about to commit them.
+        """
         unused = []
         for name, used in self.contents().items():
-            present = (f"{self._root}/{name}/{child}" for child in (self._root / name).folder_names())
-            unused += [folder for folder in present if folder not in used]
+            written = filter(None, map(_SUBFOLDER.fullmatch, (self._root / name).folder_names()))
+            settled = (f"{self._root}/{name}/{match[0]}" for match in written if int(match["version"]) <= self.version)
+            unused += [folder for folder in settled if folder not in used]
         return unused
 
     def _entry(self, name: str) -> dict:

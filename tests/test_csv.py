@@ -12,6 +12,7 @@ from panelmend.plans.schema import RAW_HEADERS
 from panelmend.sources.csv_export import export_csv
 from panelmend.sources.csv_folder import CsvFolder
 from panelmend.sources.line_archive import restore_files
+from panelmend.sources.scratch import scratch_scope
 from panelmend.sources.storage import Location
 from panelmend.sources.store import Store
 from tests.helpers import assert_matches_sql, assert_same_rows, csv_records, settings, table_of
@@ -64,6 +65,16 @@ def test_a_single_file_is_a_delivery_of_its_own(spark, tmp_path):
     assert_same_rows(delivery.records, [("chosen one.csv", 1, "1", "2")])
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_names_that_spark_skips_are_read_and_left_untouched(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(Location, "is_mounted", lambda _: is_mounted)
+    files = {name: f"A,B\n{name},2\n" for name in ("_first.csv", ".second.csv", "12:30.csv")}
+    with scratch_scope():
+        records = folder_of(spark, tmp_path, files).load().records
+        assert_same_rows(records, [(name, 1, name, "2") for name in files])
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == files
+
+
 def test_a_file_of_placeholders_loads_and_cleans_to_nulls(spark, tmp_path):
     folder = folder_of(spark, tmp_path, {"blank.csv": f",{HEADER}\r\n{','.join(['####'] * 29)}\r\n"}, RAW_HEADERS)
     assert_same_rows(folder.validate(), [("blank.csv", "accepted", 28, 1, "")])

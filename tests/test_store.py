@@ -32,6 +32,16 @@ def test_a_replaced_table_hides_but_never_destroys_earlier_files(spark, store, t
     assert (tmp_path / "unrelated.txt").read_text() == "kept"
 
 
+def test_a_running_jobs_folders_and_foreign_ones_never_count_as_unused(spark, store, tmp_path):
+    (tmp_path / "t" / "v1-backup").mkdir(parents=True)
+    with store.transaction() as output:
+        output.replace("t", table(spark, ("a", 1)))
+    with store.transaction() as output:
+        output.replace("t", table(spark, ("b", 2)))
+        assert store.snapshot().unused_folders() == []
+    assert len(store.snapshot().unused_folders()) == 1
+
+
 def test_a_transaction_that_stops_changes_nothing(spark, store):
     with store.transaction() as output:
         output.replace("t", table(spark, ("a", 1)))
