@@ -101,6 +101,7 @@ def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
             ) END"""
         )
 
+    # `array_compact` also keeps this wide step out of generated code. With a filter in its place, the job stalls.
     return cleaned.select("row_no", F.inline(F.array_compact(F.array(*map(change, CHANGEABLE_FIELDS)))))
 
 
