@@ -23,6 +23,7 @@ MAX_TASKS = 2**16
 _FEWEST_ROWS_PER_TASK = 2_000
 _SIZABLE_FRACTION = 64
 _MAX_GROUPS_ALONE = 64
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -113,6 +114,15 @@ def take_census(rows: DataFrame, group_hash: Column) -> Census:
     )
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate, made ready to be joined on its own keys with rows in which one key may be very frequent.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. This hides that the
+    aggregate is partitioned by those keys already, so it gets one.
+    """
+    return totals.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def look_up(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
 ) -> DataFrame:
