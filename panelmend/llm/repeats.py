@@ -136,7 +136,8 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
     requests = stretches.groupBy("doc").agg(F.collect_list(F.struct(*fields.columns)).alias("wanted"))
     columns = [("doc", type_of(texts, "doc")), *fields.dtypes, ("text", "binary")]
-    return map_text_blocks(texts.join(splittable(requests), "doc"), cut_out, ", ".join(map(" ".join, columns)))
+    sources = texts.dropDuplicates(["doc"]).join(requests, "doc")
+    return map_text_blocks(sources, cut_out, ", ".join(map(" ".join, columns)))
 
 
 def _split(stretches: DataFrame, grid: int, min_length: int) -> DataFrame:
