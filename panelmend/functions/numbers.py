@@ -1,5 +1,7 @@
 """Reading numbers out of dirty text. Whatever cannot be read becomes null; nothing raises or yields NaN."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
         .when(denominator != 0, numerator / denominator)
         .otherwise(F.signum(numerator) * float("inf"))
     )
+
+
+def mean_without_overflow(value: Column, average: Callable[[Column], Column]) -> Column:
+    """`average` of the values, taken of scaled-down ones where their sum is beyond the range of doubles."""
+    return F.coalesce(finite(average(value)), average(value / _BIGINT_END) * _BIGINT_END)

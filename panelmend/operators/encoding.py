@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.literals import constant
-from panelmend.operators.skew import broadcast_limit, look_up
+from panelmend.operators.skew import broadcast_limit, look_up, weight_of
 from panelmend.operators.slices import numbered
 
 UNKNOWN = "Unknown"
 ACTIVE_FEATURES = "active_features"
 
-# A vocabulary up to this size is written into the plan, so that encoding needs neither a join nor a shuffle.
-_MAX_INLINE_CATEGORIES = 2_000
+# A vocabulary up to this weight is written into the plan, so that encoding needs neither a join nor a shuffle.
+_MAX_INLINE_WEIGHT = 2_000
 
 Ranges = Mapping[str, Sequence[float | None]]
 
@@ -51,17 +51,24 @@ class Vocabulary:
 
     def index_cells(self, cells: DataFrame) -> DataFrame:
         """Add feature_index to rows with a feature and a category; null for a category that was never seen."""
-        indexes = self.entries.select("feature", "category", "feature_index")
-        return look_up(cells, indexes, ["feature", "category"], table_rows=self.size)
+        return look_up(cells, self._indexes, ["feature", "category"], weight=self._weight)
 
     def encode(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `active_features`, the ascending indexes of the indicators that are 1. Unseen categories set none."""
-        if self.size <= min(_MAX_INLINE_CATEGORIES, broadcast_limit(rows.sparkSession)):
+        if self._weight <= min(_MAX_INLINE_WEIGHT, broadcast_limit(rows.sparkSession)):
             return rows.withColumn(ACTIVE_FEATURES, self._inline_indexes)
         indexed = self.index_cells(categories(rows, self.features, key))
         active = indexed.groupBy(*key).agg(F.sort_array(F.collect_list("feature_index")).alias(ACTIVE_FEATURES))
         return rows.join(active, list(key))
 
+    @property
+    def _indexes(self) -> DataFrame:
+        return self.entries.select("feature", "category", "feature_index")
+
+    @cached_property
+    def _weight(self) -> int:
+        return weight_of(self._indexes)
+
     @cached_property
     def _inline_indexes(self) -> Column:
         indexes: dict[str, dict[str, int]] = {feature: {} for feature in self.features}

@@ -1,28 +1,33 @@
 """Exact medians and modes of groups of any size.
 
-Spark's own `median` and `mode` gather a group's distinct values in one task. Here the values are counted first. If
-even the counts are too many for a task, they are cut into ordered slices: the slice totals show which slice holds
-the middle, and only that one is read.
+Spark's own `median` and `mode` gather a group's distinct values in one task. Here the values of all columns are counted
+first, in one pass over the rows, and a sketch cuts each column's distinct values into slices that fit a task. The slice
+totals show where the middle lies. Values beyond those slices are clamped to their edges, which moves no median and
+leaves few enough distinct ones for an exact aggregate.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from panelmend.functions.literals import constant
+from panelmend.functions.numbers import mean_without_overflow
 from panelmend.operators.skew import group_limit
-from panelmend.operators.slices import PART, PLACE, in_slices
+from panelmend.operators.slices import PART, with_slice_numbers
 from panelmend.operators.statistics import COMBINABLE, Stat, Statistic
 from panelmend.sources.scratch import stage
 
 _FIELD = "_field"
-_VALUE = "_value"
+_KIND = "_kind"
+_NUMBER = "_number"
 _COUNT = "_count"
+_CUTS = "_cuts"
+_RESULT = "_result"
 
-_MEDIANS = (Stat.MEDIAN, Stat.MAD, Stat.MEDIAN_OF_MODES)
-_MODES = (Stat.SMALLEST_MODE, Stat.ONLY_MODE, Stat.MEAN_OF_MODES)
+_CENTRES = (Stat.MEDIAN, Stat.MEDIAN_OF_MODES, Stat.MEAN_OF_MODES)
 
 
 def statistics_of_large_groups(
@@ -32,18 +37,14 @@ def statistics_of_large_groups(
     pieces = []
     if combinable := [COMBINABLE[s.kind](s.column).alias(s.name) for s in statistics if s.kind in COMBINABLE]:
         pieces.append(rows.groupBy(*keys).agg(*combinable))
-    by_type = defaultdict(list)
-    for statistic in statistics:
-        if statistic.kind not in COMBINABLE:
-            by_type[rows.schema[statistic.column].dataType].append(statistic)
-    for same_type in by_type.values():
-        pieces.extend(_Histogram(rows, keys, same_type, n_slices).results())
+    if others := [statistic for statistic in statistics if statistic.kind not in COMBINABLE]:
+        pieces.extend(_Histogram(rows, keys, others, n_slices).results())
     sparse = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces)
     return sparse.groupBy(*keys).agg(*(F.max(s.name).alias(s.name) for s in statistics))
 
 
 class _Histogram:
-    """How often each value occurs per group, for several columns of one type, from a single pass over the rows."""
+    """How often each value occurs in each *series*, which is one column of one group."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], statistics: Sequence[Statistic], n_slices: int):
         self._keys = list(keys)
@@ -51,98 +52,95 @@ class _Histogram:
         self._statistics = statistics
         self._n_slices = n_slices
         self._columns = list(dict.fromkeys(statistic.column for statistic in statistics))
-        cells = rows.select(*keys, F.posexplode(F.array(*self._columns)).alias(_FIELD, _VALUE))
-        counts = cells.where(F.col(_VALUE).isNotNull()).groupBy(*self._series, _VALUE).agg(F.count("*").alias(_COUNT))
-        self._counts = stage(counts, "value-counts")
+        # A cell has a slot for each data type, of which it fills one.
+        types = {column: rows.schema[column].dataType for column in self._columns}
+        slots = {data_type: f"_value_{number}" for number, data_type in enumerate(types.values())}
+        self._slot_of = {column: slots[data_type] for column, data_type in types.items()}
+
+        def cell(column: str) -> Column:
+            values = (F.col(column) if kind == types[column] else F.lit(None).cast(kind) for kind in slots)
+            return F.struct(*(value.alias(slot) for value, slot in zip(values, slots.values())))
+
+        cells = rows.select(*keys, F.posexplode(F.array(*map(cell, self._columns))).alias(_FIELD, "_cell"))
+        present = cells.select(*self._series, "_cell.*").dropna("all", subset=list(slots.values()))
+        counts = stage(present.groupBy(*present.columns).agg(F.count("*").alias(_COUNT)), "value-counts")
+        numbers = (F.col(slot).cast("double") for kind, slot in slots.items() if isinstance(kind, NumericType))
+        self._counts = counts.withColumn(_NUMBER, F.coalesce(*numbers, F.lit(None).cast("double")))
 
     def results(self) -> Iterator[DataFrame]:
         """Frames that each hold the keys and some of the statistics."""
-        if self._wanted(*_MODES):
-            yield self._named(self._of_modes(), *_MODES)
-        if self._wanted(*_MEDIANS):
-            lengths = self._only(self._counts, *_MEDIANS).groupBy(*self._series).count()
-            if lengths.where(F.col("count") > group_limit(lengths.sparkSession)).isEmpty():
-                yield self._named(self._medians_at_once(), *_MEDIANS)
-            else:
-                yield from self._medians_by_slices()
-
-    def _of_modes(self) -> DataFrame:
-        equally_frequent = self._only(self._counts, *_MODES).groupBy(*self._series, _COUNT)
-        candidates = equally_frequent.agg(
-            F.min(_VALUE).alias(Stat.SMALLEST_MODE.value),
-            F.when(F.count(_VALUE) == 1, F.min(_VALUE)).alias(Stat.ONLY_MODE.value),
-            (F.avg(_VALUE) if self._wanted(Stat.MEAN_OF_MODES) else F.lit(None)).alias(Stat.MEAN_OF_MODES.value),
+        summary = stage(self._summary(), "series")
+        modes = {s: F.col("_smallest")[self._slot_of[s.column]] for s in self._wanted(Stat.SMALLEST_MODE)}
+        modes |= {s: F.col("_only")[self._slot_of[s.column]] for s in self._wanted(Stat.ONLY_MODE)}
+        yield self._named(summary, modes)
+        if not self._wanted(*_CENTRES):
+            return
+
+        counts = self._counts.join(F.broadcast(summary.select(*self._series, "_top_count", _CUTS)), self._series)
+        centres = stage(self._centres(counts), "centres")
+        of_kind = {s: F.when(F.col(_KIND) == s.kind.value, F.col(_RESULT)) for s in self._wanted(*_CENTRES)}
+        yield self._named(centres, of_kind)
+        if spreads := self._wanted(Stat.MAD):
+            medians = centres.where(self._belongs_to(*spreads) & (F.col(_KIND) == Stat.MEDIAN.value))
+            # The distances between two neighbouring cuts come from at most one slice on either side of the median.
+            cuts = F.sort_array(F.transform(_CUTS, lambda cut: F.abs(cut - F.col(_RESULT))))
+            centred = self._counts.join(F.broadcast(medians.withColumn(_CUTS, cuts)), self._series)
+            distances = self._clamped(centred.withColumn(_NUMBER, F.abs(F.col(_NUMBER) - F.col(_RESULT))))
+            mads = distances.groupBy(*self._series).agg(_median().alias(_RESULT))
+            yield self._named(mads, dict.fromkeys(spreads, F.col(_RESULT)))
+
+    def _summary(self) -> DataFrame:
+        """Per series its modes, their count and its cuts. A column's series have about `n_slices` cuts between them."""
+        value = F.struct(*dict.fromkeys(self._slot_of.values()))
+        smallest, largest = F.min_by(value, F.struct(-F.col(_COUNT), value)), F.max_by(value, F.struct(_COUNT, value))
+        shares = constant([number / self._n_slices for number in range(1, self._n_slices)], "array<double>")
+        summary = self._counts.groupBy(*self._series).agg(
+            smallest.alias("_smallest"),
+            F.when(smallest == largest, smallest).alias("_only"),
+            F.max(_COUNT).alias("_top_count"),
+            F.percentile_approx(_NUMBER, shares, 10 * self._n_slices).alias(_CUTS),
+            F.ceil(self._n_slices * group_limit(self._counts.sparkSession) / 2 / F.count("*")).alias("_stride"),
         )
-        most_frequent = (F.max_by(kind.value, _COUNT).alias(kind.value) for kind in _MODES)
-        return candidates.groupBy(*self._series).agg(*most_frequent)
-
-    def _medians_at_once(self) -> DataFrame:
-        series, value = Window.partitionBy(*self._series), F.col(_VALUE)
-        counts = self._only(self._counts, *_MEDIANS).withColumns(
-            {
-                "_median": F.percentile(value, 0.5, F.col(_COUNT)).over(series),
-                "_mode": F.when(F.col(_COUNT) == F.max(_COUNT).over(series), value),
-            }
+        return summary.withColumn(_CUTS, F.filter(_CUTS, lambda _, number: (number + 1) % F.col("_stride") == 0))
+
+    def _centres(self, counts: DataFrame) -> DataFrame:
+        """A result per series and kind of centre. All modes have the same count, so weighting them changes nothing."""
+        is_mode = F.col(_COUNT) == F.col("_top_count")
+        kinds = (
+            F.when(self._belongs_to(*self._wanted(kind)) & (is_mode | F.lit(kind is Stat.MEDIAN)), kind.value)
+            for kind in _CENTRES
         )
-        return counts.groupBy(*self._series).agg(
-            F.max("_median").alias(Stat.MEDIAN.value),
-            F.percentile(F.abs(value - F.col("_median")), 0.5, F.col(_COUNT)).alias(Stat.MAD.value),
-            F.median("_mode").alias(Stat.MEDIAN_OF_MODES.value),
+        cases = counts.withColumn(_KIND, F.explode(F.array(*kinds))).where(F.col(_KIND).isNotNull())
+        is_mean = F.col(_KIND) == Stat.MEAN_OF_MODES.value
+        cases = self._clamped(cases.withColumn("_mode", F.when(is_mean, F.col(_NUMBER))))
+        result = F.when(is_mean, mean_without_overflow(F.col("_mode"), F.avg)).otherwise(_median())
+        return cases.groupBy(*self._series, _KIND).agg(result.alias(_RESULT), F.first(_CUTS).alias(_CUTS))
+
+    def _clamped(self, counts: DataFrame) -> DataFrame:
+        """The numbers clamped to the slices that hold the middle one or two of their series and kind."""
+        case = [*self._series, _KIND]
+        sliced = with_slice_numbers(counts, F.col(_NUMBER), F.col(_CUTS), self._n_slices)
+        slices = sliced.groupBy(*case, PART).agg(
+            F.sum(_COUNT).alias(_COUNT), F.min(_NUMBER).alias("_lowest"), F.max(_NUMBER).alias("_highest")
         )
-
-    def _medians_by_slices(self) -> Iterator[DataFrame]:
-        counts = self._sliced(self._only(self._counts, *_MEDIANS))
-        if self._wanted(Stat.MEDIAN):
-            medians = stage(self._median(self._only(counts, Stat.MEDIAN), Stat.MEDIAN), "medians")
-            yield self._named(medians, Stat.MEDIAN)
-            if self._wanted(Stat.MAD):
-                centred = self._only(counts, Stat.MAD).join(F.broadcast(medians), self._series)
-                distance = F.abs(F.col(_VALUE) - F.col(Stat.MEDIAN.value)).alias(_VALUE)
-                distances = self._sliced(centred.select(*self._series, distance, _COUNT))
-                yield self._named(self._median(distances, Stat.MAD), Stat.MAD)
-        if self._wanted(Stat.MEDIAN_OF_MODES):
-            candidates = self._only(counts, Stat.MEDIAN_OF_MODES)
-            top_counts = candidates.groupBy(*self._series).agg(F.max(_COUNT).alias(_COUNT))
-            modes = candidates.join(F.broadcast(top_counts), [*self._series, _COUNT], "left_semi")
-            # All modes have the same count, so weighting them by it leaves their median as it is.
-            yield self._named(self._median(modes, Stat.MEDIAN_OF_MODES), Stat.MEDIAN_OF_MODES)
-
-    def _median(self, counts: DataFrame, kind: Stat) -> DataFrame:
-        series = Window.partitionBy(*self._series)
-        slices = counts.groupBy(*self._series, PART).agg(F.sum(_COUNT).alias(_COUNT))
-        slices = slices.withColumns(
-            {
-                "_before": F.sum(_COUNT).over(series.orderBy(PART)) - F.col(_COUNT),
-                "_total": F.sum(_COUNT).over(series),
-            }
-        )
-        middle_slices = slices.where(_touches_middle()).drop(_COUNT)
-        within_slice = F.sum(_COUNT).over(Window.partitionBy(*self._series, PART).orderBy(PLACE)) - F.col(_COUNT)
-        return (
-            counts.join(F.broadcast(middle_slices), [*self._series, PART])
-            .withColumn("_before", F.col("_before") + within_slice)
-            .where(_touches_middle())
-            .groupBy(*self._series)
-            .agg((F.min(_VALUE) / 2 + F.max(_VALUE) / 2).alias(kind.value))
-        )
-
-    def _sliced(self, counts: DataFrame) -> DataFrame:
-        return in_slices(counts, [*self._series, _VALUE], self._n_slices)
+        whole = Window.partitionBy(*case)
+        so_far, total = F.sum(_COUNT).over(whole.orderBy(PART)), F.sum(_COUNT).over(whole)
+        slices = slices.withColumn("_is_middle", total.between(2 * (so_far - F.col(_COUNT)), 2 * so_far))
+        middle = slices.where("_is_middle").groupBy(*case)
+        edges = middle.agg(F.min("_lowest").alias("_lowest"), F.max("_highest").alias("_highest"))
+        clamped = F.least(F.greatest(_NUMBER, "_lowest"), "_highest")
+        return counts.join(F.broadcast(edges), case).withColumn(_NUMBER, clamped)
 
     def _wanted(self, *kinds: Stat) -> list[Statistic]:
         return [statistic for statistic in self._statistics if statistic.kind in kinds]
 
-    def _only(self, counts: DataFrame, *kinds: Stat) -> DataFrame:
-        return counts.where(self._belongs_to(*self._wanted(*kinds)))
-
-    def _named(self, per_series: DataFrame, *kinds: Stat) -> DataFrame:
-        values = (F.when(self._belongs_to(s), F.col(s.kind.value)).alias(s.name) for s in self._wanted(*kinds))
-        return per_series.select(*self._keys, *values)
+    def _named(self, per_series: DataFrame, values: dict[Statistic, Column]) -> DataFrame:
+        named = (F.when(self._belongs_to(s), value).alias(s.name) for s, value in values.items())
+        return per_series.select(*self._keys, *named)
 
     def _belongs_to(self, *statistics: Statistic) -> Column:
         return F.col(_FIELD).isin([self._columns.index(statistic.column) for statistic in statistics])
 
 
-def _touches_middle() -> Column:
-    """Whether a run of values, with `_before` smaller ones, holds the middle value or one of the middle two."""
-    return F.col("_total").between(2 * F.col("_before"), 2 * (F.col("_before") + F.col(_COUNT)))
+def _median() -> Column:
+    return F.percentile(_NUMBER, 0.5, F.col(_COUNT))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.numbers import ratio
 from panelmend.operators.panel import Panel, all_present
-from panelmend.operators.skew import look_up
+from panelmend.operators.skew import look_up, weight_of
 from panelmend.operators.statistics import Stat, Statistic
 from panelmend.sources.scratch import stage
 
@@ -82,8 +82,8 @@ def with_fallbacks(
         scales = panel.rows().where(panel.has_entity).groupBy(*scope).agg(*largest)
         if scope:
             scales = stage(scales, "fallbacks")
-            n_scopes = scales.count()
-            return panel.map_rows(lambda rows: look_up(rows, scales, scope, table_rows=n_scopes))
+            weight = weight_of(scales)
+            return panel.map_rows(lambda rows: look_up(rows, scales, scope, weight=weight))
         known = dict(zip(columns, scales.first(), strict=True))
     return panel.with_columns({_fallback_name(column): F.lit(known[column]).cast("double") for column in columns})
 

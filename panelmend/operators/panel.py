@@ -60,7 +60,7 @@ class Panel:
             n_slices = task_count(spark, census.n_heavy_rows, group_limit(spark))
             heavy = rows.where(census.is_heavy)
             if ordered:
-                heavy = in_slices(heavy, [*keys, PLACE], n_slices, columns)
+                heavy = in_slices(heavy, [*keys, PLACE], census.n_heavy_rows, n_slices, columns)
             else:
                 heavy = heavy.select(*columns, F.pmod(F.hash(PLACE), n_slices).alias(PART), PLACE)
             sides.append((SlicedGroups(keys, n_slices), heavy))

@@ -8,6 +8,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from panelmend.functions.literals import constant
 
@@ -20,6 +21,7 @@ DEFAULT_BROADCAST_LIMIT = 500_000
 MAX_HEAVY_GROUPS = 2**16
 MAX_TASKS = 2**16
 
+_BYTES_PER_WEIGHT = 128
 _FEWEST_ROWS_PER_TASK = 2_000
 _SIZABLE_FRACTION = 64
 _MAX_GROUPS_ALONE = 64
@@ -32,13 +34,22 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most rows that a counted lookup table may have and still be broadcast."""
+    """The largest weight that a lookup table may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def total_weight(table: DataFrame) -> Column:
+    """An aggregate that bounds rows and bytes alike: each row counts once for every 128 bytes that it begins."""
+    return F.expr(f"coalesce(sum(ceil(({_bytes_of(table.schema)}) / {_BYTES_PER_WEIGHT})), 0)")
+
+
+def weight_of(table: DataFrame) -> int:
+    """The table's `total_weight`. This scans it, so it should be stored or cached."""
+    return table.agg(total_weight(table)).first()[0]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the broadcast limit. It is counted, so it should be stored or cached."""
-    return table.count() <= broadcast_limit(table.sparkSession)
+    return weight_of(table) <= broadcast_limit(table.sparkSession)
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = DEFAULT_GROUP_LIMIT) -> int:
@@ -124,22 +135,39 @@ def splittable(totals: DataFrame) -> DataFrame:
 
 
 def look_up(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", weight: int | None = None
 ) -> DataFrame:
     """Join `facts`, however skewed, to a `table` that is unique by `keys` and has the same key types.
 
-    If the table's known row count or the number of facts is within the broadcast limit, neither side is shuffled.
-    Otherwise the facts of heavy keys stay where they are and receive just those keys' rows by broadcast, while the
+    If the table's known `weight` is within the broadcast limit, or the facts and their rows of the table are, neither
+    side is shuffled. Otherwise the facts of heavy keys stay where they are and receive just those keys' rows, while the
     rest take an ordinary join.
     """
     keys, limit = list(keys), broadcast_limit(facts.sparkSession)
-    if table_rows is not None and table_rows <= limit:
+    if weight is not None and weight <= limit:
         return facts.join(F.broadcast(table), keys, how)
     census = take_census(facts, F.xxhash64(*keys))
-    if census.n_rows <= limit:
+    if census.n_rows <= limit and fits_broadcast(facts.select(keys)):
         needed = table.join(F.broadcast(facts.select(keys)), keys, "left_semi")
-        return facts.join(F.broadcast(needed), keys, how)
+        if fits_broadcast(needed):
+            return facts.join(F.broadcast(needed), keys, how)
     if not census.heavy:
         return facts.join(table, keys, how)
-    heavy = facts.where(census.is_heavy).join(F.broadcast(table.where(census.is_heavy)), keys, how)
+    needed = table.where(census.is_heavy)
+    needed = F.broadcast(needed) if weight_of(needed) <= max(limit, MAX_HEAVY_GROUPS) else splittable(needed)
+    heavy = facts.where(census.is_heavy).join(needed, keys, how)
     return facts.where(~census.is_heavy).join(table, keys, how).unionByName(heavy)
+
+
+def _bytes_of(schema: StructType, parent: str = "") -> str:
+    terms = [f"{8 * len(schema)}L"]
+    for field in schema:
+        column = f"{parent}`{field.name}`"
+        match field.dataType:
+            case StructType():
+                terms.append(_bytes_of(field.dataType, f"{column}."))
+            case StringType() | BinaryType():
+                terms.append(f"coalesce(octet_length({column}), 0)")
+            case ArrayType() | MapType():
+                terms.append(f"coalesce(octet_length(to_json({column})) + 8 * size({column}), 0)")
+    return " + ".join(terms)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelmend.operators.folds import Fold
 from panelmend.operators.histograms import statistics_of_large_groups
-from panelmend.operators.skew import fits_broadcast
+from panelmend.operators.skew import broadcast_limit, look_up, weight_of
 from panelmend.operators.slices import PART, PLACE
 from panelmend.operators.statistics import Statistic
 from panelmend.sources.scratch import stage
@@ -19,7 +19,7 @@ class SlicedGroups:
     """Works on rows whose slice is PART. A window here spans one slice's rows, or one summary row per slice.
 
     The numbers of entities and of slices are both capped, so a table with a row for each is safe to broadcast.
-    Subgroups can be as many as rows, so their tables are counted first. Joining on PART too rules out skew.
+    Subgroups can be as many as rows, so their tables are weighed first.
     """
 
     keys: tuple[str, ...]
@@ -33,18 +33,14 @@ class SlicedGroups:
         return rows.join(F.broadcast(per_entity), list(self.keys), "left")
 
     def with_smallest_mode_within(self, rows: DataFrame, column: str, within: str) -> DataFrame:
-        """The slice stays in every key as a salt, since one subgroup may hold most of the entity's rows."""
         subgroup = [*self.keys, within]
-        counts = rows.groupBy(*subgroup, column, PART).agg(F.count(column).alias("n"))
-        frequency = F.sum("n").over(Window.partitionBy(*subgroup, column))
-        candidates = counts.withColumn("best", F.struct((-frequency).alias("rarity"), F.col(column).alias("value")))
-        best_per_slice = candidates.groupBy(*subgroup, PART).agg(F.min("best").alias("best"))
-        best = F.min("best").over(Window.partitionBy(*subgroup))
-        modes = stage(best_per_slice.select(*subgroup, PART, best["value"].alias(column)), "modes")
-        if fits_broadcast(modes):
-            return rows.drop(column).join(F.broadcast(modes), [*subgroup, PART], "left")
-        # Staging keeps the later passes from repeating this shuffle.
-        return stage(rows.drop(column).join(modes, [*subgroup, PART], "left"), "rows")
+        counts = rows.groupBy(*subgroup, column).agg((-F.count(column)).alias("rarity"))
+        best = F.min_by(column, F.struct("rarity", column)).alias(column)
+        modes = stage(counts.groupBy(*subgroup).agg(best), "modes")
+        weight = weight_of(modes)
+        replaced = look_up(rows.drop(column), modes, subgroup, weight=weight)
+        # Staging keeps the later passes from repeating a shuffle.
+        return replaced if weight <= broadcast_limit(rows.sparkSession) else stage(replaced, "rows")
 
     def with_folds(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Sum up each slice, fold the summaries, and let every slice continue from the ones before it."""

@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelmend.functions.literals import constant
 from panelmend.sources.scratch import stage
@@ -15,27 +16,41 @@ PLACE = "_place"
 
 # monotonically_increasing_id holds a row's number within its partition in the lowest 33 bits.
 _ROWS_PER_PARTITION_ID = 2**33
+_SAMPLES_PER_SLICE = 100
+_MAX_SAMPLES = 2**20
 
 
 def in_slices(
-    rows: DataFrame,
-    order: Sequence[str | Column],
-    n_slices: int | None = None,
-    columns: Sequence[str | Column] = ("*",),
+    rows: DataFrame, order: Sequence[str], n_rows: int, n_slices: int, columns: Sequence[str | Column]
 ) -> DataFrame:
-    """The rows in slices of about equal size: PART numbers the slices from 0, and PLACE rises along the order.
+    """`n_rows` rows in slices of about equal size: PART numbers the slices from 0, and PLACE rises along the order.
 
-    The boundaries come from a sample, so the result is staged: every later pass, and every retry of a lost task,
-    sees the same slices. Only `columns` are kept. Without `n_slices`, Spark picks their number by size.
+    The cuts come from a sample of the order columns alone, so the rest is scanned just once. Only `columns` are kept.
+    The result is staged: every later pass, and every retry of a lost task, sees the same slices.
     """
-    ranged = rows.repartitionByRange(n_slices, *order) if n_slices else rows.repartitionByRange(*order)
-    helpers = F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(PLACE)
-    return stage(ranged.sortWithinPartitions(*order).select(*columns, *helpers), "slices")
+    place, per_slice = F.struct(*order), min(_SAMPLES_PER_SLICE, _MAX_SAMPLES // n_slices)
+    sample = rows.select(place.alias("place")).sample(min(1.0, per_slice * n_slices / n_rows), seed=0)
+    places = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    spaced = f"transform(sequence(1L, {n_slices - 1}), number -> get(places, int(number * size(places) / {n_slices})))"
+    cuts = F.from_json(F.lit(places.select(F.to_json(F.expr(spaced))).first()[0]), ArrayType(sample.schema[0].dataType))
+    dealt = with_slice_numbers(rows, place, F.sort_array(cuts), n_slices).repartitionById(n_slices, PART)
+    in_order = dealt.sortWithinPartitions(*order)
+    return stage(in_order.select(*columns, PART, F.monotonically_increasing_id().alias(PLACE)), "slices")
+
+
+def with_slice_numbers(rows: DataFrame, value: Column, cuts: Column, n_slices: int) -> DataFrame:
+    """Add PART: how many of the ascending `cuts`, fewer than `n_slices`, lie below `value`. A binary search."""
+    rows = rows.withColumn(PART, F.lit(0))
+    for step in (2**bit for bit in reversed(range((n_slices - 1).bit_length()))):
+        is_below = F.get(cuts, F.col(PART) + (step - 1)) < value
+        rows = rows.withColumn(PART, F.col(PART) + F.when(is_below, step).otherwise(0))
+    return rows
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """The rows numbered from 0 along the order, and their count, without sorting them in a single task."""
-    sliced = in_slices(rows, order)
+    helpers = {PART: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    sliced = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(helpers), "slices")
     sizes = dict(sliced.groupBy(PART).count().collect())
     number = rows_before(F.col(PART), sizes) + F.col(PLACE) % _ROWS_PER_PARTITION_ID
     return sliced.withColumn(name, number).drop(PART, PLACE), sum(sizes.values())

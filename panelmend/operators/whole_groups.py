@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelmend.functions.numbers import mean_without_overflow
 from panelmend.operators.folds import Fold
 from panelmend.operators.slices import PART, PLACE
 from panelmend.operators.statistics import COMBINABLE, Stat, Statistic
@@ -45,8 +46,11 @@ class WholeGroups:
                     number = F.row_number().over(self._window(column).orderBy(column))
                     repeats[repeat] = F.when(F.col(column).isNotNull(), number)
                     first[top] = F.max(repeat).over(entity)
-                    centre = F.avg if statistic.kind is Stat.MEAN_OF_MODES else F.median
-                    second[name] = centre(F.when(F.col(repeat) == F.col(top), F.col(column))).over(entity)
+                    mode = F.when(F.col(repeat) == F.col(top), F.col(column))
+                    if statistic.kind is Stat.MEAN_OF_MODES:
+                        second[name] = mean_without_overflow(mode, lambda value: F.avg(value).over(entity))
+                    else:
+                        second[name] = F.median(mode).over(entity)
                 case kind:
                     first[name] = COMBINABLE[kind](column).over(entity)
         # Sorting by PLACE as well costs next to nothing here, and spares later folds a sort of their own.

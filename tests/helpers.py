@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -91,6 +92,24 @@ def csv_records(folder: PathLike, header: str) -> list[list[str]]:
     return records
 
 
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the ids of the Spark jobs which the block started."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_read(spark: SparkSession, jobs: Iterable[int]) -> int:
+    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    return sum(spark.sparkContext._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

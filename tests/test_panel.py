@@ -73,6 +73,15 @@ def test_statistics_are_exact(panel, rows):
     assert_same_rows(panel.with_statistics(wanted).rows().select("step", *(each.name for each in wanted)), expected)
 
 
+@pytest.mark.parametrize("limit", [1_000, 1])
+def test_centres_of_huge_values_do_not_overflow(spark, limit):
+    table = small_table(spark, [{"entity": 1, "x": 1e308}, {"entity": 1, "x": 1.5e308}], "entity int, x double")
+    centres = [kind.of("x") for kind in (Stat.MEAN_OF_MODES, Stat.MEDIAN_OF_MODES, Stat.MEDIAN)]
+    with as_if_huge(spark, limit):
+        panel = Panel.of(table, ["entity"], ["x"]).with_statistics(centres)
+        assert_same_rows(panel.rows().select(*(centre.name for centre in centres)), [(1.25e308,) * 3] * 2)
+
+
 def test_folds_continue_across_slices(panel, rows):
     rare, many = F.col("rare"), F.col("many")
     folds = {

@@ -60,9 +60,27 @@ def test_few_facts_fetch_just_their_rows_of_an_uncounted_table(spark, facts, tab
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, facts, table):
-    assert "BroadcastHashJoin" in physical_plan(skew.look_up(facts, table, ["key"], table_rows=450))
+    assert "BroadcastHashJoin" in physical_plan(skew.look_up(facts, table, ["key"], weight=450))
     with as_if_huge(spark, 1_000):
-        assert "Broadcast" not in physical_plan(skew.look_up(facts, table, ["key"], table_rows=450))
+        assert "Broadcast" not in physical_plan(skew.look_up(facts, table, ["key"], weight=450))
+
+
+def test_long_texts_count_against_the_broadcast_limit(spark):
+    short, long = (spark.range(100).select("id", F.struct(F.lit("x" * n).alias("text"))) for n in (10, 1_000))
+    assert (skew.weight_of(short), skew.weight_of(long), skew.weight_of(short.limit(0))) == (100, 800, 0)
+    with settings(spark, {skew.BROADCAST_LIMIT_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" in physical_plan(skew.look_up(spark.range(100), short, ["id"]))
+        assert "Broadcast" not in physical_plan(skew.look_up(spark.range(100), long, ["id"]))
+
+
+def test_a_skewed_join_with_an_aggregate_is_split(spark):
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    eager = {f"spark.sql.adaptive.{name}": value for name, value in small.items()}
+    with as_if_huge(spark), settings(spark, {**eager, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2}):
+        joined = rows.join(skew.splittable(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_numbering_runs_on_across_slices(spark):
