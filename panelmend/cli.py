@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from panelmend.jobs import find_jobs, run_job
 from panelmend.plans.deliveries import report_files
-from panelmend.plans.modelling import DEFAULT_OPTIONS, score_delivery
+from panelmend.plans.modelling import score_delivery
 from panelmend.plans.schema import CONTINUOUS_FEATURES, RAW_HEADERS
 from panelmend.plans.staged_run import STAGES, StagedRun
 from panelmend.session import submitted_session
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("panelmend").setLevel(logging.INFO)
     try:
         command.action(submitted_session(), command)
-    except (FileNotFoundError, RuntimeError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, RuntimeError, ValueError) as refusal:
         print(f"panelmend: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -41,13 +41,18 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="load, clean, train and predict, replacing earlier results")
     run.add_argument("input_dir")
-    resume = commands.add_parser("resume", help="do the stages that an earlier run left unfinished")
+    resume = commands.add_parser("resume", help="do the stages that an earlier run left unfinished, with its options")
     resume.set_defaults(input_dir=None)
     for staged in (run, resume):
         staged.add_argument("output_dir")
         staged.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to do")
-        staged.add_argument("--epochs", type=int, default=DEFAULT_OPTIONS.epochs)
-        staged.add_argument("--numeric-features", action="store_true", help="train on the scaled numeric fields too")
+        staged.add_argument("--epochs", type=int)
+        staged.add_argument(
+            "--numeric-features",
+            action="store_const",
+            const=CONTINUOUS_FEATURES,
+            help="train on the scaled numeric fields too",
+        )
         staged.set_defaults(action=_run_stages)
 
     score = commands.add_parser("score", help="predict for a new delivery with the model of an earlier run")
@@ -59,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     status.add_argument("output_dir")
     status.set_defaults(action=_status)
 
+    unused = commands.add_parser("unused", help="list the folders of earlier versions, which are safe to remove")
+    unused.add_argument("output_dir")
+    unused.set_defaults(action=_unused)
+
     by_name = commands.add_parser("job", help="run a job on a folder of Parquet tables; 'job --help' lists them")
     jobs = by_name.add_subparsers(metavar="NAME", required=True)
     for name, function in find_jobs().items():
@@ -74,9 +83,9 @@ def _validate(spark: SparkSession, command: argparse.Namespace) -> None:
 
 
 def _run_stages(spark: SparkSession, command: argparse.Namespace) -> None:
-    options = replace(DEFAULT_OPTIONS, epochs=command.epochs)
-    continuous = CONTINUOUS_FEATURES if command.numeric_features else ()
-    run = StagedRun(spark, command.output_dir, command.input_dir, options, continuous)
+    run = StagedRun(spark, command.output_dir, command.input_dir, continuous=command.numeric_features)
+    if command.epochs is not None:
+        run.options = replace(run.options, epochs=command.epochs)
     if command.input_dir is not None:
         run.run_stage(STAGES[0])
     run.resume(command.until)
@@ -91,6 +100,11 @@ def _status(spark: SparkSession, command: argparse.Namespace) -> None:
     print(json.dumps({"version": saved.version, "contents": saved.contents(), **saved.notes}, indent=2))
 
 
+def _unused(spark: SparkSession, command: argparse.Namespace) -> None:
+    for folder in Store(spark, command.output_dir).snapshot().unused_folders():
+        print(folder)
+
+
 def _run_job(spark: SparkSession, command: argparse.Namespace) -> None:
     result = run_job(command.job, spark, command.data_dir, command.output_dir)
     print(f"{command.job.__name__} gave {result.count()} rows; see 'panelmend status {command.output_dir}'")

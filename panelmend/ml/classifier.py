@@ -4,14 +4,16 @@ import io
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.functions.classes import likeliest_class
-from panelmend.ml.network import Inputs, Network
+from panelmend.ml.network import Inputs, Network, count_parameters
 from panelmend.ml.training import Epoch, TrainingOptions, train_network
 from panelmend.operators.encoding import ACTIVE_FEATURES, Ranges, Vocabulary, fit_ranges, scaled
 from panelmend.sources.store import Snapshot, Transaction
@@ -20,8 +22,9 @@ MODEL = "model"
 VOCABULARY = "vocabulary"
 SCALED_FEATURES = "scaled_features"
 
-# The weights are broadcast, and the first layer has a row for each input. This keeps them near 256 MB at most.
-MAX_FIRST_LAYER_WEIGHTS = 2**26
+# The weights are broadcast, and every Python worker holds them once. With 512 first units, an input takes 2 KB.
+MODEL_LIMIT_SETTING = "spark.panelmend.maxModelBytes"
+DEFAULT_MODEL_LIMIT = 2**30
 
 _SCORING_BATCH_ROWS = 1_024
 
@@ -81,8 +84,7 @@ class Classifier:
         cls, encoded: DataFrame, encoder: FeatureEncoder, classes: Sequence[str], options: TrainingOptions
     ) -> tuple["Classifier", list[Epoch]]:
         """Train on rows that `encoder` has transformed and that have a `label_index` into `classes`."""
-        if encoder.n_features * (*options.hidden_layers, len(classes))[0] > MAX_FIRST_LAYER_WEIGHTS:
-            raise ValueError(f"{encoder.n_features} inputs are too many for a dense network; is a feature free text?")
+        require_memory(encoded.sparkSession, (encoder.n_features, *options.hidden_layers, len(classes)))
         rows = encoded.select(*encoder.sparse_input(), "label_index")
         network, history = train_network(rows, encoder.n_features, len(classes), options)
         return cls(encoder, tuple(classes), network), history
@@ -113,13 +115,14 @@ class Classifier:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `probabilities`, in class order, and `predicted`, the likeliest class."""
-        sizes, parameters = self.network.sizes, self.network.parameters
+        sizes, parameters = self.network.sizes, self._shared_parameters
 
         @F.arrow_udf("array<double>")
         def probabilities(indexes: pa.Array, values: pa.Array) -> pa.Array:
+            distinct, places = Inputs.from_arrow(indexes, values).distinct()
+            used, inputs = distinct.renumbered()
             # In double precision, a row's place in its batch no longer shows in the result.
-            network = Network(sizes, parameters.astype(np.float64))
-            inputs, places = Inputs.from_arrow(indexes, values).distinct()
+            network = Network(sizes, parameters.value).restricted_to(used, np.float64)
             result = np.empty((len(inputs.indexes), sizes[-1]))
             for start in range(0, len(result), _SCORING_BATCH_ROWS):
                 batch = slice(start, start + _SCORING_BATCH_ROWS)
@@ -130,6 +133,19 @@ class Classifier:
         scored = encoded.withColumn("probabilities", probabilities(*self.encoder.sparse_input()))
         return scored.withColumn("predicted", likeliest_class(F.col("probabilities"), self.classes))
 
+    @cached_property
+    def _shared_parameters(self) -> Broadcast:
+        spark = self.encoder.vocabulary.entries.sparkSession
+        require_memory(spark, self.network.sizes)
+        return spark.sparkContext.broadcast(self.network.parameters)
+
+
+def require_memory(spark: SparkSession, sizes: Sequence[int]) -> None:
+    """Raise ValueError if a network with these layers is larger than the session allows."""
+    n_bytes, limit = 4 * count_parameters(sizes), int(spark.conf.get(MODEL_LIMIT_SETTING, str(DEFAULT_MODEL_LIMIT)))
+    if n_bytes > limit:
+        raise ValueError(f"A network of {sizes[0]} inputs takes {n_bytes} bytes; {MODEL_LIMIT_SETTING} allows {limit}")
+
 
 def require_model(saved: Snapshot) -> None:
     if not Classifier.is_saved(saved):

@@ -15,13 +15,14 @@ from panelmend.operators.statistics import Stat
 from panelmend.plans import inputs
 from panelmend.plans.parsing import COUNT_FIELDS, calendar_order, loan_entries, parsed
 from panelmend.plans.schema import CLEANED_FIELDS, CLEANED_HEADERS, CUSTOMER, LOAN_SLOTS, require_raw_records
-from panelmend.sources.csv_export import export_csv
+from panelmend.sources.csv_export import export_csv, read_export
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 CLEANED = "cleaned"
+CLEANED_CSV = "cleaned_csv"
 
 INCOME = "annual_income"
 SALARY = "monthly_inhand_salary"
@@ -121,12 +122,12 @@ def clean_in_calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
-    """Hand the cleaned records on as the CSV export `cleaned_csv`, and return what reading it back gives."""
+    """Hand the cleaned records on as CSV in `exports/cleaned_csv`, and return what reading it back gives."""
     with Store(spark, output_dir).transaction() as output:
-        folder = output.replace_folder("cleaned_csv")
-        exported = export_csv(clean(inputs.credit_records(spark, data_dir), keep=()), folder, CLEANED_HEADERS)
-    log.info("Cleaned records exported to %s", folder)
-    return exported
+        cleaned = clean(inputs.credit_records(spark, data_dir), keep=())
+        output.export(CLEANED_CSV, lambda folder: export_csv(cleaned, folder, CLEANED_HEADERS))
+    log.info("Cleaned records exported to %s", output.folder(CLEANED_CSV))
+    return read_export(cleaned, output.folder(CLEANED_CSV), CLEANED_HEADERS)
 
 
 def _starting_value(field: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.plans import inputs
-from panelmend.plans.cleaning import CLEANED, clean
-from panelmend.plans.schema import RAW_FIELDS, RAW_HEADERS
+from panelmend.plans.cleaning import clean
+from panelmend.plans.schema import PARSED_FIELDS, RAW_FIELDS, RAW_HEADERS
 from panelmend.sources.csv_folder import ACCEPTED, IGNORED, MISSING_COLUMNS, UNREADABLE, WRONG_COUNT, CsvFolder
 from panelmend.sources.scratch import scratch_scope, stage
 from panelmend.sources.storage import PathLike
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 FILES = "files"
 LOADED = "loaded"
+FILE_VERDICTS = "file_verdicts"
+CLEANED_FILES = "cleaned_files"
 RECORD_KEY = ("file_name", "record_no")
 
 _REASONS = {
@@ -28,20 +30,20 @@ _REASONS = {
 
 
 def report_files(files: DataFrame) -> int:
-    """Log each file's row count or why it was refused, and return the number of accepted records.
-
-    One short row per file is collected, which is less than Spark itself holds to scan those files.
-    """
-    n_records = 0
-    for file in sorted(files.collect()):
-        if file.status == ACCEPTED:
-            n_records += file.n_rows
-            log.info("Accepted %s with %d rows", file.file_name, file.n_rows)
-        else:
-            log.warning("Refused %s (%s): %s", file.file_name, file.status, _reason(file))
+    """Log why each file was refused and how much was accepted, and return the number of accepted records."""
+    is_accepted = F.col("status") == ACCEPTED
+    for file in files.where(~is_accepted).toLocalIterator():
+        log.warning("Refused %s (%s): %s", file.file_name, file.status, _reason(file))
+    n_files, n_records = files.where(is_accepted).agg(F.count("*"), F.zeroifnull(F.sum("n_rows"))).first()
+    log.info("Accepted %d files with %d rows", n_files, n_records)
     return n_records
 
 
+def without_personal_fields(records: DataFrame) -> DataFrame:
+    """A delivery's records with just what the cleaning reads, parsed once for all its passes."""
+    return stage(records.select(*RECORD_KEY, *PARSED_FIELDS), "records")
+
+
 def load_delivery(input_dir: PathLike, output: Transaction) -> int:
     """Store the verdicts as the table `files` and the accepted records as `loaded`, and return the record count."""
     delivery = CsvFolder(output.spark, input_dir, RAW_HEADERS).load()
@@ -51,22 +53,31 @@ def load_delivery(input_dir: PathLike, output: Transaction) -> int:
     return n_records
 
 
-def clean_delivery_by_file(spark: SparkSession, input_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
-    """Clean each accepted file as a data set of its own, into the table `cleaned`.
+def clean_delivery_by_file(
+    spark: SparkSession, input_dir: PathLike, output_dir: PathLike | None = None, is_complete: bool = False
+) -> DataFrame:
+    """Clean each accepted file as a data set of its own, into the table `cleaned_files`.
 
-    An accepted file's rows replace the earlier rows of that file name. Those of other files are not rewritten, so a
-    corrected file can be delivered alone.
+    A file replaces the earlier rows of its name, with none if it is refused. Other files' rows stay, so a corrected
+    file can be delivered alone, unless the delivery `is_complete`. The table `file_verdicts` follows suit.
     """
     with Store(spark, output_dir).transaction() as output:
+        if is_complete:
+            output.forget(FILE_VERDICTS, CLEANED_FILES)
         delivery = CsvFolder(spark, input_dir, RAW_HEADERS).load()
-        files = output.upsert(FILES, delivery.files, ["file_name"])
-        report_files(files)
-        records = stage(delivery.records, "records")
+        files = stage(delivery.files, "files")
+        n_records = report_files(files)
+        output.upsert(FILE_VERDICTS, files, ["file_name"])
+        records = without_personal_fields(delivery.records)
         cleaned = clean(records, order=["record_no"], keep=RECORD_KEY, data_set=["file_name"])
-        written = output.upsert(CLEANED, cleaned, ["file_name"], remove=files.where(F.col("status") == ACCEPTED))
-        for file_name, n_rows in sorted(written.groupBy("file_name").count().collect()):
+        if CLEANED_FILES in output:
+            cleaned = stage(cleaned, "cleaned")
+            output.upsert(CLEANED_FILES, cleaned, ["file_name"], remove=files)
+        else:
+            cleaned = output.replace_keyed(CLEANED_FILES, cleaned, ["file_name"], n_records)
+        for file_name, n_rows in cleaned.groupBy("file_name").count().toLocalIterator():
             log.info("%s has %d rows after cleaning", file_name, n_rows)
-    return output.read(CLEANED)
+    return output.read(CLEANED_FILES)
 
 
 def validate_credit_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +95,7 @@ def load_credit_files(spark: SparkSession, data_dir: str, output_dir: PathLike |
 def clean_credit_files(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Load and clean the archived delivery in one run, each file as a data set of its own."""
     with scratch_scope():
-        return clean_delivery_by_file(spark, inputs.restored_delivery(spark, data_dir), output_dir)
+        return clean_delivery_by_file(spark, inputs.restored_delivery(spark, data_dir), output_dir, is_complete=True)
 
 
 def _reason(file: Row) -> str:

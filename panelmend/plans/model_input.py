@@ -25,6 +25,15 @@ UNLABELLED = "unlabelled"
 
 TRAIN_SET = "train_set"
 TEST_SET = "test_set"
+TEST_PREDICTIONS = "test_predictions"
+PREDICTIONS_CSV = "predictions_csv"
+SCORES = "scores"
+IMPORTANCE = "feature_importance"
+TRAINED_ON = "trained_on"
+
+# What an output folder holds that is true only of one encoder and the model trained on it.
+_MODEL_TABLES = (TRAIN_SET, TEST_SET, TEST_PREDICTIONS, PREDICTIONS_CSV, SCORES, IMPORTANCE)
+_MODEL_NOTES = ("n_features", "n_train", "n_test", "history", "metrics", "confusion", TRAINED_ON)
 
 
 def is_labelled() -> Column:
@@ -59,19 +68,26 @@ def cleaned_feed_features(feed: DataFrame) -> DataFrame:
     return clean(stage(feed.distinct(), "messages"), ["id", *CATEGORICAL_FEATURES], order=["feed_no"], keep=["feed_no"])
 
 
-def store_model_input(
-    records: DataFrame, key: Sequence[str], output: Transaction, continuous: Sequence[str] = ()
-) -> FeatureEncoder:
-    """Fit and save the encoder on all cleaned, split records, and store the tables `train_set` and `test_set`."""
+def identifiers(key: Sequence[str]) -> list[str]:
+    """The key and the record id, which may be the same."""
+    return list(dict.fromkeys([*key, "id"]))
+
+
+def replace_encoder(records: DataFrame, output: Transaction, continuous: Sequence[str] = ()) -> FeatureEncoder:
+    """Fit the encoder on all cleaned records and save it. An earlier model and all its results are forgotten."""
+    output.forget(*_MODEL_TABLES, *_MODEL_NOTES)
     FeatureEncoder.fit(records, CATEGORICAL_FEATURES, continuous).save(output)
-    encoder = FeatureEncoder.load(output)
+    return FeatureEncoder.load(output)
+
+
+def store_model_input(records: DataFrame, key: Sequence[str], encoder: FeatureEncoder, output: Transaction) -> None:
+    """Encode cleaned, split records as the tables `train_set` and `test_set`."""
     encoded = encoder.transform(records, key).select(
-        *key,
-        "id",
+        *identifiers(key),
         "split",
         F.lit(encoder.n_features).alias("n_features"),
         ACTIVE_FEATURES,
-        *([SCALED_FEATURES] if continuous else []),
+        *([SCALED_FEATURES] if encoder.ranges else []),
         label_index(F.col(LABEL), CLASSES).alias("label_index"),
         label_indicators(F.col(LABEL), CLASSES).alias("target"),
     )
@@ -79,13 +95,13 @@ def store_model_input(
     output.notes["n_train"] = output.replace(TRAIN_SET, encoded.where(F.col("split") == TRAIN)).count()
     output.notes["n_test"] = output.replace(TEST_SET, encoded.where(F.col("split") == TEST)).count()
     log.info("%(n_train)d training rows and %(n_test)d test rows", output.notes)
-    return encoder
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Clean, one-hot encode and split the records, and store the vocabulary, the training set and the test set."""
     with Store(spark, output_dir).transaction() as output:
-        store_model_input(cleaned_features(inputs.credit_records(spark, data_dir)), ["row_no"], output)
+        records = cleaned_features(inputs.credit_records(spark, data_dir))
+        store_model_input(records, ["row_no"], replace_encoder(records, output), output)
     return output.read(TRAIN_SET).unionByName(output.read(TEST_SET))
 
 
@@ -114,11 +130,9 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_new_records(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Save the vocabulary of the stored records and encode the feed with it; an unseen category has no index."""
-    store = Store(spark, output_dir)
-    with store.transaction() as output:
+    with Store(spark, output_dir).transaction() as output:
         cleaned = clean(inputs.credit_records(spark, data_dir), CATEGORICAL_FEATURES)
-        FeatureEncoder.fit(cleaned, CATEGORICAL_FEATURES).save(output)
-    vocabulary = FeatureEncoder.load(store.snapshot()).vocabulary
+        vocabulary = replace_encoder(cleaned, output).vocabulary
     cells = categories(cleaned_feed_features(inputs.credit_feed(spark, data_dir)), vocabulary.features, ["feed_no"])
     n_features = F.lit(vocabulary.size).alias("n_features")
     return vocabulary.index_cells(cells).select("feed_no", "feature", "category", "feature_index", n_features)

@@ -1,5 +1,7 @@
 """The columns of a monthly credit record, before and after cleaning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # The raw fields, all text, with the header that each has in a delivered CSV file.
@@ -38,6 +40,7 @@ RAW_FIELDS = tuple(RAW_HEADERS)
 CUSTOMER = "customer_id"
 LABEL = "credit_score"
 CLASSES = ("Good", "Poor", "Standard")
+MONTHS_PER_CUSTOMER = 8
 
 DROPPED_FIELDS = ("month_name", "full_name", "ssn")
 PARSED_FIELDS = tuple(field for field in RAW_FIELDS if field not in DROPPED_FIELDS)
@@ -56,6 +59,7 @@ PREDICTION_HEADERS = {"id": RAW_HEADERS["id"], "predicted": RAW_HEADERS[LABEL]}
 # The cleaned fields that the model reads: always the categorical ones, and the continuous ones on request.
 TEXT_FEATURES = ("occupation", "credit_mix", "payment_of_min_amount", "payment_behaviour")
 CATEGORICAL_FEATURES = (*TEXT_FEATURES, *LOAN_SLOTS)
+RAW_FEATURES = (*TEXT_FEATURES, "type_of_loan")
 CONTINUOUS_FEATURES = (
     "num_credit_card",
     "credit_utilization_ratio",
@@ -69,10 +73,10 @@ CONTINUOUS_FEATURES = (
 PROBABILITY_COLUMNS = tuple(f"p_{name.lower()}" for name in CLASSES)
 
 
-def require_raw_records(records: DataFrame) -> None:
-    """Raise ValueError unless the table has every raw field and has not been cleaned."""
+def require_raw_records(records: DataFrame, fields: Sequence[str] = PARSED_FIELDS) -> None:
+    """Raise ValueError unless the table has these raw fields and has not been cleaned."""
     present = set(records.columns)
     if present.issuperset(LOAN_SLOTS):
         raise ValueError("These records have already been cleaned; cleaning needs the raw table")
-    if missing := [field for field in RAW_FIELDS if field not in present]:
+    if missing := [field for field in fields if field not in present]:
         raise ValueError(f"Raw credit records lack these fields: {', '.join(missing)}")

@@ -18,12 +18,14 @@ from panelmend.operators.versions import newest_per_key
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import clean
 from panelmend.plans.schema import CLASSES, LABEL, PREDICTION_HEADERS, PROBABILITY_COLUMNS
-from panelmend.sources.csv_export import export_csv
+from panelmend.sources.csv_export import export_csv, read_export
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+SCORER_PREDICTIONS_CSV = "scorer_predictions_csv"
+
 _RECENCY = ("scored_at", "score_no")
 _ALIGNED_SCORERS = {"predicted_a": "scorecard_a", "predicted_b": "scorecard_b"}
 
@@ -87,10 +89,10 @@ def export_scorer_predictions(spark: SparkSession, data_dir: str, output_dir: Pa
     newest = newest_per_key(predictions, ["scorer", "row_no"], _RECENCY)
     with_ids = newest.join(inputs.credit_records(spark, data_dir).select("row_no", "id"), "row_no")
     with Store(spark, output_dir).transaction() as output:
-        folder = output.replace_folder("scorer_predictions_csv")
-        exported = export_csv(with_ids, folder, PREDICTION_HEADERS, split_by="scorer")
+        output.export(SCORER_PREDICTIONS_CSV, lambda folder: export_csv(with_ids, folder, PREDICTION_HEADERS, "scorer"))
+    folder = output.folder(SCORER_PREDICTIONS_CSV)
     log.info("Predictions per scorer exported to %s", folder)
-    return exported.withColumnRenamed("predicted", LABEL)
+    return read_export(with_ids, folder, PREDICTION_HEADERS, "scorer").withColumnRenamed("predicted", LABEL)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ class StagedRun:
 
     A stage commits its output together with the fact that it finished. One that stops halfway leaves no trace in
     the store and is done again from its start. `continuous` names numeric fields that the model reads as well.
+    These and the `options` are stored with each stage. A run without an input folder takes over those it is not given.
     """
 
     def __init__(
@@ -37,13 +39,14 @@ class StagedRun:
         spark: SparkSession,
         output_dir: PathLike | None,
         input_dir: PathLike | None = None,
-        options: TrainingOptions = DEFAULT_OPTIONS,
-        continuous: Sequence[str] = (),
+        options: TrainingOptions | None = None,
+        continuous: Sequence[str] | None = None,
     ):
         self.store = Store(spark, output_dir)
         self._input_dir = input_dir
-        self._options = options
-        self._continuous = continuous
+        stored = self.store.snapshot().notes if input_dir is None else {}
+        self.options = options or TrainingOptions(**stored.get("options", {}))
+        self._continuous = stored.get("continuous", ()) if continuous is None else continuous
         self._run_no = 1 + max((stage["run_no"] for stage in self._finished()), default=0)
 
     def resume(self, until: str = STAGES[-1]) -> None:
@@ -62,7 +65,7 @@ class StagedRun:
         with self.store.transaction() as output:
             done = {"stage": stage, "stage_no": number + 1, "run_no": self._run_no}
             done["n_rows"], done["n_columns"] = work(output)
-            output.notes["stages"] = [*earlier, done]
+            output.notes.update(stages=[*earlier, done], options=asdict(self.options), continuous=self._continuous)
         report = "Finished the %(stage)s stage with %(n_rows)d rows and %(n_columns)d columns in %(seconds).1f s"
         log.info(report, {**done, "seconds": time.monotonic() - started})
 
@@ -84,7 +87,7 @@ class StagedRun:
         return cleaned.count(), len(CLEANED_FIELDS)
 
     def _train(self, output: Transaction) -> Shape:
-        model = train(with_split(output.read(CLEANED), RECORD_KEY), RECORD_KEY, output, self._options, self._continuous)
+        model = train(with_split(output.read(CLEANED), RECORD_KEY), RECORD_KEY, output, self.options, self._continuous)
         evaluate(model, RECORD_KEY, output)
         return output.notes["n_train"], model.encoder.n_features
 
@@ -120,8 +123,8 @@ def resume_staged_run(
 ) -> DataFrame:
     """Prepare the archived delivery in one run, and train and predict in a second that has only the output folder."""
     with scratch_scope():
-        preparing = StagedRun(spark, output_dir, inputs.restored_delivery(spark, data_dir))
+        preparing = StagedRun(spark, output_dir, inputs.restored_delivery(spark, data_dir), options)
         preparing.resume(until="clean")
-    finishing = StagedRun(spark, preparing.store.root, options=options)
+    finishing = StagedRun(spark, preparing.store.root)
     finishing.resume()
     return finishing.status()

@@ -7,17 +7,19 @@ tasks, and only one summary row per block is shuffled.
 
 import logging
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.csv_fields import count_fields, field_values, has_unpaired_quote, split_fields, unquote
 from panelmend.functions.literals import constant, small_table
 from panelmend.operators.skew import fits_broadcast
-from panelmend.sources.scratch import scratch_folder, stage
+from panelmend.sources.scratch import stage
 from panelmend.sources.storage import Location, PathLike
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,13 @@ INDEX_HEADERS = ("", "Unnamed: 0")
 _SUFFIX = ".csv"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 _NAMES_SPARK_SKIPS = re.compile(r"^[._]|:")
+# A view is used once and so is not cached. The local file system's checksum files cannot have a colon in their names.
+_VIEW_SETTINGS = {
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def scanned_file_name() -> Column:
@@ -41,6 +50,10 @@ def scanned_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def file_name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """What a folder held: one row per file in `files`, and the records of the accepted files in `records`."""
@@ -80,11 +93,10 @@ class CsvFolder:
         return self._report(self._checked_blocks(self._lines()))
 
     def load(self) -> Delivery:
-        """Validate and parse in one pass over the files. Records get file_name and record_no, from 1 per file."""
+        """Validate in one scan, and parse in another when the records are read. record_no counts from 1 per file."""
         if self._is_bare:
             raise FileNotFoundError(f"The delivery folder {self._folder} holds no {_SUFFIX} files")
-        # Block boundaries may differ from one scan to the next, so the lines are pinned before they are numbered.
-        lines = stage(self._lines(), "csv-lines")
+        lines = _with_fixed_blocks(self._lines())
         blocks = stage(self._checked_blocks(lines), "csv-blocks")
         accepted = blocks.where(F.col("status") == ACCEPTED).select("file_name", "block", "header_line", "positions")
         fields = field_values(F.col("text")).alias("fields")
@@ -99,26 +111,14 @@ class CsvFolder:
 
     def _lines(self) -> DataFrame:
         """The non-empty lines; `line` rises by one from each to the next within a block."""
-        text = F.col("text")
-        return (
-            self._text()
-            .withColumn("text", F.rtrim(text, F.lit("\r")))
-            .where(text != "")
-            .select(
-                "file_name",
-                "block",
-                F.monotonically_increasing_id().alias("line"),
-                text,
-                count_fields(text).alias("width"),
-                has_unpaired_quote(text).alias("unpaired_quote"),
-            )
-        )
+        lines = self._text().withColumn("text", F.rtrim("text", F.lit("\r"))).where(F.col("text") != "")
+        return lines.withColumn("line", F.monotonically_increasing_id())
 
     def _text(self) -> DataFrame:
         """Every line of every CSV file. Spark's line reader drops a byte-order mark at the start of a file."""
         names, scans = self._csv_names, []
         if plain := [f"{self._folder}/{name}" for name in names if not _NAMES_SPARK_SKIPS.search(name)]:
-            scans.append(self._scan(plain, scanned_file_name()))
+            scans.append(self._scan(plain, scanned_file_name(), {}))
         if skipped := [name for name in names if _NAMES_SPARK_SKIPS.search(name)]:
             scans.append(self._scan_under_numbers(skipped))
         if not scans:
@@ -126,16 +126,15 @@ class CsvFolder:
         return reduce(DataFrame.unionByName, scans)
 
     def _scan_under_numbers(self, names: list[str]) -> DataFrame:
-        folder = scratch_folder(self._spark, "csv-mirror")
-        mirrors = [folder / str(number) for number in range(len(names))]
-        for name, mirror in zip(names, mirrors, strict=True):
-            (self._folder / name).mirror_at(mirror)
+        """Mount the files under plain names in a Hadoop view file system, through which tasks read them in place."""
+        view = uuid.uuid4().hex
+        links = {f"fs.viewfs.mounttable.{view}.link./{n}": (self._folder / name).uri() for n, name in enumerate(names)}
         file_name = F.get(constant(names, "array<string>"), scanned_file_name().cast("int"))
-        return self._scan([str(mirror) for mirror in mirrors], file_name)
+        return self._scan([f"viewfs://{view}/{n}" for n in range(len(names))], file_name, _VIEW_SETTINGS | links)
 
-    def _scan(self, paths: Sequence[str], file_name: Column) -> DataFrame:
+    def _scan(self, paths: Sequence[str], file_name: Column, settings: Mapping[str, str]) -> DataFrame:
         literal_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
-        return self._spark.read.text(literal_paths, lineSep="\n").select(
+        return self._spark.read.options(**settings).text(literal_paths, lineSep="\n").select(
             file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("text"),
@@ -147,8 +146,8 @@ class CsvFolder:
             F.count("*").alias("n_lines"),
             F.min("line").alias("first_line"),
             split_fields(F.min_by("text", "line")).alias("first_fields"),
-            F.max("width").alias("width"),
-            F.bool_or("unpaired_quote").alias("unpaired_quote"),
+            F.max(count_fields(F.col("text"))).alias("width"),
+            F.bool_or(has_unpaired_quote(F.col("text"))).alias("unpaired_quote"),
         )
         so_far = Window.partitionBy("file_name").orderBy("block")
         file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -183,10 +182,16 @@ class CsvFolder:
         ).drop("header")
 
     def _report(self, blocks: DataFrame) -> DataFrame:
-        listed = small_table(self._spark, [{"file_name": name} for name in self._file_names], "file_name string")
+        listed = file_name_table(self._spark, self._file_names)
         without_lines = F.when(F.col("file_name").endswith(_SUFFIX), UNREADABLE).otherwise(IGNORED)
         return listed.join(blocks.where("holds_header"), "file_name", "left").select(
             "file_name",
             F.coalesce("status", without_lines).alias("status"),
             *(F.when(~F.col("broken"), F.col(name)).alias(name) for name in ("n_columns", "n_rows", "missing")),
         )
+
+
+def _with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """The scan with its splits planned once. Spark would otherwise size them anew for each job, by the cores it has."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)

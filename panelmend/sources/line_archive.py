@@ -3,25 +3,30 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmend.sources.storage import Location, OwnFolder, PathLike
 
+_LINES_PER_RUN = 4_096
+
 
 def restore_files(lines: DataFrame, folder: PathLike) -> None:
     """Write each file_name's line_text values, in line_no order and each followed by a line feed, into `folder`.
 
     A file appears under its name only when it is whole, and no existing file is replaced. On HDFS and on mounted
     folders, a large file is sorted and written in pieces by many tasks. An object store allows a file only one
-    writer, which streams it.
+    writer, which receives it in runs of lines that many tasks have sorted.
     """
     spark = lines.sparkSession
     target = Location(spark, folder)
     pieces = OwnFolder(spark, target, "_restoring")
-    spread = ["file_name", "line_no"] if target.can_concatenate() else ["file_name"]
+    if target.can_concatenate():
+        dealt = lines.repartitionByRange("file_name", "line_no")
+    else:
+        dealt = _in_sorted_runs(lines).repartition("file_name")
     try:
         (
-            lines.repartitionByRange(*spread)
-            .sortWithinPartitions("file_name", "line_no")
+            dealt.sortWithinPartitions("file_name", "line_no")
             .select("file_name", "line_text")
             .write.option("maxRecordsPerFile", 0)
             .partitionBy("file_name")
@@ -33,3 +38,9 @@ def restore_files(lines: DataFrame, folder: PathLike) -> None:
             file.move_to(target / unquote(subfolder.removeprefix("file_name=")))
     finally:
         pieces.remove()
+
+
+def _in_sorted_runs(lines: DataFrame) -> DataFrame:
+    runs = lines.groupBy("file_name", F.expr(f"line_no div {_LINES_PER_RUN}").alias("run"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return runs.agg(F.array_join(in_order, "\n").alias("line_text")).withColumnRenamed("run", "line_no")

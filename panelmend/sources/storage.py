@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 PathLike = str | os.PathLike
 
 _MOUNTED = "file:"
+_TRANSFER_BYTES = 2**22
 
 
 class Location:
@@ -56,6 +57,10 @@ class Location:
         """The names of the matching files directly inside this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries(glob) if entry.isFile())
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size in bytes of each file directly inside this folder."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries("*") if entry.isFile()}
+
     def folder_names(self) -> list[str]:
         """The names of the folders directly inside this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries("*") if entry.isDirectory())
@@ -67,7 +72,7 @@ class Location:
     def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_TRANSFER_BYTES), b""))
         finally:
             stream.close()
 
@@ -76,7 +81,8 @@ class Location:
         draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft", beside=self)
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _TRANSFER_BYTES):
+                stream.write(content[start : start + _TRANSFER_BYTES])
         finally:
             stream.close()
         draft.move_to(self)
@@ -84,17 +90,12 @@ class Location:
     def move_to(self, target: "Location") -> None:
         if target.exists():
             raise FileExistsError(f"{target} already exists")
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def mirror_at(self, target: "Location") -> None:
-        """Make this file readable under another name: by a link between mounted folders, and else as a copy."""
-        if self.is_mounted() and target.is_mounted():
-            os.makedirs(target.parent._mounted_path, exist_ok=True)
-            os.symlink(self._mounted_path, target._mounted_path)
-            return
-        source, sink = self._file_system.open(self._path), target._file_system.create(target._path, False)
-        self._hadoop("io.IOUtils").copyBytes(source, sink, self._file_system.getConf(), True)
+    def uri(self) -> str:
+        return self._path.toUri().toString()
 
     def is_mounted(self) -> bool:
         """Whether ordinary file calls reach this path, as on a local disk or a network mount."""

@@ -3,28 +3,35 @@
 Every write goes to a new subfolder. A small JSON file in `_versions` then says which subfolders are current, so a
 job that stops halfway leaves the earlier output readable, and replacing an output never destroys anything.
 There must be only one writer at a time.
+
+A table with a key is partitioned by a hash *bucket* of the key's first column, and sorted within it. Lookups and
+upserts touch only the buckets of their keys, and reading any table is a plain scan.
 """
 
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
+from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelmend.operators.skew import broadcast_limit, look_up
+from panelmend.operators.digests import Digest, digest_of
+from panelmend.operators.skew import MAX_TASKS, broadcast_limit, splittable, total_weight
 from panelmend.sources.scratch import new_folder, scratch_scope
 from panelmend.sources.storage import Location, OwnFolder, PathLike
 
-# This many appends or upserts are bundled into one folder, and so are this many bundles. A long stream thus leaves
-# few folders, while each of its rows is copied only a logarithmic number of times.
+# This many appends are bundled into one folder, and so are this many bundles. A long stream thus leaves few folders,
+# while each of its rows is copied only a logarithmic number of times.
 WRITES_PER_BUNDLE = 8
+EXPORTS = "exports"
 
-_CHANGE_SET = "_change_set"
-_REMOVED = "_removed"
+_BUCKET = "_bucket"
+_ORIGIN = "_origin"
 _SUBFOLDER = re.compile(r"v(?P<version>\d+)-[0-9a-f]{32}")
 
 
@@ -42,120 +49,174 @@ class Snapshot:
         return name in self._entries
 
     def folder(self, name: str) -> Location:
-        """Where the current files of an export or a replaced table lie."""
-        return self._root / self._entry(name)["folders"][0]
+        """Where the files of a replaced table or an export lie. For the current export that is `exports/<name>`."""
+        folder = self._entry(name)["folders"][0]
+        return self._root / (f"{EXPORTS}/{name}" if self._published(name) == folder else folder)
+
+    def read(self, name: str) -> DataFrame:
+        return self._read_folders(name, self._entry(name)["folders"])
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows of a table. `only` picks rows one by one, before any work is spent on their versions."""
+    def rows_for(self, name: str, probes: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose first key column equals that of any probe. The probes are read twice."""
         entry = self._entry(name)
-        rows = self._read_parquet(entry["folders"], StructType.fromJson(entry["schema"]))
-        if not entry["changes"]:
-            return only(rows)
-        schema = StructType.fromJson(entry["schema"]).add(_CHANGE_SET, "integer").add(_REMOVED, "boolean")
-        changes, key = self._read_parquet(entry["changes"], schema), F.struct(*entry["key"])
-        newest = changes.groupBy(key.alias("_key")).agg(F.max(_CHANGE_SET).alias("_newest"))
-        written = only(rows.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED), allowMissingColumns=True))
-        versions = look_up(written.withColumn("_key", key), newest, ["_key"], table_rows=entry["n_changed_keys"])
-        return versions.where(F.col(_CHANGE_SET).eqNullSafe(F.col("_newest"))).drop("_key", "_newest", _CHANGE_SET)
+        field = StructType.fromJson(entry["schema"])[entry["key"][0]]
+        column, wanted = F.col(field.name), probes.select(F.col(field.name).cast(field.dataType)).dropna()
+        buckets = F.collect_set(_bucket([field.name], entry["n_buckets"]))
+        buckets, low, high, weight = wanted.agg(buckets, F.min(column), F.max(column), total_weight(wanted)).first()
+        rows = self._read_folders(name, _in_buckets(entry, buckets)).where(column.between(low, high))
+        return rows.join(_as_filter(wanted, weight), field.name, "left_semi").select(rows.columns)
 
     def contents(self) -> dict[str, list[str]]:
-        """The folders that make up each table and export, its change sets included."""
-        return {
-            name: [f"{self._root}/{folder}" for folder in entry["folders"] + entry["changes"]]
-            for name, entry in self._entries.items()
-        }
+        """The folders that make up each table and export."""
+        tables = {name: entry["folders"] for name, entry in self._entries.items() if "schema" in entry}
+        others = {name: [str(self.folder(name))] for name in self._entries if name not in tables}
+        return {name: [f"{self._root}/{folder}" for folder in folders] for name, folders in tables.items()} | others
 
     def unused_folders(self) -> list[str]:
-        """Subfolders left by earlier versions and stopped jobs, for a retention policy to remove.
+        """Subfolders and buckets left by earlier versions and stopped jobs, for a retention policy to remove.
 
         Those of later versions are never listed, since a running job may be about to commit them.
         """
-        unused = []
-        for name, used in self.contents().items():
-            written = filter(None, map(_SUBFOLDER.fullmatch, (self._root / name).folder_names()))
-            settled = (f"{self._root}/{name}/{match[0]}" for match in written if int(match["version"]) <= self.version)
-            unused += [folder for folder in settled if folder not in used]
-        return unused
+        used = {folder for entry in self._entries.values() for folder in entry["folders"]}
+        partly_used, written = {folder.rpartition("/")[0] for folder in used}, []
+        for name in self._root.folder_names():
+            for match in filter(None, map(_SUBFOLDER.fullmatch, (self._root / name).folder_names())):
+                if (folder := f"{name}/{match[0]}") in partly_used:
+                    written += [f"{folder}/{bucket}" for bucket in (self._root / folder).folder_names()]
+                elif int(match["version"]) <= self.version:
+                    written.append(folder)
+        return [f"{self._root}/{folder}" for folder in written if folder not in used]
 
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"Nothing named '{name}' has been written to {self._root}")
         return self._entries[name]
 
-    def _read_parquet(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._entry(name)["schema"]))
+        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+
+    def _published(self, name: str) -> str | None:
+        """The subfolder that has been moved to the export's fixed place, if any."""
+        origin = self._root / f"{EXPORTS}/{name}/{_ORIGIN}"
+        match = origin.exists() and _SUBFOLDER.fullmatch(origin.read_bytes().decode())
+        return f"{name}/{match[0]}" if match else None
 
 
 class Transaction(Snapshot):
     """The next version of a store. It reads its own writes; nobody else sees them before it is committed."""
 
+    def __init__(self, spark: SparkSession, root: Location, manifest: dict, made: list[OwnFolder]):
+        super().__init__(spark, root, manifest)
+        self._made = made
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        self._entries[name] = {"schema": rows.schema.jsonValue(), "folders": [self._write(name, rows)], "changes": []}
+        self._entries[name] = {"schema": rows.schema.jsonValue(), "folders": [self._write(name, rows)]}
+        return self.read(name)
+
+    def replace_keyed(self, name: str, rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+        """Like `replace`, for a table of about `n_rows` rows that will be looked up or upserted by `key`."""
+        entry = {"schema": rows.schema.jsonValue(), "key": list(key), "n_buckets": _bucket_count(n_rows)}
+        self._entries[name] = {**entry, "most_rows": n_rows, "folders": self._write_buckets(name, rows, entry)}
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return them as written."""
+        """Add `rows` to a table without a key, and return them as written."""
         if name not in self:
             return self.replace(name, rows)
         entry = self._entries[name]
-        entry["n_appends"] = entry.get("n_appends", 0) + 1
-        return self._extend(name, entry["folders"], rows, entry["n_appends"])
+        entry["n_appends"] = n_appends = entry.get("n_appends", 0) + 1
+        folders = entry["folders"]
+        folders.append(self._write(name, rows))
+        written = self._read_folders(name, folders[-1:])
+        while n_appends % WRITES_PER_BUNDLE == 0:
+            folders[-WRITES_PER_BUNDLE:] = [self._write(name, self._read_folders(name, folders[-WRITES_PER_BUNDLE:]))]
+            n_appends //= WRITES_PER_BUNDLE
+        return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
-        """Drop the keys in `remove`, then let `rows` take the place of all earlier rows with their keys.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> None:
+        """Drop the keys in `remove`, and let `rows` take the place of all earlier rows with their keys.
 
-        The changes are written beside the table, and folded into it only once they have outgrown it. The cost of
-        writing therefore follows their size and not the table's. Returns `rows` as written.
+        Null equals null in a key. Both frames are read several times, so they should be stored. Only the buckets of
+        their keys are written anew, unless the table has outgrown its number of buckets.
         """
         if name not in self:
-            return self.replace(name, rows)
+            self.replace_keyed(name, rows, key, rows.count())
+            return
         entry = self._entries[name]
-        n_upserts = entry.get("n_upserts", 0) + 1
-        changes = rows.withColumns({_CHANGE_SET: F.lit(2 * n_upserts + 1), _REMOVED: F.lit(False)})
-        if remove is not None:
-            removals = remove.select(*key, F.lit(2 * n_upserts).alias(_CHANGE_SET), F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = self._extend(name, entry["changes"], changes, n_upserts)
-        n_changed_keys = entry.get("n_changed_keys", 0) + _most_keys(changes.select(*key))
-        entry.update(key=list(key), n_upserts=n_upserts, n_changed_keys=n_changed_keys)
-        if n_upserts % WRITES_PER_BUNDLE == 0 and self._count(entry["changes"]) >= self._count(entry["folders"]):
-            self.replace(name, self.read(name))
-        return changes.where(~F.col(_REMOVED)).select(rows.columns)
+        if entry.get("key") != list(key):
+            raise ValueError(f"Another job wrote '{name}' in {self._root}; it is not keyed by {', '.join(key)}")
+        changed = rows.select(*key) if remove is None else rows.select(*key).union(remove.select(*key))
+        buckets = F.collect_set(_bucket(key, entry["n_buckets"]))
+        buckets, n_changed, weight = changed.agg(buckets, F.count("*"), total_weight(changed)).first()
+        if not buckets:
+            return
+
+        def updated(stored: DataFrame) -> DataFrame:
+            keys = _as_filter(changed.select(F.struct(*key).alias("_key")), weight)
+            return stored.join(keys, F.struct(*key) == F.col("_key"), "left_anti").unionByName(rows)
+
+        def is_outgrown() -> bool:
+            return _bucket_count(entry["most_rows"]) > 2 * entry["n_buckets"]
+
+        entry["most_rows"] += n_changed
+        if is_outgrown():
+            entry["most_rows"] = self.read(name).count() + n_changed
+        if is_outgrown():
+            self.replace_keyed(name, updated(self.read(name)), key, entry["most_rows"])
+        else:
+            touched = _in_buckets(entry, buckets)
+            rewritten = self._write_buckets(name, updated(self._read_folders(name, touched)), entry)
+            entry["folders"] = sorted({*entry["folders"], *rewritten}.difference(touched))
 
     def replace_folder(self, name: str) -> Location:
         """An unused path for files in another format, which take the place of the earlier ones of that name."""
-        self._entries[name] = {"folders": [self._new_subfolder(name)], "changes": []}
+        self._entries[name] = {"folders": [self._new_subfolder(name)]}
         return self.folder(name)
 
-    def forget(self, name: str) -> None:
-        """Leave a table or an export out of this version and later ones. Its files stay."""
-        self._entries.pop(name, None)
+    def export(self, name: str, write: Callable[[Location], None]) -> None:
+        """Let `write` fill a new folder, which the commit moves to `exports/<name>` for other tools to read."""
+        if (fixed := self._root / f"{EXPORTS}/{name}").exists() and not self._published(name):
+            raise FileExistsError(f"{fixed} is not an export of this output folder, and will not be replaced")
+        folder = self.replace_folder(name)
+        write(folder)
+        (folder / _ORIGIN).publish(folder.name.encode())
+        self._entries[name]["is_export"] = True
+
+    def forget(self, *names: str) -> None:
+        """Leave these tables, exports and notes out of this version and later ones. Their files stay."""
+        for name in names:
+            self._entries.pop(name, None)
+            self.notes.pop(name, None)
 
     def commit(self) -> None:
+        """Make this version the current one. If its exports are not all moved in, the next commit finishes that."""
         manifest = {"version": self.version + 1, "notes": self.notes, "entries": self._entries}
         _manifest_file(self._root, self.version + 1).publish(json.dumps(manifest).encode())
+        current = {name: entry["folders"][0] for name, entry in self._entries.items() if entry.get("is_export")}
+        for name in {*current, *(self._root / EXPORTS).folder_names()}:
+            fixed, published = self._root / f"{EXPORTS}/{name}", self._published(name)
+            if published not in (None, current.get(name)):
+                fixed.move_to(self._root / published)
+            if current.get(name) not in (None, published):
+                (self._root / current[name]).move_to(fixed)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_subfolder(name)
         rows.write.parquet(f"{self._root}/{folder}")
         return folder
 
-    def _extend(self, name: str, folders: list[str], rows: DataFrame, write_no: int) -> DataFrame:
-        """Add a folder with `rows` to a list that has had `write_no - 1` such writes, and return them as written."""
-        folders.append(self._write(name, rows))
-        written = self._read_parquet(folders[-1:], rows.schema)
-        while write_no % WRITES_PER_BUNDLE == 0:
-            bundle = self._read_parquet(folders[-WRITES_PER_BUNDLE:], rows.schema)
-            folders[-WRITES_PER_BUNDLE:] = [self._write(name, bundle)]
-            write_no //= WRITES_PER_BUNDLE
-        return written
-
-    def _count(self, folders: Sequence[str]) -> int:
-        return self._read_parquet(folders, StructType()).count()
+    def _write_buckets(self, name: str, rows: DataFrame, entry: dict) -> list[str]:
+        """Rebalancing gives an ordinary bucket one file, and lets many tasks share the bucket of a heavy key."""
+        folder = self._new_subfolder(name)
+        dealt = rows.withColumn(_BUCKET, _bucket(entry["key"], entry["n_buckets"])).hint("rebalance", _BUCKET)
+        dealt.sortWithinPartitions(_BUCKET, *entry["key"]).write.partitionBy(_BUCKET).parquet(f"{self._root}/{folder}")
+        return [f"{folder}/{bucket}" for bucket in (self._root / folder).folder_names()]
 
     def _new_subfolder(self, name: str) -> str:
-        return f"{name}/{OwnFolder(self.spark, f'{self._root}/{name}', f'v{self.version + 1}').name}"
+        self._made.append(OwnFolder(self.spark, f"{self._root}/{name}", f"v{self.version + 1}"))
+        return f"{name}/{self._made[-1].name}"
 
 
 class Store:
@@ -164,6 +225,15 @@ class Store:
     def __init__(self, spark: SparkSession, path: PathLike | None = None):
         self.spark = spark
         self.root = new_folder(spark, "output") if path is None else Location(spark, path)
+        self._owner: str | None = None
+        self._made: list[OwnFolder] = []
+
+    def owned_by(self, job: str) -> "Store":
+        """This store for a job that continues from what it finds. Once it has written, no other job may write here."""
+        owned = copy(self)
+        owned._owner = job
+        owned._require_ownership(self._manifest())
+        return owned
 
     def snapshot(self) -> Snapshot:
         """The last committed version."""
@@ -175,11 +245,36 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes together if it ends without an error, and clear its scratch tables."""
-        transaction = Transaction(self.spark, self.root, self._manifest())
+        manifest = self._manifest()
+        self._require_ownership(manifest)
+        if self._owner:
+            manifest["notes"]["owner"] = self._owner
+        transaction = Transaction(self.spark, self.root, manifest, self._made)
         with scratch_scope():
             yield transaction
             transaction.commit()
 
+    def start_from(self, history: DataFrame, build: Callable[[Transaction, Digest], None]) -> None:
+        """Let `build` derive tables from `history` on a job's first run. Later runs must bring the same history."""
+        digest, started_from = digest_of(history), self.snapshot().notes.get("started_from")
+        if started_from is None:
+            with self.transaction() as output:
+                build(output, digest)
+                output.notes["started_from"] = digest
+        elif Digest(*started_from) != digest:
+            raise ValueError(f"The stored records have changed since {self.root} was started; use a new output folder")
+
+    def remove_superseded(self) -> None:
+        """Remove the versions that were written through this very object and are no longer current."""
+        unused = set(self.snapshot().unused_folders())
+        for folder in self._made:
+            if str(folder) in unused:
+                folder.remove()
+
+    def _require_ownership(self, manifest: dict) -> None:
+        if (owner := manifest["notes"].get("owner")) not in (None, self._owner):
+            raise RuntimeError(f"{self.root} belongs to the job that does the {owner}; give this one its own folder")
+
     def _manifest(self) -> dict:
         def is_absent(version: int) -> bool:
             return not _manifest_file(self.root, version).exists()
@@ -191,13 +286,30 @@ class Store:
         last = bisect_left(range(1, beyond), True, key=is_absent)
         if last == 0:
             return {"version": 0, "notes": {}, "entries": {}}
-        return json.loads(_manifest_file(self.root, last).read_bytes())
+        manifest = json.loads(_manifest_file(self.root, last).read_bytes())
+        if any(entry.get("changes") for entry in manifest["entries"].values()):
+            raise RuntimeError(f"{self.root} holds change sets of an earlier release; run its job into a new folder")
+        return manifest
+
+
+def _bucket_count(n_rows: int) -> int:
+    """Buckets grow in number and in size alike: 32 for a hundred thousand rows, and 4,096 for a billion."""
+    return min(2 ** isqrt(n_rows // 128).bit_length(), MAX_TASKS)
+
+
+def _bucket(key: Sequence[str], n_buckets: int) -> Column:
+    """Rows that lack the key's first column are spread by the rest of it."""
+    return F.pmod(F.when(F.col(key[0]).isNotNull(), F.xxhash64(key[0])).otherwise(F.xxhash64(*key)), n_buckets)
+
+
+def _in_buckets(entry: dict, buckets: Collection[int]) -> list[str]:
+    names = {f"{_BUCKET}={bucket}" for bucket in buckets}
+    return [folder for folder in entry["folders"] if folder.rpartition("/")[2] in names]
 
 
-def _most_keys(keys: DataFrame) -> int:
-    """An upper bound on the distinct keys. The cheap row count serves wherever it already allows a broadcast."""
-    n_rows = keys.count()
-    return n_rows if n_rows * WRITES_PER_BUNDLE <= broadcast_limit(keys.sparkSession) else keys.distinct().count()
+def _as_filter(keys: DataFrame, weight: int) -> DataFrame:
+    """The right side of a semi or anti join."""
+    return F.broadcast(keys) if weight <= broadcast_limit(keys.sparkSession) else splittable(keys.distinct())
 
 
 def _manifest_file(root: Location, version: int) -> Location:

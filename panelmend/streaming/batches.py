@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelmend.operators.skew import look_up
+from panelmend.operators.skew import broadcast_limit, splittable
 from panelmend.sources.store import Snapshot, Store, Transaction
 
 LAST_BATCH = "last_batch"
@@ -58,5 +58,14 @@ def first_deliveries(messages: DataFrame, number: str, saved: Snapshot, table: s
         return distinct
     lowest, highest, n_messages = messages.agg(F.min(number), F.max(number), F.count("*")).first()
     stored = saved.read(table).select(number).where(F.col(number).between(lowest, highest))
-    repeated = look_up(stored, messages.select(number).distinct(), [number], "left_semi", n_messages)
-    return distinct.join(repeated, number, "left_anti")
+    if n_messages <= broadcast_limit(saved.spark):
+        stored = stored.join(F.broadcast(messages.select(number)), number, "left_semi")
+    return distinct.join(stored, number, "left_anti")
+
+
+def with_stored_row(rows: DataFrame, batch: DataFrame, saved: Snapshot, table: str, key: str, how: str) -> DataFrame:
+    """Join rows that stem from `batch` to a table with one row per `key`, of which only the batch's buckets are read.
+
+    Spark broadcasts the matching rows if it finds them small enough, and otherwise splits the share of a heavy key.
+    """
+    return rows.join(splittable(saved.rows_for(table, batch)), key, how)

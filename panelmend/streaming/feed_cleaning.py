@@ -1,24 +1,23 @@
 """Repairing feed messages as they stream in. A late message takes its proper place and revises the rows after it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelmend.operators.digests import Digest
 from panelmend.operators.panel import Panel
 from panelmend.operators.repair import fill_forward
-from panelmend.operators.skew import look_up
+from panelmend.operators.skew import splittable
 from panelmend.operators.versions import newest_per_key
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import CLEANED, SALARY
 from panelmend.plans.parsing import parsed_columns
 from panelmend.plans.recleaning import merge_and_reclean
-from panelmend.plans.schema import CUSTOMER
+from panelmend.plans.schema import CUSTOMER, MONTHS_PER_CUSTOMER, PARSED_FIELDS
 from panelmend.sources.scratch import stage
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
-from panelmend.streaming.batches import commit_each_batch, drain
+from panelmend.streaming.batches import LAST_BATCH, commit_each_batch, drain
 from panelmend.streaming.replay import replay
 
 CARRIED = "carried"
@@ -26,11 +25,19 @@ LAST_KNOWN = "last_known"
 CARRIED_FIELDS = ("occupation", "credit_mix", SALARY)
 
 _SENDING_ORDER = ("sent_at", "feed_no")
+_CLEANING_JOB = "cleaning of the feed"
+_CARRYING_JOB = "carrying forward of values"
 
 
 def keep_feed_cleaned(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `cleaned` equal to a full cleaning of each id's current version, in sending order."""
-    return commit_each_batch(feed, store, partial(merge_and_reclean, order=_SENDING_ORDER, keep=["feed_no"]))
+
+    def reclean(messages: DataFrame, output: Transaction) -> None:
+        if LAST_BATCH not in output.notes:
+            output.forget(CLEANED)
+        merge_and_reclean(messages, output, order=_SENDING_ORDER, keep=["feed_no"])
+
+    return commit_each_batch(feed.select(*_SENDING_ORDER, *PARSED_FIELDS), store.owned_by(_CLEANING_JOB), reclean)
 
 
 def carry_values_forward(feed: DataFrame, history: DataFrame, store: Store) -> DataStreamWriter:
@@ -38,23 +45,27 @@ def carry_values_forward(feed: DataFrame, history: DataFrame, store: Store) -> D
 
     The loaded `history` comes before all messages. Each row also keeps its `own` values, so that it can be refilled.
     """
-    if LAST_KNOWN not in store.snapshot():
-        with store.transaction() as output:
-            output.replace(LAST_KNOWN, _last_known(history))
+    store = store.owned_by(_CARRYING_JOB)
+
+    def store_last_known(output: Transaction, digest: Digest) -> None:
+        output.replace_keyed(LAST_KNOWN, _last_known(history), [CUSTOMER], digest.n_rows // MONTHS_PER_CUSTOMER)
+
+    store.start_from(history.select("row_no", CUSTOMER, *CARRIED_FIELDS), store_last_known)
     messages = feed.select(*_SENDING_ORDER, CUSTOMER, *parsed_columns(CARRIED_FIELDS))
     return commit_each_batch(messages, store, _refill)
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `keep_feed_cleaned`, and return the cleaned table."""
-    store = Store(spark, output_dir)
-    drain(keep_feed_cleaned(replay(inputs.credit_feed(spark, data_dir), "feed_no", store), store))
+    store = Store(spark, output_dir).owned_by(_CLEANING_JOB)
+    messages = inputs.credit_feed(spark, data_dir).select(*_SENDING_ORDER, *PARSED_FIELDS)
+    drain(keep_feed_cleaned(replay(messages, "feed_no", store), store))
     return store.read(CLEANED)
 
 
 def stream_carry_forward(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `carry_values_forward` after the stored records, and return the filled messages."""
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir).owned_by(_CARRYING_JOB)
     messages = inputs.credit_feed(spark, data_dir).select(*_SENDING_ORDER, CUSTOMER, *CARRIED_FIELDS)
     drain(carry_values_forward(replay(messages, "feed_no", store), inputs.credit_records(spark, data_dir), store))
     return store.read(CARRIED).select("feed_no", CUSTOMER, *CARRIED_FIELDS)
@@ -71,11 +82,10 @@ def _refill(messages: DataFrame, output: Transaction) -> None:
     place = F.struct(*_SENDING_ORDER)
     with_own = {"own": F.struct(*CARRIED_FIELDS)}
     starts = messages.groupBy(CUSTOMER).agg(F.min(place).alias("start"))
-    with_start = partial(look_up, table=starts, keys=[CUSTOMER], how="inner", table_rows=messages.count())
-    nothing_yet = with_start(messages.withColumns(with_own).limit(0))
-    stored = output.read(CARRIED, only=with_start) if CARRIED in output else nothing_yet
+    stored = output.rows_for(CARRIED, messages) if CARRIED in output else messages.withColumns(with_own).limit(0)
     # The history has neither sent_at nor feed_no, so it sorts before every message.
-    known = stored.unionByName(output.read(LAST_KNOWN, only=with_start), allowMissingColumns=True)
+    known = stored.unionByName(output.rows_for(LAST_KNOWN, messages), allowMissingColumns=True)
+    known = known.join(splittable(starts), CUSTOMER)
 
     settled = known.where(place < F.col("start")).select(messages.columns)
     last_before = newest_per_key(settled, [CUSTOMER], _SENDING_ORDER)
@@ -83,4 +93,4 @@ def _refill(messages: DataFrame, output: Transaction) -> None:
     unfilled = revised.unionByName(messages).distinct().withColumns(with_own)
     sequence = stage(unfilled.unionByName(last_before, allowMissingColumns=True), "sequence")
     filled = fill_forward(Panel.of(sequence, [CUSTOMER], _SENDING_ORDER), CARRIED_FIELDS).rows()
-    output.upsert(CARRIED, filled.where(F.col("own").isNotNull()), ["feed_no"])
+    output.upsert(CARRIED, stage(filled.where(F.col("own").isNotNull()), "filled"), [CUSTOMER, "feed_no"])

@@ -3,19 +3,22 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelmend.functions.literals import small_table
+from panelmend.operators.digests import checksum
 from panelmend.plans import inputs
 from panelmend.plans.deliveries import FILES, LOADED, report_files
 from panelmend.plans.schema import RAW_HEADERS
-from panelmend.sources.csv_folder import CsvFolder, scanned_file_name
+from panelmend.sources.csv_folder import CsvFolder, file_name_table, scanned_file_name
 from panelmend.sources.line_archive import restore_files
 from panelmend.sources.storage import Location, PathLike
 from panelmend.sources.store import Store, Transaction
-from panelmend.streaming.batches import commit_each_batch, drain
+from panelmend.streaming.batches import LAST_BATCH, commit_each_batch, drain
 from panelmend.streaming.replay import INBOX
 
+_JOB = "loading of arriving files"
+_CHECKSUMS = "archived_files"
 # A file is loaded however old its modification time is, and its name is never forgotten.
 _ANY_AGE = "36500d"
 
@@ -25,36 +28,52 @@ def load_arriving_files(input_dir: PathLike, store: Store, files_per_batch: int
 
     Files must appear whole, by a rename or an object store upload. The stream carries only their names; each batch
     then reads its files like any other delivery, in parallel blocks.
+
+    Spark's file source overlooks empty files and names that start with "." or "_". Every trigger, by default one a
+    minute, therefore makes a batch even if that source has nothing new, and looks for such files in the listing.
     """
-    folder = Location(store.spark, input_dir)
+    spark, folder = store.spark, Location(store.spark, input_dir)
     names = (
-        store.spark.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         .load(str(folder))
         .select(scanned_file_name().alias("file_name"))
     )
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def load(batch: DataFrame, output: Transaction) -> None:
-        # The file source misses names that start with "." or "_", and repeats others if one has a glob character.
-        missed = [{"file_name": name} for name in folder.file_names("[._]*.csv")]
-        listed = batch.union(small_table(store.spark, missed, "file_name string")).distinct()
+        if LAST_BATCH not in output.notes:
+            output.forget(FILES, LOADED)
+        overlooked = [name for name, size in folder.file_sizes().items() if not size or name.startswith((".", "_"))]
+        # The file source also repeats names if one of them has a glob character.
+        listed = batch.dropna().union(file_name_table(spark, overlooked)).distinct()
         if FILES in output:
             listed = listed.join(output.read(FILES), "file_name", "left_anti")
         arrived = [file.file_name for file in listed.collect()]
-        delivery = CsvFolder(store.spark, folder, RAW_HEADERS, arrived).load()
-        report_files(output.append(FILES, delivery.files))
-        output.append(LOADED, delivery.records)
+        if arrived or FILES not in output:
+            delivery = CsvFolder(spark, folder, RAW_HEADERS, arrived).load()
+            report_files(output.append(FILES, delivery.files))
+            output.append(LOADED, delivery.records)
 
-    return commit_each_batch(names, store, load)
+    ticks = clock.select(F.lit(None).cast("string"))
+    return commit_each_batch(names.union(ticks), store.owned_by(_JOB), load).trigger(processingTime="1 minute")
 
 
 def stream_load_files(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
-    """Load the archived delivery as a stream of two batches of files, and return the stored table."""
-    store = Store(spark, output_dir)
-    if INBOX not in store.snapshot():
-        with store.transaction() as output:
-            restore_files(inputs.credit_file_lines(spark, data_dir), output.replace_folder(INBOX))
-    inbox = store.snapshot().folder(INBOX)
+    """Load the archived delivery as a stream of two batches of files, and return the stored table.
+
+    Run again, it loads the files that have been added to the archive, and refuses one whose earlier files changed.
+    """
+    store, lines = Store(spark, output_dir).owned_by(_JOB), inputs.credit_file_lines(spark, data_dir)
+    earlier = store.snapshot()
+    with store.transaction() as output:
+        checksums = output.replace(_CHECKSUMS, lines.groupBy("file_name").agg(checksum(lines).alias("checksum")))
+        if _CHECKSUMS in earlier and (changed := earlier.read(_CHECKSUMS).subtract(checksums).first()):
+            raise ValueError(f"{changed.file_name} has changed or gone since it was loaded; use a new output folder")
+        inbox = output.folder(INBOX) if INBOX in output else output.replace_folder(INBOX)
+    if restored := inbox.file_names():
+        lines = lines.join(file_name_table(spark, restored), "file_name", "left_anti")
+    restore_files(lines, inbox)
     drain(load_arriving_files(inbox, store, files_per_batch=max(1, ceil(len(inbox.file_names()) / 2))))
     return store.read(LOADED)

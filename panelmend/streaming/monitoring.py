@@ -4,26 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelmend.operators.digests import Digest
 from panelmend.operators.metrics import add_up_outcomes, summary_metrics
-from panelmend.operators.outliers import Fallbacks, largest_mads, robust_zscore
-from panelmend.operators.skew import fits_broadcast, look_up
+from panelmend.operators.outliers import Fallbacks, robust_zscore
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import MAD_RULES
-from panelmend.plans.outlier_reports import SCORED_FIELDS, customer_spreads
+from panelmend.plans.outlier_reports import SCORED_FIELDS
 from panelmend.plans.parsing import parsed_columns, typed
-from panelmend.plans.recleaning import SPREADS
+from panelmend.plans.recleaning import SPREADS, store_spreads
 from panelmend.plans.schema import CUSTOMER, LABEL, PARSED_FIELDS
 from panelmend.plans.scorecards import score_outcomes
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
-from panelmend.streaming.batches import commit_each_batch, drain, first_deliveries
+from panelmend.streaming.batches import commit_each_batch, drain, first_deliveries, with_stored_row
 from panelmend.streaming.replay import replay
 
 FLAGS = "flags"
 MESSAGE_QUALITY = "message_quality"
 DAILY_QUALITY = "daily_quality"
 DAILY_OUTCOMES = "daily_outcomes"
+LABELS = "labels"
 
+_FLAGGING_JOB = "flagging of outliers"
+_COUNTING_JOB = "counting of daily quality"
+_TRACKING_JOB = "tracking of scorers"
 _SCORER_DAY = ("scorer", "scored_day")
 _QUALITY_COUNTS = ("n_delivered", "n_records", "n_no_customer", "n_null_cells", "n_invalid_cells", "n_dirty_records")
 
@@ -33,16 +37,14 @@ def flag_outliers(feed: DataFrame, history: DataFrame, store: Store) -> DataStre
 
     The history's spreads are stored when the job first starts; messages never change them.
     """
-    if SPREADS not in store.snapshot():
-        with store.transaction() as output:
-            spreads = output.replace(SPREADS, customer_spreads(history))
-            output.notes.update(fallbacks=largest_mads(spreads, SCORED_FIELDS), n_customers=spreads.count())
-    notes = store.snapshot().notes
-    flags = F.array_compact(F.array(*(_flag(field, notes["fallbacks"]) for field in SCORED_FIELDS)))
+    store, history = store.owned_by(_FLAGGING_JOB), history.select("row_no", CUSTOMER, *SCORED_FIELDS)
+    store.start_from(history, lambda output, digest: store_spreads(history, digest.n_rows, output))
+    fallbacks = store.snapshot().notes["fallbacks"]
+    flags = F.array_compact(F.array(*(_flag(field, fallbacks) for field in SCORED_FIELDS)))
 
     def append_flags(messages: DataFrame, output: Transaction) -> None:
         new = first_deliveries(messages, "feed_no", output, FLAGS)
-        known = look_up(new, output.read(SPREADS), [CUSTOMER], "inner", notes["n_customers"])
+        known = with_stored_row(new, messages, output, SPREADS, CUSTOMER, "inner")
         output.append(FLAGS, known.select("feed_no", F.inline(flags)))
 
     observed = F.struct(*parsed_columns(SCORED_FIELDS)).alias("observed")
@@ -71,28 +73,30 @@ def count_daily_quality(feed: DataFrame, store: Store) -> DataStreamWriter:
         totals = counts.groupBy("sent_day").agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS))
         output.replace(DAILY_QUALITY, totals.fillna(0))
 
-    return commit_each_batch(measured, store, add_counts)
+    return commit_each_batch(measured, store.owned_by(_COUNTING_JOB), add_counts)
 
 
 def track_scorers(scores: DataFrame, records: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `daily_outcomes`, from which every metric per scorer and day follows; see `summary_metrics`."""
+    store, labels = store.owned_by(_TRACKING_JOB), records.select("row_no", LABEL)
+
+    def store_labels(output: Transaction, digest: Digest) -> None:
+        output.replace_keyed(LABELS, labels, ["row_no"], digest.n_rows)
 
     def add_outcomes(batch: DataFrame, output: Transaction) -> None:
-        labels = records.select("row_no", LABEL)
-        if fits_broadcast(batch):
-            labels = labels.join(F.broadcast(batch.select("row_no")), "row_no", "left_semi")
-        outcomes = score_outcomes(batch, labels, _SCORER_DAY).drop("row_no")
+        outcomes = score_outcomes(batch, output.rows_for(LABELS, batch), _SCORER_DAY).drop("row_no")
         if DAILY_OUTCOMES in output:
             outcomes = outcomes.unionByName(output.read(DAILY_OUTCOMES))
         output.replace(DAILY_OUTCOMES, add_up_outcomes(outcomes, _SCORER_DAY))
 
+    store.start_from(labels, store_labels)
     dated = scores.where(F.col("scored_at").isNotNull()).withColumn("scored_day", F.to_date("scored_at"))
     return commit_each_batch(dated, store, add_outcomes)
 
 
 def stream_flag_outliers(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `flag_outliers` against the stored records, and return the flags."""
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir).owned_by(_FLAGGING_JOB)
     messages = inputs.credit_feed(spark, data_dir).select("feed_no", CUSTOMER, *SCORED_FIELDS)
     drain(flag_outliers(replay(messages, "feed_no", store), inputs.credit_records(spark, data_dir), store))
     return store.read(FLAGS)
@@ -100,7 +104,7 @@ def stream_flag_outliers(spark: SparkSession, data_dir: str, output_dir: PathLik
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the feed through `count_daily_quality`, and return the counts per day."""
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir).owned_by(_COUNTING_JOB)
     messages = inputs.credit_feed(spark, data_dir).select("feed_no", "sent_at", *PARSED_FIELDS)
     drain(count_daily_quality(replay(messages, "feed_no", store), store))
     return store.read(DAILY_QUALITY)
@@ -108,7 +112,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: PathLik
 
 def stream_scorer_metrics(spark: SparkSession, data_dir: str, output_dir: PathLike | None = None) -> DataFrame:
     """Replay the outside scores through `track_scorers`, and return each scorer's daily accuracy, macro F1 and RMSE."""
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir).owned_by(_TRACKING_JOB)
     scores = replay(inputs.outside_scores(spark, data_dir), "score_no", store)
     drain(track_scorers(scores, inputs.credit_records(spark, data_dir), store))
     return summary_metrics(store.read(DAILY_OUTCOMES), _SCORER_DAY).drop("macro_precision", "macro_recall")

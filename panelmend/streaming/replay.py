@@ -5,7 +5,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmend.operators.digests import digest_of
 from panelmend.operators.skew import task_count
+from panelmend.sources.scratch import scratch_scope, stage
+from panelmend.sources.storage import Location, OwnFolder
 from panelmend.sources.store import Store
 
 INBOX = "inbox"
@@ -15,18 +18,43 @@ REPLAY_BATCHES = 3
 def replay(rows: DataFrame, order: str, store: Store, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """All the rows as a stream of about `n_batches` batches that follow the `order` column.
 
-    The files behind the stream are kept in the store, so a job that is started again continues on the same ones.
+    The files behind the stream are kept in the store. A job that is started again continues on them, and then receives
+    the rows that have been added since. A stream cannot take rows back, so rows that have changed or gone are an error.
     """
-    if INBOX not in store.snapshot():
+    if INBOX in store.snapshot():
+        _deliver_additions(rows, order, store.snapshot().folder(INBOX), n_batches)
+    else:
         with store.transaction() as output:
-            inbox = output.replace_folder(INBOX)
-            n_files = n_batches * task_count(store.spark, rows.count() // n_batches)
-            # Telling redelivered copies apart lets a flood of them be spread over many files.
-            numbered = rows.withColumn("_copy", F.monotonically_increasing_id())
-            numbered.repartitionByRange(n_files, order, "_copy").drop("_copy").write.parquet(str(inbox))
-            # The file source takes the oldest files first.
-            for second, file in enumerate(inbox.part_files(), start=1):
-                file.set_modified(1_000 * second)
+            _write_in_order(rows, order, output.replace_folder(INBOX), n_batches, n_earlier=0)
     inbox = store.snapshot().folder(INBOX)
     files_per_batch = ceil(len(inbox.part_files()) / n_batches)
     return store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
+
+
+def _deliver_additions(rows: DataFrame, order: str, inbox: Location, n_batches: int) -> None:
+    delivered = rows.sparkSession.read.schema(rows.schema).parquet(str(inbox))
+    now, before = digest_of(rows), digest_of(delivered)
+    if now == before:
+        return
+    with scratch_scope():
+        added = stage(rows.exceptAll(delivered), "added-rows")
+        if n_gone := before.n_rows + added.count() - now.n_rows:
+            raise ValueError(f"{n_gone} rows have changed or gone since they reached {inbox}; use a new output folder")
+        arriving = OwnFolder(rows.sparkSession, inbox, "_arriving")
+        try:
+            for file in _write_in_order(added, order, arriving, n_batches, n_earlier=len(inbox.part_files())):
+                file.move_to(inbox / file.name)
+        finally:
+            arriving.remove()
+
+
+def _write_in_order(rows: DataFrame, order: str, folder: Location, n_batches: int, n_earlier: int) -> list[Location]:
+    n_files = n_batches * task_count(rows.sparkSession, rows.count() // n_batches)
+    # Telling redelivered copies apart lets a flood of them be spread over many files.
+    numbered = rows.withColumn("_copy", F.monotonically_increasing_id())
+    numbered.repartitionByRange(n_files, order, "_copy").drop("_copy").write.parquet(str(folder))
+    files = folder.part_files()
+    # The file source takes the oldest files first.
+    for second, file in enumerate(files, start=n_earlier + 1):
+        file.set_modified(1_000 * second)
+    return files

@@ -6,31 +6,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelmend.ml.classifier import Classifier
 from panelmend.ml.training import TrainingOptions
+from panelmend.operators.digests import Digest
 from panelmend.operators.encoding import ACTIVE_FEATURES
-from panelmend.operators.skew import look_up
 from panelmend.operators.versions import newest_per_key
 from panelmend.plans import inputs
 from panelmend.plans.model_input import cleaned_features
 from panelmend.plans.modelling import DEFAULT_OPTIONS, prediction_columns, train
 from panelmend.plans.parsing import parsed_columns
-from panelmend.plans.schema import CATEGORICAL_FEATURES, CUSTOMER, TEXT_FEATURES
+from panelmend.plans.schema import CATEGORICAL_FEATURES, CUSTOMER, LABEL, MONTHS_PER_CUSTOMER, RAW_FEATURES
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store, Transaction
-from panelmend.streaming.batches import commit_each_batch, drain, first_deliveries
+from panelmend.streaming.batches import commit_each_batch, drain, first_deliveries, with_stored_row
 from panelmend.streaming.replay import replay
 
 LATEST_FEATURES = "latest_features"
 FEED_SCORES = "feed_scores"
 
+_JOB = "scoring of the feed"
+
 
 def prepare_feed_scoring(history: DataFrame, store: Store, options: TrainingOptions = DEFAULT_OPTIONS) -> None:
-    """Save a model of the raw `history`, and each customer's last cleaned features to fill their messages' gaps."""
-    with store.transaction() as output:
+    """Save a model of the raw `history` and each customer's last cleaned features, unless that has been done."""
+
+    def prepare(output: Transaction, digest: Digest) -> None:
         records = cleaned_features(history, [CUSTOMER])
         train(records, ["row_no"], output, options)
         features = records.select(CUSTOMER, "row_no", F.struct(*CATEGORICAL_FEATURES).alias("latest"))
         latest = newest_per_key(features.where(F.col(CUSTOMER).isNotNull()), [CUSTOMER], ["row_no"])
-        output.notes["n_customers"] = output.replace(LATEST_FEATURES, latest.drop("row_no")).count()
+        output.replace_keyed(LATEST_FEATURES, latest.drop("row_no"), [CUSTOMER], digest.n_rows // MONTHS_PER_CUSTOMER)
+
+    store.owned_by(_JOB).start_from(history.select("row_no", CUSTOMER, *RAW_FEATURES, LABEL), prepare)
 
 
 def score_feed(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -39,28 +44,28 @@ def score_feed(feed: DataFrame, store: Store) -> DataStreamWriter:
     A score depends on nothing but its own message and those two, so batching and restarts cannot change it.
     `n_unseen` counts the features whose category the model has never seen.
     """
-    saved = store.snapshot()
-    model, latest = Classifier.load(saved), saved.read(LATEST_FEATURES)
+    if LATEST_FEATURES not in store.snapshot():
+        raise RuntimeError(f"{store.root} has no model for the feed; call prepare_feed_scoring first")
+    model = Classifier.load(store.snapshot())
     filled = {feature: F.coalesce(feature, f"latest.{feature}") for feature in CATEGORICAL_FEATURES}
     n_unseen = (len(CATEGORICAL_FEATURES) - F.array_size(ACTIVE_FEATURES)).alias("n_unseen")
 
     def append_scores(messages: DataFrame, output: Transaction) -> None:
         new = first_deliveries(messages, "feed_no", output, FEED_SCORES)
-        features = look_up(new, latest, [CUSTOMER], table_rows=saved.notes["n_customers"]).withColumns(filled)
+        features = with_stored_row(new, messages, output, LATEST_FEATURES, CUSTOMER, "left").withColumns(filled)
         scored = model.transform(features, ["feed_no"])
         output.append(FEED_SCORES, scored.select("feed_no", "id", n_unseen, *prediction_columns()))
 
     own_features = feed.select("feed_no", "id", CUSTOMER, *parsed_columns(CATEGORICAL_FEATURES))
-    return commit_each_batch(own_features, store, append_scores)
+    return commit_each_batch(own_features, store.owned_by(_JOB), append_scores)
 
 
 def stream_score_feed(
     spark: SparkSession, data_dir: str, output_dir: PathLike | None = None, options: TrainingOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Train on the stored records unless that is done, replay the feed through `score_feed`, and return the scores."""
-    store = Store(spark, output_dir)
-    if LATEST_FEATURES not in store.snapshot():
-        prepare_feed_scoring(inputs.credit_records(spark, data_dir), store, options)
-    messages = inputs.credit_feed(spark, data_dir).select("feed_no", "id", CUSTOMER, *TEXT_FEATURES, "type_of_loan")
+    store = Store(spark, output_dir).owned_by(_JOB)
+    prepare_feed_scoring(inputs.credit_records(spark, data_dir), store, options)
+    messages = inputs.credit_feed(spark, data_dir).select("feed_no", "id", CUSTOMER, *RAW_FEATURES)
     drain(score_feed(replay(messages, "feed_no", store), store))
     return store.read(FEED_SCORES)

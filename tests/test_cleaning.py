@@ -135,5 +135,5 @@ def test_the_job_stores_and_reports_its_table_and_refuses_it_as_input(spark, sma
 
 
 def test_missing_fields_are_named(spark, small_tables):
-    with pytest.raises(ValueError, match="lack these fields: age, ssn"):
-        clean(inputs.credit_records(spark, small_tables).drop("ssn", "age"))
+    with pytest.raises(ValueError, match="lack these fields: age, occupation$"):
+        clean(inputs.credit_records(spark, small_tables).drop("occupation", "ssn", "age"))

@@ -7,16 +7,15 @@ import pytest
 
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import export_cleaned_csv
-from panelmend.plans.deliveries import clean_delivery_by_file, load_credit_files
+from panelmend.plans.deliveries import clean_credit_files, clean_delivery_by_file, load_credit_files
 from panelmend.plans.schema import RAW_HEADERS
-from panelmend.sources.csv_export import export_csv
+from panelmend.sources.csv_export import export_csv, read_export
 from panelmend.sources.csv_folder import CsvFolder
 from panelmend.sources.line_archive import restore_files
 from panelmend.sources.scratch import scratch_scope
 from panelmend.sources.storage import Location
-from panelmend.sources.store import Store
 from tests.helpers import assert_matches_sql, assert_same_rows, csv_records, settings, table_of
-from tests.made_up import HEADER, record_line
+from tests.made_up import HEADER, record_line, write_tables
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.files.maxPartitionBytes": 700}
 
@@ -65,10 +64,8 @@ def test_a_single_file_is_a_delivery_of_its_own(spark, tmp_path):
     assert_same_rows(delivery.records, [("chosen one.csv", 1, "1", "2")])
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_names_that_spark_skips_are_read_and_left_untouched(spark, tmp_path, monkeypatch, is_mounted):
-    monkeypatch.setattr(Location, "is_mounted", lambda _: is_mounted)
-    files = {name: f"A,B\n{name},2\n" for name in ("_first.csv", ".second.csv", "12:30.csv")}
+def test_names_that_spark_skips_are_read_and_left_untouched(spark, tmp_path):
+    files = {name: f"A,B\n{name},2\n" for name in ("_first.csv", ".second.csv", "12:30.csv", "_50%25 [é]${x}#?*.csv")}
     with scratch_scope():
         records = folder_of(spark, tmp_path, files).load().records
         assert_same_rows(records, [(name, 1, name, "2") for name in files])
@@ -101,6 +98,16 @@ def test_files_read_in_many_blocks_are_numbered_and_reported(spark, hostile_tabl
     assert f"Read {loaded.count()} rows and 28 columns" in caplog.messages
 
 
+def test_record_numbers_survive_a_change_of_split_size_between_the_two_scans(spark, tmp_path):
+    content = "A,B\n" + "".join(f"{number},x\n\n" for number in range(1, 2_001))
+    folder = folder_of(spark, tmp_path, {"plain.csv": content, "_hidden.csv": content})
+    with settings(spark, MANY_TASKS):
+        records = folder.load().records
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3_000, "spark.sql.files.minPartitionNum": 1}):
+        expected = [(name, n, str(n), "x") for name in ("plain.csv", "_hidden.csv") for n in range(1, 2_001)]
+        assert_same_rows(records, expected)
+
+
 @pytest.mark.parametrize("file_system", ["mount", "hdfs", "object store"])
 def test_archived_lines_are_restored_byte_for_byte(spark, hostile_tables, tmp_path, monkeypatch, file_system):
     monkeypatch.setattr(Location, "is_mounted", lambda _: file_system == "mount")
@@ -123,6 +130,16 @@ def test_one_files_cleaned_rows_can_be_replaced_alone(spark, tmp_path):
 
     deliver("first", {"a.csv": ["30", "NA"], "b.csv": ["NA", "NA"]})
     assert_same_rows(deliver("second", {"b.csv": ["50"]}), [("a.csv", 30), ("a.csv", 30), ("b.csv", 50)])
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n"unclosed')
+    refused = clean_delivery_by_file(spark, tmp_path / "a.csv", tmp_path / "out")
+    assert_same_rows(refused.select("file_name", "age"), [("b.csv", 50)])
+
+
+def test_a_file_that_has_left_a_whole_delivery_leaves_no_rows(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        lines = [{"file_name": name, "line_no": n, "line_text": text} for n, text in enumerate([HEADER, "0x1"])]
+        cleaned = clean_credit_files(spark, write_tables(tmp_path / name, credit_file_lines=lines), tmp_path / "out")
+        assert_same_rows(cleaned.select("file_name", "id"), [(name, "0x1")])
 
 
 def test_exports_read_back_without_loss_in_spark_and_elsewhere(spark, tmp_path):
@@ -131,7 +148,8 @@ def test_exports_read_back_without_loss_in_spark_and_elsewhere(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, None] * 4
     rows = [*zip(texts, numbers), ("x" * 100_000, 1.0), ("", 1.0), (None, None), (None, None)]
     table = table_of(spark, rows, "text string, number double")
-    written = export_csv(table, tmp_path / "export", {"text": "Text", "number": "Number"})
+    export_csv(table, tmp_path / "export", {"text": "Text", "number": "Number"})
+    written = read_export(table, tmp_path / "export", {"text": "Text", "number": "Number"})
     assert_same_rows(written, [(text or None, number) for text, number in rows])
     records = csv_records(tmp_path / "export", "Text,Number")
     elsewhere = [(text, float(number) if number else None) for text, number in records]
@@ -143,5 +161,5 @@ def test_a_second_export_replaces_the_first(spark, small_tables, hostile_tables,
     export_cleaned_csv(spark, hostile_tables, tmp_path)
     kept = [name for name in HEADER.split(",") if name not in ("Month", "Name", "SSN", "Type_of_Loan", "Credit_Score")]
     header = ",".join([*kept, *(f"Last_Loan_{slot}" for slot in range(9, 0, -1)), "Credit_Score"])
-    records = csv_records(Store(spark, tmp_path).snapshot().folder("cleaned_csv"), header)
+    records = csv_records(tmp_path / "exports" / "cleaned_csv", header)
     assert len(records) == inputs.credit_records(spark, hostile_tables).count()

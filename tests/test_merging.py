@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelmend.plans import recleaning
 from panelmend.plans.merging import merge_feed_into_records
 from panelmend.plans.recleaning import reclean_after_merge
 from panelmend.sources.store import Store
+from panelmend.streaming.feed_cleaning import stream_clean_feed
 from tests import made_up
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_read, started_jobs
 
 
 def records_of(cards):
@@ -38,6 +40,20 @@ def test_the_newest_version_wins_across_feeds_and_keeps_its_place(spark, tmp_pat
     assert_same_rows(set_aside.select("row_no", "feed_no"), [(4, None), (None, 3)])
 
 
+@pytest.fixture
+def recleaned(monkeypatch):
+    """The customers of the latest cleaning."""
+    customers, clean = set(), recleaning.clean
+
+    def note_and_clean(records, **options):
+        customers.clear()
+        customers.update(row.customer_id for row in records.collect())
+        return clean(records, **options)
+
+    monkeypatch.setattr(recleaning, "clean", note_and_clean)
+    return customers
+
+
 @pytest.fixture
 def calmed_customer(tmp_path):
     """The feed removes the largest spread, which shrinks the scale of a customer whom it never mentions."""
@@ -49,36 +65,53 @@ def calmed_customer(tmp_path):
     return made_up.write_tables(tmp_path / "tables", credit_records=records, credit_feed=feed)
 
 
-def test_corrections_reach_former_customers_and_users_of_the_fallback(spark, calmed_customer, tmp_path):
+def test_corrections_reach_former_customers_and_users_of_the_fallback(spark, calmed_customer, recleaned, tmp_path):
     cleaned = reclean_after_merge(spark, calmed_customer, tmp_path / "out")
     cards = dict(cleaned.select("id", "num_credit_card").collect())
     assert (cards["unmentioned2"], cards["left1"]) == (5, None)
     assert_matches_sql(cleaned, "reclean_after_merge", calmed_customer)
-
-    rewritten = spark.read.parquet(*map(str, (tmp_path / "out" / "cleaned").glob("v2-*")))
-    recleaned = {row.customer_id for row in rewritten.dropna(subset="id").collect()}
     assert recleaned == {"wild", "unmentioned", "left", "joined"}
     assert_same_rows(reclean_after_merge(spark, calmed_customer, tmp_path / "out"), cleaned)
 
 
-def test_a_moved_fallback_recleans_only_customers_with_an_outlier_under_either_scale(spark, tmp_path):
+def test_a_moved_fallback_recleans_only_customers_with_an_outlier_under_either_scale(spark, recleaned, tmp_path):
     records = records_of({"wild": [9, 10, 11], "pardoned": [5, 5, 9], "sunken": [5, 5, 1], "mild": [5, 5, 7]})
     feed = [message(n, f"wild{n}", customer_id="wild", num_credit_card=str(10 * n)) for n in (0, 2)]
     data_dir = made_up.write_tables(tmp_path / "tables", credit_records=records, credit_feed=feed)
     cleaned = reclean_after_merge(spark, data_dir, tmp_path / "out")
     assert_matches_sql(cleaned, "reclean_after_merge", data_dir)
-    rewritten = spark.read.parquet(*map(str, (tmp_path / "out" / "cleaned").glob("v2-*")))
-    assert {row.customer_id for row in rewritten.dropna(subset="id").collect()} == {"wild", "pardoned", "sunken"}
+    assert recleaned == {"wild", "pardoned", "sunken"}
 
 
 def test_an_update_that_stops_leaves_the_earlier_tables_readable(spark, calmed_customer, tmp_path, monkeypatch):
-    def stop(_):
+    def stop(*_):
         raise OSError("stopped halfway")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped halfway"):
-        patch.setattr(recleaning, "missing_id", stop)
+        patch.setattr(recleaning, "_update_spreads", stop)
         reclean_after_merge(spark, calmed_customer, tmp_path / "out")
     store = Store(spark, tmp_path / "out")
     assert store.read("records").where("feed_no IS NOT NULL").isEmpty()
     assert dict(store.read("cleaned").select("id", "num_credit_card").collect())["unmentioned2"] == 9
     assert_matches_sql(reclean_after_merge(spark, calmed_customer, store.root), "reclean_after_merge", calmed_customer)
+
+
+def test_one_message_reads_a_small_part_of_the_stored_tables(spark, tmp_path):
+    records = records_of({f"C{number}-": [1, 2, number % 5, 4, 5, 6, 7, 8] for number in range(5_000)})
+    reclean_after_merge(spark, made_up.write_tables(tmp_path / "0", credit_records=records, credit_feed=[]), tmp_path)
+    feed = [message(1, "new", customer_id="C7-", num_credit_card="_")]
+    with started_jobs(spark) as jobs:
+        cleaned = reclean_after_merge(spark, made_up.write_tables(tmp_path / "1", credit_feed=feed), tmp_path)
+    assert rows_read(spark, jobs) < len(records) / 4
+    assert_same_rows(cleaned.where("id = 'new'").select("num_credit_card"), [(8,)])
+    assert cleaned.count() == len(records) + 1
+
+
+@pytest.mark.parametrize("job", [reclean_after_merge, stream_clean_feed])
+def test_the_cleaning_jobs_store_no_personal_field(spark, job, tmp_path):
+    # The name and the number are made up for the test.
+    personal = {"customer_id": "C", "full_name": "Testa Person", "ssn": "000-00-0000"}
+    tables = {"credit_records": [{"row_no": 1, **personal}], "credit_feed": [message(1, "a", **personal)]}
+    assert job(spark, made_up.write_tables(tmp_path / "tables", **tables), tmp_path / "out").count() == 1
+    stored = {name for file in (tmp_path / "out").rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "customer_id" in stored and not stored & {"full_name", "ssn"}

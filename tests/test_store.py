@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmend.functions.literals import small_table
+from panelmend.operators.skew import BROADCAST_LIMIT_SETTING
 from panelmend.sources import store as store_module
 from panelmend.sources.scratch import SHARED_FOLDER_SETTING, scratch_scope, shared_root, stage
+from panelmend.sources.storage import Location
 from panelmend.sources.store import Store
-from tests.helpers import assert_same_rows
+from tests.helpers import as_if_huge, assert_same_rows, physical_plan, settings, started_jobs
 
 
 @pytest.fixture
@@ -72,38 +74,128 @@ def test_many_appends_leave_few_folders(spark, store, monkeypatch):
     assert_same_rows(store.read("t"), [("a", value) for value in range(6)])
 
 
-def test_a_table_is_rewritten_only_when_its_changes_have_outgrown_it(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "WRITES_PER_BUNDLE", 2)
-    expected = dict.fromkeys("abcdefghij", 0)
+def numbers(spark, start, end, value):
+    return spark.range(start, end).selectExpr("string(id) AS key", f"{value} AS value")
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, store):
     with store.transaction() as output:
-        output.replace("t", table(spark, *expected.items()))
-    original, is_original = str(store.snapshot().folder("t")), []
-    for value, (written, removed) in enumerate(["ab", "ba", "ac", "az", "cd", "yb", "by"], start=1):
-        expected.pop(removed, None)
-        expected[written] = value
+        output.upsert("t", numbers(spark, 0, 4_000, 0), ["key"])
+    before = set(store.snapshot().contents()["t"])
+    with store.transaction() as output:
+        output.upsert("t", table(spark, ("7", 1)), ["key"])
+    after = set(store.snapshot().contents()["t"])
+    assert (len(before), len(after), len(store.read("t").inputFiles())) == (8, 8, 8)
+    assert store.snapshot().unused_folders() == list(before - after) and len(before - after) == 1
+    assert_same_rows(store.read("t"), numbers(spark, 0, 4_000, "int(id = 7)"))
+
+
+def test_a_table_gets_more_buckets_only_when_it_has_outgrown_them(spark, store):
+    n_buckets = []
+    for value, end in enumerate([400, 400, 400, 400, 400, 400, 9_000]):
         with store.transaction() as output:
-            output.upsert("t", table(spark, (written, value)), ["key"], remove=table(spark, (removed, 0)))
-        assert_same_rows(store.read("t"), expected.items())
-        is_original.append(str(store.snapshot().folder("t")) == original)
-    assert is_original == [True] * 5 + [False] * 2
+            output.upsert("t", numbers(spark, 0, end, value), ["key"])
+        n_buckets.append(len(store.snapshot().contents()["t"]))
+    assert n_buckets == [2] * 6 + [16]
+    assert_same_rows(store.read("t"), numbers(spark, 0, 9_000, 6))
+
+
+def test_reading_an_updated_table_is_a_plain_scan_and_a_lookup_reads_one_bucket(spark, store):
+    with as_if_huge(spark):
+        for value in range(2):
+            with store.transaction() as output:
+                output.upsert("t", numbers(spark, 2_000 * value, 4_000, value), ["key"])
+        with started_jobs(spark) as jobs:
+            plan = physical_plan(store.read("t"))
+        assert not jobs and "Exchange" not in plan and "Join" not in plan
 
+        found = store.snapshot().rows_for("t", table(spark, ("3000", 0), ("3000", 0), (None, 0)))
+        assert len(found.inputFiles()) == 1 and "GreaterThanOrEqual(key,3000)" in physical_plan(found)
+        assert_same_rows(found, [("3000", 1)])
+        assert store.snapshot().rows_for("t", table(spark)).collect() == []
 
-@pytest.mark.parametrize("writes_per_bundle", [8, 2], ids=["merged on read", "compacted"])
-def test_upserts_replace_insert_and_remove_by_key(spark, store, monkeypatch, writes_per_bundle):
-    monkeypatch.setattr(store_module, "WRITES_PER_BUNDLE", writes_per_bundle)
+
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_upserts_replace_insert_and_remove_by_key(spark, store, broadcast_limit):
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
         ([("a", 3), ("c", 3)], [None], [("a", 3), ("b", 1), ("c", 3)]),
         ([("b", 4), ("b", 5)], ["a", "b"], [("b", 4), ("b", 5), ("c", 3)]),
         ([("a", 6)], ["z"], [("a", 6), ("b", 4), ("b", 5), ("c", 3)]),
+        ([], ["a", "b", "c"], []),
+        ([("a", 7)], [], [("a", 7)]),
     ]
     for rows, removed, expected in steps:
-        with store.transaction() as output:
-            written = output.upsert("t", table(spark, *rows), ["key"], table(spark, *((key, 0) for key in removed)))
-        assert_same_rows(written, rows)
+        with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}), store.transaction() as output:
+            output.upsert("t", table(spark, *rows), ["key"], table(spark, *((key, 0) for key in removed)))
         assert_same_rows(store.read("t"), expected)
 
 
+def test_a_table_of_another_shape_is_not_upserted(spark, store):
+    with pytest.raises(ValueError, match="not keyed by key"), store.transaction() as output:
+        output.replace("t", table(spark, ("a", 1)))
+        output.upsert("t", table(spark, ("a", 2)), ["key"])
+
+
+def export(store, text):
+    with store.transaction() as output:
+        output.export("report", lambda folder: (folder / f"{text}.txt").publish(text.encode()))
+
+
+def test_the_current_export_has_a_fixed_place_and_earlier_ones_are_kept_aside(store, tmp_path):
+    export(store, "first")
+    earlier = store.snapshot()
+    export(store, "second")
+    assert [file.name for file in (tmp_path / "exports/report").glob("*.txt")] == ["second.txt"]
+    assert store.snapshot().unused_folders() == [str(earlier.folder("report"))]
+    assert (earlier.folder("report") / "first.txt").exists()
+    with store.transaction() as output:
+        output.forget("report")
+    assert not (tmp_path / "exports/report").exists() and len(store.snapshot().unused_folders()) == 2
+
+
+def test_an_export_whose_move_was_cut_short_is_moved_by_the_next_commit(store, tmp_path, monkeypatch):
+    move_to = Location.move_to
+
+    def stop_before_publishing(source, target):
+        if target.name == "report":
+            raise OSError("stopped halfway")
+        move_to(source, target)
+
+    export(store, "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped halfway"):
+        patch.setattr(Location, "move_to", stop_before_publishing)
+        export(store, "second")
+    assert (store.snapshot().folder("report") / "second.txt").exists()
+    with store.transaction():
+        pass
+    assert (tmp_path / "exports/report/second.txt").exists()
+
+
+def test_a_foreign_folder_in_an_exports_place_is_left_alone(store, tmp_path):
+    (tmp_path / "exports/report").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        export(store, "first")
+
+
+def test_only_superseded_versions_of_the_same_run_are_removed(spark, store, tmp_path):
+    export(Store(spark, tmp_path), "earlier run")
+    export(store, "superseded")
+    export(store, "current")
+    store.remove_superseded()
+    assert sorted(file.stem for file in tmp_path.rglob("*.txt")) == ["current", "earlier run"]
+
+
+def test_a_folder_that_a_job_owns_refuses_all_others(store):
+    for _ in range(2):
+        with store.owned_by("merging").transaction():
+            pass
+    with pytest.raises(RuntimeError, match="belongs to the job that does the merging"):
+        store.owned_by("scoring")
+    with pytest.raises(RuntimeError, match="belongs to"), store.transaction():
+        pass
+
+
 def test_the_slower_of_two_writers_is_refused(store):
     with pytest.raises(FileExistsError), store.transaction() as slower:
         slower.notes["writer"] = "slower"

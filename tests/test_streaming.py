@@ -12,17 +12,22 @@ from panelmend.ml.classifier import Classifier
 from panelmend.operators.metrics import summary_metrics
 from panelmend.plans import inputs
 from panelmend.plans.modelling import prediction_columns
+from panelmend.plans.schema import RAW_HEADERS
+from panelmend.sources.csv_folder import CsvFolder
 from panelmend.sources.line_archive import restore_files
 from panelmend.sources.store import Store, Transaction
 from panelmend.streaming import feed_cleaning, file_loading, monitoring, scoring
 from panelmend.streaming.batches import commit_each_batch, drain
 from panelmend.streaming.replay import replay
+from tests import made_up
 from tests.helpers import (
     QUICK_TRAINING,
     as_if_huge,
     assert_matches_sql,
     assert_same_rows,
     assert_sound_probabilities,
+    lift,
+    physical_plan,
     sql_result,
 )
 
@@ -100,6 +105,55 @@ def test_arriving_files_are_loaded_once(spark, hostile_tables, store, tmp_path):
     assert_matches_sql(store.read("files"), "validate_credit_files", hostile_tables)
 
 
+def test_files_that_the_file_source_overlooks_are_loaded_when_they_arrive_alone(spark, store, tmp_path):
+    inbox, sound = tmp_path / "inbox", f"{made_up.HEADER}\n{made_up.record_line(id='1')}\n"
+    inbox.mkdir()
+    for arrival in [{}, {"a.csv": sound}, {"_b.csv": sound}, {"zero.csv": "", "_n.txt": "notes"}]:
+        for name, content in arrival.items():
+            (inbox / name).write_text(content)
+        drain(file_loading.load_arriving_files(inbox, store))
+        assert_same_rows(store.read("files"), CsvFolder(spark, inbox, RAW_HEADERS).validate())
+    assert_same_rows(store.read("loaded"), CsvFolder(spark, inbox, RAW_HEADERS).load().records)
+    assert store.read("loaded").count() == 2
+
+
+def test_a_rerun_loads_the_files_added_to_an_archive_of_hidden_names_and_refuses_changed_ones(spark, tmp_path):
+    def load(folder, **ids):
+        texts = {f"{name}.csv": [made_up.HEADER, made_up.record_line(id=record_id)] for name, record_id in ids.items()}
+        lines = [
+            {"file_name": name, "line_no": number, "line_text": text}
+            for name in texts
+            for number, text in enumerate(texts[name])
+        ]
+        data_dir = made_up.write_tables(tmp_path / folder, credit_file_lines=lines)
+        return file_loading.stream_load_files(spark, data_dir, tmp_path / "out").select("file_name", "id")
+
+    assert_same_rows(load("first", _a="1"), [("_a.csv", "1")])
+    assert_same_rows(load("grown", _a="1", b="2"), [("_a.csv", "1"), ("b.csv", "2")])
+    with pytest.raises(ValueError, match=r"b\.csv has changed or gone"):
+        load("changed", _a="1", b="3")
+
+
+def test_a_rerun_takes_in_added_messages_and_refuses_removed_ones(spark, hostile_tables, tmp_path):
+    early = pq.read_table(f"{hostile_tables}/credit_feed.parquet").to_pylist()[:100]
+    early_tables = made_up.write_tables(tmp_path / "early", credit_feed=early)
+    for data_dir in (early_tables, hostile_tables, hostile_tables):
+        counts = monitoring.stream_daily_quality(spark, data_dir, tmp_path / "out")
+        assert_matches_sql(counts, "stream_daily_quality", data_dir)
+    with pytest.raises(ValueError, match="170 rows have changed or gone"):
+        monitoring.stream_daily_quality(spark, early_tables, tmp_path / "out")
+    with pytest.raises(RuntimeError, match="belongs to the job that does the counting of daily quality"):
+        monitoring.stream_flag_outliers(spark, hostile_tables, tmp_path / "out")
+
+
+def test_a_stream_refuses_to_continue_against_another_history(spark, hostile_tables, store, records):
+    feed = spark.readStream.schema(inputs.credit_feed(spark, hostile_tables).schema).parquet(hostile_tables)
+    monitoring.flag_outliers(feed, records.where("row_no > 0"), store)
+    monitoring.flag_outliers(feed, records.repartition(3).where("row_no >= 1"), store)
+    with pytest.raises(ValueError, match="stored records have changed"):
+        monitoring.flag_outliers(feed, records, store)
+
+
 def test_the_cleaned_table_stays_current(spark, hostile_tables, store, deliver_in_pieces):
     deliver_in_pieces("credit_feed", lambda feed: feed_cleaning.keep_feed_cleaned(feed, store))
     assert_matches_sql(store.read("cleaned"), "stream_clean_feed", hostile_tables)
@@ -107,12 +161,11 @@ def test_the_cleaned_table_stays_current(spark, hostile_tables, store, deliver_i
     assert_same_rows(store.read("without_id").select("feed_no"), without_id)
 
 
-def test_the_cleaned_table_stays_current_while_its_changes_are_folded_in(spark, hostile_tables, store, monkeypatch):
-    monkeypatch.setattr("panelmend.sources.store.WRITES_PER_BUNDLE", 2)
+def test_the_cleaned_table_stays_current_without_broadcasts(spark, hostile_tables, store):
     with as_if_huge(spark, group_limit=1_000):
         cleaned = feed_cleaning.stream_clean_feed(spark, hostile_tables, store.root)
         assert_matches_sql(cleaned, "stream_clean_feed", hostile_tables)
-    assert len(store.snapshot().contents()["cleaned"]) == 1
+        assert "Exchange" not in physical_plan(cleaned)
 
 
 def test_late_messages_revise_carried_values(hostile_tables, store, records, deliver_in_pieces):
@@ -148,3 +201,9 @@ def test_each_message_is_scored_once_from_its_filled_features(spark, hostile_tab
     expected = Classifier.load(store.snapshot()).transform(spark.createDataFrame(rows, columns), ["feed_no"])
     assert_same_rows(replayed, expected.select("feed_no", "id", "n_unseen", *prediction_columns()))
     assert not replayed.where("n_unseen > 0").isEmpty()
+
+
+def test_streamed_scores_beat_the_commonest_label(spark, medium_tables):
+    labels = inputs.credit_feed(spark, medium_tables).select("feed_no", "credit_score").distinct()
+    scores = scoring.stream_score_feed(spark, medium_tables).join(labels, "feed_no")
+    assert lift(scores.select("credit_score", "predicted")) >= 0.05
