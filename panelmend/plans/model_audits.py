@@ -1,16 +1,27 @@
-"""Checks on how far the credit score network's hold-out metrics can be trusted for other customers and later months."""
+"""Checks on how far the credit score network's hold-out metrics can be trusted elsewhere, and on what they rest."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmend.functions.classes import label_index
+from panelmend.functions.literals import small_table
+from panelmend.ml.classifier import Classifier
 from panelmend.ml.training import TrainingOptions
-from panelmend.operators.encoding import categories, category_of
-from panelmend.operators.sampling import TEST, TRAIN
+from panelmend.operators.encoding import ACTIVE_FEATURES, categories, category_of
+from panelmend.operators.sampling import TEST, TRAIN, shuffled
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import clean
-from panelmend.plans.model_input import cleaned_features, cleaned_feed_features, is_labelled, with_customer_split
-from panelmend.plans.modelling import DEFAULT_OPTIONS, evaluate, evaluation_report, train
-from panelmend.plans.schema import CATEGORICAL_FEATURES, CUSTOMER, LABEL
+from panelmend.plans.model_input import (
+    IMPORTANCE,
+    SEED,
+    TEST_SET,
+    cleaned_features,
+    cleaned_feed_features,
+    is_labelled,
+    with_customer_split,
+)
+from panelmend.plans.modelling import DEFAULT_OPTIONS, evaluate, evaluation_report, train, train_on_records
+from panelmend.plans.schema import CATEGORICAL_FEATURES, CLASSES, CUSTOMER, LABEL
 from panelmend.sources.scratch import stage
 from panelmend.sources.storage import PathLike
 from panelmend.sources.store import Store
@@ -44,6 +55,46 @@ def evaluate_on_unseen_customers(
     return evaluation_report(output)
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: PathLike | None = None, options: TrainingOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Train, then rank the features by the hold-out accuracy that is lost when each is shuffled among the test rows."""
+    with Store(spark, output_dir).transaction() as output:
+        model = train_on_records(inputs.credit_records(spark, data_dir), output, options)
+        n_test = output.notes["n_test"]
+        n_right, *n_still_right = count_right_when_shuffled(model, output.read(TEST_SET), n_test)
+        ranked = sorted(zip(CATEGORICAL_FEATURES, n_still_right, strict=True), key=lambda entry: entry[1])
+        rows = [
+            {
+                "feature": feature,
+                "n_test": n_test,
+                "accuracy": n_right / n_test,
+                "shuffled_accuracy": n / n_test,
+                "importance": n_right / n_test - n / n_test,
+                "importance_rank": rank,
+            }
+            for rank, (feature, n) in enumerate(ranked, start=1)
+        ]
+        figures = "accuracy double, shuffled_accuracy double, importance double, importance_rank int"
+        return output.replace(IMPORTANCE, small_table(spark, rows, f"feature string, n_test bigint, {figures}"))
+
+
+def count_right_when_shuffled(model: Classifier, test_set: DataFrame, n_test: int, seed: int = SEED) -> list[int]:
+    """How many encoded test rows the model gets right as they are, and then with each feature shuffled in turn.
+
+    The rows stand in a ring in random order, and each takes the feature from the one before. That join serves all
+    features, since an encoded row has exactly one indicator of each, in their order.
+    """
+    ring = stage(shuffled(test_set.select("row_no", "label_index", ACTIVE_FEATURES), ["row_no"], seed), "ring")
+    lent = ring.select((F.col("position") % n_test + 1).alias("position"), F.col(ACTIVE_FEATURES).alias("lent"))
+    numbers = F.sequence(F.lit(-1), F.lit(len(model.encoder.vocabulary.features) - 1))
+    variants = ring.join(lent, "position").withColumn("shuffled", F.explode(numbers))
+    swapped = F.expr(f"transform({ACTIVE_FEATURES}, (own, number) -> if(number = shuffled, lent[number], own))")
+    is_right = label_index(F.col("predicted"), CLASSES) == F.col("label_index")
+    counts = model.score(variants.withColumn(ACTIVE_FEATURES, swapped)).groupBy("shuffled").agg(F.count_if(is_right))
+    return [n_right for _, n_right in sorted(counts.collect())]
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature in the feed has moved from the stored records, to tell when to train again.
 

@@ -1,15 +1,21 @@
 """The model jobs: full trainings measured on held-out records, and short trainings for everything else."""
 
+import logging
 import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelmend.functions.classes import label_index
 from panelmend.ml import classifier
-from panelmend.ml.classifier import Classifier
+from panelmend.ml.classifier import Classifier, FeatureEncoder
+from panelmend.ml.training import TrainingOptions
 from panelmend.plans import inputs, modelling
+from panelmend.plans.model_audits import count_right_when_shuffled, feature_importance
 from panelmend.plans.model_input import cleaned_features, prepare_model_input, train_test_split
+from panelmend.plans.retraining import retrain_and_republish
 from panelmend.plans.schema import CATEGORICAL_FEATURES, CLASSES
 from panelmend.sources.store import Store
 from tests import made_up
@@ -20,6 +26,7 @@ from tests.helpers import (
     assert_sound_probabilities,
     csv_records,
     lift,
+    settings,
     sql_result,
 )
 
@@ -138,7 +145,74 @@ def test_the_history_has_a_row_per_epoch(spark, hostile_tables):
     assert 0 < history[-1].loss < history[0].loss
 
 
-def test_weights_too_large_to_broadcast_are_refused(spark, hostile_tables, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_FIRST_LAYER_WEIGHTS", 1_000)
-    with pytest.raises(ValueError, match="too many for a dense network"):
-        modelling.training_history(spark, hostile_tables)
+def test_weights_beyond_the_memory_setting_are_refused_before_the_sets_are_written(spark, hostile_tables, tmp_path):
+    classifier.require_memory(spark, (200_000, 512, 256, 128, 64, 3))
+    with settings(spark, {classifier.MODEL_LIMIT_SETTING: 1_000}), pytest.raises(ValueError, match="maxModelBytes"):
+        modelling.training_history(spark, hostile_tables, tmp_path)
+    assert not (tmp_path / "train_set").exists()
+
+
+def test_a_model_of_200_000_indicators_keeps_and_learns_rare_categories(spark):
+    rare = spark.range(200_000).selectExpr("id", "string(id) AS word", "int(id % 3) AS label_index")
+    encoder = FeatureEncoder.fit(rare, ["word"])
+    options = TrainingOptions(hidden_layers=(), epochs=1, learning_rate=1.0)
+    model, _ = Classifier.fit(encoder.transform(rare, ["id"]), encoder, CLASSES, options)
+    assert model.network.sizes == (200_000, 3)
+    n_right = model.transform(rare, ["id"]).where(label_index(F.col("predicted"), CLASSES) == F.col("label_index"))
+    assert n_right.count() > 180_000
+
+
+def test_a_new_model_leaves_nothing_of_the_old_one_and_is_not_mistaken_for_it(spark, hostile_tables, tmp_path):
+    fresh = modelling.score_new_records(spark, hostile_tables, options=QUICK_TRAINING)
+    modelling.generate_predictions(spark, hostile_tables, tmp_path, QUICK_TRAINING)
+    modelling.train_with_numeric_features(spark, hostile_tables, tmp_path, QUICK_TRAINING)
+    saved = Store(spark, tmp_path).snapshot()
+    assert not {"metrics", "confusion"} & saved.notes.keys()
+    assert not {"test_predictions", "predictions_csv"} & saved.contents().keys()
+    assert not (tmp_path / "exports" / "predictions_csv").exists()
+    assert_same_rows(modelling.score_new_records(spark, hostile_tables, tmp_path, QUICK_TRAINING), fresh)
+
+
+def test_retraining_republishes_in_place_and_removes_only_its_own_first_model(spark, small_tables, tmp_path, caplog):
+    modelling.training_history(spark, small_tables, tmp_path, QUICK_TRAINING)
+    with caplog.at_level(logging.INFO, "panelmend"):
+        caplog.clear()
+        result = retrain_and_republish(spark, small_tables, tmp_path, QUICK_TRAINING)
+    assert [message.split()[1] for message in caplog.messages if message.startswith("Epoch")] == list("123123")
+    assert result.columns == ["id", "actual", "split", "predicted", "n_features", "n_published"]
+
+    columns, corrected = sql_result("reclean_after_merge", small_tables)
+    labelled = [(row[0], row[-1]) for row in corrected if row[-1] in CLASSES]
+    assert_same_rows(result.select("id", "actual"), labelled)
+    cells = {cell for row in corrected for cell in zip(columns, row) if cell[0] in CATEGORICAL_FEATURES}
+    n_features = len({(name, "Unknown" if value is None else value) for name, value in cells})
+    facts = result.select("n_features", "n_published").distinct()
+    assert_same_rows(facts, [(n_features, math.ceil(len(labelled) / 5))])
+    published = csv_records(tmp_path / "exports" / "predictions_csv", "ID,Credit_Score")
+    assert_same_rows(published, result.where("split = 'test'").select("id", "predicted"))
+    assert sorted(folder.name[:2] for folder in (tmp_path / "model").iterdir()) == ["v1", "v3"]
+    assert not list((tmp_path / "predictions_csv").iterdir())
+
+
+def test_shuffling_the_credit_mix_costs_the_most_accuracy(spark, trained):
+    saved, facts = trained[0].snapshot(), trained[1][0]
+    counts, moved = (
+        count_right_when_shuffled(Classifier.load(saved), test_set, facts.n_test)
+        for test_set in (saved.read("test_set"), saved.read("test_set").repartition(5))
+    )
+    assert counts == moved and counts[0] == round(facts.accuracy * facts.n_test)
+    losses = {feature: (counts[0] - n) / facts.n_test for feature, n in zip(CATEGORICAL_FEATURES, counts[1:])}
+    assert losses["credit_mix"] >= max(0.1, sorted(losses.values())[-2])
+
+
+def test_features_of_one_category_have_no_importance_and_rank_in_their_own_order(spark, tmp_path):
+    records = [
+        {"row_no": n, "customer_id": f"C{n}", "credit_mix": "ABC"[n % 3], "credit_score": CLASSES[n % 3]}
+        for n in range(300)
+    ]
+    options = TrainingOptions(hidden_layers=(), learning_rate=0.1)
+    rows = feature_importance(spark, made_up.write_tables(tmp_path, credit_records=records), options=options).collect()
+    others = [feature for feature in CATEGORICAL_FEATURES if feature != "credit_mix"]
+    assert [(row.importance_rank, row.feature) for row in rows] == list(enumerate(["credit_mix", *others], start=1))
+    assert {(row.n_test, row.accuracy) for row in rows} == {(60, 1)}
+    assert [row.importance for row in rows] == [pytest.approx(2 / 3, abs=0.2), *[0] * 12]
