@@ -5,7 +5,7 @@ name is left. Where a cut falls depends only on the few symbols around it. A pas
 it stands, apart from its two ends, and the texts that hold it share the names of its inner phrases.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,8 @@ from panelmend.llm.texts import Texts
 
 # So many tosses take 64-bit names down to the labels 0 to 5.
 _TOSSES = 4
-_ROOT_DIGITS, _NAME_DIGITS = 16, 8
+# Parsing holds several 64-bit numbers for each byte.
+_BLOCK_BYTES = 2**17
 
 
 class Level(NamedTuple):
@@ -32,31 +33,29 @@ class Level(NamedTuple):
 
 
 def with_fingerprints(
-    docs: DataFrame, size: int = 128, min_bytes: int = 12, text_column: str = "text", name: str = "fingerprint"
+    docs: DataFrame,
+    size: int = 128,
+    min_bytes: int = 12,
+    text_columns: Sequence[str] = ("text",),
+    names: Sequence[str] = ("fingerprint",),
 ) -> DataFrame:
-    """`docs` with a fingerprint of each whole text, in hexadecimal digits. Nothing is shuffled.
+    """`docs` with a fingerprint of the whole text in each of `text_columns`, under `names`. Nothing is shuffled.
 
-    It starts with the 64-bit name of the whole text, so texts are equal just if their fingerprints are. Then follow
-    the `size` lowest names of its phrases of `min_bytes` or more, 32 bits each, which `likeness` compares.
+    A fingerprint is hexadecimal numbers between colons. First comes the 64-bit name of the whole text, so texts are
+    equal just if their fingerprints are. Then follow the `size` lowest names of its phrases of `min_bytes` or more, 32
+    bits each, which `likeness` compares.
 
     Null counts as empty, and the empty text has a name of zeros and no phrases. Every row is treated on its own, and
-    an empty table stays empty. Other columns are kept, unless one is called `name`.
+    an empty table stays empty. Other columns are kept, unless they bear one of the `names`.
     """
 
     def fingerprint(texts: Texts) -> Columns:
-        roots, named = np.zeros(texts.n_texts, np.uint64), [np.zeros(0, np.int64)]
-        for level in parse(texts):
-            is_root = level.lengths == texts.lengths.take(level.texts)
-            roots[level.texts[is_root]] = level.names[is_root]
-            counted = np.flatnonzero(is_root | (level.lengths >= min_bytes))
-            named.append(level.texts[counted] << 32 | (level.names[counted] >> 32).view(np.int64))
-        names = np.sort(np.concatenate(named))
-        names = names[run_offsets(names)[:-1]]
-        firsts = np.searchsorted(names, np.arange(1, texts.n_texts) << 32)
-        sketches = np.split((names & LOW_HALF).astype(">u4"), firsts)
-        return [[f"{root:016x}{sketch[:size].tobytes().hex()}" for root, sketch in zip(roots.tolist(), sketches)]]
+        distinct, numbers = texts.distinct()
+        fingerprints = pa.array(_fingerprints(distinct, size, min_bytes))
+        return [fingerprints.take(column) for column in np.split(numbers, len(names))]
 
-    return with_text_results(docs, text_column, fingerprint, f"`{name}` string")
+    schema = ", ".join(f"`{name}` string" for name, _ in zip(names, text_columns, strict=True))
+    return with_text_results(docs, text_columns, fingerprint, schema, _BLOCK_BYTES * len(names))
 
 
 def likeness(first: Column, second: Column, size: int = 128) -> Column:
@@ -64,13 +63,10 @@ def likeness(first: Column, second: Column, size: int = 128) -> Column:
 
     It is 1 for equal fingerprints, those of two empty texts included, and null if either is null.
     """
-    one, other = (
-        F.regexp_extract_all(F.substr(fingerprint, F.lit(_ROOT_DIGITS + 1)), F.lit("." * _NAME_DIGITS), 0)
-        for fingerprint in (first, second)
-    )
+    one, other = (F.slice(F.split(fingerprint, ":"), 2, size) for fingerprint in (first, second))
     lowest = F.slice(F.sort_array(F.array_union(one, other)), 1, size)
     in_both = F.array_intersect(F.array_intersect(one, other), lowest)
-    return F.when(first == second, 1.0).otherwise(F.array_size(in_both) / F.array_size(lowest))
+    return F.coalesce(F.try_divide(F.array_size(in_both), F.array_size(lowest)), (first == second).cast("double"))
 
 
 def phrases(docs: DataFrame, min_bytes: int = 64, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -83,7 +79,8 @@ def phrases(docs: DataFrame, min_bytes: int = 64, id_column: str = "doc_id", tex
         texts, found = Texts.of(block["text"]), [np.zeros((5, 0), np.int64)]
         for number, level in enumerate(parse(texts), start=1):
             names, starts, lengths, rows = (column[level.lengths >= min_bytes] for column in level)
-            found.append([rows, np.full(len(rows), number), starts - texts.offsets[rows], lengths, names.view(np.int64)])
+            starts -= texts.offsets[rows]
+            found.append([rows, np.full(len(rows), number), starts, lengths, names.view(np.int64)])
         rows, *columns = np.concatenate(found, axis=1)
         return block["id"].take(rows), *columns
 
@@ -111,6 +108,22 @@ def parse(texts: Texts) -> Iterator[Level]:
         names, starts, text = names[unfinished], starts[unfinished], text[unfinished]
 
 
+def _fingerprints(texts: Texts, size: int, min_bytes: int) -> list[str]:
+    roots, named = np.zeros(texts.n_texts, np.uint64), [np.zeros(0, np.int64)]
+    for level in parse(texts):
+        is_root = level.lengths == texts.lengths.take(level.texts)
+        roots[level.texts[is_root]] = level.names[is_root]
+        counted = np.flatnonzero(is_root | (level.lengths >= min_bytes))
+        named.append(level.texts[counted] << 32 | (level.names[counted] >> 32).view(np.int64))
+    names = np.sort(np.concatenate(named))
+    names = names[run_offsets(names)[:-1]]
+    sketches = np.split((names & LOW_HALF).astype(">u4"), np.searchsorted(names, np.arange(1, texts.n_texts) << 32))
+    return [
+        f"{root:016x}:{sketch[:size].tobytes().hex(':', 4)}".removesuffix(":")
+        for root, sketch in zip(roots.tolist(), sketches)
+    ]
+
+
 def _phrase_starts(symbols: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """Deterministic coin tossing: phrases start at the local maxima of labels that no two neighbours share.
 

@@ -105,7 +105,7 @@ def identify_languages(
     def label(texts: Texts) -> Columns:
         return _label(texts.code_points(), *shared.value, round(switch_penalty / _UNIT))
 
-    return with_text_results(docs, text_column, label, _RESULTS, BLOCK_BYTES // (1 + len(model.languages) // 16))
+    return with_text_results(docs, [text_column], label, _RESULTS, BLOCK_BYTES // (1 + len(model.languages) // 16))
 
 
 def _label(texts: Texts, model: LanguageModel, characters: Characters, penalty: int) -> Columns:

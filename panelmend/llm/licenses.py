@@ -52,7 +52,7 @@ def scan_licenses(
         return [index.value.matches(texts)]
 
     schema = "licenses array<struct<license: string, coverage: double, start: long, end: long>>"
-    return with_text_results(docs, text_column, scan, schema)
+    return with_text_results(docs, [text_column], scan, schema)
 
 
 class TemplateIndex:

@@ -39,7 +39,7 @@ def train_quality_model(
 
     names = list(document_statistics(Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)), character_tables()))
     schema = ", ".join(f"{name} double" for name in names)
-    measured = with_text_results(examples.join(F.broadcast(chosen), "id"), "text", measure, schema).drop("text")
+    measured = with_text_results(examples.join(F.broadcast(chosen), "id"), ["text"], measure, schema).drop("text")
     sample = measured.orderBy(*by_hash, *names).limit(max_examples).toArrow()
     return fit_forest(np.column_stack([sample[name] for name in names]), sample["label"].to_numpy(), options)
 
@@ -56,7 +56,7 @@ def score_quality(docs: DataFrame, model: Forest, text_column: str = "text") ->
         forest, characters = shared.value
         return [forest.probabilities(np.column_stack(list(document_statistics(texts, characters).values())))]
 
-    return with_text_results(docs, text_column, score, "quality_score double")
+    return with_text_results(docs, [text_column], score, "quality_score double")
 
 
 def document_statistics(texts: Texts, characters: Characters) -> dict[str, np.ndarray]:

@@ -65,7 +65,7 @@ def encode_pieces(docs: DataFrame, model_file: PathLike, text_column: str = "tex
     def encode(texts: Texts) -> Columns:
         return [model.value.processor.encode(texts.to_binary().cast(pa.large_string()).to_pylist(), num_threads=1)]
 
-    return with_text_results(docs, text_column, encode, "ids array<int>")
+    return with_text_results(docs, [text_column], encode, "ids array<int>")
 
 
 def decode_pieces(rows: DataFrame, model_file: PathLike, ids_column: str = "ids") -> DataFrame:

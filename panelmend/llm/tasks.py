@@ -37,24 +37,30 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 def with_text_results(
-    rows: DataFrame, text_column: str, compute: Callable[[Texts], Columns], schema: str, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    text_columns: Sequence[str],
+    compute: Callable[[Texts], Columns],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`rows` with the columns that `compute` makes of their texts, in place of any columns of the same names.
 
-    Only the texts travel to Python. Its memory follows `block_bytes` plus the longest single text.
+    It is given a block of rows at a time, one text column after another. Only the texts travel to Python, whose memory
+    follows `block_bytes` plus the longest single row.
     """
     results = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(results)
 
-    def compute_blocks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            for block in blocks(byte_lengths(column), block_bytes):
-                yield _record_batch(compute(Texts.of(column[block])), arrow_schema).to_struct_array()
+    def compute_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch.flatten() for batch in batches):
+            for block in blocks(sum(map(byte_lengths, columns)), block_bytes):
+                texts = Texts.of(pa.concat_arrays([column[block] for column in columns]))
+                yield _record_batch(compute(texts), arrow_schema).to_struct_array()
 
     # The mark keeps a later filter on the results from being pushed down, which would compute them twice.
     function = F.arrow_udf(compute_blocks, results).asNondeterministic()
     holder = results.names[0]
-    rows = rows.withColumn(holder, function(text_of(text_column)))
+    rows = rows.withColumn(holder, function(F.struct(*map(text_of, text_columns))))
     return rows.withColumns({name: rows[holder][name] for name in results.names})
 
 
@@ -72,7 +78,11 @@ def map_batches(
 
 
 def map_text_blocks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, groups: Sequence[str] = ()
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    groups: Sequence[str] = (),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that `compute` makes of each block of `rows`, whose size is measured on the column `text`.
 
@@ -82,7 +92,7 @@ def map_text_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _uncut_groups(batches, groups) if groups else batches:
             bounds = group_offsets(batch, groups) if groups else np.arange(len(batch) + 1)
-            for block in blocks(sum_each(byte_lengths(batch["text"]), bounds)):
+            for block in blocks(sum_each(byte_lengths(batch["text"]), bounds), block_bytes):
                 yield compute(batch[bounds[block.start] : bounds[block.stop]])
 
     run.__name__ = compute.__name__

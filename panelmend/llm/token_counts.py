@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: PathLike, text_column: str = "
     def count(texts: Texts) -> Columns:
         return texts.lengths, tokenizer.value.count(texts)
 
-    return with_text_results(docs, text_column, count, "n_bytes long, n_tokens long")
+    return with_text_results(docs, [text_column], count, "n_bytes long, n_tokens long")
 
 
 def shared_tokenizer(spark: SparkSession, tokenizer_file: PathLike) -> Broadcast:

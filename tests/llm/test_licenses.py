@@ -47,8 +47,8 @@ def test_coverage_and_span_of_a_reworded_text():
 
 
 def test_near_misses_and_notices_split_over_two_texts_do_not_match():
-    texts = ["Released under the XYZ License.", "Licensed under the Apache License, Version 1.1", "All rights", "reserved"]
-    assert matches(texts) == [[]] * 4
+    texts = ["Released under the XYZ License.", "Licensed under the Apache License, Version 1.1"]
+    assert matches([*texts, "All rights", "reserved"]) == [[]] * 4
 
 
 def test_a_tie_goes_to_the_earlier_template_and_short_ones_are_refused():

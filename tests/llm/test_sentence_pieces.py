@@ -89,5 +89,5 @@ def test_plain_encoding_equals_the_library_and_foreign_ids_decode_to_null(spark,
     library, texts = SentencePieceProcessor(model_file=model_file), [" Grüße, 世界!\n", "", None]
     encoded = encode_pieces(table(spark, enumerate(texts)), model_file).orderBy("doc_id").collect()
     assert [row.ids for row in encoded] == [library.encode(text or "") for text in texts]
-    rows = table_of(spark, [(ids,) for ids in (encoded[0].ids, None, [5, None], [-1], [32_000], [258])], "ids array<int>")
+    rows = table_of(spark, zip([encoded[0].ids, None, [5, None], [-1], [32_000], [258]]), "ids array<int>")
     assert [row.text for row in decode_pieces(rows, model_file).collect()] == [texts[0], *[None] * 4, "�"]
