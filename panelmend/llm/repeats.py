@@ -5,6 +5,9 @@ windows have equal anchors, so the suffixes of each anchor can be sorted apart f
 mostly share their anchor, and travel together as one *stretch*.
 """
 
+from collections import defaultdict
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -99,8 +102,24 @@ def _stretches(block: pa.RecordBatch, min_length: int) -> Columns:
     data = memoryview(texts.data)
     digests = [xxhash.xxh3_128_digest(data[start : start + n]) for start, n in zip(starts.tolist(), lengths.tolist())]
     doc = np.searchsorted(texts.offsets, starts, side="right") - 1
-    lead, anchor_hashes = anchors - starts, hashes[anchors].view(np.int64)
-    return block["doc"].take(doc), starts - texts.offsets[doc], lengths, lead, anchor_hashes, digests
+    rows = _folded_echoes(doc, digests)
+    own, ends = rows[:-1], (starts + lengths)[rows[1:] - 1]
+    doc, starts, anchors = doc[own], starts[own], anchors[own]
+    contents = hashes[anchors].view(np.int64), pa.array(digests, pa.binary()).take(own)
+    return block["doc"].take(doc), starts - texts.offsets[doc], ends - starts, anchors - starts, *contents
+
+
+def _folded_echoes(doc: np.ndarray, digests: list[bytes]) -> np.ndarray:
+    """The offsets of the stretches that need a row of their own. Periodic text would otherwise give one per period.
+
+    A stretch that its document has had twice already teaches nothing new. If the one before it is a later copy too, and
+    so will be removed whole, that one is simply made longer.
+    """
+    counters = defaultdict(count)
+    n_earlier = np.array([next(counters[stretch]) for stretch in zip(doc.tolist(), digests)])
+    needs_row = np.ones(len(doc) + 1, bool)
+    needs_row[1:-1] = (n_earlier[1:] < 2) | (n_earlier[:-1] < 1)
+    return np.flatnonzero(needs_row)
 
 
 def _count_copies(stretches: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
