@@ -43,7 +43,7 @@ NO_SCRIPT, OTHER_SCRIPT, N_SCRIPTS = 0, len(SCRIPT_RANGES) + 1, len(SCRIPT_RANGE
 
 
 class Characters(NamedTuple):
-    """Each character's kind, its lower-case form and, if it is a letter, the number of its script."""
+    """Each character's kind, its lower-case form and, if it is a letter or a vowel sign, the number of its script."""
 
     kind: np.ndarray
     lower: np.ndarray
@@ -65,5 +65,5 @@ def character_tables() -> Characters:
     for number, script_ranges in enumerate(SCRIPT_RANGES.values(), start=1):
         for first, last in script_ranges:
             script[first : last + 1] = number
-    script[kind < LETTER] = NO_SCRIPT
+    script[(kind < MARK) | ((kind == MARK) & (script == OTHER_SCRIPT))] = NO_SCRIPT
     return Characters(kind, lower, script)

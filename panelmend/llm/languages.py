@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.llm.arrays import GOLDEN, offsets_of, owners, ranges, reduce_each, run_offsets, sum_each
-from panelmend.llm.characters import N_SCRIPTS, Characters, character_tables
+from panelmend.llm.characters import LETTER, N_SCRIPTS, Characters, character_tables
 from panelmend.llm.tasks import Columns, map_batches, share, text_of, values_of, with_text_results
 from panelmend.llm.texts import BLOCK_BYTES, Spans, Texts, blocks, byte_lengths, struct_lists
 from panelmend.llm.viterbi import best_labels
@@ -142,10 +142,13 @@ def _label(texts: Texts, model: LanguageModel, characters: Characters, penalty:
 
 
 def _words(texts: Texts, characters: Characters) -> tuple[Spans, np.ndarray]:
-    """The runs of letters of one script, and their scripts."""
+    """The runs of letters and vowel signs of one script, and their scripts. Signs alone are no word."""
     scripts = characters.script.take(texts.data)
-    words = texts.runs(scripts)
-    return words, scripts[words.starts]
+    starts, lengths, offsets = texts.runs(scripts)
+    is_word = characters.kind.take(texts.data.take(starts)) >= LETTER
+    kinds = characters.kind.take(texts.data.take(ranges(starts[~is_word], lengths[~is_word])))
+    is_word[~is_word] = sum_each(kinds >= LETTER, offsets_of(lengths[~is_word])) > 0
+    return Spans(starts[is_word], lengths[is_word], offsets_of(is_word)[offsets]), scripts.take(starts[is_word])
 
 
 def _word_scores(

@@ -45,7 +45,7 @@ def test_viterbi_reaches_the_best_total_of_a_sequential_pass(penalty):
 
 def test_the_spans_of_a_mixed_text(spark, model):
     random = Random(2)
-    parts = [prose(random, n_words, LANGUAGES[name]) for name, n_words in [("aa", 20), ("bb", 60), ("cc", 1), ("aa", 9)]]
+    parts = [prose(random, n, LANGUAGES[name]) for name, n in [("aa", 20), ("bb", 60), ("cc", 1), ("aa", 9)]]
     (row,) = identified(spark, model, [". ".join(parts)])
     assert [span.lang for span in row.lang_spans] == ["aa", "bb", "cc", "aa"]
     assert [row.text[span.start : span.end] for span in row.lang_spans] == parts
@@ -65,6 +65,11 @@ def test_scripts_narrow_the_candidates(spark, model):
     assert (unknown_script.lang_pred, unknown_script.lang_score) == ("aa", 0)
 
 
+def test_vowel_signs_belong_to_their_word_but_are_no_letters(spark, model):
+    word, sign_alone = identified(spark, model, ["हिन्दी", "\u093f"])
+    assert (word.lang_spans[0].end, sign_alone.lang_pred) == (6, "und")
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
     rows = identify_languages(table(spark, [*odd_documents(), (9, "12 + 3")], lang_pred=1, lang=2), model).collect()
