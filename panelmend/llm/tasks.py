@@ -16,6 +16,9 @@ from panelmend.llm.texts import BLOCK_BYTES, Texts, blocks, byte_lengths
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**23
+
 
 def text_of(column: str) -> Column:
     """A column as valid UTF-8. Null counts as empty, and broken bytes become replacement characters."""
@@ -48,6 +51,7 @@ def with_text_results(
     It is given a block of rows at a time, one text column after another. Only the texts travel to Python, whose memory
     follows `block_bytes` plus the longest single row.
     """
+    _keep_batches_small(rows.sparkSession)
     results = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(results)
 
@@ -68,6 +72,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns."""
+    _keep_batches_small(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,6 +112,12 @@ def values_of(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower Spark's 64 MB unless the session names a size. Both sides hold several batches outside the JVM's heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _uncut_groups(batches: Iterator[pa.RecordBatch], groups: Sequence[str]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
