@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.llm.arrays import gram_hashes, mix, offsets_of, owners, ranges, run_offsets, sum_each, window_minima
-from panelmend.llm.staging import stage_outcome, stage_step
+from panelmend.llm.staging import by_shuffle, stage_outcome, stage_step
 from panelmend.llm.suffix_arrays import SuffixArray
 from panelmend.llm.tasks import Columns, map_text_blocks, row_identity, type_of, values_of
 from panelmend.llm.texts import Texts, struct_lists
@@ -60,7 +60,8 @@ def remove_repeats(
     others = docs.drop(text_column)
     rows = docs.select(identity, text, F.struct(*(others[place] for place in range(len(others.columns)))).alias("row"))
     results = "text string, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    cut = map_text_blocks(rows.join(spans, "doc", "left").drop("doc"), _cut, f"row {type_of(rows, 'row')}, {results}")
+    marked = by_shuffle(rows).join(spans, "doc", "left").drop("doc")
+    cut = map_text_blocks(marked, _cut, f"row {type_of(rows, 'row')}, {results}")
     left = F.coalesce("text", F.col("kept").cast("string"))
     columns = [(left if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns]
     return cut.select(*columns, "n_bytes", "removed", F.coalesce("kept", F.lit(b"")).alias("kept"))
@@ -155,8 +156,9 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
     requests = stretches.groupBy("doc").agg(F.collect_list(F.struct(*fields.columns)).alias("wanted"))
     columns = [("doc", type_of(texts, "doc")), *fields.dtypes, ("text", "binary")]
-    sources = texts.dropDuplicates(["doc"]).join(requests, "doc")
-    return map_text_blocks(sources, cut_out, ", ".join(map(" ".join, columns)))
+    sources = by_shuffle(texts).join(splittable(requests), "doc")
+    # A repeated row answers each request again, and would then seem to repeat itself.
+    return map_text_blocks(sources, cut_out, ", ".join(map(" ".join, columns))).distinct()
 
 
 def _split(stretches: DataFrame, grid: int, min_length: int) -> DataFrame:

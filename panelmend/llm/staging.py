@@ -22,6 +22,11 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return _write_and_read(build(), folder)
 
 
+def by_shuffle(texts: DataFrame) -> DataFrame:
+    """Texts to join with staged lists. Spark might broadcast those by their size on disk, which bounds nothing."""
+    return texts.hint("merge")
+
+
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     spark = rows.sparkSession
     earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
