@@ -12,17 +12,14 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
     Edges point from larger to smaller nodes. Each pass hands a node's parents over to the smallest of them, and lets
     every edge skip a generation, until only stars are left. All steps are partial aggregates and joins, so a node may
-    have any number of neighbours. Loops and edges with a null end are ignored.
+    have any number of neighbours. Loops and edges with a null end are ignored. `edges` should be stored.
     """
-    one, other = (edges[name] for name in edges.columns)
-    edges = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    ends = [edges[name] for name in edges.columns]
     while True:
-        edges = stage_step(edges.distinct())
+        edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
         lowest = splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-        hops = stage_step(edges.join(lowest, "node").join(lowest.toDF("parent", "grandparent"), "parent", "left"))
-        if hops.where("parent != lowest OR grandparent IS NOT NULL").isEmpty():
-            return edges.toDF("node", "root")
-        above = F.coalesce("grandparent", "parent")
-        below = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
-        edges = hops.where(above != below)
-        edges = edges.select(F.greatest(above, below).alias("node"), F.least(above, below).alias("parent"))
+        hops = edges.distinct().join(lowest, "node").join(lowest.toDF("parent", "grandparent"), "parent", "left")
+        edges = stage_step(hops)
+        if edges.where("parent != lowest OR grandparent IS NOT NULL").isEmpty():
+            return edges.select("node", F.col("parent").alias("root"))
+        ends = [F.expr("if(parent = lowest, node, lowest)"), F.coalesce("grandparent", "parent")]

@@ -3,6 +3,7 @@
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,30 @@ _LISTS_PER_SKIP = 16
 _BATCH_GROWTH = 8
 
 
+class NearDuplicateOptions(NamedTuple):
+    """What counts as a link, and how much a task holds.
+
+    Two documents are linked if the Jaccard similarity of their sets of `shingle_words` consecutive words is at least
+    `similarity`. A pair of just that similarity escapes the signatures with a chance of `miss_rate`, a closer one far
+    less often. A block holds about `block_documents` documents or `block_shingles` shingles, whichever is less.
+    """
+
+    similarity: float = 0.8
+    shingle_words: int = 5
+    n_coordinates: int = 64
+    miss_rate: float = 1e-7
+    block_documents: int = 1_000
+    block_shingles: int = 500_000
+
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator(10**6)
+
+    @property
+    def matches(self) -> int:
+        return match_threshold(self.n_coordinates, self.similarity, self.miss_rate)
+
+
 def shingle_sets(texts: Texts, n_words: int) -> Texts:
     """Each text's distinct shingles, as sorted 64-bit hashes. A text of fewer words has them all as one shingle."""
     words = texts.words()
@@ -88,6 +113,12 @@ class TileJoin:
                 candidates, batch = candidates[batch:], batch * _BATCH_GROWTH
         return labels
 
+    def absent_from(self, marked: np.ndarray) -> np.ndarray:
+        """For each shingle of each document, whether it equals none of the marked ones."""
+        is_absent = np.ones(len(self._is_own), bool)
+        is_absent[self._shingles[marked]] = False
+        return is_absent[self._shingles]
+
     def _merge_prefix_lists(self, doc: int, n_earlier: int) -> np.ndarray:
         """The earlier documents of a fitting size that share a prefix entry, those that share the most first."""
         lists = self._lists[doc, self._in_prefix[doc]]

@@ -3,46 +3,24 @@
 Documents with the same shingles are collapsed first. The rest are posted under each pair of coordinate and value. Two
 signatures with enough collisions must share one of their rarest entries, the *prefix*. Each posting list is sent to the
 *group* of its smallest document, so a family of near copies, whose lists are nearly the same, is shipped about once
-and not once per list. A group too large for a task is cut into blocks, and a *tile* joins one block with another.
+and not once per list. Collisions are counted, and links confirmed, within those groups.
 """
 
-from fractions import Fraction
-from itertools import pairwise
-from typing import NamedTuple
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmend.llm.candidate_groups import spanning_links
 from panelmend.llm.components import smallest_reachable
-from panelmend.llm.minhash import TileJoin, match_threshold, set_digests, shingle_sets, signatures
+from panelmend.llm.minhash import NearDuplicateOptions, set_digests, shingle_sets, signatures
 from panelmend.llm.staging import stage_outcome, stage_step
-from panelmend.llm.tasks import Columns, group_offsets, map_text_blocks, row_identity, type_of, values_of
+from panelmend.llm.tasks import Columns, map_text_blocks, row_identity, type_of
 from panelmend.llm.texts import Texts
 from panelmend.operators.skew import splittable
 
 
-class NearDuplicateOptions(NamedTuple):
-    """What counts as a link, and how much a task holds.
-
-    Two documents are linked if the Jaccard similarity of their sets of `shingle_words` consecutive words is at least
-    `similarity`. A pair of just that similarity escapes the signatures with a chance of `miss_rate`, a closer one far
-    less often. A block holds about `block_documents` documents or `block_shingles` shingles, whichever is less.
-    """
-
-    similarity: float = 0.8
-    shingle_words: int = 5
-    n_coordinates: int = 64
-    miss_rate: float = 1e-7
-    block_documents: int = 1_000
-    block_shingles: int = 500_000
-
-    @property
-    def matches(self) -> int:
-        return match_threshold(self.n_coordinates, self.similarity, self.miss_rate)
-
-
 def group_near_duplicates(
     docs: DataFrame,
     options: NearDuplicateOptions = NearDuplicateOptions(),
@@ -67,9 +45,12 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `group_near_duplicates` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    dropped = _groups(docs, options, id_column, text_column).where("NOT kept")
+    dropped = _groups(docs, options, id_column, text_column).where("NOT kept").select("doc")
     rows = docs.select(row_identity(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["doc"]).join(dropped, "doc", "left_anti").select("row.*")
+    # One aggregate does for both the repeated rows and the dropped ones, so the texts are shuffled once.
+    alike = rows.unionByName(dropped, allowMissingColumns=True).groupBy("doc")
+    verdicts = alike.agg(F.any_value("row").alias("row"), F.bool_and(F.col("row").isNotNull()).alias("kept"))
+    return verdicts.where("kept").select("row.*")
 
 
 def _groups(docs: DataFrame, options: NearDuplicateOptions, id_column: str, text_column: str) -> DataFrame:
@@ -89,8 +70,8 @@ def _groups(docs: DataFrame, options: NearDuplicateOptions, id_column: str, text
         same_for_all = (F.any_value(name).alias(name) for name in ("n_shingles", "signature"))
         distinct = stage_step(sketches.where(can_link).groupBy("digest").agg(F.min("id").alias("id"), *same_for_all))
 
-        members = _members(_prefixes(distinct, options), distinct, texts.select("doc.id", "text"), options)
-        roots = smallest_reachable(_spanning_links(members, options)).toDF("id", "root")
+        links = spanning_links(_candidates(distinct, options), texts.select("doc.id", "text"), options)
+        roots = smallest_reachable(reduce(DataFrame.union, links)).toDF("id", "root")
         components = distinct.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("component_id"))
         linked = sketches.where(can_link).join(components, "digest")
         groups = linked.unionByName(sketches.where(~can_link).withColumn("component_id", F.col("id")))
@@ -99,7 +80,7 @@ def _groups(docs: DataFrame, options: NearDuplicateOptions, id_column: str, text
     return stage_outcome(docs.sparkSession, build)
 
 
-def _prefixes(distinct: DataFrame, options: NearDuplicateOptions) -> DataFrame:
+def _candidates(distinct: DataFrame, options: NearDuplicateOptions) -> DataFrame:
     """A row for each document and group that holds lists of its prefix: which `coordinates` those are.
 
     An entry that no other document has cannot collide. Of the others, all but the `matches - 1` most frequent form the
@@ -112,78 +93,5 @@ def _prefixes(distinct: DataFrame, options: NearDuplicateOptions) -> DataFrame:
     shared = shared.agg(rarest_first.alias("lists"), F.sum("length").alias("popularity"))
     prefix = F.slice("lists", 1, F.greatest(F.size("lists") - options.matches + 1, F.lit(0)))
     entries = shared.select("id", "popularity", F.inline(prefix)).withColumn("group", F.xxhash64("host"))
-    return entries.groupBy("id", "popularity", "group").agg(F.collect_list("coordinate").alias("coordinates"))
-
-
-def _members(prefixes: DataFrame, distinct: DataFrame, texts: DataFrame, options: NearDuplicateOptions) -> DataFrame:
-    """The documents of each group with their texts, the group's `n_blocks`, and which member `is_pivot`."""
-    prefixes = stage_step(prefixes.join(distinct.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"))
-    load = F.greatest(F.count("*") / options.block_documents, F.sum("n_shingles") / options.block_shingles)
-    groups = prefixes.groupBy("group").agg(
-        F.least(F.ceil(load), F.count("*") - 1).alias("n_blocks"),
-        F.max(F.struct("popularity", "id"))["id"].alias("pivot"),
-    )
-    members = prefixes.join(splittable(groups.where("n_blocks > 0")), "group").join(texts, "id")
-    members = members.select("group", "id", "text", "coordinates", "n_blocks", F.expr("id = pivot").alias("is_pivot"))
-    return stage_step(members.distinct())
-
-
-def _spanning_links(members: DataFrame, options: NearDuplicateOptions) -> DataFrame:
-    """Pairs of ids that connect all that links connect, at most one per document and tile.
-
-    First each block is joined with itself and the group's pivot. What that connects with the pivot is *settled*, and
-    needs no comparison with another settled document. Only the unsettled rest is then joined with all blocks.
-    """
-
-    def all_below(count: Column) -> Column:
-        return F.sequence(F.lit(0), count - 1)
-
-    def block_among(count: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), count)
-
-    n_blocks, n_unsettled = F.col("n_blocks"), F.col("n_unsettled_blocks")
-    own_blocks = F.when(F.col("is_pivot"), all_below(n_blocks)).otherwise(F.array(block_among(n_blocks)))
-    blocks = members.withColumn("block", F.explode(own_blocks))
-    within = stage_step(_join_tiles(blocks.selectExpr("*", "block AS other", "is_pivot AS is_settled"), options))
-    links = within.select("id", "root")
-    if (large := members.where("n_blocks > 1")).isEmpty():
-        return links
-
-    states = within.groupBy("group", "id").agg(F.bool_and("is_settled").alias("is_settled"))
-    shares = states.groupBy("group").agg(F.avg((~F.col("is_settled")).cast("int")).alias("share")).where("share > 0")
-    large = large.join(splittable(shares), "group").join(states, ["group", "id"])
-    large = large.withColumn("n_unsettled_blocks", F.ceil(F.col("share") * n_blocks))
-    n_settled = F.ceil((1 - F.col("share")) * n_blocks)
-    block = F.when(F.col("is_settled"), n_unsettled + block_among(n_settled)).otherwise(block_among(n_unsettled))
-    others = all_below(F.when(F.col("is_settled"), n_unsettled).otherwise(n_unsettled + n_settled))
-    across = _join_tiles(large.withColumn("block", block).withColumn("other", F.explode(others)), options)
-    return links.unionByName(across.select("id", "root"))
-
-
-def _join_tiles(members: DataFrame, options: NearDuplicateOptions) -> DataFrame:
-    """Join each `block` of a group with its `other` one. Gives each member's `root` there, and if it is now settled."""
-    similarity, matches = Fraction(options.similarity).limit_denominator(10**6), options.matches
-    tile = ["group", "low", "high"]
-
-    def link(rows: pa.RecordBatch) -> Columns:
-        rows = rows.sort_by([(name, "ascending") for name in (*tile, "block", "id")])
-        sets = shingle_sets(Texts.of(rows["text"]), options.shingle_words)
-        signature = signatures(sets, options.n_coordinates)
-        in_prefix = np.zeros(signature.shape, bool)
-        in_prefix[rows["coordinates"].value_parent_indices(), rows["coordinates"].flatten()] = True
-        in_first = values_of(rows["block"]) < values_of(rows["high"])
-        is_settled, roots = values_of(rows["is_settled"]), np.arange(len(rows))
-
-        for start, end in pairwise(group_offsets(rows, tile).tolist()):
-            own, offsets = slice(start, end), sets.offsets[start : end + 1]
-            own_sets = Texts(sets.data[offsets[0] : offsets[-1]], offsets - offsets[0])
-            join = TileJoin(own_sets, signature[own], in_prefix[own], matches, similarity)
-            labels = join.components(np.where(is_settled[own], -1, roots[own]), in_first[own].sum())
-            _, firsts, components = np.unique(labels, return_index=True, return_inverse=True)
-            roots[own], is_settled[own] = start + firsts[components], np.isin(labels, labels[is_settled[own]][:1])
-        return rows["group"], rows["id"], rows["id"].take(roots), is_settled
-
-    tiles = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiles.select(*tile, "block", "id", "text", "coordinates", "is_settled")
-    id_type = type_of(members, "id")
-    return map_text_blocks(tiles, link, f"group long, id {id_type}, root {id_type}, is_settled boolean", groups=tile)
+    prefixes = entries.groupBy("id", "popularity", "group").agg(F.collect_list("coordinate").alias("coordinates"))
+    return prefixes.join(distinct.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id")

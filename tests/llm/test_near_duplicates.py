@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelmend.llm import queries
+from panelmend.llm import candidate_groups, queries
 from panelmend.llm.components import smallest_reachable
 from panelmend.llm.minhash import match_threshold, shingle_sets, signatures
 from panelmend.llm.near_duplicates import NearDuplicateOptions, drop_near_duplicates, group_near_duplicates
@@ -37,7 +37,8 @@ def families() -> list[Document]:
         chain.append(edited(random, chain[-1], 1))
     numbered = [f"w{number}" for number in range(300)]
     texts += [*chain, *(" ".join(numbered[start:end]) for start, end in [(0, 104), (0, 84), (150, 254), (150, 233)])]
-    texts += ["Two Words", "two\twords\n", "two words more", "ÄB", "äb", "", " ", *(prose(random, 50) for _ in range(9))]
+    texts += ["Two Words", "two\twords\n", "two words more", "ÄB", "äb", "", " "]
+    texts += [prose(random, 50) for _ in range(9)]
     return list(zip(random.sample(range(10_000), len(texts)), texts))
 
 
@@ -61,13 +62,33 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert_same_rows(smallest_reachable(table_of(spark, edges, "one long, other long")), expected)
 
 
-@pytest.mark.parametrize("block_documents", [1_000, 12])
-def test_groups_equal_brute_force_also_when_cut_into_blocks(spark, block_documents):
+@pytest.mark.parametrize(("block_documents", "regroupings"), [(1_000, 3), (12, 3), (12, 0)])
+def test_groups_equal_brute_force_also_when_cut_into_blocks(spark, monkeypatch, block_documents, regroupings):
+    monkeypatch.setattr(candidate_groups, "_REGROUPINGS", regroupings)
+    monkeypatch.setattr(candidate_groups, "_FEW_BLOCKS", 3)
     with as_if_huge(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
         groups = group_near_duplicates(table(spark, families()), NearDuplicateOptions(block_documents=block_documents))
         assert_same_rows(groups, brute_force(families(), 80))
 
 
+def test_documents_that_only_share_a_template_are_not_compared_block_with_block(spark, monkeypatch):
+    random = Random(8)
+    template = prose(random, 150)
+    texts = [" ".join([template, *(f"own{doc}-{n}" for n in range(random.randint(25, 40)))]) for doc in range(200)]
+    documents = list(enumerate([*texts, *(edited(random, text, 1) for text in texts[:20])]))
+    join_across, n_compared = candidate_groups._join_across_blocks, []
+
+    def count_and_join(states, *others):
+        n_compared.append(states.where("n_novel > 0").count())
+        return join_across(states, *others)
+
+    monkeypatch.setattr(candidate_groups, "_join_across_blocks", count_and_join)
+    monkeypatch.setattr(candidate_groups, "_FEW_BLOCKS", 1)
+    groups = group_near_duplicates(table(spark, documents), NearDuplicateOptions(block_documents=20))
+    assert_same_rows(groups, brute_force(documents, 80))
+    assert groups.where("NOT kept").count() == 20 and n_compared and sum(n_compared) < 10
+
+
 def test_odd_rows_have_their_stated_groups(spark):
     long_text = odd_documents()[5][1]
     docs = table(spark, [*odd_documents(), (30, edited(Random(7), long_text, 100))], kept=1, id=2, digest=3)
