@@ -3,7 +3,7 @@
 import heapq
 from collections.abc import Mapping
 from itertools import count, pairwise
-from math import exp, expm1, inf, log, log1p
+from math import exp, expm1, inf, log, log1p, nextafter
 from random import Random
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from panelmend.llm.texts import Texts
 
 _DRAW_BITS = 32
 # No edge of several is quite certain, so that rounding never hides the others.
-_ALMOST_CERTAIN = -1e-15
+_LEAST_COST = 1e-12
 
 
 class PieceTrie:
@@ -66,18 +66,18 @@ class Sample(NamedTuple):
 
 
 class _Path(NamedTuple):
-    """The edges of a whole segmentation, where in the block each starts, and the log-probability from each one on."""
+    """The edges of a whole segmentation, where in the block each starts, and the total cost before each and after."""
 
     edges: np.ndarray
     starts: np.ndarray
-    tails: np.ndarray
+    costs: np.ndarray
 
 
 class Lattice:
     """A segmentation's probability is proportional to the exponential of its pieces' summed weights.
 
     Texts fall into *words* between bytes that no piece joins, and each distinct word has its own nodes and edges.
-    An edge's `log_chance` already accounts for all ways to go on, which makes it an exact heuristic for A*.
+    An edge's *cost*, minus the log of its chance, accounts for all ways to go on: an exact heuristic for A*.
     """
 
     def __init__(self, trie: PieceTrie, texts: Texts):
@@ -110,10 +110,7 @@ class Lattice:
     def sample(self, seeds: np.ndarray, n_samples: int) -> list[list[Sample]]:
         """For each text, so many different segmentations, or all if it has fewer, in the order of their draw."""
         walks = [self._walk(mix(mix(seeds) + turn)) for turn in range(n_samples)]
-        return [
-            self._search([walk[text] for walk in walks], Random(seed))
-            for text, seed in enumerate(mix(seeds).tolist())
-        ]
+        return [self._search(own_walks, Random(seed)) for seed, *own_walks in zip(mix(seeds).tolist(), *walks)]
 
     def _weigh(self, weights: np.ndarray, n_edges: np.ndarray, levels: np.ndarray) -> None:
         """Sum over all ways to the end of the word, a level of nodes at a time, and give each edge its share."""
@@ -122,10 +119,10 @@ class Lattice:
             edges = slice(first_edge[first], first_edge[end])
             weights[edges] += totals.take(self._targets[edges])
             totals[first:end] = np.logaddexp.reduceat(weights[edges], first_edge[first:end] - edges.start)
-        ceilings = np.repeat(np.where(n_edges > 1, _ALMOST_CERTAIN, 0), n_edges)
-        self._log_chances = np.minimum(weights - np.repeat(totals[:-1], n_edges), ceilings)
+        floors = np.repeat(np.where(n_edges > 1, _LEAST_COST, 0), n_edges)
+        self._costs = np.maximum(np.repeat(totals[:-1], n_edges) - weights, floors)
         # Whole numbers add up exactly, so a draw does not depend on the other words of the block.
-        running = offsets_of((np.exp(self._log_chances) * 2**_DRAW_BITS).astype(np.int64))
+        running = offsets_of((np.exp(-self._costs) * 2**_DRAW_BITS).astype(np.int64))
         self._limits = running[1:] - np.repeat(running.take(first_edge[:-1]), n_edges)
         self._limits[first_edge[1:] - 1] = 2**_DRAW_BITS
 
@@ -143,7 +140,7 @@ class Lattice:
                 passing = passing.compress(draws.take(passing) >= self._limits.take(further))
             taken[places], nodes = edges, self._targets.take(edges)
             going = np.flatnonzero(nodes != self._end)
-            places, nodes, salts = (places + self._lengths.take(edges)).take(going), nodes.take(going), salts.take(going)
+            places, nodes, salts = (column.take(going) for column in (places + self._lengths.take(edges), nodes, salts))
         starts = np.flatnonzero(taken >= 0)
         edges, firsts = taken.take(starts), np.searchsorted(starts, self._text_offsets).tolist()
         return [(edges[first:end], starts[first:end]) for first, end in pairwise(firsts)]
@@ -152,60 +149,63 @@ class Lattice:
         """Gumbel top-k by A*: the segmentations whose log-probabilities are highest after adding Gumbel noise.
 
         An entry of the queue stands for a set of segmentations, and its key is exactly the highest noisy value among
-        them. They follow a path up to a step and then take a given edge or, if none is given, anything but the rest
-        of that path. The best of a set with a given edge is a plain draw of the remainder, for which `walks` serve.
+        them. They are those that leave an emitted path within a range of steps, or at one step by a given edge. The
+        best of a set is a plain draw from it, for which `walks` serve, and the rest of it is queued below that key.
         """
         queue, serial, paths = [], count(), [self._path(*walks[0])]
 
-        def queue_others(path: _Path, step: int, bound: float) -> None:
-            if path.tails[step] < 0:
-                key = _below(_mass_of_others(path, step) + _gumbel(random), bound)
-                heapq.heappush(queue, (-key, next(serial), path, step, None))
+        def push(cost: float, bound: float, *branches: object) -> None:
+            heapq.heappush(queue, (-_below(_gumbel(random) - cost, bound), next(serial), *branches))
 
-        queue_others(paths[0], 0, _gumbel(random))
+        def push_range(path: _Path, first: int, end: int, bound: float) -> None:
+            if (before := path.costs.item(first)) < (after := path.costs.item(end)):
+                push(before - log(-expm1(before - after)), bound, path, first, end, None)
+
+        push_range(paths[0], 0, len(paths[0].edges), _gumbel(random))
         while queue and len(paths) < len(walks):
-            key, _, path, step, edge = heapq.heappop(queue)
-            if edge is not None:
-                paths.append(self._branch_off(path, step, edge, walks[len(paths)], random))
-                queue_others(paths[-1], step + 1, -key)
-                continue
-            before, taken = float(path.tails[0] - path.tails[step]), path.edges[step]
-            siblings = self._edges_of(self._first_edge.searchsorted(taken, side="right") - 1)
-            parts = [(before + float(self._log_chances[edge]), step, edge) for edge in siblings if edge != taken]
-            if path.tails[step + 1] < 0:
-                parts.append((_mass_of_others(path, step + 1), step + 1, None))
-            best = max(parts, key=lambda part: part[0] + _gumbel(random))
-            for part in parts:
-                part_key = -key if part is best else _below(part[0] + _gumbel(random), -key)
-                heapq.heappush(queue, (-part_key, next(serial), path, *part[1:]))
+            key, _, path, first, end, edge = heapq.heappop(queue)
+            step = first
+            if edge is None:
+                step = _draw_step(path.costs, first, end, random)
+                node = self._first_edge.searchsorted(taken := path.edges.item(step), side="right") - 1
+                others = {other: self._costs.item(other) for other in self._edges_of(node) if other != taken}
+                del others[edge := max(others, key=lambda other: _gumbel(random) - others[other])]
+                for other, cost in others.items():
+                    push(path.costs.item(step) + cost, -key, path, step, step + 1, other)
+                push_range(path, first, step, -key)
+                push_range(path, step + 1, end, -key)
+            paths.append(self._branch_off(path, step, edge, walks[len(paths)], random))
+            push_range(paths[-1], step + 1, len(paths[-1].edges), -key)
 
         threshold = -queue[0][0] if queue else -inf
-        chances = [float(path.tails[0]) for path in paths]
+        chances = [-path.costs.item(-1) for path in paths]
         return [Sample(self.ids.take(path.edges), p, _log_inclusion(p - threshold)) for path, p in zip(paths, chances)]
 
     def _branch_off(self, path: _Path, step: int, edge: int, walk: tuple[np.ndarray, ...], random: Random) -> _Path:
         """`path` up to `step`, then `edge` and a draw for the rest of its word, and then the later words of `walk`."""
         edges = [edge]
-        while (node := self._targets[edges[-1]]) != self._end:
+        while (node := self._targets.item(edges[-1])) != self._end:
             draw = random.getrandbits(_DRAW_BITS)
-            edges.append(next(edge for edge in self._edges_of(node) if draw < self._limits[edge]))
+            edges.append(next(edge for edge in self._edges_of(node) if draw < self._limits.item(edge)))
         bounds = path.starts[step] + offsets_of(self._lengths[edges])
         later_edges, later_starts = (column[walk[1].searchsorted(bounds[-1]) :] for column in walk)
         starts = np.concatenate([path.starts[:step], bounds[:-1], later_starts])
         return self._path(np.concatenate([path.edges[:step], edges, later_edges]), starts)
 
     def _path(self, edges: np.ndarray, starts: np.ndarray) -> _Path:
-        tails = np.zeros(len(edges) + 1)
-        np.cumsum(self._log_chances.take(edges[::-1]), out=tails[1:])
-        return _Path(edges, starts, tails[::-1])
+        costs = np.zeros(len(edges) + 1)
+        self._costs.take(edges).cumsum(out=costs[1:])
+        return _Path(edges, starts, costs)
 
     def _edges_of(self, node: int) -> range:
-        return range(self._first_edge[node], self._first_edge[node + 1])
+        return range(self._first_edge.item(node), self._first_edge.item(node + 1))
 
 
-def _mass_of_others(path: _Path, step: int) -> float:
-    """The log-probability of following `path` up to `step`, but not to its end."""
-    return float(path.tails[0] - path.tails[step]) + log(-expm1(path.tails[step]))
+def _draw_step(costs: np.ndarray, first: int, end: int, random: Random) -> int:
+    """The step at which a segmentation leaves a path, given that it does so within this range."""
+    before, after = costs.item(first), costs.item(end)
+    reached = before - log1p(random.random() * expm1(before - after))
+    return int(costs.searchsorted(min(reached, nextafter(after, 0)), side="right")) - 1
 
 
 def _gumbel(random: Random) -> float:

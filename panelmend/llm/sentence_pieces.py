@@ -17,6 +17,8 @@ from panelmend.llm.texts import Texts
 from panelmend.sources.storage import Location, PathLike
 
 _BLANK = "▁"
+# A larger block repeats more of its words, and each distinct word needs its lattice only once.
+_BLOCK_BYTES = 2**20
 
 
 def sample_segmentations(
@@ -55,7 +57,8 @@ def sample_segmentations(
     keys = F.col(id_column).alias("id"), F.xxhash64(F.lit(seed), id_column).alias("seed")
     results = "sample int, ids array<int>, log_probability double, inclusion_score double, is_lossless boolean"
     schema = f"`{id_column}` {type_of(docs, id_column)}, {results}"
-    return map_text_blocks(docs.select(*keys, text_of(text_column).alias("text")), draw, schema)
+    texts = docs.select(*keys, text_of(text_column).alias("text"))
+    return map_text_blocks(texts, draw, schema, block_bytes=_BLOCK_BYTES)
 
 
 def encode_pieces(docs: DataFrame, model_file: PathLike, text_column: str = "text") -> DataFrame:
