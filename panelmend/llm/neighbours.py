@@ -17,6 +17,7 @@ from panelmend.llm.staging import stage_step
 from panelmend.llm.tasks import Columns, group_offsets, map_batches, share, type_of, values_of
 
 _WIDENING = 1.1
+_CELLS_PER_CORE = 3
 _NUMBERS_AT_ONCE = 2**20
 _ROUNDING = 1e-12
 
@@ -24,13 +25,13 @@ _ROUNDING = 1e-12
 class IndexOptions(NamedTuple):
     """The tree is fitted to a sample of at most `sample_numbers` components, and has at most an eighth as many.
 
-    Every row is indexed all the same. A task holds one *cell* of about `cell_rows` vectors at a time: several small
-    leaves, or a part of a crowded one.
+    Every row is indexed all the same. A task holds one *cell* of at most about `cell_numbers` components at a time:
+    several small leaves, or a part of a crowded one. A query travels once to each cell that it visits.
     """
 
     sample_numbers: int = 2**22
     branching: int = 32
-    cell_rows: int = 1_024
+    cell_numbers: int = 2**21
     seed: int = 42
 
 
@@ -56,8 +57,8 @@ def nearest_neighbours(
     go to the smaller id. A query never finds its own id, and finds all other rows if there are fewer than `k`.
 
     A row takes no part if its id is null, or its vector is null, zero, not of the commonest length, or holds anything
-    but finite numbers. Repeated rows count once, and an id with several vectors is found by the nearest. Other columns
-    are not read. If either table is empty, so is the result.
+    but finite numbers. Repeated rows count once. Different vectors of one id are separate candidates, and as queries
+    share one ranking. Other columns are not read. If either table is empty, so is the result.
     """
     index = VectorIndex(vectors, options, id_column, vector_column)
     return index.search(queries, k, index.calibrate(queries, k, recall).visits)
@@ -86,7 +87,9 @@ class VectorIndex:
         counts = self._rows.groupBy("leaf").count().toArrow()
         leaf_sizes = np.zeros(len(self._tree.centres), np.int64)
         leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-        self._layout = share(spark, _Layout(self._tree, offsets_of(leaf_sizes), options.cell_rows))
+        n_cells = _CELLS_PER_CORE * spark.sparkContext.defaultParallelism
+        cell_rows = 1 + min(options.cell_numbers // self._dimensions, n_rows // n_cells)
+        self._layout = share(spark, _Layout(self._tree, offsets_of(leaf_sizes), cell_rows))
 
     @property
     def n_leaves(self) -> int:
@@ -127,12 +130,12 @@ class VectorIndex:
         def scan_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return _scan_cells(batches, k)
 
-        probes = map_batches(queries, probe, f"id {id_type}, vector array<double>, cell long, leaves array<long>")
+        schema = f"id {id_type}, vector array<double>, cell long, leaves array<long>"
+        probes = map_batches(queries.distinct(), probe, schema)
         stored = self._rows.withColumn("cell", cell_of("leaf", F.xxhash64("id")))
         both = stored.unionByName(probes, allowMissingColumns=True).withColumn("is_query", F.col("leaf").isNull())
         cells = both.repartition("cell").sortWithinPartitions("cell", "is_query", "id")
         found = map_batches(cells, scan_cells, f"query_id {id_type}, id {id_type}, leaf long, score double")
-        found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"), F.min("leaf").alias("leaf"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
