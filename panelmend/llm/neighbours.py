@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by cosine, with a k-means tree whose search is widened to a measured recall."""
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 from math import ceil, sqrt
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from panelmend.llm.arrays import offsets_of, ranges, run_offsets
 from panelmend.llm.kmeans_tree import KMeansTree
 from panelmend.llm.staging import stage_step
 from panelmend.llm.tasks import Columns, group_offsets, map_batches, share, type_of, values_of
+from panelmend.operators.skew import look_up, weight_of
 
 _WIDENING = 1.1
 _CELLS_PER_CORE = 3
@@ -26,12 +28,14 @@ class IndexOptions(NamedTuple):
     """The tree is fitted to a sample of at most `sample_numbers` components, and has at most an eighth as many.
 
     Every row is indexed all the same. A task holds one *cell* of at most about `cell_numbers` components at a time:
-    several small leaves, or a part of a crowded one. A query travels once to each cell that it visits.
+    several small leaves, or a part of a crowded one. A query travels once to each cell that it visits. A cell that more
+    than `cell_queries` visit is copied into several *lanes*, each of which answers a share of them.
     """
 
     sample_numbers: int = 2**22
     branching: int = 32
     cell_numbers: int = 2**21
+    cell_queries: int = 10_000
     seed: int = 42
 
 
@@ -84,12 +88,10 @@ class VectorIndex:
         self._tree = KMeansTree(points, n_leaves, options.branching, options.seed)
 
         self._rows = stage_step(_with_leaves(rows, share(spark, self._tree)))
-        counts = self._rows.groupBy("leaf").count().toArrow()
-        leaf_sizes = np.zeros(len(self._tree.centres), np.int64)
-        leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
         n_cells = _CELLS_PER_CORE * spark.sparkContext.defaultParallelism
-        cell_rows = 1 + min(options.cell_numbers // self._dimensions, n_rows // n_cells)
-        self._layout = share(spark, _Layout(self._tree, offsets_of(leaf_sizes), cell_rows))
+        self._cell_rows = 1 + min(options.cell_numbers // self._dimensions, n_rows // n_cells)
+        self._cell_queries = options.cell_queries
+        self._arranged_for = cache(self._arrange)
 
     @property
     def n_leaves(self) -> int:
@@ -117,8 +119,28 @@ class VectorIndex:
     def _taking_part(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors, *self._columns).where(F.size("vector") == self._dimensions)
 
+    def _arrange(self, k: int) -> tuple[DataFrame, Broadcast]:
+        """The rows that can be among any query's `k` nearest, and their layout.
+
+        Equal vectors tie, so only their `k` smallest ids can be found, or one more if the query is among those. Leaving
+        the other copies out of crowded leaves changes no answer, and spares comparing each copy with all the others.
+        """
+        rows, sizes = self._rows, self._leaf_sizes(self._rows)
+        if crowded := np.flatnonzero(sizes > max(self._cell_rows, k + 1)).tolist():
+            is_crowded = F.col("leaf").isin(crowded)
+            copy = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("id"))
+            firsts = rows.where(is_crowded).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+            rows = rows.where(~is_crowded).unionByName(stage_step(firsts))
+            sizes = self._leaf_sizes(rows)
+        return rows, share(rows.sparkSession, _Layout(self._tree, offsets_of(sizes), self._cell_rows))
+
+    def _leaf_sizes(self, rows: DataFrame) -> np.ndarray:
+        counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(len(self._tree.centres), np.int64)
+        sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+        return sizes
+
     def _nearest(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        layout, id_type = self._layout, type_of(self._rows, "id")
+        (rows, layout), id_type = self._arranged_for(k), type_of(self._rows, "id")
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return (probes for batch in batches for probes in layout.value.probes(batch, k, visits))
@@ -131,10 +153,8 @@ class VectorIndex:
             return _scan_cells(batches, k)
 
         schema = f"id {id_type}, vector array<double>, cell long, leaves array<long>"
-        probes = map_batches(queries.distinct(), probe, schema)
-        stored = self._rows.withColumn("cell", cell_of("leaf", F.xxhash64("id")))
-        both = stored.unionByName(probes, allowMissingColumns=True).withColumn("is_query", F.col("leaf").isNull())
-        cells = both.repartition("cell").sortWithinPartitions("cell", "is_query", "id")
+        probes = stage_step(map_batches(queries.distinct(), probe, schema))
+        cells = _in_lanes(rows.withColumn("cell", cell_of("leaf", F.xxhash64("id"))), probes, self._cell_queries)
         found = map_batches(cells, scan_cells, f"query_id {id_type}, id {id_type}, leaf long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -193,14 +213,24 @@ def _with_leaves(rows: DataFrame, tree: Broadcast) -> DataFrame:
     return rows.distinct().withColumn("leaf", leaf_of("vector"))
 
 
+def _in_lanes(stored: DataFrame, probes: DataFrame, cell_queries: int) -> DataFrame:
+    """Each visited cell's vectors in all of its lanes, each time followed by about `cell_queries` probes at most."""
+    lanes = stage_step(probes.groupBy("cell").agg(F.ceil(F.count("*") / cell_queries).alias("n_lanes")))
+    both = look_up(stored.unionByName(probes, allowMissingColumns=True), lanes, ["cell"], weight=weight_of(lanes))
+    both, n_lanes = both.withColumn("is_query", F.col("leaf").isNull()), F.col("n_lanes")
+    own, every = F.array(F.pmod(F.xxhash64("id", "vector"), n_lanes)), F.sequence(F.lit(0), n_lanes - 1)
+    dealt = both.withColumn("lane", F.explode(F.when(F.col("is_query"), own).otherwise(every))).drop("n_lanes")
+    return dealt.repartition("cell", "lane").sortWithinPartitions("cell", "lane", "is_query", "id")
+
+
 def _scan_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
-    """A cell's vectors arrive first and are held. Its queries, however many, stream past them."""
-    cell, held = None, []
+    """In each lane, the cell's vectors arrive first and are held. The queries stream past them."""
+    lane, held = None, []
     for batch in batches:
-        for start, end in pairwise(group_offsets(batch, ["cell", "is_query"]).tolist()):
+        for start, end in pairwise(group_offsets(batch, ["cell", "lane", "is_query"]).tolist()):
             part = batch[start:end]
-            if part["cell"][0] != cell:
-                cell, held = part["cell"][0], []
+            if (arriving := (part["cell"][0], part["lane"][0])) != lane:
+                lane, held = arriving, []
             if not part["is_query"][0].as_py():
                 held.append(part)
             elif held:
