@@ -1,7 +1,8 @@
 """All segmentations of a block of texts into the pieces of a vocabulary, and distinct random draws from them."""
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Mapping
 from itertools import count, pairwise
 from math import exp, expm1, inf, log, log1p, nextafter
 from random import Random
@@ -15,6 +16,8 @@ from panelmend.llm.texts import Texts
 _DRAW_BITS = 32
 # No edge of several is quite certain, so that rounding never hides the others.
 _LEAST_COST = 1e-12
+# One step on arrays costs about as much as a step in this many words, taken one by one.
+_FEW_WORDS = 32
 
 
 class PieceTrie:
@@ -127,13 +130,13 @@ class Lattice:
         self._limits[first_edge[1:] - 1] = 2**_DRAW_BITS
 
     def _walk(self, seeds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The edges and starts of one independent draw for each text. All words of the block advance together."""
+        """The edges and starts of one independent draw for each text. Words advance together until few are left."""
         taken = np.full(self._text_offsets[-1], -1, np.int32)
         places, nodes = self._word_offsets[:-1], self._first_nodes
         text = owners(np.searchsorted(places, self._text_offsets))
         salts = (seeds.view(np.int64) - self._text_offsets[:-1]).take(text)
-        while len(places):
-            draws, edges = (mix(salts + places) >> 64 - _DRAW_BITS).view(np.int64), self._first_edge.take(nodes)
+        while len(places) > _FEW_WORDS:
+            draws, edges = _draws(salts + places), self._first_edge.take(nodes)
             passing = np.flatnonzero(draws >= self._limits.take(edges))
             while len(passing):
                 edges[passing] = further = edges.take(passing) + 1
@@ -141,6 +144,10 @@ class Lattice:
             taken[places], nodes = edges, self._targets.take(edges)
             going = np.flatnonzero(nodes != self._end)
             places, nodes, salts = (column.take(going) for column in (places + self._lengths.take(edges), nodes, salts))
+        word_ends = self._word_offsets.take(self._word_offsets.searchsorted(places, side="right"))
+        for place, end, node, salt in zip(places, word_ends, nodes.tolist(), salts):
+            edges = self._rest_of_word(node, _draws(salt + np.arange(place, end)).item)
+            taken[place + offsets_of(self._lengths[edges])[:-1]] = edges
         starts = np.flatnonzero(taken >= 0)
         edges, firsts = taken.take(starts), np.searchsorted(starts, self._text_offsets).tolist()
         return [(edges[first:end], starts[first:end]) for first, end in pairwise(firsts)]
@@ -183,15 +190,21 @@ class Lattice:
 
     def _branch_off(self, path: _Path, step: int, edge: int, walk: tuple[np.ndarray, ...], random: Random) -> _Path:
         """`path` up to `step`, then `edge` and a draw for the rest of its word, and then the later words of `walk`."""
-        edges = [edge]
-        while (node := self._targets.item(edges[-1])) != self._end:
-            draw = random.getrandbits(_DRAW_BITS)
-            edges.append(next(edge for edge in self._edges_of(node) if draw < self._limits.item(edge)))
+        edges = [edge, *self._rest_of_word(self._targets.item(edge), lambda _: random.getrandbits(_DRAW_BITS))]
         bounds = path.starts[step] + offsets_of(self._lengths[edges])
         later_edges, later_starts = (column[walk[1].searchsorted(bounds[-1]) :] for column in walk)
         starts = np.concatenate([path.starts[:step], bounds[:-1], later_starts])
         return self._path(np.concatenate([path.edges[:step], edges, later_edges]), starts)
 
+    def _rest_of_word(self, node: int, draw_after: Callable[[int], int]) -> list[int]:
+        """The edges from `node` to the end of its word. `draw_after` gives the deciding draw after so many bytes."""
+        limits, first_edge, edges, n_bytes = memoryview(self._limits), memoryview(self._first_edge), [], 0
+        while node != self._end:
+            edge = bisect_right(limits, draw_after(n_bytes), first_edge[node], first_edge[node + 1])
+            edges.append(edge)
+            node, n_bytes = self._targets.item(edge), n_bytes + self._lengths.item(edge)
+        return edges
+
     def _path(self, edges: np.ndarray, starts: np.ndarray) -> _Path:
         costs = np.zeros(len(edges) + 1)
         self._costs.take(edges).cumsum(out=costs[1:])
@@ -201,6 +214,10 @@ class Lattice:
         return range(self._first_edge.item(node), self._first_edge.item(node + 1))
 
 
+def _draws(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys) >> 64 - _DRAW_BITS).view(np.int64)
+
+
 def _draw_step(costs: np.ndarray, first: int, end: int, random: Random) -> int:
     """The step at which a segmentation leaves a path, given that it does so within this range."""
     before, after = costs.item(first), costs.item(end)

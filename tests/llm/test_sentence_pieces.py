@@ -59,6 +59,15 @@ def test_draws_follow_sampling_without_replacement_and_inclusion_scores_weight_t
     assert estimates == pytest.approx(expected, rel=0.08)
 
 
+def test_a_long_word_is_drawn_alike_on_its_own_and_in_step_with_others(monkeypatch):
+    drawn = []
+    for few_words in (0, 6, 1_000):
+        monkeypatch.setattr("panelmend.llm.lattice._FEW_WORDS", few_words)
+        texts = draws(b"a ba " + b"ab" * 200 + b" aba", 4, 3)
+        drawn.append([(ids.tolist(), *scores) for samples in texts for ids, *scores in samples])
+    assert drawn[0] == drawn[1] == drawn[2]
+
+
 def test_odd_rows_decode_to_their_texts_here_and_in_the_library(spark, model_file):
     documents = [*odd_documents(), (40, "  two  blanks \U00020000 ﬁ <s>"), (41, "a" * 3_000)]
     sampled = sample_segmentations(table(spark, documents, ids=1, seed=2), model_file, n_samples=2)
