@@ -91,9 +91,11 @@ class TemplateIndex:
         for text, candidates in diagonals.items():
             own = slice(*words.offsets[text : text + 2])
             starts, lengths = words.starts[own] - texts.offsets[text], words.lengths[own]
+            is_claimed = np.zeros(len(starts), bool)
             for _, coverage, template, first, last in sorted(self._aligned(hashes[own], candidates), key=_best_first):
-                start, end = int(starts[first]), int(starts[last] + lengths[last])
-                if all(end <= other_start or other_end <= start for *_, other_start, other_end in found[text]):
+                if not is_claimed[first : last + 1].any():
+                    is_claimed[first : last + 1] = True
+                    start, end = int(starts[first]), int(starts[last] + lengths[last])
                     found[text].append((self._licenses[template], coverage, start, end))
             found[text].sort(key=lambda match: match[2])
         return found

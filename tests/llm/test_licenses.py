@@ -82,3 +82,10 @@ def test_the_job_finds_exactly_the_notices_that_a_plain_search_finds(spark, medi
         assert exact == {name: notice for name, notice in notices.items() if notice in row.text}
         best.add(row.license)
     assert best == {*notices, None}
+
+
+def test_every_notice_of_a_text_with_thousands_is_reported(spark):
+    line, n_lines = "Licensed under the MIT License.\n", 20_000
+    matches = scan_licenses(table(spark, [(1, line * n_lines)])).first().licenses
+    expected = [("MIT", number * len(line)) for number in range(n_lines)]
+    assert [(match.license, match.start) for match in matches] == expected
