@@ -1,5 +1,7 @@
 """The best labelling of word sequences when every change of label costs the same penalty."""
 
+from itertools import pairwise
+
 import numpy as np
 
 from panelmend.llm.arrays import offsets_of, ranges
@@ -18,13 +20,11 @@ def best_labels(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> np.nda
     latest_change = np.maximum.accumulate(changes, axis=1)
 
     labels = np.zeros(len(scores), np.int64)
-    firsts, ends = offsets[:-1], offsets[1:]
-    while (unfinished := firsts < ends).any():
-        firsts, ends = firsts[unfinished], ends[unfinished]
-        best = behind[ends - 1].argmax(axis=1)
-        starts = np.maximum(latest_change[best, ends - 1], firsts)
-        labels[ranges(starts, ends - starts)] = np.repeat(best, ends - starts)
-        ends = starts
+    for first, end in pairwise(offsets.tolist()):
+        while first < end:
+            best = behind[end - 1].argmax()
+            start = max(latest_change.item(best, end - 1), first)
+            labels[start:end], end = best, start
     return labels
 
 
@@ -32,7 +32,8 @@ def _distances_from_best(scores: np.ndarray, offsets: np.ndarray, penalty: int)
     """For each word and label, how far the best path that ends so lies behind the best of all.
 
     All chunks of all sequences advance together. A chunk runs again for as long as what it started from differs from
-    where the chunk before it ended. That soon stops, because no lag beyond the penalty is remembered.
+    where the chunk before it ended. That soon stops, because no lag beyond the penalty is remembered. Chunks that
+    favour no label, as in a script that no language uses, would hand a lag on for ever, so it jumps over them.
     """
     lengths, n_labels = np.diff(offsets), scores.shape[1]
     first_chunks = offsets_of(-(-lengths // _CHUNK_WORDS))
@@ -41,7 +42,11 @@ def _distances_from_best(scores: np.ndarray, offsets: np.ndarray, penalty: int)
     padded.reshape(-1, n_labels)[places] = scores
 
     behind, entered = np.zeros_like(padded), np.zeros((n_chunks, n_labels), np.int64)
-    continuing, stale = np.setdiff1d(np.arange(n_chunks), first_chunks), np.arange(n_chunks)
+    stale = np.arange(n_chunks)
+    is_first = np.isin(stale, first_chunks)
+    changes_lags = is_first | (padded != padded[:, :, :1]).any(axis=(1, 2))
+    continuing = np.flatnonzero(~is_first)
+    sources = np.maximum.accumulate(np.where(changes_lags, stale, 0))[continuing - 1]
     while len(stale):
         steps, lag = padded[stale].transpose(1, 2, 0).copy(), entered[stale].T
         for step in steps:
@@ -49,7 +54,7 @@ def _distances_from_best(scores: np.ndarray, offsets: np.ndarray, penalty: int)
             step -= step.max(axis=0)
             lag = step
         behind[stale] = steps.transpose(2, 0, 1)
-        left_with = np.maximum(behind[continuing - 1, -1], -penalty)
+        left_with = np.maximum(behind[sources, -1], -penalty)
         stale = continuing[(left_with != entered[continuing]).any(axis=1)]
         entered[continuing] = left_with
     return behind.reshape(-1, n_labels)[places]

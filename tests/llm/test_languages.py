@@ -43,6 +43,21 @@ def test_viterbi_reaches_the_best_total_of_a_sequential_pass(penalty):
         assert own_scores[np.arange(len(own)), own].sum() - penalty * np.count_nonzero(np.diff(own)) == totals.max()
 
 
+def test_a_slight_lead_outlasts_a_million_words_that_favour_no_label():
+    scores = np.zeros((1_000_100, 3), np.int64)
+    scores[0], scores[500_000], scores[999_999] = [-9, 0, -2], [0, -1, 0], [0, -50, -50]
+    labels = best_labels(scores, np.array([0, 1_000_000, 1_000_100]), penalty=20)
+    assert not labels.any()
+    scores[999_999] = 0
+    labels = best_labels(scores, np.array([0, 1_000_000, 1_000_100]), penalty=20)
+    assert np.array_equal(labels, np.repeat([1, 0], [1_000_000, 100]))
+
+
+def test_a_path_may_switch_at_every_word():
+    scores = np.tile([[0, -25], [-25, 0]], (50_000, 1))
+    assert best_labels(scores, np.array([0, len(scores)]), penalty=12).tolist() == [0, 1] * 50_000
+
+
 def test_the_spans_of_a_mixed_text(spark, model):
     random = Random(2)
     parts = [prose(random, n, LANGUAGES[name]) for name, n in [("aa", 20), ("bb", 60), ("cc", 1), ("aa", 9)]]
