@@ -113,7 +113,9 @@ class TemplateIndex:
             for low, high in _clusters(diagonals, len(template) // 2):
                 start = max(0, low - band)
                 nearby = text[start : max(0, high + band + len(template))].tolist()
-                if not {template[place] for place in required} <= set(nearby):
+                is_near = list(map(set(nearby).__contains__, template))
+                best_coverage = sum(is_near) / len(template)
+                if best_coverage < self._options.min_coverage or not all(is_near[place] for place in required):
                     continue
                 score, matched = align(template, nearby, low - band - start, high + band - start)
                 coverage = len(matched) / len(template)
@@ -126,6 +128,11 @@ def align(template: Sequence, text: Sequence, low: int, high: int) -> tuple[int,
 
     Gives its score and, for each matched word of the template, its place in the text.
     """
+    # Most licenses are copied word for word, and nothing in the table could beat such a diagonal.
+    for shift in range(max(0, low), high + 1):
+        if text[shift : shift + len(template)] == template:
+            return _MATCH * len(template), {row: row + shift for row in range(len(template))}
+
     scores: dict[tuple[int, int], int] = {}
     for row, word in enumerate(template):
         for column in range(max(0, row + low), min(len(text), row + high + 1)):

@@ -32,6 +32,11 @@ def test_a_wide_band_scores_as_the_full_table_does(template, text):
     assert all(template[i] == text[j] for i, j in matched.items())
 
 
+def test_a_verbatim_copy_counts_only_inside_the_band_and_the_first_one_wins():
+    assert align("abc", "abc-abc-abc", 1, 8) == (6, {0: 4, 1: 5, 2: 6})
+    assert align("abc", "abc-abx-abc", 1, 7) == (4, {0: 4, 1: 5})
+
+
 def test_every_standard_template_is_found_as_its_own_license():
     texts = [f"Größe {template.text.replace('[', '').replace(']', '')} more" for template in STANDARD_TEMPLATES]
     for template, text, found in zip(STANDARD_TEMPLATES, texts, matches(texts), strict=True):
