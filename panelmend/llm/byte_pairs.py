@@ -17,6 +17,8 @@ from panelmend.llm.transducer import CHUNK_SYMBOLS, Transducer
 # The input symbols are the bytes, then this one, then the tokenizer's added tokens.
 _END_OF_WORD = 256
 _NEVER = 2**31 - 1
+# One step on arrays costs about as much as a step in this many words, taken one by one.
+_FEW_WORDS = 8
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 # What byte-level tokenizers split off after an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -48,10 +50,14 @@ class BytePairTokenizer:
         in_word = symbols.data != _END_OF_WORD
         ends_token, token_lengths = np.zeros(len(in_word), bool), np.asarray(self._rules.span)
         places = np.flatnonzero(in_word[:-1] & ~in_word[1:])
-        while len(places):
+        while len(places) > _FEW_WORDS:
             ends_token[places] = True
             places = places - token_lengths[last_tokens[places]]
             places = places[in_word[places]]
+        for place in places.tolist():
+            while in_word.item(place):
+                ends_token[place] = True
+                place -= self._rules.span[last_tokens.item(place)]
         return Texts(last_tokens.compress(ends_token).astype("<u4"), emitted[symbols.offsets // CHUNK_SYMBOLS])
 
 
