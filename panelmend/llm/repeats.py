@@ -5,9 +5,6 @@ windows have equal anchors, so the suffixes of each anchor can be sorted apart f
 mostly share their anchor, and travel together as one *stretch*.
 """
 
-from collections import defaultdict
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -100,24 +97,32 @@ def _stretches(block: pa.RecordBatch, min_length: int) -> Columns:
     anchors = window_minima(hashes, min_length - anchor_length + 1).take(windows)
     bounds = run_offsets(anchors)
     starts, anchors, lengths = windows[bounds[:-1]], anchors[bounds[:-1]], np.diff(bounds) + min_length - 1
-    data = memoryview(texts.data)
-    digests = [xxhash.xxh3_128_digest(data[start : start + n]) for start, n in zip(starts.tolist(), lengths.tolist())]
+    digests = _digests(texts.data, starts, lengths)
     doc = np.searchsorted(texts.offsets, starts, side="right") - 1
     rows = _folded_echoes(doc, digests)
     own, ends = rows[:-1], (starts + lengths)[rows[1:] - 1]
     doc, starts, anchors = doc[own], starts[own], anchors[own]
-    contents = hashes[anchors].view(np.int64), pa.array(digests, pa.binary()).take(own)
+    contents = hashes[anchors].view(np.int64), digests.to_binary().take(own)
     return block["doc"].take(doc), starts - texts.offsets[doc], ends - starts, anchors - starts, *contents
 
 
-def _folded_echoes(doc: np.ndarray, digests: list[bytes]) -> np.ndarray:
+def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Texts:
+    """128 bits for each span. A run of one byte has a span at every position, so no list of them is ever built."""
+    data, places = memoryview(data), zip(memoryview(starts), memoryview(starts + lengths))
+    digests = np.fromiter((xxhash.xxh3_128_digest(data[start:end]) for start, end in places), "V16", len(starts))
+    return Texts(digests.view(np.uint8), digests.itemsize * np.arange(len(starts) + 1))
+
+
+def _folded_echoes(doc: np.ndarray, digests: Texts) -> np.ndarray:
     """The offsets of the stretches that need a row of their own. Periodic text would otherwise give one per period.
 
     A stretch that its document has had twice already teaches nothing new. If the one before it is a later copy too, and
     so will be removed whole, that one is simply made longer.
     """
-    counters = defaultdict(count)
-    n_earlier = np.array([next(counters[stretch]) for stretch in zip(doc.tolist(), digests)])
+    stretches = doc << 32 | digests.distinct()[1]
+    order, n_earlier = np.argsort(stretches, kind="stable"), np.zeros(len(doc), np.int32)
+    copies = run_offsets(stretches[order])
+    n_earlier[order] = np.arange(len(doc)) - np.repeat(copies[:-1], np.diff(copies))
     needs_row = np.ones(len(doc) + 1, bool)
     needs_row[1:-1] = (n_earlier[1:] < 2) | (n_earlier[:-1] < 1)
     return np.flatnonzero(needs_row)
