@@ -5,20 +5,7 @@ import numpy as np
 from panelmend.ml import training
 from panelmend.plans import inputs
 from panelmend.plans.cleaning import clean
-from tests.helpers import QUICK_TRAINING, as_if_huge, assert_matches_sql
-
-
-def lose_executor_data(spark):
-    """Tell Spark what it would learn from the death of every executor."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    shuffles = environment.mapOutputTracker().shuffleStatuses().keysIterator()
-    while shuffles.hasNext():
-        status = environment.mapOutputTracker().shuffleStatuses().get(shuffles.next())
-        if status.isDefined():
-            status.get().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(context.getPersistentRDDs()):
-        environment.blockManager().removeRdd(cached)
+from tests.helpers import QUICK_TRAINING, as_if_huge, assert_matches_sql, lose_executor_data
 
 
 def test_sliced_customers_are_recomputed_with_the_same_slices(spark, hostile_tables):
