@@ -5,6 +5,8 @@ the last return the columns that they were given. Nulls, repeated rows and empty
 operator says; the first stage already drops null and empty texts.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 from panelmend.llm import queries
 from panelmend.llm.languages import identify_languages, train_language_model
 from panelmend.llm.near_duplicates import drop_near_duplicates
-from panelmend.llm.packing import cut_into_pieces, pack_pieces
+from panelmend.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from panelmend.llm.quality import score_quality, train_quality_model
 from panelmend.llm.repeats import remove_repeats
 from panelmend.llm.staging import stage_outcome
 from panelmend.operators.skew import on_every_core
+from panelmend.session import submitted_session
+from panelmend.sources.store import Store
 
 LEAST_LANGUAGE_SCORE = 0.5
 # Some 35 words: longer than a stock phrase, and well short of a passage of 50.
@@ -71,6 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages on the tables `documents` and `labels`, and store the training sequences as `sequences`."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    command, spark = parser.parse_args(arguments), submitted_session()
+    with Store(spark, command.output_dir).transaction() as output:
+        sequences = output.replace("sequences", assemble_sequences(run(spark, command.data_dir)))
+    print(f"{sequences.count()} sequences are in {output.folder('sequences')}")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text, and the rest in one struct, where no result of an operator can replace a column."""
     return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest")
@@ -78,3 +93,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(wrapped: DataFrame, docs: DataFrame) -> DataFrame:
     return wrapped.select(*("text" if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
