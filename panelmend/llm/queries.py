@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmend.llm.fingerprints import with_fingerprints
 from panelmend.llm.languages import identify_languages, train_language_model
 from panelmend.llm.licenses import scan_licenses
 from panelmend.llm.near_duplicates import NearDuplicateOptions, group_near_duplicates
@@ -59,6 +60,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is equal for equal texts and alike for texts that share passages."""
+    return with_fingerprints(documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counted = count_tokens(documents(spark, data_dir), tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir))
