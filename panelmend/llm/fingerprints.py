@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.llm.arrays import GOLDEN, LOW_HALF, mix, owners, run_offsets
+from panelmend.llm.arrays import GOLDEN, LOW_HALF, mix, offsets_of, run_offsets
 from panelmend.llm.tasks import Columns, map_text_blocks, text_of, type_of, with_text_results
 from panelmend.llm.texts import Texts
 
@@ -21,6 +21,7 @@ from panelmend.llm.texts import Texts
 _TOSSES = 4
 # Parsing holds several 64-bit numbers for each byte.
 _BLOCK_BYTES = 2**17
+_INVERSE_OF_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 class Level(NamedTuple):
@@ -91,30 +92,38 @@ def phrases(docs: DataFrame, min_bytes: int = 64, id_column: str = "doc_id", tex
 
 def parse(texts: Texts) -> Iterator[Level]:
     """The levels of phrases from the bottom up. A text takes part until it is a single phrase."""
-    names, starts, text = mix(np.arange(256)).take(texts.data), np.arange(len(texts.data)), owners(texts.offsets)
-    while len(names):
-        # Coin tossing needs neighbours to differ, so a run of one name becomes a single symbol first.
-        runs = run_offsets(names, text)
-        symbols = names.take(runs[:-1]) + np.diff(runs).view(np.uint64) * GOLDEN
-        is_first = np.diff(text.take(runs[:-1]), prepend=-1) != 0
+    symbols, starts, is_first = texts.data, np.arange(len(texts.data)), texts.edges()[:-1]
+    unfinished = np.flatnonzero(texts.lengths)
+    powers, inverse_powers = (np.broadcast_to(base, len(symbols)).cumprod() for base in (GOLDEN, _INVERSE_OF_GOLDEN))
+    while len(symbols):
+        # Coin tossing needs neighbours to differ, so a run of one symbol becomes a single one first.
+        starts_run = is_first.copy()
+        starts_run[1:] |= symbols[1:] != symbols[:-1]
+        symbols, starts, is_first = symbols[starts_run], starts[starts_run], is_first[starts_run]
         cuts = np.flatnonzero(_phrase_starts(symbols, is_first))
 
-        places = np.arange(len(symbols)) - np.repeat(cuts, np.diff(cuts, append=len(symbols)))
-        names = np.add.reduceat(mix(symbols + places.view(np.uint64)), cuts)
-        starts, text = starts.take(runs.take(cuts)), text.take(runs.take(cuts))
-        lengths = np.minimum(np.append(starts[1:], len(texts.data)), texts.offsets.take(text + 1)) - starts
-        yield Level(names, starts, lengths, text)
-        unfinished = lengths < texts.lengths.take(text)
-        names, starts, text = names[unfinished], starts[unfinished], text[unfinished]
+        # A phrase is named by a polynomial of its runs. Dividing by its first power frees that of the phrase's place.
+        sums = offsets_of((_run_names(symbols, starts_run) * powers[: len(symbols)]).view(np.int64))
+        symbols = mix(np.diff(sums.take(cuts), append=sums[-1]).view(np.uint64) * inverse_powers.take(cuts))
+        starts, is_first = starts.take(cuts), is_first.take(cuts)
+
+        n_phrases, ends = np.diff(np.flatnonzero(is_first), append=len(cuts)), np.append(starts[1:], 0)
+        ends[np.cumsum(n_phrases) - 1] = texts.offsets.take(unfinished + 1)
+        yield Level(symbols, starts, ends - starts, np.repeat(unfinished, n_phrases))
+        if n_phrases.min() == 1:
+            goes_on, unfinished = np.repeat(n_phrases > 1, n_phrases), unfinished[n_phrases > 1]
+            symbols, starts, is_first = symbols[goes_on], starts[goes_on], is_first[goes_on]
 
 
 def _fingerprints(texts: Texts, size: int, min_bytes: int) -> list[str]:
     roots, named = np.zeros(texts.n_texts, np.uint64), [np.zeros(0, np.int64)]
+    shortest = np.minimum(texts.lengths, min_bytes)
     for level in parse(texts):
-        is_root = level.lengths == texts.lengths.take(level.texts)
-        roots[level.texts[is_root]] = level.names[is_root]
-        counted = np.flatnonzero(is_root | (level.lengths >= min_bytes))
-        named.append(level.texts[counted] << 32 | (level.names[counted] >> 32).view(np.int64))
+        counted = np.flatnonzero(level.lengths >= shortest.take(level.texts))
+        names, text = level.names.take(counted), level.texts.take(counted)
+        # A text's last level is its root alone, and overwrites whatever the lower ones left here.
+        roots[text] = names
+        named.append(text << 32 | (names >> 32).view(np.int64))
     names = np.sort(np.concatenate(named))
     names = names[run_offsets(names)[:-1]]
     sketches = np.split((names & LOW_HALF).astype(">u4"), np.searchsorted(names, np.arange(1, texts.n_texts) << 32))
@@ -124,6 +133,16 @@ def _fingerprints(texts: Texts, size: int, min_bytes: int) -> list[str]:
     ]
 
 
+def _run_names(symbols: np.ndarray, starts_run: np.ndarray) -> np.ndarray:
+    """64 bits for each run, from its symbol and its length. Only the few runs longer than 1 need more than a copy."""
+    names = mix(np.arange(256)).take(symbols) if symbols.dtype == np.uint8 else symbols.copy()
+    repeats = np.flatnonzero(~starts_run)
+    runs = repeats - np.arange(1, len(repeats) + 1)
+    np.add.at(names, runs, GOLDEN)
+    names[runs] = mix(names[runs])
+    return names
+
+
 def _phrase_starts(symbols: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """Deterministic coin tossing: phrases start at the local maxima of labels that no two neighbours share.
 
@@ -132,7 +151,8 @@ def _phrase_starts(symbols: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """
     labels, firsts = symbols, np.flatnonzero(is_first)
     for _ in range(_TOSSES):
-        difference = labels ^ np.roll(labels, 1)
+        difference = np.empty_like(labels)
+        np.bitwise_xor(labels[1:], labels[:-1], out=difference[1:])
         difference[firsts] = 1
         lowest_bit = difference & -difference
         labels = 2 * np.bitwise_count(lowest_bit - 1) + (labels & lowest_bit != 0)

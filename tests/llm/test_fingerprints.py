@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -50,6 +51,14 @@ def test_a_passage_has_the_same_inner_phrases_at_any_offset(offset):
     assert {(level, start + offset, length, name) for level, start, length, name in inner} <= embedded
 
 
+def test_whole_texts_that_differ_only_in_order_or_run_lengths_have_different_names():
+    texts = ["".join(letters) for length in range(1, 9) for letters in product("ab\0", repeat=length)]
+    texts += ["a" * one + "b" * other for one, other in product((255, 256, 257, 4_096, 8_192), repeat=2)]
+    # A Thue-Morse word and its complement defeat any single polynomial hash modulo 2 ** 64.
+    texts += ["".join(pair[place.bit_count() % 2] for place in range(4_096)) for pair in ("ab", "ba")]
+    assert len({max(found)[3] for found in parsed(texts)}) == len(texts)
+
+
 def test_likeness_falls_with_the_share_of_text_that_changes(spark):
     random = Random(8)
     text, other = prose(random, 1_500), prose(random, 1_500)
