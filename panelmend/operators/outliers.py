@@ -78,8 +78,10 @@ def with_fallbacks(
     if not columns:
         return panel
     if known is None:
-        largest = (F.max(Stat.MAD.of(column).name).alias(_fallback_name(column)) for column in columns)
-        scales = panel.rows().where(panel.has_entity).groupBy(*scope).agg(*largest)
+        mads = {Stat.MAD.of(column).name: _fallback_name(column) for column in columns}
+        largest = (F.max(mad).alias(name) for mad, name in mads.items())
+        # Whole and sliced entities mark places in different types, so a statistic that is a place cannot be united.
+        scales = panel.select(mads).rows().where(panel.has_entity).groupBy(*scope).agg(*largest)
         if scope:
             scales = stage(scales, "fallbacks")
             weight = weight_of(scales)
