@@ -15,6 +15,8 @@ pytest.register_assert_rewrite("tests.helpers")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    # Tests read the figures of finished stages, and Spark forgets some of the newest once it holds a thousand.
+    settings["spark.ui.retainedStages"] = "100000"
     session = local_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
