@@ -106,8 +106,11 @@ def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
 
 
 def rows_read(spark: SparkSession, jobs: Iterable[int]) -> int:
-    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
-    return sum(spark.sparkContext._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(stage.inputRecords() for stage in _stages(spark, jobs))
+
+
+def bytes_shuffled(spark: SparkSession, jobs: Iterable[int]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, jobs))
 
 
 def lose_executor_data(spark: SparkSession) -> None:
@@ -127,6 +130,11 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _stages(spark: SparkSession, jobs: Iterable[int]) -> list:
+    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    return [spark.sparkContext._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(cell) for cell in row if not isinstance(cell, float)]
