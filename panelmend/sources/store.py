@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.operators.digests import Digest, digest_of
-from panelmend.operators.skew import MAX_TASKS, broadcast_limit, splittable, total_weight
+from panelmend.operators.key_filters import filter_by_keys
+from panelmend.operators.skew import MAX_TASKS, total_weight
 from panelmend.sources.scratch import new_folder, scratch_scope
 from panelmend.sources.storage import Location, OwnFolder, PathLike
 
@@ -64,7 +65,7 @@ class Snapshot:
         buckets = F.collect_set(_bucket([field.name], entry["n_buckets"]))
         buckets, low, high, weight = wanted.agg(buckets, F.min(column), F.max(column), total_weight(wanted)).first()
         rows = self._read_folders(name, _in_buckets(entry, buckets)).where(column.between(low, high))
-        return rows.join(_as_filter(wanted, weight), field.name, "left_semi").select(rows.columns)
+        return filter_by_keys(rows, column, wanted, weight, keep=True)
 
     def contents(self) -> dict[str, list[str]]:
         """The folders that make up each table and export."""
@@ -154,8 +155,7 @@ class Transaction(Snapshot):
             return
 
         def updated(stored: DataFrame) -> DataFrame:
-            keys = _as_filter(changed.select(F.struct(*key).alias("_key")), weight)
-            return stored.join(keys, F.struct(*key) == F.col("_key"), "left_anti").unionByName(rows)
+            return filter_by_keys(stored, F.struct(*key), changed, weight, keep=False).unionByName(rows)
 
         def is_outgrown() -> bool:
             return _bucket_count(entry["most_rows"]) > 2 * entry["n_buckets"]
@@ -307,10 +307,5 @@ def _in_buckets(entry: dict, buckets: Collection[int]) -> list[str]:
     return [folder for folder in entry["folders"] if folder.rpartition("/")[2] in names]
 
 
-def _as_filter(keys: DataFrame, weight: int) -> DataFrame:
-    """The right side of a semi or anti join."""
-    return F.broadcast(keys) if weight <= broadcast_limit(keys.sparkSession) else splittable(keys.distinct())
-
-
 def _manifest_file(root: Location, version: int) -> Location:
     return root / f"_versions/{version:010d}.json"

@@ -10,7 +10,7 @@ from panelmend.sources import store as store_module
 from panelmend.sources.scratch import SHARED_FOLDER_SETTING, scratch_scope, shared_root, stage
 from panelmend.sources.storage import Location
 from panelmend.sources.store import Store
-from tests.helpers import as_if_huge, assert_same_rows, physical_plan, settings, started_jobs
+from tests.helpers import as_if_huge, assert_same_rows, bytes_shuffled, physical_plan, settings, started_jobs
 
 
 @pytest.fixture
@@ -115,6 +115,23 @@ def test_reading_an_updated_table_is_a_plain_scan_and_a_lookup_reads_one_bucket(
         assert store.snapshot().rows_for("t", table(spark)).collect() == []
 
 
+def wide_rows(spark, start, end, step=1, version=0):
+    """Rows with 512 bytes each that do not compress."""
+    value = ", ".join(f"sha2(concat(id, '-{version}-{part}'), 512)" for part in range(4))
+    return spark.range(start, end, step).selectExpr("string(id) AS key", f"concat({value}) AS value")
+
+
+def test_a_lookup_of_too_many_keys_to_broadcast_shuffles_only_keys(spark, store):
+    with store.transaction() as output:
+        output.replace_keyed("t", wide_rows(spark, 0, 8_000), ["key"], 8_000)
+    wanted = wide_rows(spark, 0, 8_000, 3)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with started_jobs(spark) as jobs:
+            found = store.snapshot().rows_for("t", wanted.union(wanted)).collect()
+    assert_same_rows(found, wanted)
+    assert bytes_shuffled(spark, jobs) < 8_000 * 512 / 8
+
+
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
 def test_upserts_replace_insert_and_remove_by_key(spark, store, broadcast_limit):
     steps = [
