@@ -29,6 +29,10 @@ from panelmend.sources.storage import Location, OwnFolder, PathLike
 # This many appends are bundled into one folder, and so are this many bundles. A long stream thus leaves few folders,
 # while each of its rows is copied only a logarithmic number of times.
 WRITES_PER_BUNDLE = 8
+# If the buckets of an upsert hold more rows than this, their unchanged rows are copied without a shuffle. That gives
+# each bucket one more file, so all are regrouped once they average FILES_PER_BUCKET.
+MOST_ROWS_REGROUPED = 500_000
+FILES_PER_BUCKET = 4
 EXPORTS = "exports"
 
 _BUCKET = "_bucket"
@@ -154,8 +158,8 @@ class Transaction(Snapshot):
         if not buckets:
             return
 
-        def updated(stored: DataFrame) -> DataFrame:
-            return filter_by_keys(stored, F.struct(*key), changed, weight, keep=False).unionByName(rows)
+        def unchanged(stored: DataFrame) -> DataFrame:
+            return filter_by_keys(stored, F.struct(*key), changed, weight, keep=False)
 
         def is_outgrown() -> bool:
             return _bucket_count(entry["most_rows"]) > 2 * entry["n_buckets"]
@@ -164,11 +168,16 @@ class Transaction(Snapshot):
         if is_outgrown():
             entry["most_rows"] = self.read(name).count() + n_changed
         if is_outgrown():
-            self.replace_keyed(name, updated(self.read(name)), key, entry["most_rows"])
+            self.replace_keyed(name, unchanged(self.read(name)).unionByName(rows), key, entry["most_rows"])
+            return
+        touched = _in_buckets(entry, buckets)
+        stored = self._read_folders(name, touched)
+        is_large = entry["most_rows"] * len(touched) > MOST_ROWS_REGROUPED * entry["n_buckets"]
+        if is_large and len(stored.inputFiles()) < FILES_PER_BUCKET * len(touched):
+            rewritten = self._write_buckets(name, rows, entry, bucketed=unchanged(stored))
         else:
-            touched = _in_buckets(entry, buckets)
-            rewritten = self._write_buckets(name, updated(self._read_folders(name, touched)), entry)
-            entry["folders"] = sorted({*entry["folders"], *rewritten}.difference(touched))
+            rewritten = self._write_buckets(name, unchanged(stored).unionByName(rows), entry)
+        entry["folders"] = sorted({*entry["folders"], *rewritten}.difference(touched))
 
     def replace_folder(self, name: str) -> Location:
         """An unused path for files in another format, which take the place of the earlier ones of that name."""
@@ -207,10 +216,15 @@ class Transaction(Snapshot):
         rows.write.parquet(f"{self._root}/{folder}")
         return folder
 
-    def _write_buckets(self, name: str, rows: DataFrame, entry: dict) -> list[str]:
-        """Rebalancing gives an ordinary bucket one file, and lets many tasks share the bucket of a heavy key."""
-        folder = self._new_subfolder(name)
-        dealt = rows.withColumn(_BUCKET, _bucket(entry["key"], entry["n_buckets"])).hint("rebalance", _BUCKET)
+    def _write_buckets(self, name: str, rows: DataFrame, entry: dict, bucketed: DataFrame | None = None) -> list[str]:
+        """Rebalancing gives an ordinary bucket one file, and lets many tasks share the bucket of a heavy key.
+
+        `bucketed` rows come from the files of buckets, so the task that reads them writes them as well.
+        """
+        folder, bucket = self._new_subfolder(name), _bucket(entry["key"], entry["n_buckets"])
+        dealt = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        if bucketed is not None:
+            dealt = bucketed.withColumn(_BUCKET, bucket).unionByName(dealt)
         dealt.sortWithinPartitions(_BUCKET, *entry["key"]).write.partitionBy(_BUCKET).parquet(f"{self._root}/{folder}")
         return [f"{folder}/{bucket}" for bucket in (self._root / folder).folder_names()]
 

@@ -132,6 +132,24 @@ def test_a_lookup_of_too_many_keys_to_broadcast_shuffles_only_keys(spark, store)
     assert bytes_shuffled(spark, jobs) < 8_000 * 512 / 8
 
 
+def test_large_upserts_shuffle_no_unchanged_rows_until_the_files_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_ROWS_REGROUPED", 1_000)
+    monkeypatch.setattr(store_module, "FILES_PER_BUCKET", 2)
+    with store.transaction() as output:
+        output.replace_keyed("t", wide_rows(spark, 0, 8_000), ["key"], 8_000)
+    n_files, n_bytes = [], []
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        for version in (1, 2):
+            changed = wide_rows(spark, 0, 200, version=version)
+            with started_jobs(spark) as jobs, store.transaction() as output:
+                output.upsert("t", changed, ["key"], remove=wide_rows(spark, 200, 300))
+            n_bytes.append(bytes_shuffled(spark, jobs))
+            n_files.append(len(store.read("t").inputFiles()))
+            assert_same_rows(store.read("t"), changed.union(wide_rows(spark, 300, 8_000)))
+    assert n_bytes[0] < 8_000 * 512 / 8
+    assert n_files == [16, 8]
+
+
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
 def test_upserts_replace_insert_and_remove_by_key(spark, store, broadcast_limit):
     steps = [
