@@ -76,8 +76,8 @@ class Vocabulary:
         for entry in sorted(self.entries.collect(), key=lambda entry: -entry.n):
             indexes[entry.feature][entry.category] = entry.feature_index
         found = (F.try_element_at(constant(indexes[name], "map<string, int>"), category_of(name)) for name in indexes)
-        # `array_compact` would take the whole projection out of generated code.
-        return F.array_remove(F.array(*(F.coalesce(index, F.lit(-1)) for index in found)), -1)
+        # `array_compact` keeps the searches out of the scan's generated loop, in which they run several times slower.
+        return F.array_compact(F.array(*found))
 
 
 def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> Ranges:

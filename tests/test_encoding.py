@@ -33,6 +33,15 @@ def test_unseen_categories_set_no_indicator(spark, vocabulary, huge):
         assert_same_rows(encoded, [(0, [2, 5]), (1, [2, 4]), (2, [2]), (3, [])])
 
 
+def test_the_scan_loop_holds_no_search_for_categories(spark, vocabulary, tmp_path, capsys):
+    table(spark, [("cook", "Good"), ("Pilot", None)]).write.parquet(str(tmp_path / "rows"))
+    encoded = vocabulary.encode(spark.read.parquet(str(tmp_path / "rows")), ["id"]).select("id", "active_features")
+    encoded.explain("codegen")
+    generated = capsys.readouterr().out
+    assert "processNext" in generated and "keyArray" not in generated
+    assert_same_rows(encoded, [(0, [2, 5]), (1, [])])
+
+
 def test_min_max_scaling(spark):
     columns = {"usual": [2, 4, 6], "constant": [3, None, 3], "blank": [None] * 3, "vast": [-1.5e308, 0, 1.5e308]}
     schema = ", ".join(f"{name} double" for name in columns)
