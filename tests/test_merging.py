@@ -1,14 +1,16 @@
 """Merging and recleaning on made-up records."""
 
 from datetime import datetime
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from panelmend.plans import recleaning
 from panelmend.plans.merging import merge_feed_into_records
 from panelmend.plans.recleaning import reclean_after_merge
-from panelmend.sources.store import Store
+from panelmend.sources.store import Store, Transaction
 from panelmend.streaming.feed_cleaning import stream_clean_feed
 from tests import made_up
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_read, started_jobs
@@ -96,6 +98,34 @@ def test_an_update_that_stops_leaves_the_earlier_tables_readable(spark, calmed_c
     assert_matches_sql(reclean_after_merge(spark, calmed_customer, store.root), "reclean_after_merge", calmed_customer)
 
 
+def test_a_batch_writes_its_versions_while_it_cleans(spark, calmed_customer, monkeypatch):
+    upsert, both_begun = Transaction.upsert, Barrier(2, timeout=120)
+
+    def upsert_together(output, name, *arguments, **options):
+        if name in ("versions", "cleaned"):
+            both_begun.wait()
+        upsert(output, name, *arguments, **options)
+
+    monkeypatch.setattr(Transaction, "upsert", upsert_together)
+    assert_matches_sql(stream_clean_feed(spark, calmed_customer), "stream_clean_feed", calmed_customer)
+
+
+def test_rows_whose_keys_have_a_source_are_computed_once(spark, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        n_computed.add(1)
+        return value
+
+    with Store(spark, tmp_path).transaction() as output:
+        for start in (0, 2):
+            source = spark.range(start, start + 3)
+            output.upsert("t", source.withColumn("value", counted(F.col("id") + start)), ["id"], source=source)
+    assert_same_rows(output.read("t"), [(0, 0), (1, 1), (2, 4), (3, 5), (4, 6)])
+    assert n_computed.value == 6
+
+
 def test_one_message_reads_a_small_part_of_the_stored_tables(spark, tmp_path):
     records = records_of({f"C{number}-": [1, 2, number % 5, 4, 5, 6, 7, 8] for number in range(5_000)})
     reclean_after_merge(spark, made_up.write_tables(tmp_path / "0", credit_records=records, credit_feed=[]), tmp_path)
