@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from threading import Event
 
 import numpy as np
 import pytest
@@ -194,6 +195,29 @@ def test_retraining_republishes_in_place_and_removes_only_its_own_first_model(sp
     assert not list((tmp_path / "predictions_csv").iterdir())
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (retrain_and_republish, "credit_feed"),
+    ],
+)
+def test_later_input_is_prepared_while_the_model_trains(spark, small_tables, monkeypatch, job, table):
+    asked_for = Event()
+
+    def read(*_):
+        asked_for.set()
+        raise OSError("stopped while reading")
+
+    def train(*_):
+        assert asked_for.wait(timeout=20)
+        raise OSError("stopped while training")
+
+    monkeypatch.setattr(inputs, table, read)
+    monkeypatch.setattr(modelling, "cleaned_features", train)
+    with pytest.raises(OSError, match="stopped while training"):
+        job(spark, small_tables)
+
+
 def test_shuffling_the_credit_mix_costs_the_most_accuracy(spark, trained):
     saved, facts = trained[0].snapshot(), trained[1][0]
     counts, moved = (
