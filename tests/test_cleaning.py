@@ -9,7 +9,7 @@ import pytest
 from panelmend.operators.outliers import MadRule
 from panelmend.operators.repair import Rule
 from panelmend.plans import inputs
-from panelmend.plans.cleaning import INCOME, RULES, SALARY, clean, clean_credit_records
+from panelmend.plans.cleaning import INCOME, RULES, SALARY, clean, clean_credit_records, only_sources_of
 from panelmend.sources.store import Store
 from tests import made_up
 from tests.helpers import assert_same_rows, physical_plan
@@ -125,6 +125,12 @@ def test_a_single_field_reads_only_its_own_columns(spark, small_tables):
     assert "ReadSchema: struct<row_no:bigint,customer_id:string,age:string>" in plan
 
 
+@pytest.mark.parametrize("field", ["annual_income", "monthly_inhand_salary", "num_of_loan", "last_loan_2"])
+def test_a_field_is_cleaned_from_its_sources_alone(spark, hostile_tables, field):
+    records = inputs.credit_records(spark, hostile_tables)
+    assert_same_rows(clean(only_sources_of(records, [field]), [field]), clean(records, [field]))
+
+
 def test_the_job_stores_and_reports_its_table_and_refuses_it_as_input(spark, small_tables, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "panelmend"):
         cleaned = clean_credit_records(spark, small_tables, tmp_path)

@@ -15,7 +15,7 @@ from panelmend.ml.classifier import Classifier, FeatureEncoder
 from panelmend.ml.training import TrainingOptions
 from panelmend.plans import inputs, modelling
 from panelmend.plans.model_audits import count_right_when_shuffled, feature_importance
-from panelmend.plans.model_input import cleaned_features, prepare_model_input, train_test_split
+from panelmend.plans.model_input import cleaned_features, cleaned_feed_features, prepare_model_input, train_test_split
 from panelmend.plans.retraining import retrain_and_republish
 from panelmend.plans.schema import CATEGORICAL_FEATURES, CLASSES
 from panelmend.sources.store import Store
@@ -25,10 +25,12 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     assert_sound_probabilities,
+    bytes_shuffled,
     csv_records,
     lift,
     settings,
     sql_result,
+    started_jobs,
 )
 
 
@@ -90,6 +92,16 @@ def test_new_messages_are_scored_from_the_saved_model(spark, medium_tables, trai
     assert_same_rows(exported, scores.fillna("").select("id", "predicted"))
 
 
+def test_messages_are_told_apart_without_shuffling_their_unread_fields(spark, tmp_path):
+    # The names are random digits, made up for the test.
+    names = [np.random.default_rng(seed).bytes(2_000).hex() for seed in range(100)]
+    feed = [{"feed_no": n // 2, "customer_id": "C", "full_name": name} for n, name in enumerate(names)]
+    data_dir = made_up.write_tables(tmp_path, credit_feed=feed + feed[:10])
+    with started_jobs(spark) as jobs:
+        assert cleaned_feed_features(inputs.credit_feed(spark, data_dir)).count() == 100
+    assert bytes_shuffled(spark, jobs) < 50_000
+
+
 def test_delivered_files_are_scored_from_the_saved_model(spark, medium_tables, trained):
     scores = modelling.score_credit_files(spark, medium_tables, trained[0].root)
     labels = {row[:3]: row[-1] for row in sql_result("load_credit_files", medium_tables)[1]}
@@ -199,6 +211,7 @@ def test_retraining_republishes_in_place_and_removes_only_its_own_first_model(sp
     ("job", "table"),
     [
         (retrain_and_republish, "credit_feed"),
+        (modelling.score_new_records, "credit_feed"),
     ],
 )
 def test_later_input_is_prepared_while_the_model_trains(spark, small_tables, monkeypatch, job, table):
