@@ -212,6 +212,7 @@ def test_retraining_republishes_in_place_and_removes_only_its_own_first_model(sp
     [
         (retrain_and_republish, "credit_feed"),
         (modelling.score_new_records, "credit_feed"),
+        (modelling.score_credit_files, "credit_file_lines"),
     ],
 )
 def test_later_input_is_prepared_while_the_model_trains(spark, small_tables, monkeypatch, job, table):
